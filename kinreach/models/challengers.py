@@ -6,13 +6,9 @@ iteration touches a few thousand records however large the training tables are.
 
 from functools import partial, reduce
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,8 +64,8 @@ def forest_scores(training_rows: DataFrame, model_folder: Folder) -> DataFrame:
         folder = model_folder / partition_name("cid", cid)
         folder.write_once(_forest().fit(_weighted_examples(fitting, cid).select("label", "rows", vector)).save)
         tests = tables.where(F.col("latest") & (F.col("cid") == cid)).select(*test_key, vector)
-        predicted = RandomForestClassificationModel.load(folder.path).transform(tests)
-        return predicted.select(*test_key, vector_to_array("probability")[1].alias("p1"))
+        predicted = RandomForestRegressionModel.load(folder.path).transform(tests)
+        return predicted.select(*test_key, F.col("prediction").alias("p1"))
 
     chances = side_by_side(tables.sparkSession, [partial(chances_of, cid) for cid in _trainable_campaigns(fitting)])
     no_chances = tables.where(F.lit(False)).select(*test_key, F.lit(0.0).alias("p1"))
@@ -77,12 +73,14 @@ def forest_scores(training_rows: DataFrame, model_folder: Folder) -> DataFrame:
     return training_rows.join(lookup, test_key).select("cid", "agsid", "label", "p1")
 
 
-def _forest() -> RandomForestClassifier:
-    """Trees differ by the features they try. Bootstrapping is off, as it would draw whole profiles, not rows.
+def _forest() -> RandomForestRegressor:
+    """Regression trees on the 0/1 label, whose leaves are conversion rates.
 
-    With this many bins Spark takes split points from all profiles instead of a sample, so reruns agree.
+    Spark's classification trees merge leaves with the same majority, which leaves nothing when converters are rare.
+    The trees differ by the features they try; bootstrapping would draw whole profiles, not rows. With this many bins
+    Spark takes its split points from all profiles instead of a sample, so reruns agree.
     """
-    return RandomForestClassifier(
+    return RandomForestRegressor(
         weightCol="rows",
         numTrees=32,
         maxDepth=5,

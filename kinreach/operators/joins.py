@@ -10,7 +10,10 @@ from kinreach.session import shuffle_width
 
 # A key is salted once it holds this fraction of what one shuffle partition would hold on average.
 HOT_PARTITION_SHARE = 0.25
-MAX_SALTS = 1024
+MIN_HOT_SHARE = 0.001
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 32
+MAX_SALTS = 4096
 
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,12 +35,13 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
 
     A lookup of checked size is broadcast. Otherwise one shuffle-free pass finds the hot keys, of which there can
     only be few; their rows are dealt over all partitions and only their lookup rows are copied. A key that holds
-    less than one part in ``MAX_SALTS`` is left to adaptive execution.
+    less than ``MIN_HOT_SHARE`` is left to adaptive execution.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on))
-    salts = min(shuffle_width(rows.sparkSession), MAX_SALTS)
-    hot = _frequent_hashes(rows, on, HOT_PARTITION_SHARE / salts)
+    partitions = shuffle_width(rows.sparkSession)
+    salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
+    hot = _frequent_hashes(rows, on, max(HOT_PARTITION_SHARE / partitions, MIN_HOT_SHARE))
     copies = F.when(F.xxhash64(*on).isin(hot), salts).otherwise(1)
     # The input partition spreads identical rows; like the content, it is the same when a task is retried.
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), copies).cast("int"))

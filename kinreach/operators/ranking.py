@@ -23,18 +23,18 @@ def top_ranked(rows: DataFrame, groups: Sequence[str], score: str, tiebreak: str
     ``rows`` is read three times, so it should be cheap to compute. Its groups, score and tiebreak are never null.
     """
     cell = [*groups, score, "_range"]
-    rows = rows.withColumns({"_size": size, "_range": _range_number(rows, groups, tiebreak)})
+    placed = rows.withColumns({"_size": size, "_range": _range_number(rows, groups, tiebreak)})
     preceding = Window.partitionBy(*groups).orderBy(score, "_range").rowsBetween(Window.unboundedPreceding, -1)
     cells = small_table(
-        rows.groupBy(*cell, "_size")
+        placed.groupBy(*cell, "_size")
         .count()
         .withColumn("_before", F.coalesce(F.sum("count").over(preceding), F.lit(0)))
         .where(F.col("_before") < F.col("_size"))
         .select(*cell, "_before")
     )
     place = F.col("_before") + F.row_number().over(Window.partitionBy(*cell).orderBy(tiebreak))
-    ranked = rows.join(cells, cell).withColumn("place", place)
-    return ranked.where(F.col("place") <= F.col("_size")).drop("_size", "_range", "_before")
+    ranked = placed.join(cells, cell).withColumn("place", place)
+    return ranked.where(F.col("place") <= F.col("_size")).select(*rows.columns, "place")
 
 
 def _range_number(rows: DataFrame, groups: Sequence[str], column: str) -> Column:

@@ -7,7 +7,14 @@ from importlib.resources import files
 
 
 def statement(name: str) -> str:
-    """The statement in ``<name>.sql``, preceded by the definitions that all statements share."""
-    folder = files(__name__)
-    definitions, body = ((folder / f"{file}.sql").read_text(encoding="utf-8") for file in ("definitions", name))
-    return f"{definitions}SELECT * FROM (\n{body})"
+    """The complete statement in ``<name>.sql``."""
+    return with_definitions(_text(name))
+
+
+def with_definitions(select: str) -> str:
+    """A query preceded by the definitions that all statements share."""
+    return f"{_text('definitions')}SELECT * FROM (\n{select}\n)"
+
+
+def _text(name: str) -> str:
+    return (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")

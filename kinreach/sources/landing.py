@@ -57,7 +57,7 @@ class LandingZone:
         """The bids of all exchanges. Each folder's schema is checked, since every exchange writes its own."""
         folders = _matching(self.bids, f"tenant=*/log_day={day_prefix or ''}*")
         side_by_side(self.root.spark, [partial(_check_bid_folder, folder) for folder in folders])
-        return _read(self.bids, folders, schemas.BID_LOG, "parquet").fillna("", "tenant")
+        return _read(self.bids, folders, schemas.BID_LOG, "parquet")
 
     def idmap_lines(self, day_prefix: str | None = None) -> DataFrame:
         folders = _matching(self.idmap, f"log_day={day_prefix or ''}*")
@@ -66,10 +66,10 @@ class LandingZone:
     def match_lines(self, cid: str | None = None) -> DataFrame:
         folders = _matching(self.conversions, "cid=*" if cid is None else partition_name("cid", cid))
         schema = StructType([schemas.MATCH_LINES[name] for name in ("line", *self.conversion_levels)])
-        return _read(self.conversions, folders, schema, "text").fillna("", "cid")
+        return _read(self.conversions, folders, schema, "text")
 
     def tag_lines(self) -> DataFrame:
-        return _read(self.tags, _matching(self.tags, "cid=*"), schemas.TAG_LINES, "text").fillna("", "cid")
+        return _read(self.tags, _matching(self.tags, "cid=*"), schemas.TAG_LINES, "text")
 
 
 def arriving(folder: Folder, schema: StructType, file_format: str, max_files: int | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def arriving(folder: Folder, schema: StructType, file_format: str, max_files: in
     reader = folder.spark.readStream.schema(schema).format(file_format)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(folder.path).select(schema.names)
+    return _in_schema_order(reader.load(folder.path), schema)
 
 
 def _matching(log: Folder, pattern: str) -> list[Folder]:
@@ -90,7 +90,12 @@ def _read(log: Folder, folders: list[Folder], schema: StructType, file_format: s
     if not folders:
         return local_table(log.spark, [], schema)
     reader = log.spark.read.schema(schema).option("basePath", log.path).format(file_format)
-    return reader.load([folder.path for folder in folders]).select(schema.names)
+    return _in_schema_order(reader.load([folder.path for folder in folders]), schema)
+
+
+def _in_schema_order(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Spark puts folder columns last, and reads the folder of an empty name as null."""
+    return rows.select(schema.names).fillna("", [name for name in ("tenant", "cid") if name in schema.names])
 
 
 def _check_bid_folder(folder: Folder) -> None:

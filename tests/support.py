@@ -1,7 +1,9 @@
 """Helpers to build small archives and to compare results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -13,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kinreach import schemas
-from kinreach.queries.sql import statement
+from kinreach.queries.sql import statement, with_definitions
 
 TABLES = {
     "bid_log": schemas.BID_LOG,
@@ -62,13 +64,14 @@ def stated_rows(archive: str, name: str) -> list[tuple]:
     return duck(archive).execute(statement(name)).fetchall()
 
 
-def assert_matches_statement(result: DataFrame, archive: str, name: str) -> None:
-    assert_matches_sql(result, archive, statement(name))
+def sql_rows(archive: str, select: str) -> list[tuple]:
+    """The rows of a query that may use the definitions of the library's SQL statements."""
+    return duck(archive).execute(with_definitions(select)).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, archive: str, sql: str) -> None:
+def assert_matches_statement(result: DataFrame, archive: str, name: str) -> None:
     connection = duck(archive)
-    expected = connection.sql(sql)
+    expected = connection.sql(statement(name))
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     assert_same_rows(result, expected.fetchall())
@@ -95,6 +98,27 @@ def _same(found: Any, wanted: Any) -> bool:
     return found == wanted
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for one block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as it is after running."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
 class Events(list):
     """A listener that remembers what it was told."""
 
