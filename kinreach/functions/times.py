@@ -21,6 +21,11 @@ def hour_of(time: Column) -> Column:
     return F.substring(time, 12, 2).try_cast("int")
 
 
+def moment_of(time: Column) -> Column:
+    """A readable time as a timestamp, which casts back to the same text. Its maximum needs no sort, unlike a text's."""
+    return time.try_cast("timestamp_ntz")
+
+
 def is_readable(time: Column) -> Column:
     """Whether the text is exactly a real ``yyyy-MM-dd HH:mm:ss``. Never null."""
     return time.rlike(_TIME_SHAPE) & date_of(time).isNotNull()

@@ -6,25 +6,21 @@ is ever held in one place. Sightings merge by adding bids and uniting hours, whi
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinreach.functions.times import hour_bit
-from kinreach.operators.bounded import small_table
+from kinreach.operators.crowds import count_marked_values, crowded_cookies, shared_columns
 from kinreach.operators.joins import splittable_join
+from kinreach.session import side_by_side
 from kinreach.storage.scratch import materialize
 
 COOKIE = ("log_day", "aguserid")
 USER = ("log_day", "agsid")
 SITES = ("site",)
 
-# A cookie is crowded if it has more users than this. A small share of the pairs is enough to notice that.
-CROWD_SIZE = 1000
-CROWD_PROBE_SHARE = 0.02
-# Copying crowded cookies' sightings to their users may make this many rows per pair before it is avoided.
-COPIES_PER_PAIR = 10
-
 
 def sightings(
     bids: DataFrame, keys: Sequence[str] = COOKIE, traits: Sequence[str] = SITES, latest: Sequence[str] = ()
@@ -51,8 +47,8 @@ def activity(
 
     ``seen`` may hold a value several times for one key, as it does after a join or over several batches.
     """
-    totals = _merged(seen, keys, traits, latest).groupBy(*keys).agg(*_totals(traits), *_maxima(latest))
-    return _count_hours(totals)
+    counts = [F.count_if(_trait(traits) == position).alias(f"{name}count") for position, name in enumerate(traits)]
+    return _count_hours(_merged(seen, keys, traits, latest).groupBy(*keys).agg(*_totals(traits, latest), *counts))
 
 
 def user_activity(
@@ -61,66 +57,28 @@ def user_activity(
     """The ``activity`` of users, each of whom is credited with the sightings of all their cookies.
 
     ``pairs`` ties the user ``keys`` to cookies and may repeat rows. A cookie is named by the columns that both
-    inputs share. Two plans give the same exact result; which one runs depends on how crowded the cookies are.
-    """
-    cookie = [name for name in pairs.columns if name in seen.columns]
-    if _copying_is_costly(seen, pairs, cookie):
-        return inherited_activity(seen, pairs, keys, traits)
-    return activity(seen.join(pairs.distinct(), cookie), keys, traits)
-
-
-def inherited_activity(
-    seen: DataFrame, pairs: DataFrame, keys: Sequence[str] = USER, traits: Sequence[str] = SITES
-) -> DataFrame:
-    """``user_activity`` without multiplying a placeholder cookie's many sites by its many users.
-
-    A user inherits the finished counts of their busiest cookie. Only their other cookies are looked at value by
-    value, to add the values that the busiest one lacks.
+    inputs share. Sightings are copied to each user of their cookie, except those of ``crowded_cookies``.
     """
-    cookie = [name for name in pairs.columns if name in seen.columns]
-    counts = [f"{trait}count" for trait in traits]
-    seen = materialize(_merged(seen, cookie, traits))
-    links = materialize(splittable_join(pairs.distinct(), seen.groupBy(*cookie).agg(*_totals(traits)), cookie))
-    users = materialize(
-        links.groupBy(*keys).agg(
-            F.bit_or("hours").alias("hours"),
-            F.sum("bidcount").alias("bidcount"),
-            F.max(F.struct("bidcount", "aguserid", *counts)).alias("busiest"),
-        )
-    )
-
-    busiest = users.select(*keys, F.col("busiest.aguserid").alias("busiest"))
-    others = splittable_join(links.select(pairs.columns), busiest, keys).where(F.col("aguserid") != F.col("busiest"))
-    offered = seen.join(others, cookie).withColumn("aguserid", F.col("busiest"))
-    offered = offered.select(*pairs.columns, *_value_key(traits)).distinct().alias("offered")
-    known = [F.col(f"offered.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in (*cookie, *_value_key(traits))]
-    added = offered.join(seen.alias("seen"), known, "left_anti").select(
-        *keys, *(_is_trait(traits, position).cast("long").alias(name) for position, name in enumerate(counts))
-    )
-
-    inherited = users.select(*keys, "hours", "bidcount", *(f"busiest.{name}" for name in counts))
+    cookie, crowded = shared_columns(seen, pairs), crowded_cookies(seen, pairs, keys)
+    if crowded is None:
+        return activity(seen.join(pairs.distinct(), cookie), keys, traits)
+
+    seen, pairs = side_by_side(seen.sparkSession, [partial(materialize, rows) for rows in (seen, pairs.distinct())])
+    totals = splittable_join(pairs, seen.groupBy(*cookie).agg(*_totals(traits)), cookie)
+    marked = seen.withColumn("marks", F.call_function("shiftleft", F.lit(1), _trait(traits)))
+    counts = {f"{name}count": F.getbit("marks", F.lit(at)) * F.col("values") for at, name in enumerate(traits)}
+    values = count_marked_values(marked, pairs, keys, crowded).withColumns(counts)
     sums = [F.sum(name).alias(name) for name in ("bidcount", *counts)]
-    parts = inherited.unionByName(added, allowMissingColumns=True)
+    parts = totals.unionByName(values, allowMissingColumns=True)
     return _count_hours(parts.groupBy(*keys).agg(F.bit_or("hours").alias("hours"), *sums))
 
 
-def _copying_is_costly(seen: DataFrame, pairs: DataFrame, cookie: list[str]) -> bool:
-    """Estimate whether joining sightings to pairs would blow up. Only the choice of plan rests on the estimate."""
-    probe = pairs.sample(CROWD_PROBE_SHARE, seed=0).groupBy(*cookie).count()
-    crowded = small_table(probe.where(F.col("count") > CROWD_SIZE * CROWD_PROBE_SHARE))
-    if crowded.isEmpty():
-        return False
-    touched = seen.join(crowded, cookie, "left_semi").join(crowded, cookie)
-    copies = (touched.agg(F.sum("count")).first()[0] or 0) / CROWD_PROBE_SHARE
-    return copies > COPIES_PER_PAIR * pairs.count()
-
-
 def _value_key(traits: Sequence[str]) -> tuple[str, ...]:
     return ("trait", "value") if len(traits) > 1 else ("value",)
 
 
-def _is_trait(traits: Sequence[str], position: int) -> Column:
-    return F.col("trait") == position if len(traits) > 1 else F.lit(True)
+def _trait(traits: Sequence[str]) -> Column:
+    return F.col("trait") if len(traits) > 1 else F.lit(0)
 
 
 def _merged(seen: DataFrame, keys: Sequence[str], traits: Sequence[str], latest: Sequence[str] = ()) -> DataFrame:
@@ -133,13 +91,10 @@ def _maxima(names: Sequence[str]) -> list[Column]:
     return [F.max(name).alias(name) for name in names]
 
 
-def _totals(traits: Sequence[str]) -> list[Column]:
-    """Aggregates over sightings without repeats. Every trait covers all bids, so the first one counts them."""
-    return [
-        F.bit_or("hours").alias("hours"),
-        F.sum(F.when(_is_trait(traits, 0), F.col("bids"))).alias("bidcount"),
-        *(F.count_if(_is_trait(traits, position)).alias(f"{trait}count") for position, trait in enumerate(traits)),
-    ]
+def _totals(traits: Sequence[str], latest: Sequence[str] = ()) -> list[Column]:
+    """Aggregates over sightings. Every trait covers all bids, so the first one counts them."""
+    bids = F.when(_trait(traits) == 0, F.col("bids"))
+    return [F.bit_or("hours").alias("hours"), F.sum(bids).alias("bidcount"), *_maxima(latest)]
 
 
 def _count_hours(totals: DataFrame) -> DataFrame:

@@ -1,40 +1,14 @@
-"""Choosing audiences from scores, and reading them back from tag files."""
-
-from collections.abc import Mapping
+"""The members of published audiences, read back from their tag files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinreach.models import naive_bayes
-from kinreach.operators.bounded import local_table, small_table
-from kinreach.operators.labels import with_converted
-from kinreach.operators.ranking import top_ranked
-from kinreach.schemas import CAMPAIGNS
+from kinreach.operators.bounded import small_table
 from kinreach.sources.lines import tag_entries
-from kinreach.storage.scratch import materialize
 
 TAG_FILE = ("cid", "run_day")
 
 
-def best_scored(scored: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """Per cid and log_day, the campaign's number of most converter-like users, with their ``place``.
-
-    Ties go to the lower agsid, so a smaller audience is always part of a larger one. Users without p0 and
-    campaigns without a size are left out.
-    """
-    size_table = local_table(scored.sparkSession, list(sizes.items()), CAMPAIGNS)
-    rows = scored.dropna(subset="p0").join(size_table, "cid").withColumn("level", naive_bayes.score_level())
-    ranked = top_ranked(rows, ["cid", "log_day"], "level", "agsid", F.col("audience_size"))
-    return ranked.select(*scored.columns, "place")
-
-
-def new_prospects(users: DataFrame, cards: DataFrame, conversions: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """``best_scored`` among the users who had not converted in the campaign by the scored day."""
-    users = materialize(with_converted(users, conversions, list(sizes), so_far=True))
-    prospects = naive_bayes.score_for_campaigns(users, cards).where(~F.array_contains("converted", F.col("cid")))
-    return best_scored(prospects.select("cid", "log_day", "agsid", "p0"), sizes)
-
-
 def members(tag_lines: DataFrame) -> DataFrame:
     """The non-empty uids of each tag file, repeats included."""
     return tag_entries(tag_lines).where(F.col("uid") != "").select(*TAG_FILE, "uid")

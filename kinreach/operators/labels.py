@@ -6,7 +6,7 @@ possible only after they have been counted, so the shuffled volume does not grow
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinreach.operators.activity import COOKIE
@@ -45,12 +45,21 @@ def label_counts(cases: DataFrame, cids: Sequence[str], by: Sequence[str]) -> Da
     )
 
 
+def pairs_with_conversions(pairs: DataFrame, campaign_converters: DataFrame) -> DataFrame:
+    """The distinct pairs, each with its agsid's conversions in all campaigns, for ``own_conversions`` to read."""
+    by_campaign = F.map_from_entries(F.collect_list(F.struct("cid", "conversions"))).alias("by_campaign")
+    return splittable_join(pairs.distinct(), campaign_converters.groupBy("agsid").agg(by_campaign), ["agsid"], "left")
+
+
+def own_conversions() -> Column:
+    """For one of ``pairs_with_conversions`` that has been given a cid: its conversions in that campaign."""
+    return F.zeroifnull(F.try_element_at("by_campaign", F.col("cid")))
+
+
 def labelled_pairs(pairs: DataFrame, conversions: DataFrame, cids: Sequence[str]) -> DataFrame:
     """Every distinct pair for every campaign, with its agsid's conversions and the label that follows from them."""
-    counts = converters(conversions, cids).groupBy("agsid")
-    counts = counts.agg(F.map_from_entries(F.collect_list(F.struct("cid", "conversions"))).alias("by_campaign"))
-    found = F.coalesce(F.try_element_at("by_campaign", F.col("cid")), F.lit(0))
-    return per_campaign(splittable_join(pairs.distinct(), counts, ["agsid"], "left"), cids).select(
+    found = own_conversions()
+    return per_campaign(pairs_with_conversions(pairs, converters(conversions, cids)), cids).select(
         "cid", "log_day", "agsid", "aguserid", (found > 0).cast("int").alias("label"), found.alias("conversions")
     )
 

@@ -6,81 +6,77 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinreach.operators.activity import COOKIE
-from kinreach.operators.bounded import listed, local_table, small_table
-from kinreach.operators.joins import splittable_join
+from kinreach.operators.bounded import listed, local_table
 from kinreach.operators.labels import with_converted
-from kinreach.schemas import BOOLEAN, DOUBLE, STRING, struct_of
+from kinreach.operators.site_links import SiteLinks
+from kinreach.schemas import BOOLEAN, DOUBLE, LONG, STRING, struct_of
 from kinreach.storage.scratch import materialize
 
 WALK_STEPS = 10
 RESTART_SHARE = 0.15
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 2
 CAMPAIGNS_PER_WALK = 32
 
 WALK_SCORES = struct_of(cid=STRING, agsid=STRING, score=DOUBLE, is_converter=BOOLEAN)
 
 
-def site_links(bids: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The distinct (agsid, site) of all days in which neither is null or empty, as a stored table."""
-    visits = bids.where(F.col("site") != "").select(*COOKIE, "site").distinct()
-    links = visits.join(pairs.where(F.col("agsid") != "").distinct(), list(COOKIE))
-    return materialize(links.select("agsid", "site").distinct())
+def site_affinity(links: SiteLinks, conversions: DataFrame, cids: Sequence[str]) -> DataFrame:
+    """For each site that a campaign's converters visit: its smoothed share of them over its share of other users.
 
+    Every user also counts for a null campaign, which yields all visitors in the same aggregation.
+    """
+    campaigns = F.explode(F.array_append("converted", F.lit(None).cast("string"))).alias("cid")
+    users = _linked_users(links, conversions, cids).select("agsid", campaigns, F.lit(1).alias("converters"))
+    counts = dict(listed(users.groupBy("cid").count()))
+    totals = [(cid, count, counts[None] - count) for cid, count in counts.items() if cid is not None]
+    totals = local_table(users.sparkSession, totals, struct_of(cid=STRING, all_converters=LONG, all_others=LONG))
 
-def site_affinity(links: DataFrame, conversions: DataFrame, cids: Sequence[str]) -> DataFrame:
-    """For each site that a campaign's converters visit: its smoothed share of them over its share of other users."""
-    totals = _visitors(links.select("agsid").distinct().withColumn("site", F.lit("")), conversions, cids)
-    totals = small_table(totals.drop("site").toDF("cid", "all_converters", "all_others"))
+    others = F.max("converters").over(Window.partitionBy("site")) - F.col("converters")
+    sites = links.to_sites(users, by=["cid"]).withColumn("others", others).join(totals, "cid")
     converter_share = (F.col("converters") + 1) / (F.col("all_converters") + 2)
     other_share = (F.col("others") + 1) / (F.col("all_others") + 2)
-    sites = _visitors(links, conversions, cids).join(totals, "cid")
     return sites.select("cid", "site", "converters", "others", (converter_share / other_share).alias("affinity"))
 
 
-def _visitors(links: DataFrame, conversions: DataFrame, cids: Sequence[str]) -> DataFrame:
-    """Converters and others per campaign and site. A null campaign counts everybody in the same aggregation."""
-    campaigns = F.explode(F.array_append("converted", F.lit(None).cast("string"))).alias("cid")
-    counts = with_converted(links, conversions, cids).select(campaigns, "site").groupBy("cid", "site").count()
-    others = F.max("count").over(Window.partitionBy("site")) - F.col("count")
-    return counts.select("cid", "site", F.col("count").alias("converters"), others.alias("others")).dropna(subset="cid")
-
-
-def walk_scores(links: DataFrame, conversions: DataFrame, cids: Sequence[str], steps: int = WALK_STEPS) -> DataFrame:
+def walk_scores(links: SiteLinks, conversions: DataFrame, cids: Sequence[str], steps: int = WALK_STEPS) -> DataFrame:
     """Personalised PageRank from each campaign's converters, over steps from user to site to user.
 
     Campaigns walk together, one score column each, so a step costs the same two joins for all of them.
     """
-    users = materialize(with_converted(links.groupBy("agsid").agg(F.count("*").alias("sites")), conversions, cids))
+    users = _linked_users(links, conversions, cids)
     seeds = sorted(listed(users.select(F.explode("converted").alias("cid")).groupBy("cid").count()))
     walks = [
         _walk(links, users, dict(seeds[first : first + CAMPAIGNS_PER_WALK]), steps)
         for first in range(0, len(seeds), CAMPAIGNS_PER_WALK)
     ]
-    return reduce(DataFrame.unionByName, walks, local_table(links.sparkSession, [], WALK_SCORES))
+    return reduce(DataFrame.unionByName, walks, local_table(users.sparkSession, [], WALK_SCORES))
+
+
+def _linked_users(links: SiteLinks, conversions: DataFrame, cids: Sequence[str]) -> DataFrame:
+    """A stored table of the users with their number of ``links`` and the campaigns in which they ``converted``."""
+    return materialize(with_converted(links.per_user(), conversions, cids))
 
 
-def _walk(links: DataFrame, users: DataFrame, seed_counts: dict[str, int], steps: int) -> DataFrame:
+def _walk(links: SiteLinks, users: DataFrame, seed_counts: dict[str, int], steps: int) -> DataFrame:
     columns = {f"score_{position}": cid for position, cid in enumerate(seed_counts)}
     start = {name: F.array_contains("converted", cid).cast("int") / seed_counts[cid] for name, cid in columns.items()}
     restarts = users.where(F.size("converted") > 0).select(
-        "agsid", F.lit(0).alias("sites"), *((RESTART_SHARE * share).alias(name) for name, share in start.items())
+        "agsid", *((RESTART_SHARE * share).alias(f"restart_{name}") for name, share in start.items())
     )
-    per_site = [(F.col(name) / F.col("sites")).alias(name) for name in columns]
-    per_visitor = [((1 - RESTART_SHARE) * F.avg(name)).alias(name) for name in columns]
-    sums = [F.sum(name).alias(name) for name in ("sites", *columns)]
+    # Sending a 1 along with the scores tells each receiver how many links it has.
+    divided = [F.lit(1).alias("links"), *((F.col(name) / F.col("links")).alias(name) for name in columns)]
+    renewed = [((1 - RESTART_SHARE) * F.col(name) + F.zeroifnull(f"restart_{name}")).alias(name) for name in columns]
 
     scores = users.withColumns(start)
     for step in range(1, steps + 1):
-        sent = splittable_join(links, scores.select("agsid", *per_site), ["agsid"])
-        received = splittable_join(links, sent.groupBy("site").agg(*per_visitor), ["site"])
-        received = received.select("agsid", F.lit(1).alias("sites"), *columns)
-        scores = received.unionByName(restarts).groupBy("agsid").agg(*sums)
+        sites = links.to_sites(scores.select("agsid", *divided))
+        received = links.to_users(sites.select("site", *divided))
+        scores = received.join(restarts, "agsid", "left").select("agsid", "links", *renewed)
         if step % STEPS_PER_CHECKPOINT == 0 and step < steps:
             scores = materialize(scores)
 
-    by_campaign = F.array(*(F.struct(F.lit(cid).alias("cid"), F.col(name).alias("score")) for name, cid in columns.items()))
+    by_campaign = [F.struct(F.lit(cid).alias("cid"), F.col(name).alias("score")) for name, cid in columns.items()]
     scores = scores.drop("converted").join(users.select("agsid", "converted"), "agsid")
-    return scores.select("agsid", "converted", F.inline(by_campaign)).select(
+    return scores.select("agsid", "converted", F.inline(F.array(*by_campaign))).select(
         "cid", "agsid", "score", F.array_contains("converted", F.col("cid")).alias("is_converter")
     )

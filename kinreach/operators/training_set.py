@@ -1,5 +1,6 @@
 """Training tables: all converters and a sample of other users, with their features."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from kinreach.functions.draws import draw
 from kinreach.operators.activity import COOKIE, sightings, user_activity
-from kinreach.operators.bounded import small_table
+from kinreach.operators.bounded import listed, local_table
 from kinreach.operators.features import MODEL_FEATURES, feature_columns
 from kinreach.operators.joins import narrowed, splittable_join
-from kinreach.session import side_by_side
+from kinreach.operators.labels import own_conversions, pairs_with_conversions
+from kinreach.schemas import DATE, DOUBLE, STRING, struct_of
 from kinreach.storage.scratch import materialize
 
 PAIR = ("cid", "log_day", "agsid", "aguserid")
@@ -33,6 +35,10 @@ class TrainingOptions:
     count_repeats: bool = True
     seed: int = 0
 
+    def rate_among(self, other_pairs: int) -> float:
+        """The chance of being kept for each of this many non-converting pairs."""
+        return min(1.0, max(self.negative_rate, self.min_negative_pairs / max(other_pairs, 1)))
+
 
 def negative_sample(candidates: DataFrame, converters: DataFrame, rate: Column | float, seed: int = 0) -> DataFrame:
     """Keep each distinct (cid, log_day, agsid, aguserid) with probability ``rate``, unless the agsid converted.
@@ -47,10 +53,7 @@ def training_set(
     bids: DataFrame, pairs: DataFrame, converters: DataFrame, runs: DataFrame, options: TrainingOptions
 ) -> DataFrame:
     """The labelled features of every (cid, log_day) in ``runs``. All runs and both labels share one pass over bids."""
-    pairs, converters = side_by_side(
-        pairs.sparkSession, [lambda: materialize(pairs.distinct()), lambda: materialize(converters)]
-    )
-    kept = materialize(_kept_pairs(pairs, converters, runs.select("cid", "log_day"), options))
+    kept = materialize(_kept_pairs(materialize(pairs_with_conversions(pairs, converters)), runs, options))
     keys = ("cid", "log_day", "agsid", "conversions")
     users = user_activity(sightings(narrowed(bids, kept, COOKIE)), kept, keys)
     if options.count_repeats:
@@ -59,15 +62,20 @@ def training_set(
     return users.select(*keys, *feature_columns()).select("cid", "log_day", "agsid", *MODEL_FEATURES, label)
 
 
-def _kept_pairs(pairs: DataFrame, converters: DataFrame, runs: DataFrame, options: TrainingOptions) -> DataFrame:
-    """All pairs of converters with their conversions, and the sampled other pairs with 0 conversions."""
-    positives = splittable_join(pairs, converters, ["agsid"]).join(runs, ["cid", "log_day"])
-    others = F.col("all_pairs") - F.coalesce("positive_pairs", F.lit(0))
-    rate = F.greatest(F.lit(options.negative_rate), F.try_divide(F.lit(options.min_negative_pairs), others))
-    rates = small_table(
-        runs.join(pairs.groupBy("log_day").agg(F.count("*").alias("all_pairs")), "log_day")
-        .join(positives.groupBy("cid", "log_day").agg(F.count("*").alias("positive_pairs")), ["cid", "log_day"], "left")
-        .select("cid", "log_day", rate.alias("rate"))
-    )
-    negatives = negative_sample(pairs.join(rates, "log_day"), converters, F.col("rate"), options.seed)
-    return positives.select(*PAIR, "conversions").unionByName(negatives.withColumn("conversions", F.lit(0)))
+def _kept_pairs(pairs: DataFrame, runs: DataFrame, options: TrainingOptions) -> DataFrame:
+    """All pairs of converters with their conversions, and the sampled other pairs with 0. Nothing is shuffled."""
+    candidates = pairs.join(_rates(pairs, runs, options), "log_day").withColumn("conversions", own_conversions())
+    is_kept = (F.col("conversions") > 0) | (draw(options.seed, *PAIR) < F.col("rate"))
+    return candidates.where(is_kept).select(*PAIR, "conversions")
+
+
+def _rates(pairs: DataFrame, runs: DataFrame, options: TrainingOptions) -> DataFrame:
+    """Each run's sampling rate. Every pair also counts for a null campaign, which yields the days' totals."""
+    campaigns = F.array_append(F.coalesce(F.map_keys("by_campaign"), F.array()), F.lit(None).cast("string"))
+    counted = pairs.select(F.explode(campaigns).alias("cid"), "log_day").groupBy("cid", "log_day").count()
+    counts = Counter({(cid, day): count for cid, day, count in listed(counted)})
+    rates = [
+        (cid, day, options.rate_among(counts[None, day] - counts[cid, day]))
+        for cid, day in listed(runs.select("cid", "log_day"))
+    ]
+    return local_table(pairs.sparkSession, rates, struct_of(cid=STRING, log_day=DATE, rate=DOUBLE))

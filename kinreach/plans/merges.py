@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinreach import schemas
-from kinreach.functions.times import date_of, folder_hour_label
+from kinreach.functions.times import date_of, folder_hour_label, moment_of
 from kinreach.operators.activity import activity, sightings
 from kinreach.operators.bounded import listed_values, local_table, small_table
 from kinreach.operators.joins import splittable_join
-from kinreach.schemas import BOOLEAN, DATE, INT, LONG, STRING, struct_of
+from kinreach.schemas import BOOLEAN, DATE, INT, LONG, MOMENT, STRING, struct_of
 from kinreach.session import side_by_side
 from kinreach.sources import lines
 from kinreach.sources.bids import web_bids
@@ -40,7 +40,7 @@ MERGED_FOLDERS = Table("merged_folders", struct_of(cid=STRING, log_day=DATE, log
 MALFORMED_CONVERSIONS = Table("malformed_conversions", schemas.MATCH_LINES)
 COOKIE_SIGHTINGS = Table(
     "cookie_sightings",
-    struct_of(bid_date=DATE, aguserid=STRING, value=STRING, bids=LONG, hours=INT, last_time=STRING),
+    struct_of(bid_date=DATE, aguserid=STRING, value=STRING, bids=LONG, hours=INT, last_time=MOMENT),
     partition="bid_date",
 )
 COOKIE_ACTIVITY = Table(
@@ -155,10 +155,11 @@ def merge_bid_day(store: TableStore, bid_log: DataFrame, log_day: date) -> bool:
 
     key, latest = ["bid_date", "aguserid"], ["last_time"]
     bids = web_bids(bid_log.where(F.col("log_day") == log_day))
-    bids = bids.withColumns({"bid_date": date_of(F.col("time")), "last_time": F.col("time")})
+    bids = bids.withColumns({"bid_date": date_of(F.col("time")), "last_time": moment_of(F.col("time"))})
     added = version.append(COOKIE_SIGHTINGS, sightings(bids, key, latest=latest))
     touched = added.rows.select(key).distinct()
     seen = added.rows.unionByName(splittable_join(added.earlier, touched, key, "left_semi"))
-    version.upsert(COOKIE_ACTIVITY, activity(seen, key, latest=latest), touched, added.partitions)
+    recounted = activity(seen, key, latest=latest).withColumn("last_time", F.col("last_time").cast("string"))
+    version.upsert(COOKIE_ACTIVITY, recounted, touched, added.partitions)
     version.commit()
     return True

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from kinreach.functions.tags import audience_tag, tag_line
 from kinreach.models import naive_bayes
-from kinreach.operators.audiences import best_scored
+from kinreach.operators import selection
 from kinreach.operators.bounded import listed, small_table
-from kinreach.operators.features import MODEL_FEATURES, user_features
+from kinreach.operators.features import user_features
 from kinreach.operators.labels import converters, with_converted
 from kinreach.operators.training_set import TrainingOptions, training_set
 from kinreach.schemas import check_schema
@@ -132,7 +132,7 @@ def save_models(models: DataFrame, runs: Collection[Run], workspace: Workspace)
     """Save the fitted models of these runs, report the runs that lack a label, and return the others."""
     workspace.models.require_absent(runs)
     models = small_table(models)
-    fitted = {Run(*row) for row in listed(models.select(*RUN_KEY).distinct())}
+    fitted = {Run(*row) for row in listed(models.where(F.col("idx") == 0).select(*RUN_KEY))}
     if lacking := [run._asdict() for run in runs if run not in fitted]:
         workspace.report("label_missing", runs=lacking)
     trained = [run for run in runs if run in fitted]
@@ -154,15 +154,14 @@ def select_audiences(
     ``cards`` has one scorecard per run, or one per campaign to serve all its runs.
     """
     workspace.audiences.require_absent(runs)
+    wanted = runs_table(workspace.spark, runs)
+    profiles = selection.eligible_profiles(users, sorted({run.cid for run in runs})).join(wanted, ["cid", "log_day"])
     card_key = [name for name in RUN_KEY if name in cards.columns]
-    candidates = users.join(runs_table(workspace.spark, runs), "log_day")
-    if "converted" in users.columns:
-        candidates = candidates.where(~F.array_contains("converted", F.col("cid")))
-    scored = naive_bayes.score(candidates.select(*RUN_KEY, "log_day", "agsid", *MODEL_FEATURES), cards, card_key)
-    tally = scored.groupBy(*RUN_KEY).agg(F.count("p0").alias("scored"), F.count_if(F.isnull("p0")).alias("skipped"))
-    counts, audiences = side_by_side(workspace.spark, [partial(listed, tally), partial(best_scored, scored, sizes)])
-    workspace.report("users_scored", runs=[row.asDict() for row in sorted(counts)])
-    workspace.audiences.write(audiences, runs)
+    profiles = selection.ordered_profiles(naive_bayes.score(profiles, cards, card_key), sizes)
+    skipped = F.sum(F.when(F.col("p0").isNull(), F.col("users")).otherwise(0))
+    tally = profiles.groupBy(*RUN_KEY).agg((F.sum("users") - skipped).alias("scored"), skipped.alias("skipped"))
+    workspace.report("users_scored", runs=[row.asDict() for row in sorted(listed(tally))])
+    workspace.audiences.write(selection.best_users(users, profiles).join(wanted, ["cid", "log_day"]), runs)
 
 
 def write_tag_files(runs: Collection[Run], workspace: Workspace, run_time: datetime) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinreach.operators import features, identity, site_graph
 from kinreach.operators.labels import converters
+from kinreach.operators.site_links import SiteLinks, site_visits
 from kinreach.sources.archive import Archive
 
 
@@ -29,12 +30,12 @@ def converter_linked_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def site_affinity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sites that each live campaign's converters favour over other users."""
     archive = Archive(spark, sf_dir)
-    links = site_graph.site_links(archive.web_bids(), archive.pairs())
+    links = SiteLinks(site_visits(archive.web_bids()), archive.pairs())
     return site_graph.site_affinity(links, archive.conversions(), archive.cids())
 
 
 def site_graph_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How close each user is to a live campaign's converters through the sites they share."""
     archive = Archive(spark, sf_dir)
-    links = site_graph.site_links(archive.web_bids(), archive.pairs())
+    links = SiteLinks(site_visits(archive.web_bids()), archive.pairs())
     return site_graph.walk_scores(links, archive.conversions(), archive.cids())

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinreach.models import naive_bayes
-from kinreach.operators import audiences
 from kinreach.operators.features import user_features
+from kinreach.operators.labels import with_converted
+from kinreach.operators.selection import current_audiences
 from kinreach.reports import scoring
 from kinreach.session import side_by_side
 from kinreach.sources.archive import Archive
+from kinreach.storage.scratch import materialize
 
 
 def user_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -19,7 +21,9 @@ def user_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def audience_new_prospects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each live campaign's daily audience among the users who have not converted yet."""
     archive = Archive(spark, sf_dir)
-    return audiences.new_prospects(*_users_and_cards(archive), archive.conversions(), archive.audience_sizes())
+    (users, cards), sizes = _users_and_cards(archive), archive.audience_sizes()
+    users = materialize(with_converted(users, archive.conversions(), list(sizes), so_far=True))
+    return current_audiences(users, cards, sizes)
 
 
 def unseen_value_drops(spark: SparkSession, sf_dir: str) -> DataFrame:

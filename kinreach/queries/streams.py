@@ -1,7 +1,7 @@
 """The streaming jobs over a replay of the archive.
 
-The archived rows land as files in several deliveries. After each one the stream is stopped, and for the next it is
-started afresh from its saved progress.
+The archived rows land as files in several deliveries, one batch each. After the first one the stream is stopped, and
+for the others it is started afresh from its saved progress.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,13 +15,12 @@ from kinreach.queries.rehearsal import new_topic, unpaced_publisher
 from kinreach.queries.runs import saved_current_cards
 from kinreach.session import side_by_side
 from kinreach.sources.archive import Archive
-from kinreach.sources.landing import arriving
 from kinreach.sources.replay import Deliveries, in_arrival_order, in_turn
 from kinreach.storage.scratch import materialize, scratch_folder
 from kinreach.storage.tables import TableStore
-from kinreach.storage.workspace import TAG_FILE, Workspace
+from kinreach.storage.workspace import Workspace
 from kinreach.streaming import conversions, tags, traffic, users
-from kinreach.streaming.batches import catch_up
+from kinreach.streaming.batches import running
 
 LOG_DELIVERIES = 3
 TAG_DELIVERIES = 5
@@ -33,23 +32,22 @@ def stream_tag_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     tag_lines = Archive(spark, sf_dir).tag_lines().select("line")
     files = Deliveries(tag_lines, in_turn(TAG_DELIVERIES), scratch_folder(spark, "tag_files"), "text")
     topic, progress = new_topic(spark), scratch_folder(spark, "progress")
-    stream = arriving(files.inbox, TAG_FILE, "text")
-    _replay([files], lambda: [tags.keep_publishing(stream, unpaced_publisher(topic), progress)], TAG_DELIVERIES)
+    _replay([files], lambda: [tags.keep_publishing(files.stream, unpaced_publisher(topic), progress)], TAG_DELIVERIES)
     return topic.messages()
 
 
 def stream_user_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature table that is kept current while bids arrive. It ends up equal to the batch features."""
     archive, store = Archive(spark, sf_dir), _new_store(spark)
-    (files, bids), pairs = side_by_side(spark, [lambda: _replayed(archive.bid_log()), lambda: _fixed_pairs(archive)])
-    _replay([files], lambda: [users.keep_features(bids, pairs, store, NO_WAIT)])
+    bids, pairs = side_by_side(spark, [lambda: _replayed(archive.bid_log()), lambda: _fixed_pairs(archive)])
+    _replay([bids], lambda: [users.keep_features(bids.stream, pairs, store, NO_WAIT)])
     return store.read(users.FEATURES)
 
 
 def stream_user_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The score table that is kept current while bids arrive, under each campaign's latest saved model."""
     archive, store = Archive(spark, sf_dir), _new_store(spark)
-    (files, bids), pairs, cards = side_by_side(
+    bids, pairs, cards = side_by_side(
         spark,
         [
             lambda: _replayed(archive.bid_log()),
@@ -57,47 +55,47 @@ def stream_user_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
             lambda: saved_current_cards(archive, Workspace(scratch_folder(spark, "workspace"))),
         ],
     )
-    _replay([files], lambda: [users.keep_scores(bids, pairs, cards, store, NO_WAIT)])
+    _replay([bids], lambda: [users.keep_scores(bids.stream, pairs, cards, store, NO_WAIT)])
     return store.read(users.SCORES)
 
 
 def stream_hourly_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each exchange's web bids, cookies, incomplete and late bids per hour of bid time, counted as they arrive."""
-    (files, bids), store = _replayed(Archive(spark, sf_dir).bid_log()), _new_store(spark)
-    _replay([files], lambda: [traffic.keep_hourly_traffic(bids, store, NO_WAIT)])
+    bids, store = _replayed(Archive(spark, sf_dir).bid_log()), _new_store(spark)
+    _replay([bids], lambda: [traffic.keep_hourly_traffic(bids.stream, store, NO_WAIT)])
     return store.read(traffic.HOURLY_TRAFFIC)
 
 
 def stream_audience_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many members of each campaign's latest audience have shown up in the bid stream, hour by hour."""
     archive, store = Archive(spark, sf_dir), _new_store(spark)
-    (files, bids), member_pairs = side_by_side(
+    bids, member_pairs = side_by_side(
         spark,
         [
             lambda: _replayed(archive.bid_log()),
             lambda: materialize(current_member_pairs(archive.tag_lines(), archive.pairs())),
         ],
     )
-    _replay([files], lambda: [traffic.keep_audience_reach(bids, member_pairs, store, NO_WAIT)])
+    _replay([bids], lambda: [traffic.keep_audience_reach(bids.stream, member_pairs, store, NO_WAIT)])
     return store.read(traffic.AUDIENCE_REACH)
 
 
 def stream_conversion_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every conversion event once, however often and however late it is delivered again."""
-    (files, lines), store = _replayed(Archive(spark, sf_dir).match_lines()), _new_store(spark)
+    lines, store = _replayed(Archive(spark, sf_dir).match_lines()), _new_store(spark)
     jobs = (conversions.keep_events, conversions.keep_quarantine)
-    _replay([files], lambda: [start(lines, store, NO_WAIT) for start in jobs])
+    _replay([lines], lambda: [start(lines.stream, store, NO_WAIT) for start in jobs])
     return store.read(conversions.EVENTS).drop("first_day")
 
 
 def stream_conversion_bid_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each conversion with its user's web activity of the 24 hours before, joined from two streams."""
     archive, store = Archive(spark, sf_dir), _new_store(spark)
-    (line_files, lines), (bid_files, bids), pairs = side_by_side(
+    lines, bids, pairs = side_by_side(
         spark,
         [lambda: _replayed(archive.match_lines()), lambda: _replayed(archive.bid_log()), lambda: _fixed_pairs(archive)],
     )
-    _replay([line_files, bid_files], lambda: [conversions.keep_lead_ups(lines, bids, pairs, store, NO_WAIT)])
+    _replay([lines, bids], lambda: [conversions.keep_lead_ups(lines.stream, bids.stream, pairs, store, NO_WAIT)])
     return store.read(conversions.LEAD_UPS).drop("conversion_day")
 
 
@@ -110,16 +108,16 @@ def _fixed_pairs(archive: Archive) -> DataFrame:
     return load_idmap(archive.idmap_lines(), scratch_folder(archive.spark, "pairs"))
 
 
-def _replayed(log: DataFrame) -> tuple[Deliveries, DataFrame]:
-    """A log's deliveries, and the stream that sees them once they land."""
-    files = Deliveries(log, in_arrival_order(log, LOG_DELIVERIES), scratch_folder(log.sparkSession, "deliveries"))
-    return files, arriving(files.inbox, log.schema, "parquet")
+def _replayed(log: DataFrame) -> Deliveries:
+    return Deliveries(log, in_arrival_order(log, LOG_DELIVERIES), scratch_folder(log.sparkSession, "deliveries"))
 
 
 def _replay(
     inputs: Sequence[Deliveries], start: Callable[[], list[StreamingQuery]], deliveries: int = LOG_DELIVERIES
 ) -> None:
-    for number in range(deliveries):
-        for files in inputs:
-            files.land(number)
-        catch_up(*start())
+    for numbers in ([0], range(1, deliveries)):
+        with running(*start()) as process_arrivals:
+            for number in numbers:
+                for files in inputs:
+                    files.land(number)
+                process_arrivals()

@@ -7,6 +7,7 @@ from kinreach.operators.activity import COOKIE
 from kinreach.operators.audiences import TAG_FILE, current_member_pairs, members
 from kinreach.operators.bounded import listed_values, per_campaign, small_table
 from kinreach.operators.labels import converters
+from kinreach.operators.site_links import SiteLinks, site_visits
 from kinreach.storage.scratch import materialize
 
 TOP_SITES = 20
@@ -105,21 +106,15 @@ def conversion_lift(tag_lines: DataFrame, pairs: DataFrame, conversions: DataFra
 def top_sites(tag_lines: DataFrame, pairs: DataFrame, bids: DataFrame, sites: int = TOP_SITES) -> DataFrame:
     """The sites with the most visitors from each campaign's latest audience, and those visitors' bids there.
 
-    Besides one row per member, each cookie gets a row without agsid that carries its bids, so that members who
-    share a cookie do not count its bids twice. Spark cuts every partition to the top sites before it ranks them.
+    Bids are counted per cookie, so that members who share one do not count its bids twice, and only for the sites
+    that are reported. Spark cuts every partition to the top sites before it ranks them.
     """
-    cookie = ["cid", *COOKIE]
-    audience = current_member_pairs(tag_lines, pairs)
-    audience = audience.select(*cookie, F.explode(F.array("agsid", F.lit(None))).alias("agsid")).distinct()
-    visits = bids.where(F.col("site") != "").groupBy(*COOKIE, "site").count()
+    audience = materialize(current_member_pairs(tag_lines, pairs))
+    visits = materialize(site_visits(bids))
+    links = SiteLinks(visits, audience.drop("cid"))
+    visitors = links.to_sites(audience.select("cid", "agsid", F.lit(1).alias("users")).distinct(), by=["cid"])
     place = F.row_number().over(Window.partitionBy("cid").orderBy(F.desc("users"), "site"))
-    return (
-        visits.join(audience, list(COOKIE))
-        .groupBy("cid", "site")
-        .agg(
-            F.count_distinct("agsid").alias("users"),
-            F.sum(F.when(F.col("agsid").isNull(), F.col("count"))).alias("bids"),
-        )
-        .select("cid", place.alias("place"), "site", "users", "bids")
-        .where(F.col("place") <= sites)
-    )
+    top = small_table(visitors.withColumn("place", place).where(F.col("place") <= sites))
+    cookie = ["cid", *COOKIE]
+    members_visits = visits.join(top, "site").join(audience.select(cookie).distinct(), cookie)
+    return members_visits.groupBy("cid", "place", "site", "users").agg(F.sum("bids").alias("bids"))

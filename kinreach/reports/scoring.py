@@ -14,6 +14,7 @@ from kinreach.models.encoding import each_feature, looked_up, profiles, value_co
 from kinreach.operators.bounded import local_table, per_campaign, small_table
 from kinreach.operators.features import MODEL_FEATURES
 from kinreach.operators.labels import with_converted
+from kinreach.operators.selection import profile_counts
 from kinreach.schemas import CAMPAIGNS
 
 RUN = ("cid", "log_day")
@@ -22,7 +23,7 @@ TOP_BAND = 9
 
 def unseen_value_drops(users: DataFrame, cards: DataFrame) -> DataFrame:
     """Per campaign and day: the users that the model cannot score, in all and by the feature that is unseen."""
-    counted = per_campaign(_profile_counts(users), naive_bayes.scored_campaigns(cards)).join(cards, "cid")
+    counted = per_campaign(profile_counts(users), naive_bayes.scored_campaigns(cards)).join(cards, "cid")
     return counted.groupBy(*RUN).agg(
         F.sum("users").alias("users"),
         _users_where(naive_bayes.log_odds().isNull()).alias("dropped"),
@@ -50,7 +51,7 @@ def audience_cutoff(users: DataFrame, cards: DataFrame, sizes: Mapping[str, int]
 
     Scores take few values, so their histogram is a summary of bounded size that gives the cutoff without error.
     """
-    scored = naive_bayes.score_for_campaigns(_profile_counts(users), cards)
+    scored = naive_bayes.score_for_campaigns(profile_counts(users), cards)
     levels = scored.groupBy(*RUN, naive_bayes.score_level().alias("cutoff")).agg(F.sum("users").alias("users"))
     run = Window.partitionBy(*RUN)
     total, reach = F.sum("users").over(run), F.sum("users").over(run.orderBy("cutoff"))
@@ -107,14 +108,10 @@ def feature_drift(users: DataFrame, training_rows: DataFrame) -> DataFrame:
     return shares.groupBy(*RUN, "feature").agg(F.count("*").cast("int").alias("categories"), psi.alias("psi"))
 
 
-def _profile_counts(users: DataFrame, *also_by: str) -> DataFrame:
-    return users.groupBy("log_day", *MODEL_FEATURES, *also_by).agg(F.count("*").alias("users"))
-
-
 def _scored_with_labels(users: DataFrame, cards: DataFrame, conversions: DataFrame) -> DataFrame:
     """Scored profile counts, split by whether their users ever converted in the campaign."""
     labelled = with_converted(users, conversions, naive_bayes.scored_campaigns(cards))
-    scored = naive_bayes.score_for_campaigns(_profile_counts(labelled, "converted"), cards)
+    scored = naive_bayes.score_for_campaigns(profile_counts(labelled, "converted"), cards)
     return scored.withColumn("converter", F.array_contains("converted", F.col("cid"))).drop("converted")
 
 

@@ -10,9 +10,10 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
-BOOLEAN, STRING, DATE = BooleanType(), StringType(), DateType()
+BOOLEAN, STRING, DATE, MOMENT = BooleanType(), StringType(), DateType(), TimestampNTZType()
 INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
 
 

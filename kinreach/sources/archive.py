@@ -1,6 +1,6 @@
 """Logs and settings kept as one Parquet table each, with the names of their original folders as columns."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ class Archive:
 
     spark: SparkSession
     path: str
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def days(self) -> list[date]:
         """The days that have an id map, and so can be run."""
@@ -67,10 +68,12 @@ class Archive:
         return lines.conversions(self.match_lines())
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
-        path = f"{self.path}/{name}.parquet"
-        table = self.spark.read.parquet(path)
-        schemas.check_schema(table.schema, schema, path)
-        return table.select(schema.names)
+        if name not in self._opened:
+            path = f"{self.path}/{name}.parquet"
+            table = self.spark.read.parquet(path)
+            schemas.check_schema(table.schema, schema, path)
+            self._opened[name] = table.select(schema.names)
+        return self._opened[name]
 
 
 def _on_days(rows: DataFrame, day_prefix: str | None) -> DataFrame:

@@ -19,7 +19,6 @@ from kinreach.session import side_by_side
 from kinreach.storage.folders import Folder, InputNotReady, partition_name, partition_value
 
 HOURLY = ("cid", "log_day", "log_hour")
-DAILY = ("cid", "log_day")
 UNDATED = ("cid",)
 
 

@@ -10,7 +10,7 @@ from kinreach.functions.times import folder_hour_number
 from kinreach.operators.bounded import listed_values
 from kinreach.session import shuffle_width, side_by_side
 from kinreach.sources.archive import Archive
-from kinreach.sources.landing import LandingZone
+from kinreach.sources.landing import LandingZone, arriving
 from kinreach.storage.folders import Folder
 
 
@@ -49,16 +49,17 @@ def _by_folder(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
 
 
 class Deliveries:
-    """A table cut into numbered deliveries of files, which land one by one in the inbox that a stream watches."""
+    """A table cut into numbered deliveries of files, which land one by one in the inbox that ``stream`` watches."""
 
     def __init__(self, rows: DataFrame, number: Column, root: Folder, file_format: str = "parquet"):
-        self.inbox = (root / "inbox").create()
-        self._waiting = root / "waiting"
+        self._inbox, self._waiting = (root / "inbox").create(), root / "waiting"
         rows.withColumn("delivery", number).write.partitionBy("delivery").format(file_format).save(self._waiting.path)
+        self.stream = arriving(self._inbox / "*", rows.schema, file_format)
 
     def land(self, number: int) -> None:
-        for file in self._waiting.glob(f"delivery={number}/part-*"):
-            file.move_to(self.inbox / f"{number}-{file.name}")
+        """Move a delivery into the inbox in one step, so that a running stream sees all its files at once."""
+        for folder in self._waiting.glob(f"delivery={number}"):
+            folder.move_to(self._inbox / str(number))
 
 
 def in_arrival_order(log: DataFrame, deliveries: int) -> Column:

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_roots: dict[str, str] = {}
 _lock = threading.Lock()
+_block_root: ContextVar[str | None] = ContextVar("block_root", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,7 +33,19 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     with _lock:
         shared = _shared_folder(spark)
         root = _own_roots.setdefault(shared, (Folder(spark, shared) / unique_name("kinreach")).path)
-    return Folder(spark, root) / unique_name(label)
+    return Folder(spark, _block_root.get() or root) / unique_name(label)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in this block at its end, so that an endless stream does not pile them up."""
+    root = scratch_folder(spark, "block")
+    token = _block_root.set(root.path)
+    try:
+        yield
+    finally:
+        _block_root.reset(token)
+        _remove(root)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,5 +62,9 @@ def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. DataFrames that read them stop working."""
     with _lock:
         while _own_roots:
-            file_system, path = Folder(spark, _own_roots.popitem()[1]).locate()
-            file_system.delete(path, True)
+            _remove(Folder(spark, _own_roots.popitem()[1]))
+
+
+def _remove(own_folder: Folder) -> None:
+    file_system, path = own_folder.locate()
+    file_system.delete(path, True)

@@ -1,11 +1,13 @@
 """Running a stream that keeps a table store current."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kinreach.storage.folders import Folder
+from kinreach.storage.scratch import short_lived_scratch
 from kinreach.storage.tables import TableStore, Version
 
 DEFAULT_INTERVAL_SECONDS = 60
@@ -32,18 +34,30 @@ def maintain(
             # A stateful stream saves its state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        update(version, batch)
+        with short_lived_scratch(store.root.spark):
+            update(version, batch)
         version.progress["batch"] = number
         version.commit()
 
     return paced(stream, store.root / "progress", interval_seconds).outputMode("update").foreachBatch(apply).start()
 
 
-def catch_up(*queries: StreamingQuery) -> None:
-    """Wait until the queries have handled all files that are there, then stop them."""
-    try:
+@contextmanager
+def running(*queries: StreamingQuery) -> Iterator[Callable[[], None]]:
+    """Stop the queries at the end of the block. Gives a function that waits until they have handled all files."""
+
+    def process_arrivals() -> None:
         for query in queries:
             query.processAllAvailable()
+
+    try:
+        yield process_arrivals
     finally:
         for query in queries:
             query.stop()
+
+
+def catch_up(*queries: StreamingQuery) -> None:
+    """Wait until the queries have handled all files that are there, then stop them."""
+    with running(*queries) as process_arrivals:
+        process_arrivals()

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kinreach.functions.times import HOURS_PER_DAY, date_of, folder_hour_label, hour_number, hour_of
-from kinreach.operators.activity import COOKIE, activity, sightings
+from kinreach.functions.times import date_of, folder_hour_label, moment_of
+from kinreach.operators.activity import COOKIE, sightings
 from kinreach.operators.bounded import listed_values
-from kinreach.operators.joins import narrowed, splittable_join
-from kinreach.schemas import DATE, INT, LONG, STRING, struct_of
+from kinreach.operators.joins import splittable_join
+from kinreach.operators.lead_ups import lead_ups
+from kinreach.schemas import DATE, INT, LONG, MOMENT, STRING, struct_of
 from kinreach.session import side_by_side
 from kinreach.sources import lines
 from kinreach.sources.bids import web_bids
@@ -51,8 +52,7 @@ HOURLY_SIGHTINGS = Table(
         aguserid=STRING,
         value=STRING,
         bids=LONG,
-        hours=INT,
-        last_time=STRING,
+        last_time=MOMENT,
     ),
     partition="bid_date",
 )
@@ -117,8 +117,9 @@ def keep_lead_ups(
     conversions = conversions.select(
         "cid", "agsid", folder_hour_label().alias("conversion_hour"), F.col("log_day").alias("conversion_day")
     )
+    time = F.col("time")
     bids = web_bids(bid_stream).select(
-        date_of(F.col("time")).alias("bid_date"), "bid_hour", *COOKIE, "site", F.col("time").alias("last_time")
+        date_of(time).alias("bid_date"), "bid_hour", *COOKIE, "site", moment_of(time).alias("last_time")
     )
 
     def update(version: Version, batch: DataFrame) -> None:
@@ -135,28 +136,11 @@ def keep_lead_ups(
         affected = materialize(nearby.join(bidders, "agsid", "left_semi").unionByName(new_conversions.rows).distinct())
         days = listed_values(affected, "conversion_day")
         hourly = version.read(HOURLY_SIGHTINGS, _with_neighbours(days, -1))
-        version.upsert(LEAD_UPS, _lead_ups(affected, hourly, pairs), affected.select(*CONVERSION), days)
+        version.upsert(LEAD_UPS, lead_ups(affected, hourly, pairs), affected.select(*CONVERSION), days)
 
     return maintain(conversions.unionByName(bids, allowMissingColumns=True), store, update, interval_seconds)
 
 
-def _lead_ups(conversions: DataFrame, hourly: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The range join as an equi-join on user and date: the 24 hours before a conversion lie on two dates at most."""
-    their_pairs = materialize(splittable_join(pairs, conversions.select("agsid").distinct(), ["agsid"]).distinct())
-    day = F.col("conversion_day")
-    windows = conversions.select("agsid", "conversion_hour", day).distinct()
-    windows = windows.withColumn("bid_date", F.explode(F.array(F.date_sub(day, 1), day)))
-    hours_before = hour_number(day, hour_of(F.col("conversion_hour"))) - hour_number(F.col("bid_date"), F.col("bid_hour"))
-    seen = (
-        narrowed(hourly, their_pairs, COOKIE)
-        .join(their_pairs, list(COOKIE))
-        .join(windows, ["agsid", "bid_date"])
-        .where(hours_before.between(1, HOURS_PER_DAY))
-    )
-    window = ["agsid", "conversion_hour"]
-    return conversions.join(activity(seen, window, latest=["last_time"]), window)
-
-
 def _with_neighbours(days: Iterable[date], offset: int) -> set[date]:
     """The days and their neighbours on one side, as far as the calendar goes."""
     end = date.max if offset > 0 else date.min

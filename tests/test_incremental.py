@@ -35,7 +35,7 @@ def store(folder):
 def scattered(log, folder):
     """Two deliveries that both hold rows of every day and hour, and the stream that sees them."""
     files = replay.Deliveries(log, replay.in_turn(2), folder)
-    return files, arriving(files.inbox, log.schema, "parquet")
+    return files, files.stream
 
 
 def test_tags_merge_in_any_order_and_only_once(tables, store):
@@ -130,7 +130,7 @@ def test_a_score_is_deleted_at_an_unseen_value_and_comes_back(spark, folder, sto
     bid_counts = []
     for delivery in range(3):
         files.land(delivery)
-        catch_up(users.keep_scores(arriving(files.inbox, schemas.BID_LOG, "parquet"), pairs, cards, store, 0))
+        catch_up(users.keep_scores(files.stream, pairs, cards, store, 0))
         bid_counts.append([row.bidcount for row in store.read(users.SCORES).collect()])
     assert bid_counts == [[1], [], [3]]
 

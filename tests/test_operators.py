@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kinreach.operators import activity, bounded, joins
-from kinreach.operators.activity import COOKIE, USER, sightings
+from kinreach.operators import activity, bounded, joins, selection
+from kinreach.operators.activity import sightings
 from kinreach.operators.ranking import top_ranked
 from kinreach.operators.sampling import sample_rows
-from kinreach.sources.archive import Archive
-from tests.support import assert_same_rows, executed_plan, frame, settings
+from kinreach.queries.scoring import audience_new_prospects
+from tests.support import assert_matches_statement, assert_same_rows, executed_plan, frame, settings
 
 SHUFFLE_JOINS_ONLY = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EAGER_SKEW_SPLITS = {
@@ -37,13 +37,6 @@ def placeholder_bids(spark, sites):
     )
 
 
-@pytest.mark.parametrize("traits", [("site",), ("site", "ip", "ua")])
-def test_both_activity_plans_agree(spark, odd_archive, traits):
-    archive = Archive(spark, odd_archive)
-    inputs = sightings(archive.web_bids(), COOKIE, traits), archive.pairs(), USER, traits
-    assert_same_rows(activity.inherited_activity(*inputs), activity.user_activity(*inputs))
-
-
 def test_a_cookie_with_many_users_and_many_sites_is_not_multiplied_out(spark):
     users = sites = 100_000
     bids = placeholder_bids(spark, sites + 1)
@@ -120,6 +113,11 @@ def test_top_ranked_spreads_one_huge_tie_over_the_tasks(spark):
         assert ranked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 5_000
 
 
+def test_audiences_are_the_same_when_their_ties_are_too_large_for_one_task(spark, archive, monkeypatch):
+    monkeypatch.setattr(selection, "MAX_TIE_PER_TASK", 0)
+    assert_matches_statement(audience_new_prospects(spark, archive), archive, "new_prospects")
+
+
 def test_sample_rows_is_exact_fair_and_independent_of_the_splits(spark, tmp_path):
     rows = spark.range(40_000, numPartitions=2).select("id", (F.col("id") < 10_000).alias("early"))
     rows.write.option("parquet.block.size", 10_000).parquet(f"{tmp_path}/rows")

@@ -1,10 +1,12 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from kinreach.schemas import INT, STRING, struct_of
+from kinreach.session import side_by_side
 from kinreach.storage import scratch, tables
 from kinreach.storage.folders import InputNotReady, OutputExists, partition_name, partition_value
 from kinreach.storage.tables import Table, TableStore
@@ -108,6 +110,18 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_removed(spar
     assert list(Path(tmp_path).iterdir()) == [tmp_path / "of_another_job"]
 
 
+def test_short_lived_scratch_takes_only_the_tables_of_its_own_block(spark):
+    def files_of_new_table():
+        return [Path(urlparse(file).path) for file in scratch.materialize(spark.range(4)).inputFiles()]
+
+    before = files_of_new_table()
+    with scratch.short_lived_scratch(spark):
+        inside = files_of_new_table() + side_by_side(spark, [files_of_new_table])[0]
+        assert all(map(Path.exists, inside))
+    assert all(map(Path.exists, before + files_of_new_table()))
+    assert not any(map(Path.exists, inside))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={scratch.CHECKPOINT_SETTING: "hdfs:///shared"}, sparkContext=context)
