@@ -1,27 +1,13 @@
 """The command line: ``python -m kinreach --help``, or ``spark-submit kinreach/__main__.py``."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import SparkSession
-
-from kinreach import schemas
-from kinreach.functions.tags import DEVICE_CHANNEL, USER_CHANNEL
-from kinreach.functions.times import day_span
-from kinreach.operators.training_set import TrainingOptions
-from kinreach.plans.audience_run import STAGES, STANDARD_AUDIENCE, AudienceRun
-from kinreach.plans.backfill import backfill
-from kinreach.plans.publish import Publisher
-from kinreach.plans.stages import LogSource
+from kinreach.commands import audiences, queries, streams, tables
+from kinreach.commands.options import Command
 from kinreach.session import build_session
-from kinreach.sources.archive import Archive
-from kinreach.sources.landing import LandingZone
-from kinreach.storage.folders import Folder
 from kinreach.storage.scratch import release_scratch
-from kinreach.storage.topics import FolderTopic, KafkaTopic
-from kinreach.storage.workspace import Run, Workspace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -36,104 +22,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         spark.stop()
 
 
-def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse(argv: Sequence[str] | None = None) -> Namespace:
     """The arguments. Their ``command`` is the function of (spark, arguments) that does the work."""
-    parser = argparse.ArgumentParser("kinreach", description="Find and tag users who browse like converters.")
-    commands = parser.add_subparsers(required=True)
-
-    run = commands.add_parser("run", help="run one campaign's day, or one stage of it")
-    run.set_defaults(command=_run)
-    run.add_argument("day", type=period, help="a date such as 2024-02-29, or the start of one such as 2024-02")
-    run.add_argument("cid", help="the campaign")
-    extent = run.add_mutually_exclusive_group()
-    extent.add_argument("stage", nargs="?", choices=STAGES, help="default: all four")
-    extent.add_argument("--resume", action="store_true", help="run only what is not finished yet")
-    run.add_argument("--size", type=int, default=STANDARD_AUDIENCE, help="users to tag (default: %(default)s)")
-    run.add_argument("--negative-rate", type=float, default=TrainingOptions.negative_rate, help="default: %(default)s")
-    run.add_argument("--count-once", action="store_true", help="do not repeat a converter's bids per conversion")
-    run.add_argument("--exclude-converters", action="store_true", help="tag only users who have not converted")
-    run.add_argument("--strict", action="store_true", help="fail on malformed lines and unreadable times")
-    _add_storage_options(run)
-    _add_topic_options(run)
-
-    fill = commands.add_parser("backfill", help="write tag files for all days of several campaigns")
-    fill.set_defaults(command=_backfill)
-    fill.add_argument("campaigns", type=campaign, nargs="+", metavar="CID[=SIZE]")
-    _add_storage_options(fill)
+    parser = ArgumentParser("kinreach", description="Find and tag users who browse like converters.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    devices = commands.add_parser("publish-devices", help="publish a Parquet table of device tags")
-    devices.set_defaults(command=_publish_devices)
-    devices.add_argument("table", help="Parquet with the columns uid and tag")
-    devices.add_argument("--outbox", required=True, help="progress folder; give the same one again to resume")
-    _add_topic_options(devices)
+    def new_command(name: str, command: Command) -> ArgumentParser:
+        own_parser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        own_parser.set_defaults(command=command)
+        return own_parser
 
-    for command in (run, fill, devices):
-        command.add_argument("--time", type=datetime.fromisoformat, help="time in stamps and messages (default: now)")
+    for group in (audiences, tables, streams, queries):
+        group.add_to(new_command)
     return parser.parse_args(argv)
-
-
-def period(text: str) -> str:
-    day_span(text)
-    return text
-
-
-def campaign(text: str) -> tuple[str, int]:
-    cid, _, size = text.partition("=")
-    return cid, int(size or STANDARD_AUDIENCE)
-
-
-def _add_storage_options(parser: argparse.ArgumentParser) -> None:
-    logs = parser.add_mutually_exclusive_group(required=True)
-    logs.add_argument("--landing", help="folder of the raw logs")
-    logs.add_argument("--archive", help="folder of the logs as Parquet tables")
-    parser.add_argument("--workspace", required=True, help="folder for training tables, models and tag files")
-
-
-def _add_topic_options(parser: argparse.ArgumentParser) -> None:
-    sink = parser.add_mutually_exclusive_group(required=True)
-    sink.add_argument("--brokers", help="Kafka bootstrap servers")
-    sink.add_argument("--topic-folder", help="folder that takes the messages instead of Kafka")
-    parser.add_argument("--chunks", type=int, default=Publisher.chunks, help="default: %(default)s")
-    parser.add_argument("--pause", type=float, default=Publisher.pause_seconds, help="seconds (default: %(default)s)")
-
-
-def _now(arguments: argparse.Namespace) -> datetime:
-    return arguments.time or datetime.now()
-
-
-def _source(spark: SparkSession, arguments: argparse.Namespace) -> LogSource:
-    return Archive(spark, arguments.archive) if arguments.archive else LandingZone(Folder(spark, arguments.landing))
-
-
-def _publisher(spark: SparkSession, arguments: argparse.Namespace, channel: str) -> Publisher:
-    sink = KafkaTopic(arguments.brokers) if arguments.brokers else FolderTopic(Folder(spark, arguments.topic_folder))
-    return Publisher(sink, channel, arguments.chunks, arguments.pause, lambda: _now(arguments))
-
-
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = AudienceRun(
-        Run(arguments.cid, arguments.day),
-        _source(spark, arguments),
-        Workspace(Folder(spark, arguments.workspace)),
-        _publisher(spark, arguments, USER_CHANNEL),
-        arguments.size,
-        _now(arguments),
-        training=TrainingOptions(arguments.negative_rate, count_repeats=not arguments.count_once),
-        exclude_converters=arguments.exclude_converters,
-        strict=arguments.strict,
-    )
-    if arguments.resume:
-        job.resume()
-    else:
-        job.execute(arguments.stage)
-
-
-def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    workspace = Workspace(Folder(spark, arguments.workspace))
-    backfill(_source(spark, arguments), dict(arguments.campaigns), workspace, _now(arguments))
-
-
-def _publish_devices(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    tags = spark.read.parquet(arguments.table)
-    schemas.check_schema(tags.schema, schemas.DEVICE_TAGS, arguments.table)
-    _publisher(spark, arguments, DEVICE_CHANNEL).send_in_chunks(tags, Folder(spark, arguments.outbox))

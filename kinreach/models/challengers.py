@@ -35,8 +35,8 @@ def train_logistic(training_rows: DataFrame) -> DataFrame:
     def weights_of(cid: str) -> list[tuple]:
         indicators = [(feature, value) for owner, feature, value in values if owner == cid]
         model = _fit_logistic(_weighted_examples(fitting, cid), indicators)
-        weights = [(cid, *indicator, float(weight)) for indicator, weight in zip(indicators, model.coefficients.toArray())]
-        return [*weights, (cid, "intercept", 0, model.intercept)]
+        weights = {**dict(zip(indicators, model.coefficients.toArray().tolist())), ("intercept", 0): model.intercept}
+        return [(cid, *indicator, weight) for indicator, weight in weights.items()]
 
     fitted = side_by_side(spark, [partial(weights_of, cid) for cid in _trainable_campaigns(fitting)])
     return local_table(spark, [row for weights in fitted for row in weights], LOGISTIC_WEIGHTS)

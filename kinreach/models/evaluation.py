@@ -24,13 +24,12 @@ def feature_ablation(training_rows: DataFrame) -> DataFrame:
 
     Features are independent in the model, so leaving one out drops its term and needs no new fit.
     """
-    variants = [
-        F.struct(
-            F.lit(left_out).alias("left_out"),
-            F.when(F.col("scorable"), naive_bayes.log_odds([f for f in MODEL_FEATURES if f != left_out])).alias("log_odds"),
-        )
-        for left_out in ("none", *MODEL_FEATURES)
-    ]
+
+    def variant(left_out: str) -> Column:
+        log_odds = naive_bayes.log_odds([feature for feature in MODEL_FEATURES if feature != left_out])
+        return F.struct(F.lit(left_out).alias("left_out"), F.when(F.col("scorable"), log_odds).alias("log_odds"))
+
+    variants = map(variant, ("none", *MODEL_FEATURES))
     tested = _next_run_tests(training_rows).withColumn("scorable", naive_bayes.log_odds().isNotNull())
     tested = tested.select(*TABLE, "negatives", "positives", F.inline(F.array(*variants)))
     scored = (F.col("positives") + F.col("negatives")).alias("scored")
@@ -94,4 +93,5 @@ def _loss() -> Column:
     """The summed log loss of a profile's rows, in a form that does not overflow for confident models."""
     log_odds = F.col("log_odds")
     confident_mistakes = F.when(log_odds > 0, F.col("negatives")).otherwise(F.col("positives"))
-    return confident_mistakes * F.abs(log_odds) + (F.col("negatives") + F.col("positives")) * F.log1p(F.exp(-F.abs(log_odds)))
+    rows, margin = F.col("negatives") + F.col("positives"), F.abs(log_odds)
+    return confident_mistakes * margin + rows * F.log1p(F.exp(-margin))

@@ -63,7 +63,7 @@ def current(models: DataFrame) -> DataFrame:
 def parameters(models: DataFrame, keys: Sequence[str] = TABLE) -> DataFrame:
     """The models as one row per label and slot, with prior and theta."""
     labels = [
-        F.struct(F.lit(label).alias("label"), F.col(f"prior{label}").alias("prior"), F.col(f"theta{label}").alias("theta"))
+        F.struct(F.lit(label).alias("label"), *(F.col(f"{name}{label}").alias(name) for name in ("prior", "theta")))
         for label in (0, 1)
     ]
     rows = models.dropna(subset="slot").select("*", F.inline(F.array(*labels)))

@@ -11,7 +11,7 @@ from kinreach.operators.bounded import listed_values, per_campaign, small_table
 from kinreach.operators.features import ADDRESS_FEATURES, AGENT_HOUR_FEATURES, ALL_TRAITS, candidate_features
 from kinreach.operators.joins import splittable_join
 from kinreach.operators.labels import label_counts, with_converted
-from kinreach.operators.user_agents import FamilyRules
+from kinreach.operators.user_agents import FamilyRules, with_family
 from kinreach.storage.scratch import materialize
 
 WIDE_FEATURES = ("sitenum", "bidnum", "bidhourrate", "sitehourrate", *ADDRESS_FEATURES, *AGENT_HOUR_FEATURES)
@@ -26,8 +26,8 @@ def wide_cases(bids: DataFrame, pairs: DataFrame, rules: FamilyRules) -> DataFra
     The rule table bounds the number of families, and so the length of the list. The result is a stored table.
     """
     seen = materialize(sightings(bids, COOKIE, ALL_TRAITS))
-    agents = seen.where(F.col("trait") == ALL_TRAITS.index("ua")).select(*COOKIE, rules.agent(F.col("value")))
-    families = splittable_join(pairs.distinct(), agents.distinct(), COOKIE).groupBy(*USER)
+    agents = seen.where(F.col("trait") == ALL_TRAITS.index("ua")).select(*COOKIE, F.col("value").alias("ua"))
+    families = splittable_join(pairs.distinct(), with_family(agents, rules).distinct(), COOKIE).groupBy(*USER)
     families = families.agg(F.collect_set(F.concat(F.lit("uafamily="), "uafamily")).alias("families"))
     values = [F.concat(F.lit(f"{name}="), F.col(name).cast("int").cast("string")) for name in WIDE_FEATURES]
     indicators = F.concat(F.array_compact(F.array(*values)), F.sort_array("families")).alias("indicators")

@@ -5,7 +5,7 @@ every large aggregation key, so even an id with a third of all bids is spread ov
 is ever held in one place. Sightings merge by adding bids and uniting hours, which lets incremental jobs store them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -47,8 +47,7 @@ def activity(
 
     ``seen`` may hold a value several times for one key, as it does after a join or over several batches.
     """
-    counts = [F.count_if(_trait(traits) == position).alias(f"{name}count") for position, name in enumerate(traits)]
-    return _count_hours(_merged(seen, keys, traits, latest).groupBy(*keys).agg(*_totals(traits, latest), *counts))
+    return _counted(_merged(seen, keys, traits, latest), keys, traits, latest)
 
 
 def user_activity(
@@ -73,6 +72,30 @@ def user_activity(
     return _count_hours(parts.groupBy(*keys).agg(F.bit_or("hours").alias("hours"), *sums))
 
 
+def subset_activity(bids: DataFrame, pairs: DataFrame, subsets: Mapping[str, Column], column: str) -> DataFrame:
+    """``user_activity`` over each of several overlapping subsets of the bids, which are named in ``column``.
+
+    The subsets' counts travel side by side in one sighting, so all of them together cost little more than one.
+    """
+    measures, merges, rows_per_subset = {}, [], []
+    for name, belongs in subsets.items():
+        count, hours = f"{name}_bids", f"{name}_hours"
+        measures |= {count: belongs.cast("int"), hours: F.when(belongs, hour_bit(F.col("bid_hour")))}
+        merges += [F.sum(count).alias(count), F.bit_or(hours).alias(hours)]
+        own = F.lit(name).alias(column), F.col(count).alias("bids"), F.col(hours).alias("hours")
+        rows_per_subset.append(F.struct(*own))
+
+    def apart(rows: DataFrame, owner: Sequence[str]) -> DataFrame:
+        return rows.select(*owner, "value", F.inline(F.array(*rows_per_subset))).where(F.col("bids") > 0)
+
+    keys = (*USER, column)
+    seen = bids.withColumns(measures).groupBy(*COOKIE, F.col("site").alias("value")).agg(*merges)
+    if crowded_cookies(seen, pairs, USER) is not None:
+        return user_activity(apart(seen, COOKIE), pairs.withColumn(column, F.explode(F.lit(list(subsets)))), keys)
+    of_users = seen.join(pairs.distinct(), list(COOKIE)).groupBy(*USER, "value").agg(*merges)
+    return _counted(apart(of_users, USER), keys, SITES)
+
+
 def _value_key(traits: Sequence[str]) -> tuple[str, ...]:
     return ("trait", "value") if len(traits) > 1 else ("value",)
 
@@ -87,6 +110,11 @@ def _merged(seen: DataFrame, keys: Sequence[str], traits: Sequence[str], latest:
     )
 
 
+def _counted(merged: DataFrame, keys: Sequence[str], traits: Sequence[str], latest: Sequence[str] = ()) -> DataFrame:
+    counts = [F.count_if(_trait(traits) == position).alias(f"{name}count") for position, name in enumerate(traits)]
+    return _count_hours(merged.groupBy(*keys).agg(*_totals(traits, latest), *counts))
+
+
 def _maxima(names: Sequence[str]) -> list[Column]:
     return [F.max(name).alias(name) for name in names]
 

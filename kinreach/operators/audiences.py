@@ -1,6 +1,6 @@
 """The members of published audiences, read back from their tag files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinreach.operators.bounded import small_table
@@ -14,6 +14,40 @@ def members(tag_lines: DataFrame) -> DataFrame:
     return tag_entries(tag_lines).where(F.col("uid") != "").select(*TAG_FILE, "uid")
 
 
+def turnover(tag_lines: DataFrame) -> DataFrame:
+    """The uids added to and removed from each tag file, compared with the campaign's previous one.
+
+    Every entry counts for its own file and, as the past, for the next, so one aggregation compares all files.
+    """
+    in_order = Window.partitionBy("cid").orderBy("run_day")
+    neighbours = {"previous_day": F.lag("run_day").over(in_order), "next_day": F.lead("run_day").over(in_order)}
+    files = small_table(tag_lines.select(*TAG_FILE).distinct().withColumns(neighbours))
+
+    def comparison(day: str, previous_day: str, is_member: bool) -> Column:
+        return F.struct(
+            F.col(day).alias("run_day"), F.col(previous_day).alias("previous_day"), F.lit(is_member).alias("now")
+        )
+
+    comparisons = F.array(comparison("run_day", "previous_day", True), comparison("next_day", "run_day", False))
+    return (
+        members(tag_lines)
+        .join(files, list(TAG_FILE))
+        .select("cid", "uid", F.inline(comparisons))
+        .dropna(subset="run_day")
+        .groupBy(*TAG_FILE, "uid", "previous_day")
+        .agg(F.bool_or("now").alias("now"), F.bool_or(~F.col("now")).alias("before"))
+        .where(F.col("now") != F.col("before"))
+        .select(*TAG_FILE, "uid", F.when(F.col("now"), "added").otherwise("removed").alias("change"), "previous_day")
+    )
+
+
+def newcomer_tags(tag_lines: DataFrame) -> DataFrame:
+    """One entry for each uid that a tag file adds. Of several tags it has the greatest, and so the latest stamp."""
+    member = [*TAG_FILE, "uid"]
+    tags = tag_entries(tag_lines).groupBy(*member).agg(F.max("tag").alias("tag"))
+    return tags.join(turnover(tag_lines).where(F.col("change") == "added"), member, "left_semi")
+
+
 def current_member_pairs(tag_lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """The distinct (cid, log_day, agsid, aguserid) whose agsid is in the campaign's latest tag file."""
     latest = small_table(tag_lines.groupBy("cid").agg(F.max("run_day").alias("run_day")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinreach.functions import buckets
-from kinreach.operators.activity import COOKIE, USER, activity, sightings, user_activity
+from kinreach.operators.activity import COOKIE, USER, activity, sightings, subset_activity, user_activity
 from kinreach.operators.joins import splittable_join
 from kinreach.sources.bids import has_cookie, is_complete, timed_bids
 
@@ -64,12 +64,8 @@ def features_by_use(bid_log: DataFrame, pairs: DataFrame) -> DataFrame:
 
     The column ``use`` is 'scoring' or 'training'.
     """
-    uses = F.array_compact(F.array(F.when(has_cookie(), "scoring"), F.when(F.col("complete"), "training")))
-    seen = sightings(timed_bids(bid_log).withColumn("complete", is_complete()), (*COOKIE, "complete"))
-    seen = seen.withColumn("use", F.explode(uses)).drop("complete")
-    keys = (*USER, "use")
-    pairs = pairs.withColumn("use", F.explode(F.lit(["scoring", "training"])))
-    return user_activity(seen, pairs, keys).select(*keys, *feature_columns())
+    uses = {"scoring": has_cookie(), "training": is_complete()}
+    return subset_activity(timed_bids(bid_log), pairs, uses, "use").select(*USER, "use", *feature_columns())
 
 
 def address_features(bids: DataFrame, pairs: DataFrame) -> DataFrame:

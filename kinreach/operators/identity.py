@@ -145,9 +145,9 @@ def _double(arcs: DataFrame) -> DataFrame:
 
 def _relax(best: DataFrame, senders: DataFrame, arcs: DataFrame) -> DataFrame:
     """Let every node keep the better of what it has and what the ends of its arcs offer."""
-    offers = arcs.join(senders.withColumnRenamed("node", "end"), "end").select(
-        "cid", "node", (F.col("distance") + F.col("length")).alias("distance"), "converter", F.lit(True).alias("improved")
-    )
+    distance = (F.col("distance") + F.col("length")).alias("distance")
+    offers = arcs.join(senders.withColumnRenamed("node", "end"), "end")
+    offers = offers.select("cid", "node", distance, "converter", F.lit(True).alias("improved"))
     choices = best.withColumn("improved", F.lit(False)).unionByName(offers)
     winner = F.min(F.struct("distance", "converter", "improved")).alias("winner")
     return choices.groupBy("cid", "node").agg(winner).select("cid", "node", "winner.*")

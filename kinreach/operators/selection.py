@@ -48,8 +48,13 @@ def ordered_profiles(scored_profiles: DataFrame, sizes: Mapping[str, int]) -> Da
     return small_table(levels.withColumns({"before": F.sum("users").over(best_first) - tied, "tied": tied}))
 
 
+def current_profiles(users: DataFrame, cards: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """The ``ordered_profiles`` of every day, under one scorecard per campaign."""
+    return ordered_profiles(naive_bayes.score(eligible_profiles(users, list(sizes)), cards, ["cid"]), sizes)
+
+
 def best_users(users: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each audience's members with their p0 and ``place``, from a stored table of users and its ``ordered_profiles``.
+    """The audiences' members with features, p0 and ``place``, from stored users and their ``ordered_profiles``.
 
     Ties go to the lower agsid, so a smaller audience is always part of a larger one.
     """
@@ -60,13 +65,7 @@ def best_users(users: DataFrame, profiles: DataFrame) -> DataFrame:
         ranked = candidates.withColumn("place", place).where(F.col("place") <= F.col("audience_size"))
     else:
         ranked = top_ranked(candidates, AUDIENCE, "level", "agsid", F.col("audience_size"))
-    return ranked.select(*AUDIENCE, "agsid", "p0", "place")
-
-
-def current_audiences(users: DataFrame, cards: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    """``best_users`` of every day in a stored table of users, under one scorecard per campaign."""
-    scored = naive_bayes.score(eligible_profiles(users, list(sizes)), cards, ["cid"])
-    return best_users(users, ordered_profiles(scored, sizes))
+    return ranked.select(*AUDIENCE, "agsid", *MODEL_FEATURES, "p0", "place")
 
 
 def _without_converters(rows: DataFrame) -> DataFrame:

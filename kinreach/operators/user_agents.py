@@ -1,5 +1,7 @@
 """User-agent families: classification by ordered rules, a frequency dictionary, and multi-hot vectors."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,10 @@ from kinreach.operators.bounded import listed, small_table
 UNKNOWN = "unknown"
 MULTI_HOT_WIDTH = 50
 
+# At most this many user agents, of at most this many bytes, have their family looked up instead of searched for.
+LOOKUP_AGENTS = 50_000
+LOOKUP_AGENT_BYTES = 512
+
 
 class FamilyRules:
     """The rule table as column expressions. Of the rules whose token a user agent contains, the lowest wins."""
@@ -15,23 +21,36 @@ class FamilyRules:
     def __init__(self, ua_rules: DataFrame):
         self._rules = sorted(listed(ua_rules), key=lambda rule: rule.rule_no)
 
-    def agent(self, ua: Column) -> Column:
-        """The browser or robot family."""
-        return self._family(ua, "agent").alias("uafamily")
+    @cached_property
+    def agent(self) -> Column:
+        """The browser or robot family of the column ua."""
+        return self._family("agent").alias("uafamily")
 
-    def system(self, ua: Column) -> Column:
-        """The operating-system family."""
-        return self._family(ua, "os").alias("osfamily")
+    @cached_property
+    def system(self) -> Column:
+        """The operating-system family of the column ua."""
+        return self._family("os").alias("osfamily")
 
-    def _family(self, ua: Column, kind: str) -> Column:
+    def _family(self, kind: str) -> Column:
+        ua = F.col("ua")
         matches = [F.when(ua.contains(rule.token), rule.family) for rule in self._rules if rule.kind == kind]
         return F.coalesce(*matches, F.lit(UNKNOWN))
 
 
 def classified_agents(bid_log: DataFrame, rules: FamilyRules) -> DataFrame:
     """Every distinct user agent, null included, with its families and bids. Each string is searched only once."""
-    ua = F.col("ua")
-    return bid_log.groupBy("ua").agg(F.count("*").alias("bids")).select(ua, rules.agent(ua), rules.system(ua), "bids")
+    return bid_log.groupBy("ua").agg(F.count("*").alias("bids")).select("ua", rules.agent, rules.system, "bids")
+
+
+def with_family(rows: DataFrame, rules: FamilyRules) -> DataFrame:
+    """Replace ua by uafamily, without shuffling the rows and their long strings.
+
+    The most frequent user agents are classified once and broadcast. All others are searched where they lie.
+    """
+    counts = rows.where(F.octet_length("ua") <= LOOKUP_AGENT_BYTES).groupBy("ua").count()
+    frequent = counts.orderBy(F.desc("count")).limit(LOOKUP_AGENTS)
+    lookup = small_table(frequent.select("ua", rules.agent))
+    return rows.join(lookup, "ua", "left").withColumn("uafamily", F.coalesce("uafamily", rules.agent)).drop("ua")
 
 
 def family_dictionary(bid_log: DataFrame, rules: FamilyRules) -> DataFrame:
@@ -43,9 +62,9 @@ def family_dictionary(bid_log: DataFrame, rules: FamilyRules) -> DataFrame:
 
 def multi_hot(bids: DataFrame, rules: FamilyRules, dictionary: DataFrame) -> DataFrame:
     """Per aguserid, ``uav``: 1.0 at the number of each family it was seen with. Higher numbers set nothing."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("numua"))
-    bits = small_table(dictionary.where(F.col("numua") < MULTI_HOT_WIDTH).select("uafamily", bit.alias("bit")))
-    families = bids.select("aguserid", "ua").distinct().select("aguserid", rules.agent(F.col("ua")))
-    seen = families.join(bits, "uafamily", "left").fillna(0, "bit").groupBy("aguserid").agg(F.bit_or("bit").alias("bits"))
+    bit = F.expr("shiftleft(1L, numua)").alias("bit")
+    bits = small_table(dictionary.where(F.col("numua") < MULTI_HOT_WIDTH).select("uafamily", bit))
+    families = with_family(bids.select("aguserid", "ua"), rules).join(bits, "uafamily", "left")
+    seen = families.groupBy("aguserid").agg(F.zeroifnull(F.bit_or("bit")).alias("bits"))
     positions = F.sequence(F.lit(0), F.lit(MULTI_HOT_WIDTH - 1))
     return seen.select("aguserid", F.transform(positions, lambda at: F.getbit("bits", at).cast("double")).alias("uav"))

@@ -83,17 +83,20 @@ def upsert_tags(store: TableStore, tag_lines: DataFrame, run_day: date) -> bool:
 
 
 def merge_idmap_snapshot(store: TableStore, idmap_lines: DataFrame, day: date) -> bool:
-    """Open and close rows of ``PAIR_HISTORY`` for the next daily snapshot. Closed rows are never read again."""
+    """Open and close rows of ``PAIR_HISTORY`` for the next daily snapshot. Closed rows are never read again.
+
+    A day without lines is no snapshot, so a missing delivery does not close every pair.
+    """
     version = store.latest()
     merged_days = version.progress.setdefault("snapshots", [])
-    if day.isoformat() in merged_days:
+    day_lines = idmap_lines.where(F.col("log_day") == day)
+    if day.isoformat() in merged_days or day_lines.isEmpty():
         return False
     if merged_days and day.isoformat() < merged_days[-1]:
         raise ValueError(f"snapshots must be merged in order, but {day} lies before {merged_days[-1]}")
     merged_days.append(day.isoformat())
 
-    snapshot = lines.id_pairs(idmap_lines.where(F.col("log_day") == day))
-    snapshot = snapshot.select("agsid", "aguserid", F.col("log_day").alias("valid_from"))
+    snapshot = lines.id_pairs(day_lines).select("agsid", "aguserid", F.col("log_day").alias("valid_from"))
     still_open = [None]
     vanished = F.max("valid_from") < F.lit(day)
     history = (
@@ -157,6 +160,8 @@ def merge_bid_day(store: TableStore, bid_log: DataFrame, log_day: date) -> bool:
     bids = web_bids(bid_log.where(F.col("log_day") == log_day))
     bids = bids.withColumns({"bid_date": date_of(F.col("time")), "last_time": moment_of(F.col("time"))})
     added = version.append(COOKIE_SIGHTINGS, sightings(bids, key, latest=latest))
+    if not added.partitions:
+        return False
     touched = added.rows.select(key).distinct()
     seen = added.rows.unionByName(splittable_join(added.earlier, touched, key, "left_semi"))
     recounted = activity(seen, key, latest=latest).withColumn("last_time", F.col("last_time").cast("string"))

@@ -140,6 +140,12 @@ def save_models(models: DataFrame, runs: Collection[Run], workspace: Workspace)
     return trained
 
 
+def current_scorecards(workspace: Workspace) -> DataFrame:
+    """Load each campaign's latest saved model as a scorecard."""
+    latest = {run.cid: run for run in workspace.models.runs()}
+    return naive_bayes.scorecards(workspace.models.read(latest.values()), ["cid"])
+
+
 def scoring_set(logs: RunLogs, exclude_converters: bool = False) -> DataFrame:
     """The features of the runs' users as a stored table. To exclude converters, it also says where they converted."""
     users = user_features(bids.web_bids(logs.bids()), logs.pairs())

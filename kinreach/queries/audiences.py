@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinreach.operators.audiences import turnover
 from kinreach.reports import audiences
 from kinreach.sources.archive import Archive
 
@@ -13,7 +14,7 @@ def audience_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def audience_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Who entered and who left each campaign's audience from run to run."""
-    return audiences.turnover(Archive(spark, sf_dir).tag_lines())
+    return turnover(Archive(spark, sf_dir).tag_lines())
 
 
 def audience_conversion_lift(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinreach.models import challengers, evaluation, segments, wide
+from kinreach.models import challengers, evaluation, segments, spark_ml, wide
 from kinreach.operators.activity import USER
 from kinreach.operators.features import user_features
 from kinreach.operators.user_agents import FamilyRules
 from kinreach.plans import artifacts
+from kinreach.session import side_by_side
 from kinreach.sources.archive import Archive
 from kinreach.storage.scratch import materialize, scratch_folder
 
@@ -26,6 +27,19 @@ def model_smoothing_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.smoothing_search(Archive(spark, sf_dir).training_rows())
 
 
+def spark_ml_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save each campaign's current encoder and model in Spark ML's format, and score all users with them as loaded."""
+    archive = Archive(spark, sf_dir)
+    users, folders = side_by_side(
+        spark,
+        [
+            lambda: materialize(user_features(archive.web_bids(), archive.pairs())),
+            lambda: spark_ml.train_current(archive.training_rows(), scratch_folder(spark, "spark_ml_models")),
+        ],
+    )
+    return spark_ml.score(users, folders).select("cid", *USER, "p0")
+
+
 def wide_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and save the wide naive Bayes model of each live campaign, and score all users with the saved models."""
     archive = Archive(spark, sf_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinreach.functions.tags import DEVICE_CHANNEL, TOPIC, USER_CHANNEL
+from kinreach.operators.audiences import newcomer_tags
 from kinreach.queries.rehearsal import new_landing, new_topic, stopped_at, unpaced_publisher
 from kinreach.schemas import DATE, INT, STRING
 from kinreach.sources import lines, replay
@@ -33,6 +34,13 @@ def tag_publish_at_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def tag_publish_newcomers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish only the users whom each tag file adds to the campaign's previous one. Returns what the topic holds."""
+    topic, entries = new_topic(spark), newcomer_tags(Archive(spark, sf_dir).tag_lines())
+    unpaced_publisher(topic).send_in_chunks(entries, scratch_folder(spark, "outbox"))
+    return topic.messages(cid=STRING, run_day=DATE)
+
+
 def device_tag_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the waiting device tags on the device channel in five chunks. Returns what the topic holds."""
     topic = new_topic(spark)

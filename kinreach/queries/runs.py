@@ -111,8 +111,8 @@ def train_archived_tables(archive: Archive, workspace: Workspace) -> list[Run]:
 
 def saved_current_cards(archive: Archive, workspace: Workspace) -> DataFrame:
     """Save the archive's models, then load each campaign's latest one as a scorecard."""
-    latest = {run.cid: run for run in train_archived_tables(archive, workspace)}
-    return naive_bayes.scorecards(workspace.models.read(latest.values()), ["cid"])
+    train_archived_tables(archive, workspace)
+    return stages.current_scorecards(workspace)
 
 
 def _by_day(outputs: DataFrame, day_column: str, *columns: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kinreach.models import naive_bayes
 from kinreach.operators.features import user_features
 from kinreach.operators.labels import with_converted
-from kinreach.operators.selection import current_audiences
-from kinreach.reports import scoring
+from kinreach.operators.selection import best_users, current_profiles
+from kinreach.reports import scoring, selections
 from kinreach.session import side_by_side
 from kinreach.sources.archive import Archive
 from kinreach.storage.scratch import materialize
@@ -23,7 +23,19 @@ def audience_new_prospects(spark: SparkSession, sf_dir: str) -> DataFrame:
     archive = Archive(spark, sf_dir)
     (users, cards), sizes = _users_and_cards(archive), archive.audience_sizes()
     users = materialize(with_converted(users, archive.conversions(), list(sizes), so_far=True))
-    return current_audiences(users, cards, sizes)
+    return best_users(users, current_profiles(users, cards, sizes)).select("cid", "log_day", "agsid", "p0", "place")
+
+
+def audience_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of the later converters each day's audience of new prospects would have caught."""
+    archive = Archive(spark, sf_dir)
+    return selections.audience_backtest(*_users_and_cards(archive), archive.conversions(), archive.audience_sizes())
+
+
+def audience_traits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which feature values are more or less common in each daily audience than among all scored users."""
+    archive = Archive(spark, sf_dir)
+    return selections.audience_traits(*_users_and_cards(archive), archive.audience_sizes())
 
 
 def unseen_value_drops(spark: SparkSession, sf_dir: str) -> DataFrame:

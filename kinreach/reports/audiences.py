@@ -1,6 +1,6 @@
-"""What became of the published audiences: overlap, turnover, later conversions and where to reach them."""
+"""What became of the published audiences: overlap, later conversions and where to reach them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinreach.operators.activity import COOKIE
@@ -34,33 +34,6 @@ def overlap(tag_lines: DataFrame) -> DataFrame:
     )
 
 
-def turnover(tag_lines: DataFrame) -> DataFrame:
-    """The uids added to and removed from each tag file, compared with the campaign's previous one.
-
-    Every entry counts for its own file and, as the past, for the next, so one aggregation compares all files.
-    """
-    in_order = Window.partitionBy("cid").orderBy("run_day")
-    neighbours = {"previous_day": F.lag("run_day").over(in_order), "next_day": F.lead("run_day").over(in_order)}
-    files = small_table(tag_lines.select(*TAG_FILE).distinct().withColumns(neighbours))
-
-    def comparison(day: str, previous_day: str, is_member: bool) -> Column:
-        return F.struct(
-            F.col(day).alias("run_day"), F.col(previous_day).alias("previous_day"), F.lit(is_member).alias("now")
-        )
-
-    comparisons = F.array(comparison("run_day", "previous_day", True), comparison("next_day", "run_day", False))
-    return (
-        members(tag_lines)
-        .join(files, list(TAG_FILE))
-        .select("cid", "uid", F.inline(comparisons))
-        .dropna(subset="run_day")
-        .groupBy(*TAG_FILE, "uid", "previous_day")
-        .agg(F.bool_or("now").alias("now"), F.bool_or(~F.col("now")).alias("before"))
-        .where(F.col("now") != F.col("before"))
-        .select(*TAG_FILE, "uid", F.when(F.col("now"), "added").otherwise("removed").alias("change"), "previous_day")
-    )
-
-
 def conversion_lift(tag_lines: DataFrame, pairs: DataFrame, conversions: DataFrame) -> DataFrame:
     """Per tag file: how often its users converted afterwards, against the other known users.
 

@@ -9,7 +9,7 @@ from kinreach.functions.text import LineFormat
 from kinreach.functions.times import date_of, folder_hour_number, hour_number, hour_of, is_readable
 from kinreach.operators.activity import COOKIE
 from kinreach.operators.joins import splittable_join
-from kinreach.sources.bids import VERDICTS, is_complete, is_web, verdict
+from kinreach.sources.bids import VERDICTS, is_complete, verdict
 from kinreach.sources.lines import IDMAP_FORMAT, MATCH_FORMAT, TAG_FORMAT
 from kinreach.storage.scratch import materialize
 
@@ -22,8 +22,10 @@ def bid_filter_counts(bid_log: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    trainable = is_web() & is_complete() & is_readable(F.col("time"))
-    counted = bid_log.groupBy(*BID_FOLDER, verdict().alias("verdict"), trainable.alias("trainable")).count()
+    # Training also takes the empty id. Only for those few rows has the verdict not looked at the time already.
+    timed = (F.col("verdict") == "web_bids") | ((F.col("verdict") == "empty_id") & is_readable(F.col("time")))
+    judged = bid_log.withColumn("verdict", verdict()).withColumn("trainable", is_complete() & timed)
+    counted = judged.groupBy(*BID_FOLDER, "verdict", "trainable").count()
     return counted.groupBy(*BID_FOLDER).agg(
         F.sum("count").alias("total"),
         *(rows_where(F.col("verdict") == name).alias(name) for name in VERDICTS),
@@ -78,7 +80,8 @@ def id_fanout(pairs: DataFrame) -> DataFrame:
     partners = ids.groupBy("log_day", "side", "id").agg(F.count("*").alias("partners"))
     held_pairs = F.col("ids") * F.col("partners")
     share = held_pairs / F.sum(held_pairs).over(Window.partitionBy("log_day", "side"))
-    return partners.groupBy("log_day", "side", "partners").agg(F.count("*").alias("ids")).withColumn("pair_share", share)
+    histogram = partners.groupBy("log_day", "side", "partners").agg(F.count("*").alias("ids"))
+    return histogram.withColumn("pair_share", share)
 
 
 def id_match_rate(bids: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def converter_coverage(
         F.sum("conversions").alias("conversions"), F.count("*").alias("converters")
     )
     bidding = bids.select(*COOKIE).distinct().withColumn("active", F.lit(True))
-    users = splittable_join(pairs.distinct(), bidding, COOKIE, "left").groupBy(*USER).agg(F.max("active").alias("active"))
+    users = splittable_join(pairs.distinct(), bidding, COOKIE, "left")
+    users = users.groupBy(*USER).agg(F.max("active").alias("active"))
     daily = users.join(campaign_converters, "agsid").groupBy("cid", "log_day")
     daily = daily.agg(F.count("*").alias("mapped"), F.count("active").alias("active"))
     frame = per_campaign(days.select("log_day").distinct(), cids)
@@ -54,7 +55,8 @@ def converter_coverage(
 
 def repeat_effect(bids: DataFrame, pairs: DataFrame, conversions: DataFrame) -> DataFrame:
     """Each converter's bid buckets when their bids count once, and when they count once per conversion."""
-    cookies = bids.groupBy(*COOKIE).agg(F.count("*").alias("bids"), F.bit_or(hour_bit(F.col("bid_hour"))).alias("hours"))
+    active_hours = F.bit_or(hour_bit(F.col("bid_hour"))).alias("hours")
+    cookies = bids.groupBy(*COOKIE).agg(F.count("*").alias("bids"), active_hours)
     users = splittable_join(pairs.distinct(), cookies, COOKIE).groupBy(*USER)
     users = users.agg(F.sum("bids").alias("bids"), F.bit_count(F.bit_or("hours")).alias("hours"))
     once, repeated, hours = F.col("bids"), F.col("bids") * F.col("conversions"), F.col("hours")
@@ -102,7 +104,8 @@ def feature_information(cases: DataFrame, conversions: DataFrame, cids: Sequence
 
     def term(label: str) -> Column:
         share_within_label = F.col(label) / F.col(f"all_{label}")
-        return F.when(F.col(label) > 0, F.col(label) / cases_in_all * F.log(share_within_label / value_share)).otherwise(0)
+        joint_share = F.col(label) / cases_in_all
+        return F.when(joint_share > 0, joint_share * F.log(share_within_label / value_share)).otherwise(0)
 
     information = F.round(F.sum(term("negatives") + term("positives")), INFORMATION_DECIMALS)
     categories = F.count("*").cast("int")

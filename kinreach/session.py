@@ -14,6 +14,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sort a join's side once all its partitions are measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task that writes to this few folders does so without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A run has more than the default 100 generated classes, and the batches of a stream use the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without this, each stream gets a class loader of its own and compiles everything anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

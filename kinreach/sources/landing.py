@@ -64,12 +64,23 @@ class LandingZone:
 
     def match_lines(self, cid: str | None = None) -> DataFrame:
         folders = _matching(self.conversions, "cid=*" if cid is None else partition_name("cid", cid))
-        schema = StructType([schemas.MATCH_LINES[name] for name in ("line", *self.conversion_levels)])
-        return _read(self.conversions, folders, schema, "text")
+        return _read(self.conversions, folders, self._match_schema(), "text")
 
     def tag_lines(self) -> DataFrame:
         return _read(self.tags, _matching(self.tags, "cid=*"), schemas.TAG_LINES, "text")
 
+    def arriving_bids(self, max_files: int | None = None) -> DataFrame:
+        return arriving(self.bids, schemas.BID_LOG, "parquet", max_files)
+
+    def arriving_match_lines(self, max_files: int | None = None) -> DataFrame:
+        return arriving(self.conversions, self._match_schema(), "text", max_files)
+
+    def arriving_tag_lines(self, max_files: int | None = None) -> DataFrame:
+        return arriving(self.tags, schemas.TAG_LINES, "text", max_files)
+
+    def _match_schema(self) -> StructType:
+        return StructType([schemas.MATCH_LINES[name] for name in ("line", *self.conversion_levels)])
+
 
 def arriving(folder: Folder, schema: StructType, file_format: str, max_files: int | None = None) -> DataFrame:
     """The files that land in a folder, as a stream. Columns of the schema may come from ``name=value`` subfolders."""

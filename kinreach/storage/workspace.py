@@ -62,6 +62,10 @@ class RunOutputs:
     def folder(self, run: Run) -> Folder:
         return self.root / partition_name("cid", run.cid) / partition_name("period", run.period)
 
+    def runs(self) -> list[Run]:
+        """All runs that have an output, by campaign and period."""
+        return self.finished(sorted(_run_folders(self.root)))
+
     def finished(self, runs: Collection[Run]) -> list[Run]:
         return [run for run in runs if self.folder(run).is_finished()]
 
@@ -81,9 +85,7 @@ class RunOutputs:
         files = rows.select(self.schema.names).hint("rebalance", *RUN_KEY)
         files.write.partitionBy(*RUN_KEY).format(self.file_format).save(staging.path)
         self.listener(f"{self.root.name}_staged", {"runs": len(runs)})
-        staged = {
-            Run(*map(partition_value, folder.path.split("/")[-2:])): folder for folder in staging.glob("cid=*/period=*")
-        }
+        staged = _run_folders(staging)
         for run in runs:
             if run in staged:
                 staged[run].finish_as(self.folder(run))
@@ -139,5 +141,9 @@ class Workspace:
         self.listener(event, facts)
 
 
+def _run_folders(root: Folder) -> dict[Run, Folder]:
+    return {Run(*map(partition_value, folder.path.split("/")[-2:])): folder for folder in root.glob("cid=*/period=*")}
+
+
 def _dated_name() -> str:
     return unique_name(f"{datetime.now():%Y%m%dT%H%M%S}")

@@ -96,7 +96,8 @@ def keep_quarantine(
     line_stream: DataFrame, store: TableStore, interval_seconds: float = DEFAULT_INTERVAL_SECONDS
 ) -> StreamingQuery:
     """Append the malformed conversion lines, with their folders, to the store's ``quarantine`` folder."""
-    writer = paced(lines.malformed(line_stream, lines.MATCH_FORMAT), store.root / "quarantine_progress", interval_seconds)
+    malformed = lines.malformed(line_stream, lines.MATCH_FORMAT)
+    writer = paced(malformed, store.root / "quarantine_progress", interval_seconds)
     return writer.start((store.root / "quarantine").path, "parquet")
 
 

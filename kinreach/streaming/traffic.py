@@ -58,7 +58,10 @@ def keep_hourly_traffic(
 
 
 def keep_audience_reach(
-    bid_stream: DataFrame, member_pairs: DataFrame, store: TableStore, interval_seconds: float = DEFAULT_INTERVAL_SECONDS
+    bid_stream: DataFrame,
+    member_pairs: DataFrame,
+    store: TableStore,
+    interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
 ) -> StreamingQuery:
     """Keep ``AUDIENCE_REACH`` current: per campaign and folder hour, the members seen, first seen and reached.
 
@@ -89,5 +92,5 @@ def _signed_reach(member_hours: DataFrame) -> DataFrame:
     days = days.withColumn("first_day", F.min("log_day").over(Window.partitionBy(*version_of_member)))
     hours = days.select("*", F.posexplode(hours_in(F.col("hours"))).alias("position", "log_hour"))
     is_first = (F.col("log_day") == F.col("first_day")) & (F.col("position") == 0)
-    sign = F.col("sign")
-    return hours.select("cid", "log_day", "log_hour", sign.alias("seen"), (sign * is_first.cast("int")).alias("first_seen"))
+    first_seen = F.when(is_first, F.col("sign")).otherwise(0)
+    return hours.select("cid", "log_day", "log_hour", F.col("sign").alias("seen"), first_seen.alias("first_seen"))

@@ -38,7 +38,9 @@ FEATURES = Table(
     ),
     partition="log_day",
 )
-SCORES = Table("scores", struct_of(cid=STRING, log_day=DATE, agsid=STRING, bidcount=LONG, p0=DOUBLE), partition="log_day")
+SCORES = Table(
+    "scores", struct_of(cid=STRING, log_day=DATE, agsid=STRING, bidcount=LONG, p0=DOUBLE), partition="log_day"
+)
 
 
 def keep_features(

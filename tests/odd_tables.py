@@ -1,6 +1,7 @@
 """Small tables full of awkward rows. All ids, addresses and corrupted lines are made up for the tests."""
 
 from datetime import date, datetime, timedelta
+from itertools import product
 from random import Random
 
 from tests.support import match_line
@@ -42,7 +43,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "match_lines": _with_repeats(random, _match_lines(random)),
         "training_rows": _training_rows(random),
         "tag_lines": _with_repeats(random, _tag_lines(random)),
-        "device_tags": [(uid, tag) for uid in (None, "", " d,1", "D1") for tag in (None, "", "{a,b}", "a，b,c\td\n")] * 3,
+        "device_tags": list(product((None, "", " d,1", "D1"), (None, "", "{a,b}", "a，b,c\td\n"))) * 3,
         "campaigns": [("4101", 7), ("4207", 2_000_000), ("007", 1), ("7", 20), ("55", 10), ("66", 2**40)],
         "ua_rules": _ua_rules(random),
     }
@@ -126,7 +127,8 @@ def _training_rows(random: Random) -> list[tuple]:
 
 
 def _tag_lines(random: Random) -> list[tuple]:
-    tags = ["{X:MO!C:1!V:1!T:2402200500}"] * 6 + ["{C:!V:2!V:1!XT:9!t:1}", "{", "{}", "C:1}", "😀C:1😀", "{C:\u2028!T:1:2}"]
+    tags = ["{X:MO!C:1!V:1!T:2402200500}"] * 6
+    tags += ["{C:!V:2!V:1!XT:9!t:1}", "{", "{}", "C:1}", "😀C:1😀", "{C:\u2028!T:1:2}"]
     shapes = ["{},{}"] * 8 + ["{},{},,", " {},{} ", "{},{},0.5", "{},,{}"]
     malformed = ["", ",", ",,", "a,", "a"]
     lines = []

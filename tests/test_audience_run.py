@@ -73,7 +73,8 @@ def test_the_run_queries_equal_unbroken_runs(spark, archive, folder):
     from_raw_folders = runs.audience_run(spark, archive)
     assert from_raw_folders.columns == ["agsid", "p0", "chunk", "topic", "value"]
     assert_same_rows(from_raw_folders.drop("chunk", "topic"), expected_messages(whole, day_users(archive)))
-    assert_same_rows(runs.audience_run_staged(spark, archive), expected_messages(large, day_users(archive, "2024-03-01")))
+    stage_by_stage = runs.audience_run_staged(spark, archive)
+    assert_same_rows(stage_by_stage, expected_messages(large, day_users(archive, "2024-03-01")))
 
 
 def test_a_month_is_run_as_one_long_day_and_converters_can_be_left_out(odd_archive, folder):

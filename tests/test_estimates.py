@@ -34,7 +34,8 @@ def test_large_daily_sketches_combine_without_counting_a_visitor_twice(spark):
 def test_quantiles_have_nearly_the_right_rank(spark, archive):
     truth = """
         SELECT log_day, measure, list(value ORDER BY value) FROM (
-            SELECT log_day, unnest(['hourcount', 'sitecount', 'bidcount', 'bids_per_hour', 'sites_per_hour']) AS measure,
+            SELECT log_day,
+                   unnest(['hourcount', 'sitecount', 'bidcount', 'bids_per_hour', 'sites_per_hour']) AS measure,
                    unnest([hourcount, sitecount, bidcount, bidcount / hourcount, sitecount / hourcount]) AS value
             FROM users
         ) GROUP BY ALL

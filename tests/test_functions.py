@@ -40,7 +40,10 @@ def test_count_buckets_at_their_edges(apply, bucket, expected):
 @pytest.mark.parametrize(
     "bucket, expected_per_hundred",
     [
-        (buckets.bidhourrate, {1: 0, 200: 0, 201: 1, 500: 1, 501: 2, 900: 2, 901: 3, 1200: 3, 1201: 4, 5000: 4, 5001: 5}),
+        (
+            buckets.bidhourrate,
+            {1: 0, 200: 0, 201: 1, 500: 1, 501: 2, 900: 2, 901: 3, 1200: 3, 1201: 4, 5000: 4, 5001: 5},
+        ),
         (buckets.sitehourrate, {89: 0, 90: 1, 120: 1, 121: 2, 200: 2, 201: 3}),
         (buckets.bidiprate, {1200: 0, 1201: 1, 3600: 1, 3601: 2}),
         (buckets.siteiprate, {100: 0, 101: 1, 200: 1, 201: 2, 300: 2, 301: 3, 400: 3, 401: 4, 700: 4, 701: 5}),

@@ -42,7 +42,7 @@ def test_logistic_weights_reach_the_minimum_of_the_objective(spark, archive):
     weights = defaultdict(dict)
     for row in models.logistic_model_train(spark, archive).collect():
         weights[row.cid][row.feature, row.value] = row.weight
-    campaigns = f"SELECT cid, list([{FEATURES}, label]) FROM training_rows GROUP BY cid HAVING count(DISTINCT label) = 2"
+    campaigns = f"SELECT cid, list([{FEATURES}, label]) FROM training_rows GROUP BY cid HAVING min(label) < max(label)"
     for cid, rows in sql_rows(archive, campaigns):
         marks = [{("intercept", 0), *zip(MODEL_FEATURES, map(int, row))} for row in rows]
         names, found = sorted(set().union(*marks)), weights.pop(cid)
@@ -77,7 +77,8 @@ def test_forests_do_about_as_well_as_naive_bayes_on_held_out_rows(spark, data_di
 
 def test_forests_score_every_test_row_without_seeing_its_label(spark, odd_archive, folder):
     tests = """
-        SELECT cid, agsid, label FROM training_rows JOIN (SELECT cid, max(run_day) AS latest FROM training_rows GROUP BY cid) USING (cid)
+        SELECT cid, agsid, label FROM training_rows
+        JOIN (SELECT cid, max(run_day) AS latest FROM training_rows GROUP BY cid) USING (cid)
         QUALIFY run_day = latest AND count(DISTINCT label) FILTER (run_day < latest) OVER (PARTITION BY cid) = 2
     """
     found = models.tree_model_scores(spark, odd_archive)

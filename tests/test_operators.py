@@ -25,7 +25,8 @@ EAGER_SKEW_SPLITS = {
 def skewed_rows(spark):
     """60,000 rows, half of them with key 0."""
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
-    return spark.range(60_000, numPartitions=8).select(key.alias("key"), F.md5(F.col("id").cast("string")).alias("text"))
+    text = F.md5(F.col("id").cast("string"))
+    return spark.range(60_000, numPartitions=8).select(key.alias("key"), text.alias("text"))
 
 
 def placeholder_bids(spark, sites):
@@ -98,7 +99,8 @@ def test_tables_beyond_the_bound_are_neither_cut_nor_broadcast(spark, monkeypatc
 def test_top_ranked_equals_a_window_over_whole_groups(spark, ranges):
     random, sizes = Random(0), {"cut": 700, "one": 1, "all": 10**10}
     ids = ["", "～", "\U0001f600", '"\\', *(f"{random.getrandbits(40):x}" for _ in range(1500))]
-    rows = [(group, size, random.choice([0.1, 0.5, 0.5, 0.5, 0.9]), id_) for group, size in sizes.items() for id_ in ids]
+    scores = [0.1, 0.5, 0.5, 0.5, 0.9]
+    rows = [(group, size, random.choice(scores), id_) for group, size in sizes.items() for id_ in ids]
     rows = frame(spark, "name string, size long, score double, id string", rows).repartition(5)
     place = F.row_number().over(Window.partitionBy("name").orderBy("score", "id"))
     with settings(spark, {"spark.sql.shuffle.partitions": str(ranges)}):

@@ -22,11 +22,14 @@ POSITIVES = """
     FROM (SELECT *, bidcount * conversions AS bids FROM training_users JOIN converter_rows USING (agsid))
     JOIN campaigns USING (cid)
 """
-CANDIDATES = "SELECT cid, log_day, agsid, aguserid FROM (FROM campaigns, pairs) ANTI JOIN converter_rows USING (cid, agsid)"
+CANDIDATES = """
+    SELECT cid, log_day, agsid, aguserid FROM (FROM campaigns, pairs) ANTI JOIN converter_rows USING (cid, agsid)
+"""
 EXPECTED_NEGATIVES = f"""
     SELECT cid, log_day, sum(1 - pow(1 - rate, bidding_pairs)) FROM (
         SELECT cid, log_day, rate, count(*) AS bidding_pairs
-        FROM (SELECT *, least(1, greatest(0.001, 500 / count(*) OVER (PARTITION BY cid, log_day))) AS rate FROM ({CANDIDATES}))
+        FROM (SELECT *, least(1, greatest(0.001, 500 / count(*) OVER (PARTITION BY cid, log_day))) AS rate
+              FROM ({CANDIDATES}))
         SEMI JOIN training_bids USING (log_day, aguserid) GROUP BY cid, log_day, rate, agsid
     ) GROUP BY cid, log_day
 """
