@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinreach.operators.bounded import fits_broadcast
@@ -15,6 +15,10 @@ MIN_HOT_SHARE = 0.001
 SALTS_PER_PARTITION = 32
 MAX_SALTS = 4096
 
+# A Bloom filter is a table of at most this many 64-bit words, 32 MB with their numbers, however many keys it holds.
+# It lets about 1% of the other keys pass when it holds ten million, and about 30% when it holds fifty million.
+FILTER_WORDS = 2**21
+
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join so that adaptive execution can always split the partition of a hot key.
@@ -33,13 +37,13 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how:
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join for raw rows that cannot be aggregated first. ``lookup`` should be a stored table.
 
-    A lookup of checked size is broadcast. Otherwise one shuffle-free pass finds the hot keys, of which there can
-    only be few; their rows are dealt over all partitions and only their lookup rows are copied. A key that holds
-    less than ``MIN_HOT_SHARE`` is left to adaptive execution.
+    A lookup of checked size is broadcast. Otherwise the rows are ``narrowed``, and one shuffle-free pass finds their
+    hot keys, of which there can only be few. Those keys' rows are dealt over all partitions and only their lookup rows
+    are copied. A key that holds less than ``MIN_HOT_SHARE`` is left to adaptive execution.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on))
-    partitions = shuffle_width(rows.sparkSession)
+    rows, partitions = narrowed(rows, lookup, on), shuffle_width(rows.sparkSession)
     salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
     hot = _frequent_hashes(rows, on, max(HOT_PARTITION_SHARE / partitions, MIN_HOT_SHARE))
     copies = F.when(F.xxhash64(*on).isin(hot), salts).otherwise(1)
@@ -50,12 +54,24 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop rows that cannot match the stored table ``wanted`` before they are shuffled, if its keys fit a broadcast.
+    """Drop most rows that cannot match the stored table ``wanted``, before they are aggregated or shuffled.
 
-    Otherwise all rows stay, so the caller's own join must still do the matching.
+    Only a Bloom filter of the wanted keys is broadcast, whose size ``FILTER_WORDS`` bounds. No matching row is ever
+    dropped, but others may stay, so the caller's own join must still do the matching.
     """
-    keys = wanted.select(*on)
-    return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
+    word, bits = _filter_position(F.xxhash64(*on))
+    bloom_filter = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom_filter), may_match, "left_semi")
+
+
+def _filter_position(key_hash: Column) -> tuple[Column, Column]:
+    """A key's word, from the low end of its hash, and its three bits in that word, from the high end."""
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), (F.shiftrightunsigned(key_hash, at) % 64).cast("int"))
+        for at in (46, 52, 58)
+    )
+    return F.pmod(key_hash, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
 
 
 def _frequent_hashes(rows: DataFrame, on: Sequence[str], share: float) -> list[int]:

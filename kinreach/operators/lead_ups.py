@@ -22,8 +22,9 @@ CONVERTER_CROWD_SIZE = 20
 
 
 def lead_ups(conversions: DataFrame, hourly_sightings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add bidcount, hourcount, sitecount and last_time to each distinct conversion that has bids before it."""
-    their_pairs = splittable_join(pairs, conversions.select(*CONVERTER_DAY).distinct(), ["agsid"])
+    """Add bidcount, hourcount, sitecount and last_time to the stored, distinct conversions that bids precede."""
+    converters = conversions.select(*CONVERTER_DAY).distinct()
+    their_pairs = splittable_join(narrowed(pairs, conversions, ["agsid"]), converters, ["agsid"])
     their_pairs = materialize(their_pairs.distinct())
     seen = _marked(narrowed(hourly_sightings, their_pairs, COOKIE))
     counts = _active_hours(seen, their_pairs).unionByName(_sites(seen, their_pairs), allowMissingColumns=True)

@@ -14,7 +14,7 @@ from kinreach import schemas
 from kinreach.functions.times import date_of, folder_hour_label, moment_of
 from kinreach.operators.activity import activity, sightings
 from kinreach.operators.bounded import listed_values, local_table, small_table
-from kinreach.operators.joins import splittable_join
+from kinreach.operators.joins import narrowed, splittable_join
 from kinreach.schemas import BOOLEAN, DATE, INT, LONG, MOMENT, STRING, struct_of
 from kinreach.session import side_by_side
 from kinreach.sources import lines
@@ -163,7 +163,8 @@ def merge_bid_day(store: TableStore, bid_log: DataFrame, log_day: date) -> bool:
     if not added.partitions:
         return False
     touched = added.rows.select(key).distinct()
-    seen = added.rows.unionByName(splittable_join(added.earlier, touched, key, "left_semi"))
+    earlier = splittable_join(narrowed(added.earlier, added.rows, key), touched, key, "left_semi")
+    seen = added.rows.unionByName(earlier)
     recounted = activity(seen, key, latest=latest).withColumn("last_time", F.col("last_time").cast("string"))
     version.upsert(COOKIE_ACTIVITY, recounted, touched, added.partitions)
     version.commit()

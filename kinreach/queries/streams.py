@@ -26,6 +26,9 @@ LOG_DELIVERIES = 3
 TAG_DELIVERIES = 5
 NO_WAIT = 0
 
+# Only the columns that a job reads are replayed. All jobs read these.
+BID_COLUMNS = ("aguserid", "time", "app", "log_day", "log_hour")
+
 
 def stream_tag_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish tag files as they land. Returns what the topic holds in the end."""
@@ -39,7 +42,7 @@ def stream_tag_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_user_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature table that is kept current while bids arrive. It ends up equal to the batch features."""
     archive, store = Archive(spark, sf_dir), _new_store(spark)
-    bids, pairs = side_by_side(spark, [lambda: _replayed(archive.bid_log()), lambda: _fixed_pairs(archive)])
+    bids, pairs = side_by_side(spark, [lambda: _replayed_bids(archive, "site"), lambda: _fixed_pairs(archive)])
     _replay([bids], lambda: [users.keep_features(bids.stream, pairs, store, NO_WAIT)])
     return store.read(users.FEATURES)
 
@@ -50,7 +53,7 @@ def stream_user_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     bids, pairs, cards = side_by_side(
         spark,
         [
-            lambda: _replayed(archive.bid_log()),
+            lambda: _replayed_bids(archive, "site"),
             lambda: _fixed_pairs(archive),
             lambda: saved_current_cards(archive, Workspace(scratch_folder(spark, "workspace"))),
         ],
@@ -61,7 +64,7 @@ def stream_user_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_hourly_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each exchange's web bids, cookies, incomplete and late bids per hour of bid time, counted as they arrive."""
-    bids, store = _replayed(Archive(spark, sf_dir).bid_log()), _new_store(spark)
+    bids, store = _replayed_bids(Archive(spark, sf_dir), "tenant", "site", "ip", "browser"), _new_store(spark)
     _replay([bids], lambda: [traffic.keep_hourly_traffic(bids.stream, store, NO_WAIT)])
     return store.read(traffic.HOURLY_TRAFFIC)
 
@@ -72,7 +75,7 @@ def stream_audience_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
     bids, member_pairs = side_by_side(
         spark,
         [
-            lambda: _replayed(archive.bid_log()),
+            lambda: _replayed_bids(archive),
             lambda: materialize(current_member_pairs(archive.tag_lines(), archive.pairs())),
         ],
     )
@@ -93,7 +96,11 @@ def stream_conversion_bid_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     archive, store = Archive(spark, sf_dir), _new_store(spark)
     lines, bids, pairs = side_by_side(
         spark,
-        [lambda: _replayed(archive.match_lines()), lambda: _replayed(archive.bid_log()), lambda: _fixed_pairs(archive)],
+        [
+            lambda: _replayed(archive.match_lines()),
+            lambda: _replayed_bids(archive, "site"),
+            lambda: _fixed_pairs(archive),
+        ],
     )
     _replay([lines, bids], lambda: [conversions.keep_lead_ups(lines.stream, bids.stream, pairs, store, NO_WAIT)])
     return store.read(conversions.LEAD_UPS).drop("conversion_day")
@@ -112,6 +119,10 @@ def _replayed(log: DataFrame) -> Deliveries:
     return Deliveries(log, in_arrival_order(log, LOG_DELIVERIES), scratch_folder(log.sparkSession, "deliveries"))
 
 
+def _replayed_bids(archive: Archive, *further_columns: str) -> Deliveries:
+    return _replayed(archive.bid_log().select(*BID_COLUMNS, *further_columns))
+
+
 def _replay(
     inputs: Sequence[Deliveries], start: Callable[[], list[StreamingQuery]], deliveries: int = LOG_DELIVERIES
 ) -> None:

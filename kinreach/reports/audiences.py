@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kinreach.operators.activity import COOKIE
 from kinreach.operators.audiences import TAG_FILE, current_member_pairs, members
 from kinreach.operators.bounded import listed_values, per_campaign, small_table
+from kinreach.operators.joins import narrowed
 from kinreach.operators.labels import converters
 from kinreach.operators.site_links import SiteLinks, site_visits
 from kinreach.storage.scratch import materialize
@@ -83,7 +84,7 @@ def top_sites(tag_lines: DataFrame, pairs: DataFrame, bids: DataFrame, sites: in
     that are reported. Spark cuts every partition to the top sites before it ranks them.
     """
     audience = materialize(current_member_pairs(tag_lines, pairs))
-    visits = materialize(site_visits(bids))
+    visits = materialize(site_visits(narrowed(bids, audience, COOKIE)))
     links = SiteLinks(visits, audience.drop("cid"))
     visitors = links.to_sites(audience.select("cid", "agsid", F.lit(1).alias("users")).distinct(), by=["cid"])
     place = F.row_number().over(Window.partitionBy("cid").orderBy(F.desc("users"), "site"))

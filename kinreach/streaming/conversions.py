@@ -18,7 +18,7 @@ from kinreach.session import side_by_side
 from kinreach.sources import lines
 from kinreach.sources.bids import web_bids
 from kinreach.storage.scratch import materialize
-from kinreach.storage.tables import Table, TableStore, Version
+from kinreach.storage.tables import Appended, Table, TableStore, Version
 from kinreach.streaming.batches import DEFAULT_INTERVAL_SECONDS, maintain, paced
 
 EVENT = ("cid", "agsid", "evid")
@@ -131,17 +131,25 @@ def keep_lead_ups(
             partial(version.append, CONVERSION_HOURS, batch.where(~is_bid).select(conversions.columns).distinct()),
         ]
         new_bids, new_conversions = side_by_side(pairs.sparkSession, appends)
-
-        bidders = splittable_join(pairs, new_bids.rows.select(*COOKIE).distinct(), COOKIE).select("agsid").distinct()
-        nearby = version.read(CONVERSION_HOURS, _with_neighbours(map(date.fromisoformat, new_bids.partitions), +1))
-        affected = materialize(nearby.join(bidders, "agsid", "left_semi").unionByName(new_conversions.rows).distinct())
+        earlier = _with_new_bids(version, new_bids, pairs)
+        affected = materialize(earlier.unionByName(new_conversions.rows).distinct())
         days = listed_values(affected, "conversion_day")
         hourly = version.read(HOURLY_SIGHTINGS, _with_neighbours(days, -1))
-        version.upsert(LEAD_UPS, lead_ups(affected, hourly, pairs), affected.select(*CONVERSION), days)
+        if log_days := listed_values(hourly, "log_day"):
+            found = lead_ups(affected, hourly, pairs.where(F.col("log_day").isin(log_days)))
+            version.upsert(LEAD_UPS, found, affected.select(*CONVERSION), days)
 
     return maintain(conversions.unionByName(bids, allowMissingColumns=True), store, update, interval_seconds)
 
 
+def _with_new_bids(version: Version, new_bids: Appended, pairs: DataFrame) -> DataFrame:
+    """The stored conversions of users with new bids, on those bids' dates or the dates after."""
+    day_pairs = pairs.where(F.col("log_day").isin(listed_values(new_bids.rows, "log_day")))
+    bidders = splittable_join(day_pairs, new_bids.rows.select(*COOKIE).distinct(), COOKIE).select("agsid").distinct()
+    nearby = version.read(CONVERSION_HOURS, _with_neighbours(map(date.fromisoformat, new_bids.partitions), +1))
+    return nearby.join(bidders, "agsid", "left_semi")
+
+
 def _with_neighbours(days: Iterable[date], offset: int) -> set[date]:
     """The days and their neighbours on one side, as far as the calendar goes."""
     end = date.max if offset > 0 else date.min

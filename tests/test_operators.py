@@ -77,11 +77,14 @@ def test_a_salted_join_keeps_all_rows_and_spreads_the_hot_key(spark, monkeypatch
         assert_same_rows(joined, rows.join(lookup, "key"))
 
 
-def test_narrowing_keeps_all_rows_when_the_keys_are_too_many_to_broadcast(spark, monkeypatch):
-    rows, wanted = spark.range(10), spark.range(3)
-    assert joins.narrowed(rows, wanted, ["id"]).count() == 3
-    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 10)
-    assert joins.narrowed(rows, wanted, ["id"]).count() == 10
+def test_narrowing_keeps_every_match_however_full_its_filter_is(spark, monkeypatch):
+    assert joins.narrowed(spark.range(10), spark.range(3), ["id"]).count() == 3
+    rows, wanted = spark.range(105_000), spark.range(5_000)
+    for words, least, most in [(1024, 0, 2_000), (1, 100_000, 100_000)]:
+        monkeypatch.setattr(joins, "FILTER_WORDS", words)
+        kept = joins.narrowed(rows, wanted, ["id"])
+        assert kept.where("id < 5000").count() == 5_000
+        assert least <= kept.where("id >= 5000").count() <= most
 
 
 def test_tables_beyond_the_bound_are_neither_cut_nor_broadcast(spark, monkeypatch):
