@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinreach.models import naive_bayes
-from kinreach.operators.activity import COOKIE, USER, sightings
+from kinreach.operators.activity import COOKIE, USER, sightings, user_activity
 from kinreach.operators.bounded import listed_values, per_campaign, small_table
-from kinreach.operators.features import ADDRESS_FEATURES, AGENT_HOUR_FEATURES, ALL_TRAITS, candidate_features
+from kinreach.operators.features import ADDRESS_FEATURES, AGENT_HOUR_FEATURES, ALL_TRAITS, candidate_columns
 from kinreach.operators.joins import splittable_join
 from kinreach.operators.labels import label_counts, with_converted
 from kinreach.operators.user_agents import FamilyRules, with_family
@@ -31,7 +31,8 @@ def wide_cases(bids: DataFrame, pairs: DataFrame, rules: FamilyRules) -> DataFra
     families = families.agg(F.collect_set(F.concat(F.lit("uafamily="), "uafamily")).alias("families"))
     values = [F.concat(F.lit(f"{name}="), F.col(name).cast("int").cast("string")) for name in WIDE_FEATURES]
     indicators = F.concat(F.array_compact(F.array(*values)), F.sort_array("families")).alias("indicators")
-    return materialize(candidate_features(seen, pairs).join(families, list(USER)).select(*USER, indicators))
+    features = user_activity(seen, pairs, USER, ALL_TRAITS).select(*USER, *candidate_columns())
+    return materialize(features.join(families, list(USER)).select(*USER, indicators))
 
 
 def fit(cases: DataFrame, conversions: DataFrame, cids: Sequence[str]) -> DataFrame:

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinreach.functions.times import hour_bit
+from kinreach.operators.bounded import small_table
 from kinreach.operators.crowds import count_marked_values, crowded_cookies, shared_columns
 from kinreach.operators.joins import splittable_join
 from kinreach.session import side_by_side
+from kinreach.sources.bids import timed_bids
 from kinreach.storage.scratch import materialize
 
 COOKIE = ("log_day", "aguserid")
@@ -51,29 +53,26 @@ def activity(
 
 
 def user_activity(
-    seen: DataFrame, pairs: DataFrame, keys: Sequence[str] = USER, traits: Sequence[str] = SITES
+    seen: DataFrame,
+    pairs: DataFrame,
+    keys: Sequence[str] = USER,
+    traits: Sequence[str] = SITES,
+    bid_log: DataFrame | None = None,
 ) -> DataFrame:
     """The ``activity`` of users, each of whom is credited with the sightings of all their cookies.
 
     ``pairs`` ties the user ``keys`` to cookies and may repeat rows. A cookie is named by the columns that both
-    inputs share. Sightings are copied to each user of their cookie, except those of ``crowded_cookies``.
+    inputs share. Sightings are copied to each user of their cookie, except those of ``crowded_cookies``, which are
+    ruled out faster given the ``bid_log`` behind the sightings.
     """
-    cookie, crowded = shared_columns(seen, pairs), crowded_cookies(seen, pairs, keys)
-    if crowded is None:
-        return activity(seen.join(pairs.distinct(), cookie), keys, traits)
+    crowded = crowded_cookies(seen, pairs, keys, bid_log)
+    if crowded is not None:
+        return _crowded_activity(seen, pairs, keys, traits, crowded)
+    return activity(seen.join(pairs.distinct(), shared_columns(seen, pairs)), keys, traits)
 
-    seen, pairs = side_by_side(seen.sparkSession, [partial(materialize, rows) for rows in (seen, pairs.distinct())])
-    totals = splittable_join(pairs, seen.groupBy(*cookie).agg(*_totals(traits)), cookie)
-    marked = seen.withColumn("marks", F.call_function("shiftleft", F.lit(1), _trait(traits)))
-    counts = {f"{name}count": F.getbit("marks", F.lit(at)) * F.col("values") for at, name in enumerate(traits)}
-    values = count_marked_values(marked, pairs, keys, crowded).withColumns(counts)
-    sums = [F.sum(name).alias(name) for name in ("bidcount", *counts)]
-    parts = totals.unionByName(values, allowMissingColumns=True)
-    return _count_hours(parts.groupBy(*keys).agg(F.bit_or("hours").alias("hours"), *sums))
 
-
-def subset_activity(bids: DataFrame, pairs: DataFrame, subsets: Mapping[str, Column], column: str) -> DataFrame:
-    """``user_activity`` over each of several overlapping subsets of the bids, which are named in ``column``.
+def subset_activity(bid_log: DataFrame, pairs: DataFrame, subsets: Mapping[str, Column], column: str) -> DataFrame:
+    """``user_activity`` over each of several overlapping subsets of the timed bids, which are named in ``column``.
 
     The subsets' counts travel side by side in one sighting, so all of them together cost little more than one.
     """
@@ -89,13 +88,30 @@ def subset_activity(bids: DataFrame, pairs: DataFrame, subsets: Mapping[str, Col
         return rows.select(*owner, "value", F.inline(F.array(*rows_per_subset))).where(F.col("bids") > 0)
 
     keys = (*USER, column)
-    seen = bids.withColumns(measures).groupBy(*COOKIE, F.col("site").alias("value")).agg(*merges)
-    if crowded_cookies(seen, pairs, USER) is not None:
-        return user_activity(apart(seen, COOKIE), pairs.withColumn(column, F.explode(F.lit(list(subsets)))), keys)
+    seen = timed_bids(bid_log).withColumns(measures).groupBy(*COOKIE, F.col("site").alias("value")).agg(*merges)
+    crowded = crowded_cookies(seen, pairs, USER, bid_log)
+    if crowded is not None:
+        pairs, crowded = (rows.withColumn(column, F.explode(F.lit(list(subsets)))) for rows in (pairs, crowded))
+        return _crowded_activity(apart(seen, COOKIE), pairs, keys, SITES, small_table(crowded))
     of_users = seen.join(pairs.distinct(), list(COOKIE)).groupBy(*USER, "value").agg(*merges)
     return _counted(apart(of_users, USER), keys, SITES)
 
 
+def _crowded_activity(
+    seen: DataFrame, pairs: DataFrame, keys: Sequence[str], traits: Sequence[str], crowded: DataFrame
+) -> DataFrame:
+    """Bids and hours come from each cookie's totals, and distinct values are counted with their trait as the mark."""
+    cookie = shared_columns(seen, pairs)
+    seen, pairs = side_by_side(seen.sparkSession, [partial(materialize, rows) for rows in (seen, pairs.distinct())])
+    totals = splittable_join(pairs, seen.groupBy(*cookie).agg(*_totals(traits)), cookie)
+    marked = seen.withColumn("marks", F.call_function("shiftleft", F.lit(1), _trait(traits)))
+    counts = {f"{name}count": F.getbit("marks", F.lit(at)) * F.col("values") for at, name in enumerate(traits)}
+    values = count_marked_values(marked, pairs, keys, crowded).withColumns(counts)
+    sums = [F.sum(name).alias(name) for name in ("bidcount", *counts)]
+    parts = totals.unionByName(values, allowMissingColumns=True)
+    return _count_hours(parts.groupBy(*keys).agg(F.bit_or("hours").alias("hours"), *sums))
+
+
 def _value_key(traits: Sequence[str]) -> tuple[str, ...]:
     return ("trait", "value") if len(traits) > 1 else ("value",)
 

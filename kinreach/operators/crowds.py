@@ -6,6 +6,7 @@ What those cookies contribute is then worked out once per crowd. Results are exa
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,25 +31,31 @@ def shared_columns(seen: DataFrame, pairs: DataFrame) -> list[str]:
 
 
 def crowded_cookies(
-    seen: DataFrame, pairs: DataFrame, user: Sequence[str], crowd_size: int | None = None
+    seen: DataFrame,
+    pairs: DataFrame,
+    user: Sequence[str],
+    bid_log: DataFrame | None = None,
+    crowd_size: int | None = None,
 ) -> DataFrame | None:
     """The cookies whose rows in ``seen`` are too many to copy to their users, each with its ``bit``, or None.
 
     Columns that name both a ``user`` and a cookie, such as the day, separate them into scopes with bits of their own.
-    ``seen`` is read only if some cookie has more than ``crowd_size`` users.
+
+    The cheap checks come first: whether any cookie has more than ``crowd_size`` users, and whether those cookies
+    have many rows in the ``bid_log`` that ``seen`` comes from, of which that reads only the ids.
     """
-    cookie, crowd_size = shared_columns(seen, pairs), crowd_size or CROWD_SIZE
-    share = min(1.0, SAMPLED_PAIRS_PER_CROWD / crowd_size)
-    sampled = pairs.sample(share, seed=0).groupBy(*cookie).agg((F.count("*") / share).alias("users"))
-    popular = small_table(sampled.where(F.col("users") > crowd_size))
+    cookie = shared_columns(seen, pairs)
+    popular = _popular(pairs, cookie, crowd_size or CROWD_SIZE)
     if popular.isEmpty():
         return None
-    # Unlike the inner join, the semi join is pushed below the aggregation that makes the sightings.
-    their_values = seen.join(popular, cookie, "left_semi").join(popular, cookie)
-    costs = small_table(their_values.groupBy(*cookie).agg(F.sum("users").alias("copies")))
-    copies = costs.agg(F.sum("copies")).first()[0] or 0
-    if copies <= FEW_COPIES or copies <= COPIES_PER_PAIR * pairs.count():
-        return None
+    pair_count = cache(pairs.count)
+    for rows in [seen] if bid_log is None else [bid_log, seen]:
+        # Unlike the inner join, the semi join is pushed below the aggregation that makes the sightings.
+        their_rows = rows.join(popular, cookie, "left_semi").join(popular, cookie)
+        costs = small_table(their_rows.groupBy(*cookie).agg(F.sum("users").alias("copies")))
+        copies = costs.agg(F.sum("copies")).first()[0] or 0
+        if copies <= FEW_COPIES or copies <= COPIES_PER_PAIR * pair_count():
+            return None
     position = F.row_number().over(Window.partitionBy(*_scope(user, cookie)).orderBy(F.desc("copies"), *cookie))
     costliest = costs.withColumn("position", position).where(F.col("position") <= CROWD_BITS)
     return small_table(costliest.select(*cookie, F.expr("shiftleft(1L, position - 1)").alias("bit")))
@@ -95,6 +102,13 @@ def count_marked_values(seen: DataFrame, pairs: DataFrame, user: Sequence[str],
     return _counted(own, user).unionByName(inherited)
 
 
+def _popular(pairs: DataFrame, cookie: Sequence[str], crowd_size: int) -> DataFrame:
+    """The cookies with more than about ``crowd_size`` pairs, and an estimate of their ``users``."""
+    share = min(1.0, SAMPLED_PAIRS_PER_CROWD / crowd_size)
+    sampled = pairs.sample(share, seed=0).groupBy(*cookie).agg((F.count("*") / share).alias("users"))
+    return small_table(sampled.where(F.col("users") > crowd_size))
+
+
 def _scope(user: Sequence[str], cookie: Sequence[str]) -> list[str]:
     return [name for name in user if name in cookie]
 

@@ -1,4 +1,4 @@
-"""The features that describe how a user browsed on one day."""
+"""The features that describe how a user browsed on one day. They come from the web bids of a raw bid log."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinreach.functions import buckets
 from kinreach.operators.activity import COOKIE, USER, activity, sightings, subset_activity, user_activity
 from kinreach.operators.joins import splittable_join
-from kinreach.sources.bids import has_cookie, is_complete, timed_bids
+from kinreach.sources.bids import has_cookie, is_complete, web_bids
 
 MODEL_FEATURES = ("hourcount", "sitenum", "bidnum", "bidhourrate", "sitehourrate")
 ADDRESS_FEATURES = ("ipnum", "bidiprate", "siteiprate")
@@ -47,15 +47,20 @@ def agent_hour_columns() -> list[Column]:
     return [buckets.hournum(F.col("hourcount")), agents, buckets.uanum(agents)]
 
 
-def user_features(bids: DataFrame, pairs: DataFrame) -> DataFrame:
+def candidate_columns() -> list[Column]:
+    """All ten features and their counts, from the ``activity`` with ``ALL_TRAITS``."""
+    return [*feature_columns(), *address_columns(), *agent_hour_columns()]
+
+
+def user_features(bid_log: DataFrame, pairs: DataFrame) -> DataFrame:
     """The model's features per day and agsid. A bid counts for every agsid paired with its cookie on its day."""
-    return user_activity(sightings(bids), pairs).select(*USER, *feature_columns())
+    return _web_activity(bid_log, pairs, ("site",)).select(*USER, *feature_columns())
 
 
-def monthly_features(bids: DataFrame, pairs: DataFrame) -> DataFrame:
+def monthly_features(bid_log: DataFrame, pairs: DataFrame) -> DataFrame:
     """``user_features`` over whole months. A pair serves its entire month, and equal hours of different days merge."""
     month = F.trunc("log_day", "month")
-    users = user_features(bids.withColumn("log_day", month), pairs.withColumn("log_day", month))
+    users = user_features(bid_log.withColumn("log_day", month), pairs.withColumn("log_day", month))
     return users.select(F.substring(F.col("log_day").cast("string"), 1, 7).alias("period"), *users.columns[1:])
 
 
@@ -65,31 +70,30 @@ def features_by_use(bid_log: DataFrame, pairs: DataFrame) -> DataFrame:
     The column ``use`` is 'scoring' or 'training'.
     """
     uses = {"scoring": has_cookie(), "training": is_complete()}
-    return subset_activity(timed_bids(bid_log), pairs, uses, "use").select(*USER, "use", *feature_columns())
+    return subset_activity(bid_log, pairs, uses, "use").select(*USER, "use", *feature_columns())
 
 
-def address_features(bids: DataFrame, pairs: DataFrame) -> DataFrame:
+def address_features(bid_log: DataFrame, pairs: DataFrame) -> DataFrame:
     """``address_columns`` per day and agsid."""
-    return _trait_activity(bids, pairs, ("site", "ip")).select(*USER, *address_columns())
+    return _web_activity(bid_log, pairs, ("site", "ip")).select(*USER, *address_columns())
 
 
-def agent_hour_features(bids: DataFrame, pairs: DataFrame) -> DataFrame:
+def agent_hour_features(bid_log: DataFrame, pairs: DataFrame) -> DataFrame:
     """The active hours and ``agent_hour_columns`` per day and agsid."""
-    return _trait_activity(bids, pairs, ("ua",)).select(*USER, "hourcount", *agent_hour_columns())
+    return _web_activity(bid_log, pairs, ("ua",)).select(*USER, "hourcount", *agent_hour_columns())
 
 
-def candidate_features(seen: DataFrame, pairs: DataFrame) -> DataFrame:
-    """All ten features per day and agsid, from sightings of ``ALL_TRAITS``."""
-    counts = user_activity(seen, pairs, traits=ALL_TRAITS)
-    return counts.select(*USER, *feature_columns(), *address_columns(), *agent_hour_columns())
+def candidate_features(bid_log: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``candidate_columns`` per day and agsid."""
+    return _web_activity(bid_log, pairs, ALL_TRAITS).select(*USER, *candidate_columns())
 
 
-def cluster_features(bids: DataFrame, cookie_clusters: DataFrame) -> DataFrame:
+def cluster_features(bid_log: DataFrame, cookie_clusters: DataFrame) -> DataFrame:
     """The model's features and the number of active cookies per day and identity cluster. Each bid counts once."""
     keys, traits = ("log_day", "cluster"), ("site", "aguserid")
-    seen = splittable_join(sightings(bids, COOKIE, traits), cookie_clusters, ["aguserid"])
+    seen = splittable_join(sightings(web_bids(bid_log), COOKIE, traits), cookie_clusters, ["aguserid"])
     return activity(seen, keys, traits).select(*keys, F.col("aguseridcount").alias("active_ids"), *feature_columns())
 
 
-def _trait_activity(bids: DataFrame, pairs: DataFrame, traits: Sequence[str]) -> DataFrame:
-    return user_activity(sightings(bids, COOKIE, traits), pairs, traits=traits)
+def _web_activity(bid_log: DataFrame, pairs: DataFrame, traits: Sequence[str]) -> DataFrame:
+    return user_activity(sightings(web_bids(bid_log), COOKIE, traits), pairs, USER, traits, bid_log.where(has_cookie()))

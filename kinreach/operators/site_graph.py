@@ -14,7 +14,6 @@ from kinreach.storage.scratch import materialize
 
 WALK_STEPS = 10
 RESTART_SHARE = 0.15
-STEPS_PER_CHECKPOINT = 5
 CAMPAIGNS_PER_WALK = 32
 
 WALK_SCORES = struct_of(cid=STRING, agsid=STRING, score=DOUBLE, is_converter=BOOLEAN)
@@ -41,9 +40,11 @@ def site_affinity(links: SiteLinks, conversions: DataFrame, cids: Sequence[str])
 def walk_scores(links: SiteLinks, conversions: DataFrame, cids: Sequence[str], steps: int = WALK_STEPS) -> DataFrame:
     """Personalised PageRank from each campaign's converters, over steps from user to site to user.
 
-    Campaigns walk together, one score column each, so a step costs the same two joins for all of them.
+    Campaigns walk together, one score column each, so a step costs the same two joins for all of them. Every step is
+    stored, so a lost executor costs one step at most.
     """
     users = _linked_users(links, conversions, cids)
+    links.pack()
     seeds = sorted(listed(users.select(F.explode("converted").alias("cid")).groupBy("cid").count()))
     walks = [
         _walk(links, users, dict(seeds[first : first + CAMPAIGNS_PER_WALK]), steps)
@@ -68,12 +69,10 @@ def _walk(links: SiteLinks, users: DataFrame, seed_counts: dict[str, int], steps
     renewed = [((1 - RESTART_SHARE) * F.col(name) + F.zeroifnull(f"restart_{name}")).alias(name) for name in columns]
 
     scores = users.withColumns(start)
-    for step in range(1, steps + 1):
+    for _ in range(steps):
         sites = links.to_sites(scores.select("agsid", *divided))
         received = links.to_users(sites.select("site", *divided))
-        scores = received.join(restarts, "agsid", "left").select("agsid", "links", *renewed)
-        if step % STEPS_PER_CHECKPOINT == 0 and step < steps:
-            scores = materialize(scores)
+        scores = materialize(received.join(restarts, "agsid", "left").select("agsid", "links", *renewed))
 
     by_campaign = [F.struct(F.lit(cid).alias("cid"), F.col(name).alias("score")) for name, cid in columns.items()]
     scores = scores.drop("converted").join(users.select("agsid", "converted"), "agsid")

@@ -15,6 +15,9 @@ from kinreach.storage.scratch import materialize
 
 ENDS = ("agsid", "site")
 
+# A user or site with more links than this has them spread over as many packs as it takes.
+LINKS_PER_PACK = 10_000
+
 
 def site_visits(bids: DataFrame) -> DataFrame:
     """The bids per day, cookie and site, for sites that are neither null nor empty."""
@@ -31,6 +34,7 @@ class SiteLinks:
     def __init__(self, visits: DataFrame, pairs: DataFrame):
         visits, pairs = visits.select(*COOKIE, "site"), pairs.where(F.col("agsid") != "")
         self._crowds: dict[str, DataFrame] = {}
+        self._packs: dict[str, DataFrame] = {}
         crowded = crowded_cookies(visits, pairs, ["agsid"])
         if crowded is None:
             self._listed = materialize(_all_links(visits, pairs))
@@ -46,6 +50,11 @@ class SiteLinks:
         meeting = self._each_bit("agsid").join(self._each_bit("site"), "position")
         self._meeting_crowds = small_table(meeting.drop("position").distinct())
 
+    def pack(self) -> None:
+        """Store the listed links as arrays by either end. That costs two passes and halves the cost of all others."""
+        both_ways = [partial(_packed, self._listed, *ends) for ends in (ENDS, ENDS[::-1])]
+        self._packs = dict(zip(ENDS, side_by_side(self._listed.sparkSession, both_ways)))
+
     def to_sites(self, amounts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Per site and ``by``: the sums of the other columns of ``amounts`` over the site's visitors."""
         return self._passed_on(amounts, "agsid", "site", by)
@@ -65,7 +74,8 @@ class SiteLinks:
     def _passed_on(self, amounts: DataFrame, source: str, target: str, by: Sequence[str]) -> DataFrame:
         names = [name for name in amounts.columns if name not in (source, *by)]
         amounts = materialize(amounts) if self._crowds else amounts
-        received = splittable_join(self._listed, amounts, [source]).select(target, *by, *names)
+        links, receiver = (self._packs[source], F.explode(target)) if self._packs else (self._listed, F.col(target))
+        received = splittable_join(links, amounts, [source]).select(receiver.alias(target), *by, *names)
         if self._crowds:
             senders = amounts.join(self._crowds[source], source)
             received = received.unionByName(self._implied(senders, names, source, target, by))
@@ -89,5 +99,12 @@ def _all_links(visits: DataFrame, pairs: DataFrame) -> DataFrame:
     return visits.join(pairs.distinct(), list(COOKIE)).select(*ENDS).distinct()
 
 
+def _packed(links: DataFrame, source: str, target: str) -> DataFrame:
+    sizes = links.groupBy(source).agg(F.ceil(F.count("*") / LINKS_PER_PACK).alias("packs"))
+    hubs = small_table(sizes.where(F.col("packs") > 1))
+    packs = links.join(hubs, source, "left").groupBy(source, F.pmod(F.xxhash64(target), "packs"))
+    return materialize(packs.agg(F.collect_list(target).alias(target)).select(source, target))
+
+
 def _sums(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))

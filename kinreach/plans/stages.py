@@ -148,7 +148,7 @@ def current_scorecards(workspace: Workspace) -> DataFrame:
 
 def scoring_set(logs: RunLogs, exclude_converters: bool = False) -> DataFrame:
     """The features of the runs' users as a stored table. To exclude converters, it also says where they converted."""
-    users = user_features(bids.web_bids(logs.bids()), logs.pairs())
+    users = user_features(logs.bids(), logs.pairs())
     return materialize(with_converted(users, logs.conversions(), logs.cids) if exclude_converters else users)
 
 

@@ -18,7 +18,7 @@ def approx_site_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_activity_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily quantiles of the raw activity measures, against which the hand-set bucket limits can be checked."""
     archive = Archive(spark, sf_dir)
-    return sketches.activity_quantiles(user_features(archive.web_bids(), archive.pairs()))
+    return sketches.activity_quantiles(user_features(archive.bid_log(), archive.pairs()))
 
 
 def approx_heavy_keys(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,22 +9,22 @@ from kinreach.sources.archive import Archive
 def user_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily scoring set: each user's hours, sites and bids, and the buckets that the model reads."""
     archive = Archive(spark, sf_dir)
-    return features.user_features(archive.web_bids(), archive.pairs())
+    return features.user_features(archive.bid_log(), archive.pairs())
 
 
 def user_features_period(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same features per month, as a run sees them when it is given a month instead of a day."""
     archive = Archive(spark, sf_dir)
-    return features.monthly_features(archive.web_bids(), archive.pairs())
+    return features.monthly_features(archive.bid_log(), archive.pairs())
 
 
 def user_ip_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's daily number of addresses, and the bucketed bids and sites per address."""
     archive = Archive(spark, sf_dir)
-    return features.address_features(archive.web_bids(), archive.pairs())
+    return features.address_features(archive.bid_log(), archive.pairs())
 
 
 def user_agent_hour_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's daily numbers of active hours and of user agents, with their buckets."""
     archive = Archive(spark, sf_dir)
-    return features.agent_hour_features(archive.web_bids(), archive.pairs())
+    return features.agent_hour_features(archive.bid_log(), archive.pairs())

@@ -17,7 +17,7 @@ def cluster_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily features per identity cluster, in which a bid on a shared cookie counts only once."""
     archive = Archive(spark, sf_dir)
     clusters = identity.cookie_clusters(identity.identity_links(archive.pairs()))
-    return features.cluster_features(archive.web_bids(), clusters)
+    return features.cluster_features(archive.bid_log(), clusters)
 
 
 def converter_linked_ids(spark: SparkSession, sf_dir: str) -> DataFrame:

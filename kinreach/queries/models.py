@@ -33,7 +33,7 @@ def spark_ml_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     users, folders = side_by_side(
         spark,
         [
-            lambda: materialize(user_features(archive.web_bids(), archive.pairs())),
+            lambda: materialize(user_features(archive.bid_log(), archive.pairs())),
             lambda: spark_ml.train_current(archive.training_rows(), scratch_folder(spark, "spark_ml_models")),
         ],
     )
@@ -62,7 +62,7 @@ def tree_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def user_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every user and day in one of eight learned activity segments. The segment means are saved."""
     archive = Archive(spark, sf_dir)
-    users = materialize(user_features(archive.web_bids(), archive.pairs()).select(*USER, *segments.COUNTS))
+    users = materialize(user_features(archive.bid_log(), archive.pairs()).select(*USER, *segments.COUNTS))
     segmented = segments.with_segments(users)
     artifacts.save(segments.segment_means(segmented), scratch_folder(spark, "segment_means"))
     return segmented

@@ -64,7 +64,7 @@ def model_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each day's users have moved from the non-converters that the current models learned from."""
     archive = Archive(spark, sf_dir)
-    return scoring.feature_drift(user_features(archive.web_bids(), archive.pairs()), archive.training_rows())
+    return scoring.feature_drift(user_features(archive.bid_log(), archive.pairs()), archive.training_rows())
 
 
 def _users_and_cards(archive: Archive) -> list[DataFrame]:
@@ -72,7 +72,7 @@ def _users_and_cards(archive: Archive) -> list[DataFrame]:
     return side_by_side(
         archive.spark,
         [
-            lambda: user_features(archive.web_bids(), archive.pairs()),
+            lambda: user_features(archive.bid_log(), archive.pairs()),
             lambda: naive_bayes.scorecards(naive_bayes.current(naive_bayes.fit(archive.training_rows())), ["cid"]),
         ],
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinreach.models import encoding
 from kinreach.operators import features, labels
-from kinreach.operators.activity import COOKIE, sightings
 from kinreach.operators.bounded import per_campaign
 from kinreach.operators.training_set import TrainingOptions, negative_sample
 from kinreach.reports import training
@@ -53,7 +52,7 @@ def train_predict_filter_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feature_information(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each of the ten candidate features tells about converting in each live campaign."""
     archive = Archive(spark, sf_dir)
-    cases = features.candidate_features(sightings(archive.web_bids(), COOKIE, features.ALL_TRAITS), archive.pairs())
+    cases = features.candidate_features(archive.bid_log(), archive.pairs())
     return training.feature_information(cases, archive.conversions(), archive.cids())
 
 

@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from kinreach.operators import identity, site_graph
+from kinreach.operators import identity, site_graph, site_links
 from kinreach.queries import graphs
 from tests import brute_force
 from tests.support import assert_same_rows, frame, sql_rows
@@ -86,6 +86,7 @@ def test_cluster_features_count_every_bid_once(spark, archive):
 
 def test_site_graph_scores(spark, archive, monkeypatch):
     monkeypatch.setattr(site_graph, "CAMPAIGNS_PER_WALK", 4)
+    monkeypatch.setattr(site_links, "LINKS_PER_PACK", 10)
     links = sql_rows(archive, "SELECT agsid, site FROM user_sites")
     expected = [
         (cid, user, score, user in converters)
