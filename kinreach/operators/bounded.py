@@ -1,4 +1,4 @@
-"""The only ways in which rows leave the executors or get broadcast. Each checks the size first."""
+"""Collecting and broadcasting small tables. Each function checks the size first."""
 
 from collections.abc import Sequence
 from typing import Any

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from kinreach.plans.audience_run import STAGES, AudienceRun
 from kinreach.plans.backfill import backfill
 from kinreach.queries import runs
 from kinreach.queries.rehearsal import RUN_TIME, stopped_at, unpaced_publisher
+from kinreach.session import side_by_side
 from kinreach.sources import replay
 from kinreach.sources.archive import Archive
 from kinreach.sources.landing import LandingZone
@@ -68,12 +70,10 @@ def test_a_run_publishes_the_best_users_under_its_own_training_table(archive, fo
 
 def test_the_run_queries_equal_unbroken_runs(spark, archive, folder):
     whole, large = new_job(archive, folder / "a"), new_job(archive, folder / "b", Run("4207", "2024-03-01"))
-    whole.execute()
-    large.execute()
-    from_raw_folders = runs.audience_run(spark, archive)
+    queries = [partial(query, spark, archive) for query in (runs.audience_run, runs.audience_run_staged)]
+    from_raw_folders, stage_by_stage, *_ = side_by_side(spark, [*queries, whole.execute, large.execute])
     assert from_raw_folders.columns == ["agsid", "p0", "chunk", "topic", "value"]
     assert_same_rows(from_raw_folders.drop("chunk", "topic"), expected_messages(whole, day_users(archive)))
-    stage_by_stage = runs.audience_run_staged(spark, archive)
     assert_same_rows(stage_by_stage, expected_messages(large, day_users(archive, "2024-03-01")))
 
 
