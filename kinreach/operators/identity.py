@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinreach.operators.components import component_roots
 from kinreach.operators.joins import splittable_join
 from kinreach.session import side_by_side
 from kinreach.storage.scratch import materialize
@@ -25,7 +26,7 @@ def cookie_clusters(links: DataFrame) -> DataFrame:
     """Each aguserid with its ``cluster``: the least agsid that a chain of links connects it to."""
     owners = links.groupBy("aguserid").agg(F.min("agsid").alias("low"))
     shared = splittable_join(links, owners, ["aguserid"]).where(F.col("agsid") != F.col("low"))
-    roots = _component_roots(shared.select(F.col("agsid").alias("high"), "low"))
+    roots = component_roots(shared.select(F.col("agsid").alias("high"), "low"))
     resolved = splittable_join(owners, roots.withColumnRenamed("node", "low"), ["low"], "left")
     return resolved.select("aguserid", F.coalesce("root", "low").alias("cluster"))
 
@@ -39,39 +40,6 @@ def user_clusters(links: DataFrame) -> DataFrame:
     return splittable_join(users, sizes, ["cluster"]).select("agsid", "cluster", "agsids", "aguserids")
 
 
-def _component_roots(edges: DataFrame) -> DataFrame:
-    """For edges with high > low: every node that is not the least of its component, with that least ``root``.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014), until each component is a star. Neither step raises the number of edges.
-    """
-    edges = materialize(edges.distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang each node's greater neighbours on its least neighbour."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    moved = splittable_join(edges, least, ["low"], "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node and its lesser neighbours on the least of them."""
-    moved = splittable_join(edges, edges.groupBy("high").agg(F.min("low").alias("least")), ["high"])
-    high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return moved.select(high.alias("high"), F.col("least").alias("low")).distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
-
-
 def nearest_converters(links: DataFrame, converters: DataFrame) -> DataFrame:
     """Per campaign, every non-converter that shared cookies link to a converter: the hops and the nearest one.
 
