@@ -9,7 +9,8 @@ from kinreach.operators.activity import sightings
 from kinreach.operators.ranking import top_ranked
 from kinreach.operators.sampling import sample_rows
 from kinreach.queries.scoring import audience_new_prospects
-from tests.support import assert_matches_statement, assert_same_rows, executed_plan, frame, settings
+from kinreach.session import settings
+from tests.support import assert_matches_statement, assert_same_rows, executed_plan, frame
 
 SHUFFLE_JOINS_ONLY = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EAGER_SKEW_SPLITS = {
