@@ -1,8 +1,8 @@
 """Language identification by rank-order profiles (Cavnar and Trenkle, "N-Gram-Based Text Categorization", 1994).
 
-A profile lists the most frequent runs of one to three characters, most frequent first. Letters are lower-cased and
-whatever lies between them counts as one blank. Of equally frequent n-grams the shorter one ranks first, and then the
-one with the lower code points.
+A profile lists the most frequent runs of one to three characters, most frequent first. They are taken from words,
+which are lower-cased runs of letters with a blank on either side. Of equally frequent n-grams the shorter one ranks
+first, and then the one with the lower code points.
 """
 
 from collections import defaultdict
@@ -127,7 +127,7 @@ def _count_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
         keys, positions = keys[bounds[:-1]], positions[bounds]
         code_points = [alphabet[keys >> place * _LETTER_BITS & letter_mask] for place in range(length)]
         grams = sum(points << place * _CODE_POINT_BITS for place, points in enumerate(code_points))
-        real = np.all(code_points, axis=0) & (grams != ord(" "))
+        real = np.all(code_points, axis=0) & np.all(np.not_equal([grams, *code_points[1:-1]], ord(" ")), axis=0)
         found.append((keys[real] >> length * _LETTER_BITS, grams[real], np.diff(positions)[real]))
         keys = keys >> _LETTER_BITS
     return tuple(map(np.concatenate, zip(*reversed(found))))
