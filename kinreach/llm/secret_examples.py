@@ -17,7 +17,7 @@ _CAPITALS = string.ascii_uppercase + string.digits
 _BASE62 = string.ascii_letters + string.digits
 _BASE64 = _BASE62 + "+/"
 
-_SECRET_NAMES = "password passwd DB_PASSWORD pwd secret client_secret token auth_token api_key apiKey ACCESS_KEY".split()
+_SECRET_NAMES = "password passwd DB_PASSWORD pwd secret app_secret token auth_token api_key apiKey ACCESS_KEY".split()
 _HARMLESS_NAMES = "commit sha256 md5 hash checksum digest integrity etag uuid request_id version build revision".split()
 _PATHS = [
     "", "", "", "crawl", "src/app/client.py", "lib/db.js", "config/production.yml", ".env", "deploy/settings.ini",
@@ -81,7 +81,8 @@ class _Examples(random.Random):
     def identifier(self) -> str:
         words = self.sample(DICTIONARY, self.randint(1, 5))
         camel = words[0] + "".join(word.capitalize() for word in words[1:]) + self.text(string.digits, 0, 0, 1, 2)
-        return self.choice([camel, camel, "_".join(words), "_".join(words).upper(), ".".join(words), "/".join(words)])
+        joined = self.choice("__./").join(words)
+        return self.choice([camel, camel, joined, joined, joined.upper(), words[0].capitalize()])
 
     def number_or_address(self) -> str:
         makers = [

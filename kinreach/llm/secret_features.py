@@ -5,20 +5,22 @@ from pyspark.sql import functions as F
 
 # Words of which names, settings and placeholders are made, but random keys are not.
 DICTIONARY = """
-access account action add address admin api app application array auth base body buffer build cache call change check
-class client code com config connection content context control count create current data date debug default delete dev
-document dummy element enable env error event example factory fake false field file filter find form function get group
-handler header hello here home host http image index info input insert instance item json key length level line list
-load local log main manager max message method mode model module name new node none null number object open option org
-output page param pass path place placeholder port private process production project property provider public query
-read redacted release remove replace request require resource response result return sample secret server service
-session set setting size source start state status store stream string system table task test text the this time todo
-token true type undefined update url user util value version view word world write your
+access account action add address admin api app application array auth base basic bearer body buffer build cache call
+change check class client code com config connection content context control count create current data date debug
+default delete dev digest document dummy element enable env error event example expired factory fake false field file
+filter find form function get group handler header hello here hidden home host http image index info input insert
+instance invalid item json key length level line list load local log main manager max message method missing mode model
+module name new node none null number object open option org output page param pass path place placeholder port private
+process production project property provider public query read redacted release remove replace request required
+resource response result return sample secret server service session set setting size source start state status store
+stream string system table task test text the this time todo token true type undefined update url user util value
+version view word world write your
 """.split()
 
 # How vendors start their keys, and the words that announce a secret or something harmless.
 VENDOR_PREFIX = (
-    r"^((AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ|npm_|hf_|-----BEGIN)"
+    r"^((AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_|github_pat_|glpat-"
+    r"|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ|npm_|hf_|-----BEGIN)"
 )
 SECRET_WORDS = "passw(or)?d|passphrase|(?<![a-z])pass|pwd|secret|token|key|credentials?|auth(orization)?|bearer|basic"
 HARMLESS_WORDS = "commit|sha[0-9]*|md5|hash|checksum|digest|integrity|etag|uuid|id|version|build|order|example|revision"

@@ -14,7 +14,8 @@ from kinreach.llm.secret_features import secret_features
 REDACTED = "[SECRET]"
 CONTEXT_CHARACTERS = 40
 
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-(?!-)[^-]*+){0,8}-----END [A-Z ]{0,20}PRIVATE KEY-----"
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}[^-]*+(?:-(?!-)[^-]*+){{0,8}}-----END {_KEY_LABEL}"
 _ASSIGNED = r"""(?<=[=:] ?["']?)(?!/)[!-~&&[^"'`,;:&=<>(){}\[\]]]{6,}+"""
 _LONG_TOKEN = r"(?=[\w+/.-]{16})(?=[\w+/.-]*?(?:[0-9]|[a-z][A-Z]|[A-Z]{8}))[\w+/.-]{15,}[\w+/-]"
 CANDIDATE = rf"""(?<![\w+/.-])(?:{_PRIVATE_KEY}|(?:{_ASSIGNED}|{_LONG_TOKEN})(?:={{1,2}}+(?![\w"']?\w))?)"""
@@ -81,7 +82,7 @@ def _path(path: str | None) -> Column:
 
 
 def _with_parts(docs: DataFrame, forest: Forest, path: str | None) -> tuple[DataFrame, str]:
-    """Add a column, whose name is returned, that cuts each text into parts: a ``gap`` and the judged ``value`` after it.
+    """Add a column, whose name is returned, that cuts each text into parts: a ``gap`` and then a judged ``value``.
 
     The last part is the rest of the text and has no value.
     """
