@@ -10,21 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from kinreach.session import shuffle_width
+from kinreach.session import settings, shuffle_width
 from kinreach.storage.scratch import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder and let Spark free the shuffle files that led to them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with settings(rows.sparkSession, _SHUFFLE_CLEANUP):
         return materialize(rows)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def private_name(label: str) -> str:

@@ -48,7 +48,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to repeated 35-word windows, and a digest of the words that it keeps."""
     cut = remove_repeated_passages(read_documents(spark, sf_dir).select("doc_id", "text"))
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.nvl(single_spaced, F.lit("")), 256).alias("kept_sha256"))
+    digest = F.sha2(F.nvl(single_spaced, F.lit("")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
