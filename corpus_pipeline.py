@@ -17,7 +17,7 @@ from kinreach.llm.secret_scan import redact_secrets, train_secret_forest
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled rows, and drop the texts that are null, have no letter or fit none of them."""
+    """Learn the languages of the labelled rows, and drop the texts that are null, have no letter or fit none."""
     return keep_known_languages(docs, learn_profiles(docs))
 
 
