@@ -8,6 +8,7 @@ string, a *super-k-mer*: the corpus is shuffled about three times over, compress
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -158,16 +159,23 @@ class _Router:
 
 
 def _equal_to_another(words: Words, first: np.ndarray, width: int) -> np.ndarray:
-    """Whether each window has the same bytes as another one. Only windows with equal hashes are compared."""
+    """Whether each window has the same bytes as another one.
+
+    Sorting by hash makes equal windows neighbours, and neighbours with equal hashes are compared. Should different
+    windows share a hash, all windows with that hash are counted by their bytes.
+    """
     hashes = window_hashes(words.hashes(), width)[first]
-    suspects = np.flatnonzero(repeated(hashes))
-    portions = len(suspects) // COMPARED_AT_ONCE + 1
-    portion = hashes[suspects] % portions
+    order = np.argsort(hashes)
+    ties = np.flatnonzero(np.diff(hashes[order]) == 0)
     confirmed = np.zeros(len(first), bool)
-    for chosen in (suspects[portion == number] for number in range(portions)):
-        windows = words.passages(first[chosen], width)
-        counts = Counter(windows)
-        confirmed[chosen] = [counts[window] > 1 for window in windows]
+    for portion in np.split(ties, range(COMPARED_AT_ONCE, len(ties), COMPARED_AT_ONCE)):
+        left, right = order[portion], order[portion + 1]
+        equal = np.fromiter(map(eq, words.passages(first[left], width), words.passages(first[right], width)), bool)
+        confirmed[left[equal]] = confirmed[right[equal]] = True
+        if not equal.all():
+            colliding = np.flatnonzero(np.isin(hashes, hashes[left[~equal]]))
+            counts = Counter(windows := words.passages(first[colliding], width))
+            confirmed[colliding] = [counts[window] > 1 for window in windows]
     return confirmed
 
 
