@@ -71,8 +71,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles, document_grams: int
     return with_fields(docs, per_text(nearest, "lang_pred string, score double", block_bytes=_BLOCK_BYTES))
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.15) -> DataFrame:
-    """Drop the rows without letters and those that fit no profile, such as texts in a script that was not learned."""
+def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.4) -> DataFrame:
+    """Drop the rows without letters and those that fit no profile, such as gibberish or an unknown script."""
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), profiles)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 

@@ -43,8 +43,9 @@ def test_predictions_are_those_of_the_plain_out_of_place_distance(spark, profile
     assert_same_rows(found.select("doc_id", "lang_pred", "score"), expected)
 
 
-def test_the_filter_drops_unknown_scripts_and_texts_without_letters(spark, profiles):
+def test_the_filter_drops_gibberish_unknown_scripts_and_texts_without_letters(spark, profiles):
     rows = [(1, prose(77, 30)), (2, prose(77, 30, SYLLABLES["cc"])), (3, "漢字 の 文章"), (4, "42!"), (5, None)]
+    rows += [(6, "qwjx pfgh kkvb xzyq wdgj")]
     docs = with_clutter(documents(spark, rows), "score")
     assert keep_known_languages(docs, profiles).collect() == docs.where("doc_id <= 2").collect()
 
