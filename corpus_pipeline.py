@@ -11,9 +11,11 @@ from kinreach.llm.decontamination import decontaminate
 from kinreach.llm.frames import stored
 from kinreach.llm.jaccard_join import JaccardJoin
 from kinreach.llm.language_id import keep_known_languages, learn_profiles
-from kinreach.llm.queries import packing_plan, read_benchmark, read_documents, tokenizer_path
+from kinreach.llm.packing import pack
+from kinreach.llm.queries import read_benchmark, read_documents, tokenizer_path
 from kinreach.llm.secret_examples import starter_findings
 from kinreach.llm.secret_scan import redact_secrets, train_secret_forest
+from kinreach.llm.tokens import token_pieces
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +43,12 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of at most 2,048 tokens. A null text is the end token alone."""
-    return packing_plan(docs, tokenizer_path())
+    """Place every piece of every row in a sequence of at most 2,048 tokens. A null text is the end token alone.
+
+    Pieces keep their token ``ids`` and get a checksum of them, and ``assemble_sequences`` puts them together.
+    """
+    packed = pack(token_pieces(docs, tokenizer_path())).pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [
