@@ -69,12 +69,7 @@ def pseudo_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of at most 2,048 tokens."""
-    return packing_plan(read_documents(spark, sf_dir), tokenizer_path(tokenizer_dir))
-
-
-def packing_plan(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """The packed pieces of the documents, with a checksum in place of their ids."""
-    pieces = token_pieces(docs, tokenizer)
+    pieces = token_pieces(read_documents(spark, sf_dir), tokenizer_path(tokenizer_dir))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).pieces
 
 
