@@ -15,6 +15,13 @@ def trim(text: Column) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
+def digest(*columns: str) -> Column:
+    """The SHA-256 of whole values, to shuffle in their place. Nulls equal each other and differ from any text."""
+    texts = (F.col(name).cast("string") for name in columns)
+    parts = (F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def strip_ends(text: Column) -> Column:
     """The text without its first and last character, or null if it has fewer than two."""
     return F.when(F.length(text) >= 2, F.substring(text, 2, F.length(text) - 2))

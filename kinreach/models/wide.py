@@ -26,7 +26,7 @@ def wide_cases(bids: DataFrame, pairs: DataFrame, rules: FamilyRules) -> DataFra
     The rule table bounds the number of families, and so the length of the list. The result is a stored table.
     """
     seen = materialize(sightings(bids, COOKIE, ALL_TRAITS))
-    agents = seen.where(F.col("trait") == ALL_TRAITS.index("ua")).select(*COOKIE, F.col("value").alias("ua"))
+    agents = bids.select(*COOKIE, "ua")
     families = splittable_join(pairs.distinct(), with_family(agents, rules).distinct(), COOKIE).groupBy(*USER)
     families = families.agg(F.collect_set(F.concat(F.lit("uafamily="), "uafamily")).alias("families"))
     values = [F.concat(F.lit(f"{name}="), F.col(name).cast("int").cast("string")) for name in WIDE_FEATURES]

@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinreach.functions.text import digest
 from kinreach.functions.times import hour_bit
-from kinreach.operators.bounded import small_table
-from kinreach.operators.crowds import count_marked_values, crowded_cookies, shared_columns
+from kinreach.operators.crowds import count_marked_values, crowded_cookies, numbered, shared_columns
 from kinreach.operators.joins import splittable_join
 from kinreach.session import side_by_side
 from kinreach.sources.bids import timed_bids
@@ -22,6 +22,8 @@ from kinreach.storage.scratch import materialize
 COOKIE = ("log_day", "aguserid")
 USER = ("log_day", "agsid")
 SITES = ("site",)
+# Values of these traits can be thousands of characters long, and only their number matters.
+DIGESTED_TRAITS = frozenset({"ua"})
 
 
 def sightings(
@@ -29,9 +31,13 @@ def sightings(
 ) -> DataFrame:
     """Per key and trait value, null included: the bids, the set of their hours, each ``latest`` column's maximum.
 
-    With several traits, a ``trait`` column holds the position of the one that the value belongs to.
+    With several traits, a ``trait`` column holds the position of the one that the value belongs to. If one of them is
+    among the ``DIGESTED_TRAITS``, its values are replaced by their digests, and all values are binary.
     """
-    value = F.posexplode(F.array(*traits)) if len(traits) > 1 else F.col(traits[0])
+    values = [digest(name) if name in DIGESTED_TRAITS else F.col(name) for name in traits]
+    if DIGESTED_TRAITS.intersection(traits):
+        values = [value.cast("binary") for value in values]
+    value = F.posexplode(F.array(*values)) if len(traits) > 1 else values[0]
     single = bids.select(
         *keys,
         value.alias(*_value_key(traits)),
@@ -65,7 +71,7 @@ def user_activity(
     inputs share. Sightings are copied to each user of their cookie, except those of ``crowded_cookies``, which are
     ruled out faster given the ``bid_log`` behind the sightings.
     """
-    crowded = crowded_cookies(seen, pairs, keys, bid_log)
+    crowded = crowded_cookies(seen, pairs, bid_log)
     if crowded is not None:
         return _crowded_activity(seen, pairs, keys, traits, crowded)
     return activity(seen.join(pairs.distinct(), shared_columns(seen, pairs)), keys, traits)
@@ -89,10 +95,10 @@ def subset_activity(bid_log: DataFrame, pairs: DataFrame, subsets: Mapping[str,
 
     keys = (*USER, column)
     seen = timed_bids(bid_log).withColumns(measures).groupBy(*COOKIE, F.col("site").alias("value")).agg(*merges)
-    crowded = crowded_cookies(seen, pairs, USER, bid_log)
+    crowded = crowded_cookies(seen, pairs, bid_log)
     if crowded is not None:
         pairs, crowded = (rows.withColumn(column, F.explode(F.lit(list(subsets)))) for rows in (pairs, crowded))
-        return _crowded_activity(apart(seen, COOKIE), pairs, keys, SITES, small_table(crowded))
+        return _crowded_activity(apart(seen, COOKIE), pairs, keys, SITES, numbered(crowded))
     of_users = seen.join(pairs.distinct(), list(COOKIE)).groupBy(*USER, "value").agg(*merges)
     return _counted(apart(of_users, USER), keys, SITES)
 

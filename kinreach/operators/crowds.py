@@ -1,18 +1,20 @@
 """Cookies that have too many users and too many sites to multiply the two.
 
-A placeholder cookie may have millions of both. Copying its sites to each of its users would never end, so such a
-*crowded* cookie gets a bit instead, and each user gets a *crowd*: the set of their crowded cookies, as one number.
-What those cookies contribute is then worked out once per crowd. Results are exact whichever cookies count as crowded.
+A placeholder cookie may have millions of both. Copying its sites to each of its users would never end, so such
+*crowded* cookies are numbered instead, and users and sites each get a *crowd*: the sorted numbers of their crowded
+cookies. A user has a site if their crowds meet, and that is worked out between crowds. There may be any number of
+crowded cookies, and results are exact whichever cookies count as crowded.
 """
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinreach.operators.bounded import small_table
 from kinreach.operators.joins import splittable_join
+from kinreach.session import shuffle_width
 from kinreach.storage.scratch import materialize
 
 # Cookies with fewer users are never crowded. The others are noticed in a sample that holds this many of their pairs.
@@ -21,8 +23,9 @@ SAMPLED_PAIRS_PER_CROWD = 20
 # The values of such cookies are still copied if the copies are few, in all or for the number of pairs.
 FEW_COPIES = 1_000_000
 COPIES_PER_PAIR = 10
-# The costliest cookies get the bits of a bigint. Any further ones are copied like ordinary cookies.
-CROWD_BITS = 63
+# The crowds that hold one cookie are dealt out in slices of about this many, up to several slices per partition.
+CROWDS_PER_SLICE = 32
+SLICES_PER_PARTITION = 4
 
 
 def shared_columns(seen: DataFrame, pairs: DataFrame) -> list[str]:
@@ -31,15 +34,9 @@ def shared_columns(seen: DataFrame, pairs: DataFrame) -> list[str]:
 
 
 def crowded_cookies(
-    seen: DataFrame,
-    pairs: DataFrame,
-    user: Sequence[str],
-    bid_log: DataFrame | None = None,
-    crowd_size: int | None = None,
+    seen: DataFrame, pairs: DataFrame, bid_log: DataFrame | None = None, crowd_size: int | None = None
 ) -> DataFrame | None:
-    """The cookies whose rows in ``seen`` are too many to copy to their users, each with its ``bit``, or None.
-
-    Columns that name both a ``user`` and a cookie, such as the day, separate them into scopes with bits of their own.
+    """The cookies whose rows in ``seen`` are too many to copy to their users, each with a ``number``, or None.
 
     The cheap checks come first: whether any cookie has more than ``crowd_size`` users, and whether those cookies
     have many rows in the ``bid_log`` that ``seen`` comes from, of which that reads only the ids.
@@ -56,15 +53,12 @@ def crowded_cookies(
         copies = costs.agg(F.sum("copies")).first()[0] or 0
         if copies <= FEW_COPIES or copies <= COPIES_PER_PAIR * pair_count():
             return None
-    position = F.row_number().over(Window.partitionBy(*_scope(user, cookie)).orderBy(F.desc("copies"), *cookie))
-    costliest = costs.withColumn("position", position).where(F.col("position") <= CROWD_BITS)
-    return small_table(costliest.select(*cookie, F.expr("shiftleft(1L, position - 1)").alias("bit")))
+    return numbered(costs.orderBy(F.desc("copies")).select(*cookie))
 
 
-def crowds_of(rows: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A stored table of the keys whose rows have crowded cookies, with the set of those cookies as ``crowd``."""
-    members = rows.join(crowded, shared_columns(rows, crowded))
-    return materialize(members.groupBy(*keys).agg(F.bit_or("bit").alias("crowd")))
+def numbered(cookies: DataFrame) -> DataFrame:
+    """Give each row a ``number`` of its own, rising in their order."""
+    return small_table(cookies.withColumn("number", F.monotonically_increasing_id()))
 
 
 def uncrowded(rows: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -72,36 +66,86 @@ def uncrowded(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     return rows.join(crowded, shared_columns(rows, crowded), "left_anti")
 
 
-def meet(bits: str, other_bits: str) -> Column:
-    """Whether two sets of bits have one in common. Null is the empty set."""
-    return F.zeroifnull(F.col(bits).bitwiseAND(F.col(other_bits))) != 0
+def meet(crowd: Column | str, other_crowd: Column | str) -> Column:
+    """Whether two crowds have a cookie in common. Null is the empty crowd."""
+    return F.arrays_overlap(crowd, other_crowd).eqNullSafe(True)
+
+
+def sums(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The sums of the named columns per key."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))
+
+
+class Crowds:
+    """``members`` is a stored table of the keys whose rows have crowded cookies, each with its ``crowd``."""
+
+    def __init__(self, rows: DataFrame, crowded: DataFrame, keys: Sequence[str]):
+        holders = rows.join(crowded, shared_columns(rows, crowded)).groupBy(*keys)
+        self.members = materialize(holders.agg(F.sort_array(F.collect_set("number")).alias("crowd")))
+
+    def receive(self, senders: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+        """Per member and ``by``: the sums of the named columns over the senders whose ``crowd`` meets its own.
+
+        Two crowds count only at the first cookie that they share, so no pair is ever listed or made distinct. That
+        depends only on the cookies before it, so crowds that start alike are handled together. What remains of the
+        product is dealt over all partitions in slices and summed where it arises.
+        """
+        steps, slices = self._steps_and_slices
+        step, place, width = ["number", "earlier"], ["number", "slice"], shuffle_width(senders.sparkSession)
+        waiting = steps.select(step).distinct().join(slices, "number")
+        waiting = waiting.select(*step, F.pmod(F.xxhash64("earlier"), "slices").alias("slice"))
+        sent = sums(_with_steps(sums(senders, ["crowd", *by], names)), [*step, *by], names).join(slices, "number")
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+        sent = sent.select("number", every_slice, F.col("earlier").alias("senders_earlier"), *by, *names)
+
+        meetings = waiting.repartition(width, *place).join(sent.repartition(width, *place), place)
+        at_steps = sums(meetings.where(~meet("earlier", "senders_earlier")), [*step, *by], names)
+        received = sums(splittable_join(steps, at_steps, step), ["crowd", *by], names)
+        return splittable_join(self.members, received, ["crowd"]).drop("crowd")
+
+    @cached_property
+    def _steps_and_slices(self) -> tuple[DataFrame, DataFrame]:
+        steps = materialize(_with_steps(self.members.select("crowd").distinct()))
+        wanted = F.ceil(F.count_distinct("earlier") / CROWDS_PER_SLICE)
+        most = F.lit(SLICES_PER_PARTITION * shuffle_width(steps.sparkSession))
+        return steps, small_table(steps.groupBy("number").agg(F.least(wanted, most).alias("slices")))
 
 
 def count_marked_values(seen: DataFrame, pairs: DataFrame, user: Sequence[str], crowded: DataFrame | None) -> DataFrame:
-    """How many distinct ``values`` each user has with each set of ``marks``. Rows with the same key add up.
+    """Rows of a user, ``marks`` and ``values``. Those that carry a mark add up to the distinct values with that mark.
 
-    Each row of ``seen`` gives a cookie's ``value`` some marks, which are bits with a meaning of the caller's choice.
-    For a user, a value carries the marks that any of their cookies gives it. ``pairs`` may repeat rows.
+    Each row of ``seen`` gives a cookie's ``value`` some marks, which are bits of an int with a meaning of the caller's
+    choice. For a user, a value carries the marks that any of their cookies gives it. ``pairs`` may repeat rows.
     """
     cookie, pairs = shared_columns(seen, pairs), pairs.distinct()
     if crowded is None:
         return _counted(_united(seen.join(pairs, cookie), user), user)
 
     # Inside a struct, null is a value that joins like any other.
-    seen = seen.withColumn("value", F.struct("value"))
-    scope = _scope(user, cookie)
-    crowd, members = [*scope, "crowd"], crowds_of(pairs, crowded, user)
-    crowd_cookies = small_table(members.select(crowd).distinct().join(crowded, scope).where(meet("crowd", "bit")))
-    shared = materialize(_united(seen.join(crowd_cookies, cookie), crowd))
+    seen, value = seen.withColumn("value", F.struct("value")), [*(name for name in user if name in cookie), "value"]
+    bits = F.filter(F.lit([1 << bit for bit in range(31)]), lambda bit: bit.bitwiseAND(F.col("marks")) != 0)
+    single_marks = seen.join(crowded, cookie, "left_semi").withColumn("marks", F.explode(bits))
+    users, values = Crowds(pairs, crowded, user), Crowds(single_marks, crowded, [*value, "marks"]).members
+    inherited = users.receive(values.withColumn("values", F.lit(1)), ["values"], by=["marks"])
 
-    own_cookies = splittable_join(uncrowded(pairs, crowded), members, user, "left")
+    own_cookies = splittable_join(uncrowded(pairs, crowded), users.members, user, "left")
     own = _united(uncrowded(seen, crowded).join(own_cookies, cookie), [*user, "crowd"])
-    own = splittable_join(own, shared.withColumnRenamed("marks", "shared_marks"), [*crowd, "value"], "left")
-    own = own.withColumn("marks", F.col("marks").bitwiseAND(F.bitwise_not(F.zeroifnull("shared_marks"))))
-    inherited = members.join(small_table(_counted(shared, crowd)), crowd).drop("crowd")
+    givers = values.groupBy(*value).agg(F.collect_list(F.struct("marks", "crowd")).alias("givers"))
+
+    def without_inherited(marks: Column, giver: Column) -> Column:
+        return F.when(meet("crowd", giver["crowd"]), marks.bitwiseAND(F.bitwise_not(giver["marks"]))).otherwise(marks)
+
+    own_marks = F.coalesce(F.aggregate("givers", "marks", without_inherited), "marks")
+    own = splittable_join(own, givers, value, "left").withColumn("marks", own_marks)
     return _counted(own, user).unionByName(inherited)
 
 
+def _with_steps(crowds: DataFrame) -> DataFrame:
+    """A row for each cookie ``number`` of a crowd, with the crowd's ``earlier`` ones."""
+    steps = crowds.select("*", F.posexplode("crowd").alias("position", "number"))
+    return steps.withColumn("earlier", F.slice("crowd", 1, F.col("position"))).drop("position")
+
+
 def _popular(pairs: DataFrame, cookie: Sequence[str], crowd_size: int) -> DataFrame:
     """The cookies with more than about ``crowd_size`` pairs, and an estimate of their ``users``."""
     share = min(1.0, SAMPLED_PAIRS_PER_CROWD / crowd_size)
@@ -109,10 +153,6 @@ def _popular(pairs: DataFrame, cookie: Sequence[str], crowd_size: int) -> DataFr
     return small_table(sampled.where(F.col("users") > crowd_size))
 
 
-def _scope(user: Sequence[str], cookie: Sequence[str]) -> list[str]:
-    return [name for name in user if name in cookie]
-
-
 def _united(seen: DataFrame, owner: Sequence[str]) -> DataFrame:
     return seen.groupBy(*owner, "value").agg(F.bit_or("marks").alias("marks"))
 

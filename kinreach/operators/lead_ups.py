@@ -55,5 +55,5 @@ def _active_hours(seen: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _sites(seen: DataFrame, pairs: DataFrame) -> DataFrame:
     of_cookies = seen.groupBy(*COOKIE_DAY, "value").agg(F.bit_or("marks").alias("marks"))
-    crowded = crowded_cookies(of_cookies, pairs, CONVERTER_DAY, crowd_size=CONVERTER_CROWD_SIZE)
+    crowded = crowded_cookies(of_cookies, pairs, crowd_size=CONVERTER_CROWD_SIZE)
     return count_marked_values(of_cookies, pairs, CONVERTER_DAY, crowded).withColumnRenamed("values", "sitecount")

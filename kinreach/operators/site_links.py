@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kinreach.operators.activity import COOKIE
 from kinreach.operators.bounded import small_table
-from kinreach.operators.crowds import CROWD_BITS, crowded_cookies, crowds_of, meet, uncrowded
+from kinreach.operators.crowds import Crowds, crowded_cookies, meet, sums, uncrowded
 from kinreach.operators.joins import splittable_join
 from kinreach.session import side_by_side
 from kinreach.storage.scratch import materialize
@@ -33,22 +33,20 @@ class SiteLinks:
 
     def __init__(self, visits: DataFrame, pairs: DataFrame):
         visits, pairs = visits.select(*COOKIE, "site"), pairs.where(F.col("agsid") != "")
-        self._crowds: dict[str, DataFrame] = {}
+        self._crowds: dict[str, Crowds] = {}
         self._packs: dict[str, DataFrame] = {}
-        crowded = crowded_cookies(visits, pairs, ["agsid"])
+        crowded = crowded_cookies(visits, pairs)
         if crowded is None:
             self._listed = materialize(_all_links(visits, pairs))
             return
 
         visits = materialize(visits)
-        both_ends = [partial(crowds_of, rows, crowded, [end]) for end, rows in zip(ENDS, (pairs, visits))]
+        both_ends = [partial(Crowds, rows, crowded, [end]) for end, rows in zip(ENDS, (pairs, visits))]
+        self._crowds = dict(zip(ENDS, side_by_side(visits.sparkSession, both_ends)))
         links = _all_links(uncrowded(visits, crowded), uncrowded(pairs, crowded))
-        for end, crowds in zip(ENDS, side_by_side(visits.sparkSession, both_ends)):
-            self._crowds[end] = crowds.withColumnRenamed("crowd", f"{end}_crowd")
-            links = splittable_join(links, self._crowds[end], [end], "left")
+        for end, crowds in self._crowds.items():
+            links = splittable_join(links, crowds.members.withColumnRenamed("crowd", f"{end}_crowd"), [end], "left")
         self._listed = materialize(links.where(~meet("agsid_crowd", "site_crowd")).select(*ENDS))
-        meeting = self._each_bit("agsid").join(self._each_bit("site"), "position")
-        self._meeting_crowds = small_table(meeting.drop("position").distinct())
 
     def pack(self) -> None:
         """Store the listed links as arrays by either end. That costs two passes and halves the cost of all others."""
@@ -67,9 +65,9 @@ class SiteLinks:
         """Each agsid with its number of ``links``."""
         counts = self._listed.select("agsid", F.lit(1).alias("links"))
         if self._crowds:
-            sites = self._crowds["site"].withColumn("links", F.lit(1))
-            counts = counts.unionByName(self._implied(sites, ["links"], "site", "agsid"))
-        return _sums(counts, ["agsid"], ["links"])
+            sites = self._crowds["site"].members.withColumn("links", F.lit(1))
+            counts = counts.unionByName(self._crowds["agsid"].receive(sites, ["links"]))
+        return sums(counts, ["agsid"], ["links"])
 
     def _passed_on(self, amounts: DataFrame, source: str, target: str, by: Sequence[str]) -> DataFrame:
         names = [name for name in amounts.columns if name not in (source, *by)]
@@ -77,22 +75,9 @@ class SiteLinks:
         links, receiver = (self._packs[source], F.explode(target)) if self._packs else (self._listed, F.col(target))
         received = splittable_join(links, amounts, [source]).select(receiver.alias(target), *by, *names)
         if self._crowds:
-            senders = amounts.join(self._crowds[source], source)
-            received = received.unionByName(self._implied(senders, names, source, target, by))
-        return _sums(received, [target, *by], names)
-
-    def _implied(
-        self, senders: DataFrame, names: Sequence[str], source: str, target: str, by: Sequence[str] = ()
-    ) -> DataFrame:
-        """What each target receives along the links that are not listed."""
-        sent = _sums(senders, [f"{source}_crowd", *by], names)
-        received = _sums(sent.join(self._meeting_crowds, f"{source}_crowd"), [f"{target}_crowd", *by], names)
-        return splittable_join(self._crowds[target], received, [f"{target}_crowd"]).select(target, *by, *names)
-
-    def _each_bit(self, end: str) -> DataFrame:
-        crowd = f"{end}_crowd"
-        positions = F.filter(F.sequence(F.lit(0), F.lit(CROWD_BITS - 1)), lambda at: F.getbit(crowd, at) == 1)
-        return self._crowds[end].select(crowd).distinct().withColumn("position", F.explode(positions))
+            senders = amounts.join(self._crowds[source].members, source)
+            received = received.unionByName(self._crowds[target].receive(senders, names, by))
+        return sums(received, [target, *by], names)
 
 
 def _all_links(visits: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -104,7 +89,3 @@ def _packed(links: DataFrame, source: str, target: str) -> DataFrame:
     hubs = small_table(sizes.where(F.col("packs") > 1))
     packs = links.join(hubs, source, "left").groupBy(source, F.pmod(F.xxhash64(target), "packs"))
     return materialize(packs.agg(F.collect_list(target).alias(target)).select(source, target))
-
-
-def _sums(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))

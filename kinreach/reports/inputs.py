@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinreach.functions.text import LineFormat
+from kinreach.functions.text import LineFormat, digest
 from kinreach.functions.times import date_of, folder_hour_number, hour_number, hour_of, is_readable
 from kinreach.operators.activity import COOKIE
 from kinreach.operators.joins import splittable_join
@@ -36,7 +36,7 @@ def bid_filter_counts(bid_log: DataFrame) -> DataFrame:
 def bid_delivery(bid_log: DataFrame) -> DataFrame:
     """Per exchange and day: rows by how many hours after their time they arrived, and rows that came before.
 
-    Repeats are all rows less the first copies, so the wide rows are shuffled once and copies collapse on the way.
+    Repeats are all rows less the first copies, which are told apart by digest, so no wide row is ever shuffled.
     """
     time = F.col("time")
     delays = bid_log.withColumn(
@@ -51,8 +51,9 @@ def bid_delivery(bid_log: DataFrame) -> DataFrame:
         F.count_if(delay > 0).alias("late"),
         F.max(delay).alias("max_delay"),
     )
-    content = [name for name in bid_log.columns if name not in ("log_day", "log_hour")]
-    first_copies = bid_log.groupBy(*content).agg(F.min("log_day").alias("log_day")).groupBy(*BID_FOLDER).count()
+    content = digest(*(name for name in bid_log.columns if name not in (*BID_FOLDER, "log_hour")))
+    first_copies = bid_log.groupBy("tenant", content).agg(F.min("log_day").alias("log_day"))
+    first_copies = first_copies.groupBy(*BID_FOLDER).count()
     repeats = F.col("total") - F.zeroifnull("count")
     return timing.join(first_copies, list(BID_FOLDER), "left").withColumn("repeats", repeats).drop("count")
 

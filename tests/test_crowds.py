@@ -1,6 +1,7 @@
 """Crowded cookies change how results are computed, never the results."""
 
 from datetime import date, datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from kinreach.operators import crowds, lead_ups
 from kinreach.operators.activity import COOKIE, USER, sightings, user_activity
 from kinreach.operators.site_graph import site_affinity, walk_scores
 from kinreach.operators.site_links import SiteLinks, site_visits
-from kinreach.queries import audiences, graphs, streams
+from kinreach.queries import audiences, graphs, streams, training
 from kinreach.sources.archive import Archive
 from tests import brute_force
 from tests.support import assert_matches_statement, assert_same_rows, frame, sql_rows
@@ -18,9 +19,9 @@ DAY = date(2024, 2, 29)
 MANY = 100_000
 
 
-def crowd_everything(monkeypatch, bits=crowds.CROWD_BITS):
-    """Let every cookie with more than one pair count as crowded, as far as the bits go."""
-    for name, value in {"CROWD_SIZE": 1, "FEW_COPIES": 0, "COPIES_PER_PAIR": 0, "CROWD_BITS": bits}.items():
+def crowd_everything(monkeypatch, size=1):
+    """Let every cookie with more than ``size`` pairs count as crowded."""
+    for name, value in {"CROWD_SIZE": size, "FEW_COPIES": 0, "COPIES_PER_PAIR": 0}.items():
         monkeypatch.setattr(crowds, name, value)
     monkeypatch.setattr(lead_ups, "CONVERTER_CROWD_SIZE", 1)
 
@@ -41,15 +42,15 @@ def pairs(spark):
     return rows.toDF("log_day", "agsid", "aguserid")
 
 
-@pytest.mark.parametrize("traits, bits", [(("site",), 63), (("site", "ip", "ua"), 63), (("site",), 3)])
-def test_both_activity_plans_agree(spark, odd_archive, monkeypatch, traits, bits):
+@pytest.mark.parametrize("traits, size", [(("site",), 1), (("site", "ip", "ua"), 1), (("site",), 2)])
+def test_both_activity_plans_agree(spark, odd_archive, monkeypatch, traits, size):
     archive = Archive(spark, odd_archive)
-    inputs = sightings(archive.web_bids(), COOKIE, traits), archive.pairs(), USER
+    inputs = sightings(archive.web_bids(), COOKIE, traits), archive.pairs()
     assert crowds.crowded_cookies(*inputs) is None
-    copied = user_activity(*inputs, traits)
-    crowd_everything(monkeypatch, bits)
+    copied = user_activity(*inputs, USER, traits)
+    crowd_everything(monkeypatch, size)
     assert crowds.crowded_cookies(*inputs).count() >= 9
-    assert_same_rows(user_activity(*inputs, traits), copied)
+    assert_same_rows(user_activity(*inputs, USER, traits), copied)
 
 
 @pytest.mark.parametrize(
@@ -57,6 +58,7 @@ def test_both_activity_plans_agree(spark, odd_archive, monkeypatch, traits, bits
     [
         (graphs.site_affinity, "site_affinity"),
         (audiences.audience_top_sites, "audience_top_sites"),
+        (training.train_predict_filter_gap, "filter_gap"),
         (streams.stream_conversion_bid_join, "conversion_lead_ups"),
     ],
 )
@@ -95,3 +97,33 @@ def test_lead_ups_of_twenty_billion_implied_visits(bids, pairs):
     )
     found = lead_ups.lead_ups(conversions, hourly, pairs).groupBy("bidcount", "hourcount", "sitecount", "last_time")
     assert_same_rows(found.count(), [(2 * MANY, 1, 3 * MANY // 2, time, MANY)])
+
+
+def test_two_hundred_crowded_cookies_are_never_multiplied_out(spark):
+    """Each cookie has 2,000 users of its own and 2,000 sites, half of which the next cookie has too."""
+    rows = spark.range(200 * 2000).select("id", F.lit(DAY).alias("log_day"), F.expr("string(id div 2000) AS aguserid"))
+    bids = rows.select(*COOKIE, F.expr("string(id - id div 2000 * 1000) AS site"), F.lit(7).alias("bid_hour"))
+    pairs = rows.select(*COOKIE, F.col("id").cast("string").alias("agsid"))
+    assert crowds.uncrowded(pairs, crowds.crowded_cookies(sightings(bids), pairs)).isEmpty()
+    assert_same_rows(user_activity(sightings(bids), pairs).groupBy("sitecount").count(), [(2000, 400_000)])
+    visitors = SiteLinks(site_visits(bids), pairs).to_sites(pairs.select("agsid", F.lit(1).alias("users")))
+    assert_same_rows(visitors.groupBy("users").count(), [(2000, 2000), (4000, 199_000)])
+
+
+def test_randomly_overlapping_crowds_are_exact_and_keep_all_tasks_busy(spark, monkeypatch):
+    random, summed, sums = Random(0), [], crowds.sums
+    users, sites = ([set(random.sample(range(16), random.randint(1, 9))) for _ in range(1500)] for _ in range(2))
+
+    def table(end, cookie_sets):
+        rows = [(DAY, str(cookie), str(number)) for number, cookies in enumerate(cookie_sets) for cookie in cookies]
+        return frame(spark, f"log_day date, aguserid string, {end} string", rows)
+
+    crowd_everything(monkeypatch)
+    monkeypatch.setattr(crowds, "sums", lambda rows, *rest: summed.append(rows) or sums(rows, *rest))
+    expected = [(str(number), sum(bool(own & site) for site in sites)) for number, own in enumerate(users)]
+    assert_same_rows(SiteLinks(table("site", sites), table("agsid", users)).per_user(), expected)
+
+    [meetings] = [rows for rows in summed if "senders_earlier" in rows.columns]
+    loads = [count for _, count in meetings.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 8 and max(loads) < sum(loads) / 4
+    assert sum(loads) < sum(links for _, links in expected) / 2
