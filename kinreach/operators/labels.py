@@ -16,11 +16,15 @@ from kinreach.storage.scratch import materialize
 
 
 def converters(conversions: DataFrame, cids: Sequence[str] | None = None) -> DataFrame:
-    """Per campaign and agsid: the number of conversions, repeats included, and the first_day if they are dated."""
+    """Per campaign and agsid: the number of conversions, repeats included, and the first_day if they are dated.
+
+    A row is one conversion, unless a column ``conversions`` says how many it stands for.
+    """
     if cids is not None:
         conversions = conversions.where(F.col("cid").isin(list(cids)))
     dated = [F.min("log_day").alias("first_day")] if "log_day" in conversions.columns else []
-    return conversions.groupBy("cid", "agsid").agg(F.count("*").alias("conversions"), *dated)
+    count = F.sum("conversions") if "conversions" in conversions.columns else F.count("*")
+    return conversions.groupBy("cid", "agsid").agg(count.alias("conversions"), *dated)
 
 
 def with_converted(users: DataFrame, conversions: DataFrame, cids: Sequence[str], so_far: bool = False) -> DataFrame:
@@ -35,9 +39,9 @@ def with_converted(users: DataFrame, conversions: DataFrame, cids: Sequence[str]
     return joined.withColumn("converted", F.coalesce(known["cid"], F.array()))
 
 
-def label_counts(cases: DataFrame, cids: Sequence[str], by: Sequence[str]) -> DataFrame:
+def label_counts(cases: DataFrame, cids: Sequence[str], by: Sequence[str], weight: Column | int = 1) -> DataFrame:
     """Per campaign and group ``by``: how many of the ``with_converted`` rows are negatives and positives."""
-    counted = per_campaign(cases.groupBy(*by, "converted").count(), cids)
+    counted = per_campaign(cases.groupBy(*by, "converted").agg(F.sum(F.lit(weight)).alias("count")), cids)
     positive = F.array_contains("converted", F.col("cid"))
     return counted.groupBy("cid", *by).agg(
         F.sum(F.when(positive, 0).otherwise(F.col("count"))).alias("negatives"),
@@ -64,10 +68,15 @@ def labelled_pairs(pairs: DataFrame, conversions: DataFrame, cids: Sequence[str]
     )
 
 
+def converter_pairs(pairs: DataFrame, campaign_converters: DataFrame) -> DataFrame:
+    """A stored table of each campaign's converters with their distinct pairs. Other pairs are dropped first."""
+    return materialize(splittable_join(pairs, campaign_converters, ["agsid"]).distinct())
+
+
 def converter_bids(bids: DataFrame, pairs: DataFrame, conversions: DataFrame) -> DataFrame:
     """Each bid once per paired agsid and campaign in which that agsid converted, weighted by the conversions."""
     weights = converters(conversions).select("cid", "agsid", F.col("conversions").alias("weight"))
-    cookies = materialize(splittable_join(pairs.distinct(), weights, ["agsid"]))
+    cookies = converter_pairs(pairs, weights)
     details = ["site", "time", "bid_hour", "ip", "browser"]
     joined = salted_join(bids.select(*COOKIE, *details), cookies, COOKIE)
     return joined.select("cid", "log_day", "agsid", "aguserid", *details, "weight")

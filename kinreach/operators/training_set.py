@@ -1,18 +1,16 @@
 """Training tables: all converters and a sample of other users, with their features."""
 
-from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinreach.functions.draws import draw
 from kinreach.operators.activity import COOKIE, sightings, user_activity
-from kinreach.operators.bounded import listed, local_table
+from kinreach.operators.bounded import small_table
 from kinreach.operators.features import MODEL_FEATURES, feature_columns
 from kinreach.operators.joins import narrowed, splittable_join
 from kinreach.operators.labels import own_conversions, pairs_with_conversions
-from kinreach.schemas import DATE, DOUBLE, STRING, struct_of
 from kinreach.storage.scratch import materialize
 
 PAIR = ("cid", "log_day", "agsid", "aguserid")
@@ -35,9 +33,10 @@ class TrainingOptions:
     count_repeats: bool = True
     seed: int = 0
 
-    def rate_among(self, other_pairs: int) -> float:
+    def rate_among(self, other_pairs: Column) -> Column:
         """The chance of being kept for each of this many non-converting pairs."""
-        return min(1.0, max(self.negative_rate, self.min_negative_pairs / max(other_pairs, 1)))
+        needed = self.min_negative_pairs / F.greatest(other_pairs, F.lit(1))
+        return F.least(F.lit(1.0), F.greatest(F.lit(self.negative_rate), needed))
 
 
 def negative_sample(candidates: DataFrame, converters: DataFrame, rate: Column | float, seed: int = 0) -> DataFrame:
@@ -73,9 +72,8 @@ def _rates(pairs: DataFrame, runs: DataFrame, options: TrainingOptions) -> DataF
     """Each run's sampling rate. Every pair also counts for a null campaign, which yields the days' totals."""
     campaigns = F.array_append(F.coalesce(F.map_keys("by_campaign"), F.array()), F.lit(None).cast("string"))
     counted = pairs.select(F.explode(campaigns).alias("cid"), "log_day").groupBy("cid", "log_day").count()
-    counts = Counter({(cid, day): count for cid, day, count in listed(counted)})
-    rates = [
-        (cid, day, options.rate_among(counts[None, day] - counts[cid, day]))
-        for cid, day in listed(runs.select("cid", "log_day"))
-    ]
-    return local_table(pairs.sparkSession, rates, struct_of(cid=STRING, log_day=DATE, rate=DOUBLE))
+    wanted = runs.select("cid", "log_day", F.lit(0).alias("count"), F.lit(True).alias("wanted"))
+    counts = counted.unionByName(wanted, allowMissingColumns=True).repartition("log_day").groupBy("cid", "log_day")
+    counts = counts.agg(F.sum("count").alias("count"), F.max("wanted").alias("wanted"))
+    rate = options.rate_among(F.max("count").over(Window.partitionBy("log_day")) - F.col("count"))
+    return small_table(counts.withColumn("rate", rate).where("wanted").select("cid", "log_day", "rate"))

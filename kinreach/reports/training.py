@@ -14,8 +14,9 @@ from kinreach.models.naive_bayes import with_both_labels
 from kinreach.operators.activity import COOKIE, USER
 from kinreach.operators.bounded import per_campaign
 from kinreach.operators.features import ADDRESS_FEATURES, AGENT_HOUR_FEATURES, MODEL_FEATURES
-from kinreach.operators.joins import splittable_join
-from kinreach.operators.labels import converters, label_counts, with_converted
+from kinreach.operators.joins import narrowed, splittable_join
+from kinreach.operators.labels import converter_pairs, converters, label_counts, with_converted
+from kinreach.storage.scratch import materialize
 
 CANDIDATE_FEATURES = (*MODEL_FEATURES, *ADDRESS_FEATURES, *AGENT_HOUR_FEATURES)
 INFORMATION_DECIMALS = 12
@@ -40,27 +41,21 @@ def converter_coverage(
     bids: DataFrame, pairs: DataFrame, conversions: DataFrame, days: DataFrame, cids: Sequence[str]
 ) -> DataFrame:
     """Per campaign and log_day in ``days``: its converters, those in the id map, and those with training bids."""
-    campaign_converters = converters(conversions, cids)
+    campaign_converters = materialize(converters(conversions, cids))
     totals = campaign_converters.groupBy("cid").agg(
         F.sum("conversions").alias("conversions"), F.count("*").alias("converters")
     )
-    bidding = bids.select(*COOKIE).distinct().withColumn("active", F.lit(True))
-    users = splittable_join(pairs.distinct(), bidding, COOKIE, "left")
-    users = users.groupBy(*USER).agg(F.max("active").alias("active"))
-    daily = users.join(campaign_converters, "agsid").groupBy("cid", "log_day")
-    daily = daily.agg(F.count("*").alias("mapped"), F.count("active").alias("active"))
+    daily = _converter_days(bids, pairs, campaign_converters).groupBy("cid", "log_day")
+    daily = daily.agg(F.count("*").alias("mapped"), F.count("bids").alias("active"))
     frame = per_campaign(days.select("log_day").distinct(), cids)
     return frame.join(totals, "cid", "left").join(daily, ["cid", "log_day"], "left").fillna(0)
 
 
 def repeat_effect(bids: DataFrame, pairs: DataFrame, conversions: DataFrame) -> DataFrame:
     """Each converter's bid buckets when their bids count once, and when they count once per conversion."""
-    active_hours = F.bit_or(hour_bit(F.col("bid_hour"))).alias("hours")
-    cookies = bids.groupBy(*COOKIE).agg(F.count("*").alias("bids"), active_hours)
-    users = splittable_join(pairs.distinct(), cookies, COOKIE).groupBy(*USER)
-    users = users.agg(F.sum("bids").alias("bids"), F.bit_count(F.bit_or("hours")).alias("hours"))
+    users = _converter_days(bids, pairs, materialize(converters(conversions))).dropna(subset="bids")
     once, repeated, hours = F.col("bids"), F.col("bids") * F.col("conversions"), F.col("hours")
-    return users.join(converters(conversions), "agsid").select(
+    return users.select(
         "cid",
         *USER,
         "conversions",
@@ -72,6 +67,18 @@ def repeat_effect(bids: DataFrame, pairs: DataFrame, conversions: DataFrame) ->
     )
 
 
+def _converter_days(bids: DataFrame, pairs: DataFrame, campaign_converters: DataFrame) -> DataFrame:
+    """Each stored converter on each day on which they have pairs, with their ``bids`` and ``hours`` or nulls.
+
+    Converters are few, so the id map and then the bids are narrowed to them before anything is shuffled.
+    """
+    their_pairs = converter_pairs(narrowed(pairs, campaign_converters, ["agsid"]), campaign_converters)
+    active_hours = F.bit_or(hour_bit(F.col("bid_hour"))).alias("hours")
+    cookies = narrowed(bids, their_pairs, COOKIE).groupBy(*COOKIE).agg(F.count("*").alias("bids"), active_hours)
+    users = splittable_join(their_pairs, cookies, COOKIE, "left").groupBy("cid", *USER, "conversions")
+    return users.agg(F.sum("bids").alias("bids"), F.bit_count(F.bit_or("hours")).alias("hours"))
+
+
 def filter_gap(features_by_use: DataFrame) -> DataFrame:
     """Per day: the users that only scoring or only training sees, and those whose features differ between them."""
     versions = [
