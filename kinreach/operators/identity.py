@@ -1,11 +1,10 @@
 """The id map as a graph: which ids belong together, and how far an id is from a converter.
 
-Both algorithms need a number of steps that grows with the logarithm of a chain's length, use only joins and
-aggregations with partial results, and never list the pairs of ids that share a cookie. Every step is stored, so a
-lost executor costs one step at most.
+Both algorithms use only joins and aggregations with partial results, and never list the pairs of ids that share a
+cookie. Every step is stored, so a lost executor costs one step at most.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,9 @@ from kinreach.operators.joins import splittable_join
 from kinreach.session import side_by_side
 from kinreach.storage.scratch import materialize
 
+# Once this many tables of improved distances have piled up, they are rewritten as one.
+MAX_DISTANCE_TABLES = 16
+
 
 def identity_links(pairs: DataFrame) -> DataFrame:
     """The distinct pairs of all days in which neither id is empty, as a stored table."""
@@ -43,27 +45,21 @@ def user_clusters(links: DataFrame) -> DataFrame:
 def nearest_converters(links: DataFrame, converters: DataFrame) -> DataFrame:
     """Per campaign, every non-converter that shared cookies link to a converter: the hops and the nearest one.
 
-    Of equally near converters the least wins. Distances spread along *arcs*, one per link and direction. Where ids
-    form a plain chain, each step doubles the arcs' length until they end at a fork, so a chain of a thousand ids
-    takes about ten steps instead of a thousand.
+    Of equally near converters the least wins. The graph is simplified first: cookies with the same users count as
+    one, and a *leaf*, a user with a single shared cookie, is represented by that cookie. Distances then spread along
+    *arcs*. Where ids form a chain, each step doubles the arcs' length until they end at a fork, so a chain of a
+    thousand ids takes about ten steps. Each fork that remains on a shortest path takes one more step, which stores
+    only the distances that it improves.
     """
-    spark = links.sparkSession
-    arcs = materialize(_arcs(links))
-    seeds = converters.select("cid", _user_node().alias("node"), F.lit(0).alias("distance"), "agsid")
-    seeds = seeds.join(arcs.select("node").distinct(), "node", "left_semi").withColumnRenamed("agsid", "converter")
-    best = materialize(seeds.withColumn("improved", F.lit(True)))
-
-    while not arcs.where("open").isEmpty():
-        steps = [_relax(best, best, arcs), _double(arcs)]
-        best, arcs = side_by_side(spark, [partial(materialize, step) for step in steps])
-    senders = best
-    while not senders.isEmpty():
-        best = materialize(_relax(best, senders, arcs))
-        senders = best.where("improved")
-
-    linked = best.where(F.col("node").startswith("u") & (F.col("distance") > 0))
-    hops = (F.col("distance") / 2).cast("int")
-    return linked.select("cid", F.substr("node", F.lit(2)).alias("agsid"), hops.alias("hops"), "converter")
+    links = _distinct_shared_links(links)
+    leaves = links.where("is_leaf").select("agsid", _cookie_node().alias("node"), F.lit(1).alias("away"))
+    others = links.where(~F.col("is_leaf")).select("agsid", _user_node().alias("node"), F.lit(0).alias("away"))
+    places = leaves.unionByName(others.distinct())
+    seeds = converters.join(places, "agsid").selectExpr("cid", "node", "bigint(away) AS distance", "agsid AS converter")
+    best = _spread(materialize(seeds), materialize(_arcs(links.where(~F.col("is_leaf")))))
+    linked = splittable_join(places, best, ["node"]).join(converters, ["cid", "agsid"], "left_anti")
+    hops = ((F.col("distance") + F.col("away")) / 2).cast("int")
+    return linked.select("cid", "agsid", hops.alias("hops"), "converter")
 
 
 def _user_node() -> Column:
@@ -71,15 +67,42 @@ def _user_node() -> Column:
     return F.concat(F.lit("u"), "agsid")
 
 
+def _cookie_node() -> Column:
+    return F.concat(F.lit("c"), "aguserid")
+
+
+def _distinct_shared_links(links: DataFrame) -> DataFrame:
+    """The stored links of one cookie for each set of two or more users, and whether the user ``is_leaf``.
+
+    A set is known by its size and two independent 64-bit checksums, so no cookie's users are ever gathered.
+    """
+    checksums = {f"checksum_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "agsid")) for seed in (1, 2)}
+    cookies = links.groupBy("aguserid").agg(F.count("*"), *checksums.values()).toDF("aguserid", "users", *checksums)
+    kept = cookies.where(F.col("users") > 1).groupBy("users", *checksums).agg(F.min("aguserid").alias("aguserid"))
+    shared = splittable_join(links, kept.select("aguserid"), ["aguserid"], "left_semi")
+    degrees = shared.groupBy("agsid").agg((F.count("*") == 1).alias("is_leaf"))
+    return materialize(splittable_join(shared, degrees, ["agsid"]))
+
+
+def _spread(best: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Each reachable node's least distance and converter per campaign, from stored seeds and arcs."""
+    while not arcs.where("open").isEmpty():
+        steps = [_least([best, _offers(best, arcs)]), _double(arcs)]
+        best, arcs = side_by_side(arcs.sparkSession, [partial(materialize, step) for step in steps])
+    known = [best]
+    while not (frontier := materialize(_improvements(_offers(known[-1], arcs), known))).isEmpty():
+        known = [*known, frontier] if len(known) < MAX_DISTANCE_TABLES else [materialize(_least(known)), frontier]
+    return _least(known)
+
+
 def _arcs(links: DataFrame) -> DataFrame:
-    """Walks of length 1 over shared cookies: node, first step, ..., last but one, end.
+    """Walks of length 1 along the links: node, first step, ..., last but one, end.
 
     A walk is ``open`` if its end has exactly two neighbours, so that there is exactly one way to go on.
     """
-    shared = links.groupBy("aguserid").count().where(F.col("count") > 1)
-    user, cookie = _user_node(), F.concat(F.lit("c"), "aguserid")
+    user, cookie = _user_node(), _cookie_node()
     both_ways = F.array(*(F.struct(a.alias("node"), b.alias("end")) for a, b in ((user, cookie), (cookie, user))))
-    steps = materialize(splittable_join(links, shared, ["aguserid"], "left_semi").select(F.inline(both_ways)))
+    steps = links.select(F.inline(both_ways))
     ends = steps.groupBy("end").agg((F.count("*") == 2).alias("open"))
     return splittable_join(steps, ends, ["end"]).select(
         "node",
@@ -111,11 +134,23 @@ def _double(arcs: DataFrame) -> DataFrame:
     return arcs.where(~F.col("open")).unionByName(doubled)
 
 
-def _relax(best: DataFrame, senders: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Let every node keep the better of what it has and what the ends of its arcs offer."""
-    distance = (F.col("distance") + F.col("length")).alias("distance")
+def _offers(senders: DataFrame, arcs: DataFrame) -> DataFrame:
+    """What the senders' distances mean for the nodes whose arcs end at them."""
     offers = arcs.join(senders.withColumnRenamed("node", "end"), "end")
-    offers = offers.select("cid", "node", distance, "converter", F.lit(True).alias("improved"))
-    choices = best.withColumn("improved", F.lit(False)).unionByName(offers)
-    winner = F.min(F.struct("distance", "converter", "improved")).alias("winner")
-    return choices.groupBy("cid", "node").agg(winner).select("cid", "node", "winner.*")
+    return offers.select("cid", "node", (F.col("distance") + F.col("length")).alias("distance"), "converter")
+
+
+def _least(tables: list[DataFrame]) -> DataFrame:
+    winners = reduce(DataFrame.unionByName, tables).groupBy("cid", "node").agg(F.min(_claim()).alias("winner"))
+    return winners.select("cid", "node", "winner.*")
+
+
+def _improvements(offers: DataFrame, known: list[DataFrame]) -> DataFrame:
+    """The best offer to each node, unless the node has had one that is as good."""
+    held = reduce(DataFrame.unionByName, known).select("cid", "node", _claim()).toDF("held_in", "held_by", "held")
+    as_good = (F.col("cid") == F.col("held_in")) & (F.col("node") == F.col("held_by")) & (F.col("held") <= _claim())
+    return _least([offers]).join(held, as_good, "left_anti")
+
+
+def _claim() -> Column:
+    return F.struct("distance", "converter")

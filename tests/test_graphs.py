@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from kinreach.operators import identity, site_graph, site_links
+from kinreach.operators import components, identity, site_graph, site_links
 from kinreach.queries import graphs
 from tests import brute_force
 from tests.support import assert_same_rows, frame, sql_rows
@@ -35,9 +35,10 @@ def linked_rows(links, converters):
 
 @pytest.fixture
 def stored_tables(monkeypatch):
-    """Counts the tables that the identity algorithms store."""
+    """Lists the tables that the identity algorithms store."""
     calls, materialize = [], identity.materialize
-    monkeypatch.setattr(identity, "materialize", lambda rows: calls.append(1) or materialize(rows))
+    for module in (identity, components):
+        monkeypatch.setattr(module, "materialize", lambda rows: calls.append(materialize(rows)) or calls[-1])
     return calls
 
 
@@ -62,6 +63,26 @@ def test_nearest_converters_on_chains_rings_and_stars_take_few_steps(spark, stor
     assert len(stored_tables) < 35
 
 
+def test_chains_with_twin_cookies_or_extra_users_take_few_steps(spark, stored_tables):
+    twins = [(f"a{hop + step}", f"a{hop}{twin}") for hop in range(256) for twin in "xy" for step in (0, 1)]
+    hairy = [(user, f"b{hop}") for hop in range(256) for user in (f"b{hop}", f"b{hop + 1}", f"extra{hop}")]
+    seeds = frame(spark, "cid string, agsid string", [("1", "a0"), ("1", "b0"), ("2", "extra7")])
+    found = identity.nearest_converters(frame(spark, "agsid string, aguserid string", twins + hairy), seeds)
+    assert_same_rows(found, linked_rows(twins + hairy, [("1", ["a0", "b0"]), ("2", ["extra7"])]))
+    assert len(stored_tables) < 30
+
+
+def test_a_step_from_fork_to_fork_stores_only_the_frontier(spark, stored_tables, monkeypatch):
+    monkeypatch.setattr(identity, "MAX_DISTANCE_TABLES", 5)
+    ladder = [(f"{side}{(hop + step) % 8}", f"rung{hop}") for hop in range(8) for side in "lr" for step in (0, 1)]
+    ladder += [(f"{side}{hop}", f"pair{hop}") for hop in range(8) for side in "lr"]
+    seeds = frame(spark, "cid string, agsid string", [("1", "l0")])
+    found = identity.nearest_converters(frame(spark, "agsid string, aguserid string", ladder), seeds)
+    assert_same_rows(found, linked_rows(ladder, [("1", ["l0"])]))
+    nodes = 32
+    assert sum(table.count() for table in stored_tables if "distance" in table.columns) < 2 * nodes
+
+
 def test_identity_clusters(spark, archive):
     assert_same_rows(graphs.identity_clusters(spark, archive), brute_force.clusters(sql_rows(archive, LINKS)))
 
