@@ -18,6 +18,10 @@ from kinreach.storage.topics import MessageSink
 SET_ASIDE = -1
 
 
+class MessagesLost(ConnectionError):
+    """A sink did not take all the messages that it was given."""
+
+
 @dataclass(frozen=True)
 class Publisher:
     """Sends *entries*: rows with a uid, a tag and any columns that describe them. Null uids or tags are not sent.
@@ -41,11 +45,11 @@ class Publisher:
         if self.chunks < 1 or self.pause_seconds < 0:
             raise ValueError("a publication needs at least one chunk and a pause that is not negative")
 
-    def send_at_once(self, entries: DataFrame, delivery: str | None = None) -> None:
-        """Send all entries as one delivery."""
+    def send_at_once(self, entries: DataFrame, delivery: str | None = None) -> int:
+        """Send all entries as one delivery, and return the number of messages that the sink took."""
         value = tag_message(self.channel, F.col("uid"), F.col("tag"), self.clock())
         messages = entries.dropna(subset=["uid", "tag"]).withColumns({"topic": F.lit(TOPIC), "value": value})
-        self.sink.send(messages.drop("uid", "tag"), delivery or unique_name("whole"))
+        return self.sink.send(messages.drop("uid", "tag"), delivery or unique_name("whole"))
 
     def send_in_chunks(self, entries: DataFrame, outbox: Folder) -> list[int]:
         """Send the entries chunk after chunk and return each chunk's number of messages.
@@ -64,7 +68,9 @@ class Publisher:
         for chunk, size in enumerate(plan["sizes"]):
             if (outbox / f"sent-{chunk}.json").exists():
                 continue
-            self.send_at_once(dealt.where(F.col("chunk") == chunk), f"{plan['name']}-{chunk}")
+            sent = self.send_at_once(dealt.where(F.col("chunk") == chunk), f"{plan['name']}-{chunk}")
+            if sent != size:
+                raise MessagesLost(f"the sink took {sent} of the {size} messages of chunk {chunk}")
             receipt = {"chunk": chunk, "messages": size}
             outbox.write_json(f"sent-{chunk}.json", receipt)
             self.listener("chunk_sent", receipt)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinreach.functions.tags import DEVICE_CHANNEL, TOPIC, USER_CHANNEL
-from kinreach.operators.audiences import newcomer_tags
+from kinreach.operators.audiences import TAG_FILE, newcomer_tags
+from kinreach.operators.bounded import local_table
 from kinreach.queries.rehearsal import new_landing, new_topic, stopped_at, unpaced_publisher
-from kinreach.schemas import DATE, INT, STRING
+from kinreach.schemas import DATE, INT, LONG, STRING, struct_of
 from kinreach.sources import lines, replay
 from kinreach.sources.archive import Archive
 from kinreach.storage.scratch import scratch_folder
-from kinreach.storage.topics import MESSAGES_PER_BATCH, FolderTopic, KafkaTopic
+from kinreach.storage.topics import MESSAGES_PER_BATCH, FolderTopic, KafkaTopic, MessageSink
 
 BROKERS_SETTING = "spark.kinreach.brokers"
 
@@ -25,13 +26,13 @@ def tag_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     return topic.messages(cid=STRING, run_day=DATE, chunk=INT)
 
 
-def tag_publish_at_once(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish all tag files in one delivery. Per file: its lines, the messages sent and the lines rejected."""
-    entries = lines.outgoing_tags(_tag_files(spark, sf_dir))
-    unpaced_publisher(new_topic(spark)).send_at_once(entries)
-    return entries.groupBy("cid", "run_day").agg(
-        F.count("*").alias("lines"), F.count("uid").alias("sent"), F.count_if(F.isnull("uid")).alias("rejected")
-    )
+def tag_publish_at_once(spark: SparkSession, sf_dir: str, topic: FolderTopic | None = None) -> DataFrame:
+    """Publish all tag files in one delivery. Per file: its lines, the messages in the topic and the lines rejected."""
+    entries, topic = lines.outgoing_tags(_tag_files(spark, sf_dir)), topic or new_topic(spark)
+    unpaced_publisher(topic).send_at_once(entries)
+    offered = entries.groupBy(*TAG_FILE).agg(F.count("*").alias("lines"), F.count_if(F.isnull("uid")).alias("rejected"))
+    files = offered.join(topic.messages(cid=STRING, run_day=DATE).groupBy(*TAG_FILE).count(), list(TAG_FILE), "left")
+    return files.select(*TAG_FILE, "lines", F.zeroifnull("count").alias("sent"), "rejected")
 
 
 def tag_publish_newcomers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,22 +50,21 @@ def device_tag_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     return topic.messages(chunk=INT)
 
 
-def tag_broker_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Deliver user and device tags in batches of 5,000. Per channel: where they went, and how many.
+def tag_broker_delivery(spark: SparkSession, sf_dir: str, sink: MessageSink | None = None) -> DataFrame:
+    """Deliver user and device tags in batches of 5,000. Per channel: where they went, and how many the sink took.
 
-    They go to the Kafka brokers named in the setting ``spark.kinreach.brokers``. Without it a folder takes them, one
-    file per batch, and the ``sink`` column says so.
+    Unless a sink is given, they go to the Kafka brokers named in the setting ``spark.kinreach.brokers``. Without that
+    a folder takes them, one file per batch, and the ``sink`` column says so.
     """
     archive, brokers = Archive(spark, sf_dir), spark.conf.get(BROKERS_SETTING, None)
-    sink = KafkaTopic(brokers) if brokers else FolderTopic(scratch_folder(spark, "topic"), MESSAGES_PER_BATCH)
-    user_tags = lines.outgoing_tags(archive.tag_lines()).select("uid", "tag").withColumn("channel", F.lit(USER_CHANNEL))
-    device_tags = archive.device_tags().withColumn("channel", F.lit(DEVICE_CHANNEL))
-    unpaced_publisher(sink, USER_CHANNEL).send_at_once(user_tags)
-    unpaced_publisher(sink, DEVICE_CHANNEL).send_at_once(device_tags)
-    rejected = F.isnull("uid") | F.isnull("tag")
-    counts = user_tags.unionByName(device_tags).groupBy("channel")
-    counts = counts.agg(F.count_if(~rejected).alias("sent"), F.count_if(rejected).alias("rejected"))
-    return counts.select(F.lit("kafka" if brokers else "folder").alias("sink"), F.lit(TOPIC).alias("topic"), "*")
+    sink = sink or (KafkaTopic(brokers) if brokers else FolderTopic(scratch_folder(spark, "topic"), MESSAGES_PER_BATCH))
+    kind, rejected = "kafka" if isinstance(sink, KafkaTopic) else "folder", F.isnull("uid") | F.isnull("tag")
+    channels = {USER_CHANNEL: lines.outgoing_tags(archive.tag_lines()), DEVICE_CHANNEL: archive.device_tags()}
+    counts = [
+        (kind, TOPIC, channel, unpaced_publisher(sink, channel).send_at_once(tags), tags.where(rejected).count())
+        for channel, tags in channels.items()
+    ]
+    return local_table(spark, counts, struct_of(sink=STRING, topic=STRING, channel=STRING, sent=LONG, rejected=LONG))
 
 
 def tag_file_parse(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from kinreach.operators.bounded import local_table
@@ -18,8 +19,8 @@ TYPICAL_MESSAGE_BYTES = 100
 class MessageSink(Protocol):
     """Takes keyless messages: rows with a topic, a value and any further columns that describe them."""
 
-    def send(self, messages: DataFrame, delivery: str) -> None:
-        """Send all messages. A repeated attempt at the same delivery comes with the same name."""
+    def send(self, messages: DataFrame, delivery: str) -> int:
+        """Send all messages and return how many the sink took. A repeated delivery comes with the same name."""
 
 
 @dataclass(frozen=True)
@@ -30,10 +31,11 @@ class FolderTopic:
     root: Folder
     batch_size: int = 0
 
-    def send(self, messages: DataFrame, delivery: str) -> None:
+    def send(self, messages: DataFrame, delivery: str) -> int:
         target = self.root / f"delivery-{delivery}"
         if not target.is_finished():
             target.write_once(messages.write.option("maxRecordsPerFile", self.batch_size).parquet)
+        return self.root.spark.read.schema(messages.schema).parquet(target.path).count()
 
     def messages(self, **labels: DataType) -> DataFrame:
         """Everything delivered so far: the given describing columns, then topic and value."""
@@ -67,5 +69,9 @@ class KafkaTopic:
         }
         return {f"kafka.{name}": value for name, value in settings.items()}
 
-    def send(self, messages: DataFrame, delivery: str) -> None:
-        messages.select("topic", "value").write.format("kafka").options(**self.options()).save()
+    def send(self, messages: DataFrame, delivery: str) -> int:
+        """Count in the sending job itself, which ends only once the brokers have acknowledged every message."""
+        sent = Observation()
+        records = messages.select("topic", "value").observe(sent, F.count("*").alias("messages"))
+        records.write.save(format="kafka", mode="append", **self.options())
+        return sent.get["messages"]

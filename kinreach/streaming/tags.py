@@ -20,7 +20,7 @@ def keep_publishing(line_stream: DataFrame, publisher: Publisher, progress: Fold
     name = progress.read_json("stream.json")["name"]
 
     def send(entries: DataFrame, batch: int) -> None:
-        publisher.send_at_once(entries, f"{name}-{batch}")
-        publisher.listener("batch_sent", {"batch": batch, "messages": entries.count()})
+        sent = publisher.send_at_once(entries, f"{name}-{batch}")
+        publisher.listener("batch_sent", {"batch": batch, "messages": sent})
 
     return paced(tag_entries(line_stream), progress / "batches", publisher.pause_seconds).foreachBatch(send).start()

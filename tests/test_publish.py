@@ -4,10 +4,11 @@ from math import sqrt
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kinreach.plans import publish
-from kinreach.plans.publish import Publisher
+from kinreach.plans.publish import MessagesLost, Publisher
 from kinreach.queries import publishing
 from kinreach.queries.rehearsal import stopped_at, unpaced_publisher
 from kinreach.schemas import DEVICE_TAGS, INT
@@ -25,6 +26,27 @@ def copies(spark, count):
     return spark.range(count).select(F.lit("same").alias("uid"), F.lit("{tag}").alias("tag"))
 
 
+class LossyTopic(FolderTopic):
+    """Takes only the first three messages of a delivery."""
+
+    def send(self, messages, delivery):
+        return super().send(messages.limit(3), delivery)
+
+
+def test_a_one_shot_publication_counts_what_the_topic_holds(spark, odd_archive, folder):
+    topic = FolderTopic(folder / "whole")
+    assert_matches_statement(publishing.tag_publish_at_once(spark, odd_archive, topic), odd_archive, "sent_line_counts")
+    assert_matches_statement(topic.messages(), odd_archive, "tag_messages")
+    files = publishing.tag_publish_at_once(spark, odd_archive, LossyTopic(folder / "lossy")).collect()
+    assert sum(file.sent for file in files) == 3
+
+
+def test_a_chunk_that_the_sink_does_not_take_whole_gets_no_receipt(spark, folder):
+    with pytest.raises(MessagesLost):
+        unpaced_publisher(LossyTopic(folder / "topic")).send_in_chunks(copies(spark, 100), folder / "outbox")
+    assert not folder.glob("outbox/sent-*")
+
+
 def test_tag_publish_sends_every_entry_once_in_even_chunks(spark, archive):
     messages = publishing.tag_publish(spark, archive)
     assert_matches_statement(messages.drop("chunk"), archive, "tag_file_messages")
@@ -38,12 +60,17 @@ def test_device_tag_publish(spark, archive):
     assert_even([row.chunk for row in messages.collect()])
 
 
-def test_broker_delivery_accounts_for_every_row(spark, odd_archive):
+def test_broker_delivery_accounts_for_every_row_by_what_the_sink_took(spark, odd_archive, folder):
     [(lines, devices)] = sql_rows(odd_archive, "SELECT (SELECT count(*) FROM tag_lines), count(*) FROM device_tags")
     users, sent = (len(stated_rows(odd_archive, name)) for name in ("tag_messages", "device_messages"))
     expected = [("-1", users, lines - users), ("100", sent, devices - sent)]
-    found = publishing.tag_broker_delivery(spark, odd_archive)
+    topic = FolderTopic(folder / "whole")
+    found = publishing.tag_broker_delivery(spark, odd_archive, topic)
     assert_same_rows(found, [("folder", "topic_tagdata", *row) for row in expected])
+    stated = stated_rows(odd_archive, "tag_messages") + stated_rows(odd_archive, "device_messages")
+    assert_same_rows(topic.messages(), stated)
+    lossy = publishing.tag_broker_delivery(spark, odd_archive, LossyTopic(folder / "lossy"))
+    assert [channel.sent for channel in lossy.collect()] == [3, 3]
 
 
 def test_chunks_are_paced_reported_and_even_for_copies_of_one_entry(spark, folder, monkeypatch):
@@ -98,13 +125,20 @@ def test_a_folder_topic_keeps_to_its_batch_size(spark, folder):
     assert (max(sizes), sum(sizes)) == (7, 100)
 
 
-def test_kafka_gets_keyless_batches_acknowledged_by_the_leader():
-    messages = MagicMock()
-    KafkaTopic("broker.example:9092", producer_settings={"linger.ms": "5"}).send(messages, "name")
-    messages.select.assert_called_once_with("topic", "value")
-    writer = messages.select.return_value.write
-    writer.format.assert_called_once_with("kafka")
-    assert writer.format.return_value.options.call_args.kwargs == {
+def test_kafka_gets_keyless_counted_batches_acknowledged_by_the_leader(spark, monkeypatch):
+    asked, save = {}, DataFrameWriter.save
+
+    def save_nowhere(writer, **options):
+        asked.update(options, columns=writer._df.columns)
+        save(writer, format="noop", mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_nowhere)
+    topic = KafkaTopic("broker.example:9092", producer_settings={"linger.ms": "5"})
+    assert unpaced_publisher(topic).send_at_once(copies(spark, 100).withColumn("key", F.lit("a"))) == 100
+    assert asked == {
+        "columns": ["topic", "value"],
+        "format": "kafka",
+        "mode": "append",
         "kafka.bootstrap.servers": "broker.example:9092",
         "kafka.acks": "1",
         "kafka.enable.idempotence": "false",
