@@ -7,23 +7,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinreach.commands import options
 from kinreach.functions.tags import USER_CHANNEL
-from kinreach.operators.audiences import current_member_pairs
-from kinreach.plans.ingest import load_idmap
+from kinreach.operators.audiences import current_members
 from kinreach.plans.stages import current_scorecards
 from kinreach.sources.landing import LandingZone
+from kinreach.sources.lines import id_pairs
 from kinreach.storage.folders import Folder
-from kinreach.storage.scratch import materialize, scratch_folder
+from kinreach.storage.scratch import materialize
 from kinreach.storage.tables import TableStore
 from kinreach.storage.workspace import Workspace
-from kinreach.streaming import conversions, tags, traffic, users
+from kinreach.streaming import conversions, tags, traffic, training, users
 from kinreach.streaming.batches import DEFAULT_INTERVAL_SECONDS, running
 
 
 def add_to(new_command: options.NewCommand) -> None:
     tables = new_command("stream", _keep_table)
-    tables.add_argument("table", choices=["traffic", "events", "features", "scores", "reach", "lead-ups"])
+    tables.add_argument("table", choices=["traffic", "events", "features", "scores", "reach", "lead-ups", "models"])
     tables.add_argument("--store", required=True, help="folder of the table and the stream's progress")
-    tables.add_argument("--workspace", help="for scores: the folder whose latest models are used")
+    tables.add_argument("--workspace", help="for scores and reach: the folder with the models or tag files to use")
+    tables.add_argument("--campaigns", nargs="+", metavar="CID", help="for models: the campaigns to train")
     tables.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS, help="seconds between batches")
 
     publishing = new_command("stream-tags", _keep_publishing)
@@ -31,12 +32,12 @@ def add_to(new_command: options.NewCommand) -> None:
     options.add_publisher(publishing)
 
     for command in (tables, publishing):
-        command.add_argument("--landing", required=True, help="folder of the raw logs")
+        command.add_argument("--landing", required=True, help="folder of the raw logs; for tag files also a workspace")
         command.add_argument("--once", action="store_true", help="stop when all files that are there are handled")
 
 
 def _keep_table(spark: SparkSession, arguments: Namespace) -> None:
-    """Keep a table current while logs arrive. The id map, models and audiences are those at the start."""
+    """Keep a table current while logs and id maps arrive. Saved models and audiences are those at the start."""
     _wait(spark, _start(LandingZone(Folder(spark, arguments.landing)), arguments), arguments.once)
 
 
@@ -57,8 +58,10 @@ def _start(landing: LandingZone, arguments: Namespace) -> list[StreamingQuery]:
         return [conversions.keep_events(lines, *output), conversions.keep_quarantine(lines, *output)]
     if arguments.table == "scores" and not arguments.workspace:
         raise SystemExit("scores need --workspace")
+    if arguments.table == "models" and not arguments.campaigns:
+        raise SystemExit("models need --campaigns")
 
-    bids, pairs = landing.arriving_bids(), load_idmap(landing.idmap_lines(), scratch_folder(spark, "pairs"))
+    bids, pairs = landing.arriving_bids(), id_pairs(landing.arriving_idmap_lines())
     match arguments.table:
         case "features":
             return [users.keep_features(bids, pairs, *output)]
@@ -66,8 +69,11 @@ def _start(landing: LandingZone, arguments: Namespace) -> list[StreamingQuery]:
             cards = current_scorecards(Workspace(Folder(spark, arguments.workspace)))
             return [users.keep_scores(bids, pairs, cards, *output)]
         case "reach":
-            member_pairs = materialize(current_member_pairs(landing.tag_lines(), pairs))
+            tag_zone = LandingZone(Folder(spark, arguments.workspace)) if arguments.workspace else landing
+            member_pairs = pairs.join(materialize(current_members(tag_zone.tag_lines())), "agsid")
             return [traffic.keep_audience_reach(bids, member_pairs, *output)]
+        case "models":
+            return [training.keep_models(bids, pairs, landing.arriving_match_lines(), arguments.campaigns, *output)]
         case _:
             return [conversions.keep_lead_ups(landing.arriving_match_lines(), bids, pairs, *output)]
 

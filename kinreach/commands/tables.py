@@ -26,6 +26,9 @@ def add_to(new_command: options.NewCommand) -> None:
     merge.add_argument("--store", required=True, help="folder of the maintained table")
     options.add_logs(merge)
 
+    superseded = new_command("superseded", _list_superseded)
+    superseded.add_argument("store", help="folder of a maintained table or of a stream")
+
 
 def _load(spark: SparkSession, arguments: Namespace) -> None:
     """Load a raw log into a checked table, and quarantine what cannot be read."""
@@ -54,3 +57,9 @@ def _merge(spark: SparkSession, arguments: Namespace) -> None:
         case _:
             changed = merges.merge_bid_day(store, logs.bid_log(day.isoformat()), day)
     log_event("day_merged", {"table": arguments.table, "day": day, "changed": changed})
+
+
+def _list_superseded(spark: SparkSession, arguments: Namespace) -> None:
+    """Print the data folders that a store no longer reads, one per line, for a retention job to remove."""
+    for folder in TableStore(Folder(spark, arguments.store)).superseded():
+        print(folder.path)

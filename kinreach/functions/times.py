@@ -61,6 +61,12 @@ def hours_in(hour_bits: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), lambda hour: F.getbit(hour_bits, hour) == 1)
 
 
+def first_day_of(prefix: Column) -> Column:
+    """The first date of a ``day_span``."""
+    padded = F.concat(prefix, F.substring(F.lit("0000-00-00"), F.length(prefix) + 1, 10))
+    return F.replace(padded, F.lit("-00"), F.lit("-01")).cast("date")
+
+
 def day_span(prefix: str) -> tuple[date, date]:
     """The first and last date that start with ``prefix``, such as ``2024-02-29``, ``2024-02-2`` or ``2024-02``."""
     if re.match(r"[1-9][0-9]{3}", prefix):

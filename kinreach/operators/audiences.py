@@ -48,8 +48,12 @@ def newcomer_tags(tag_lines: DataFrame) -> DataFrame:
     return tags.join(turnover(tag_lines).where(F.col("change") == "added"), member, "left_semi")
 
 
-def current_member_pairs(tag_lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The distinct (cid, log_day, agsid, aguserid) whose agsid is in the campaign's latest tag file."""
+def current_members(tag_lines: DataFrame) -> DataFrame:
+    """The distinct (cid, agsid) of each campaign's latest tag file."""
     latest = small_table(tag_lines.groupBy("cid").agg(F.max("run_day").alias("run_day")))
-    audience = members(tag_lines.join(latest, list(TAG_FILE))).select("cid", F.col("uid").alias("agsid")).distinct()
-    return pairs.distinct().join(audience, "agsid")
+    return members(tag_lines.join(latest, list(TAG_FILE))).select("cid", F.col("uid").alias("agsid")).distinct()
+
+
+def current_member_pairs(tag_lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distinct (cid, log_day, agsid, aguserid) of the ``current_members``."""
+    return pairs.distinct().join(current_members(tag_lines), "agsid")

@@ -4,6 +4,7 @@ Every job records what it has merged in the same commit as the data. A batch tha
 and a stop leaves the previous table readable. Each returns whether it changed anything.
 """
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -19,6 +20,7 @@ from kinreach.schemas import BOOLEAN, DATE, INT, LONG, MOMENT, STRING, struct_of
 from kinreach.session import side_by_side
 from kinreach.sources import lines
 from kinreach.sources.bids import web_bids
+from kinreach.storage.folders import InputNotReady
 from kinreach.storage.tables import Table, TableStore
 
 CURRENT_TAGS = Table(
@@ -47,6 +49,7 @@ COOKIE_ACTIVITY = Table(
     "cookie_activity",
     struct_of(bid_date=DATE, aguserid=STRING, bidcount=LONG, hourcount=LONG, sitecount=LONG, last_time=STRING),
     partition="bid_date",
+    key=("bid_date", "aguserid"),
 )
 
 
@@ -145,6 +148,15 @@ def upsert_converters(store: TableStore, match_lines: DataFrame) -> bool:
     return True
 
 
+def stored_conversions(store: TableStore, cids: Collection[str]) -> DataFrame:
+    """``CONVERTERS`` in the place of the conversion log: a row stands for all ``conversions``, dated by the first."""
+    version = store.latest()
+    if not version.number:
+        raise InputNotReady(f"{store.root.path} holds no converter table")
+    first_day = date_of(F.col("first_hour")).alias("log_day")
+    return version.read(CONVERTERS, cids).select("cid", "agsid", "conversions", first_day)
+
+
 def merge_bid_day(store: TableStore, bid_log: DataFrame, log_day: date) -> bool:
     """Merge the web bids that arrived on one day into ``COOKIE_ACTIVITY``, under the dates they happened on.
 
@@ -166,6 +178,6 @@ def merge_bid_day(store: TableStore, bid_log: DataFrame, log_day: date) -> bool:
     earlier = splittable_join(narrowed(added.earlier, added.rows, key), touched, key, "left_semi")
     seen = added.rows.unionByName(earlier)
     recounted = activity(seen, key, latest=latest).withColumn("last_time", F.col("last_time").cast("string"))
-    version.upsert(COOKIE_ACTIVITY, recounted, touched, added.partitions)
+    version.upsert(COOKIE_ACTIVITY, recounted)
     version.commit()
     return True

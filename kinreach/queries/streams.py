@@ -7,6 +7,7 @@ for the others it is started afresh from its saved progress.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinreach.operators.audiences import current_member_pairs
@@ -15,11 +16,12 @@ from kinreach.queries.rehearsal import new_topic, unpaced_publisher
 from kinreach.queries.runs import saved_current_cards
 from kinreach.session import side_by_side
 from kinreach.sources.archive import Archive
+from kinreach.sources.lines import id_pairs
 from kinreach.sources.replay import Deliveries, in_arrival_order, in_turn
 from kinreach.storage.scratch import materialize, scratch_folder
 from kinreach.storage.tables import TableStore
 from kinreach.storage.workspace import Workspace
-from kinreach.streaming import conversions, tags, traffic, users
+from kinreach.streaming import conversions, tags, traffic, training, users
 from kinreach.streaming.batches import running
 
 LOG_DELIVERIES = 3
@@ -106,6 +108,24 @@ def stream_conversion_bid_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read(conversions.LEAD_UPS).drop("conversion_day")
 
 
+def stream_model_train(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each live campaign's daily models, trained while bids, id maps and conversions arrive. The id maps come late."""
+    archive, store = Archive(spark, sf_dir), _new_store(spark)
+    late = 1 + F.pmod(F.unix_date("log_day"), LOG_DELIVERIES - 1)
+    bids, idmap, lines, cids = side_by_side(
+        spark,
+        [
+            lambda: _replayed_bids(archive, "site", "ip", "browser"),
+            lambda: Deliveries(archive.idmap_lines(), late, scratch_folder(spark, "deliveries")),
+            lambda: _replayed(archive.match_lines()),
+            archive.cids,
+        ],
+    )
+    arriving = bids.stream, id_pairs(idmap.stream), lines.stream
+    _replay([bids, idmap, lines], lambda: [training.keep_models(*arriving, cids, store, NO_WAIT)])
+    return store.read(training.MODELS)
+
+
 def _new_store(spark: SparkSession) -> TableStore:
     return TableStore(scratch_folder(spark, "store"))
 

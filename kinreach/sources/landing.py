@@ -4,6 +4,8 @@ bids/tenant=<exchange>/log_day=<date>/                     Parquet; log_hour is
 idmap/log_day=<date>/                                      text, plain or compressed
 conversions/cid=<campaign>/log_day=<date>/log_hour=<h>/    text, plain or compressed
 tags/cid=<campaign>/run_day=<date>/                        text, plain or compressed
+
+A workspace keeps the tag files of its runs in the same layout, so it can stand in for a landing zone of tags.
 """
 
 from dataclasses import dataclass
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from kinreach import schemas
+from kinreach.functions.times import first_day_of
 from kinreach.operators.bounded import local_table
 from kinreach.session import side_by_side
 from kinreach.storage.folders import Folder, InputNotReady, partition_name, partition_value
@@ -21,6 +24,8 @@ from kinreach.storage.folders import Folder, InputNotReady, partition_name, part
 HOURLY = ("cid", "log_day", "log_hour")
 UNDATED = ("cid",)
 
+_TAG_FOLDERS = schemas.struct_of(line=schemas.STRING, cid=schemas.STRING, run_day=schemas.STRING)
+
 
 @dataclass(frozen=True)
 class LandingZone:
@@ -67,16 +72,19 @@ class LandingZone:
         return _read(self.conversions, folders, self._match_schema(), "text")
 
     def tag_lines(self) -> DataFrame:
-        return _read(self.tags, _matching(self.tags, "cid=*"), schemas.TAG_LINES, "text")
+        return _by_first_day(_read(self.tags, _matching(self.tags, "cid=*"), _TAG_FOLDERS, "text"))
 
     def arriving_bids(self, max_files: int | None = None) -> DataFrame:
         return arriving(self.bids, schemas.BID_LOG, "parquet", max_files)
 
+    def arriving_idmap_lines(self, max_files: int | None = None) -> DataFrame:
+        return arriving(self.idmap, schemas.IDMAP_LINES, "text", max_files)
+
     def arriving_match_lines(self, max_files: int | None = None) -> DataFrame:
         return arriving(self.conversions, self._match_schema(), "text", max_files)
 
     def arriving_tag_lines(self, max_files: int | None = None) -> DataFrame:
-        return arriving(self.tags, schemas.TAG_LINES, "text", max_files)
+        return _by_first_day(arriving(self.tags, _TAG_FOLDERS, "text", max_files))
 
     def _match_schema(self) -> StructType:
         return StructType([schemas.MATCH_LINES[name] for name in ("line", *self.conversion_levels)])
@@ -108,6 +116,11 @@ def _in_schema_order(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(schema.names).fillna("", [name for name in ("tenant", "cid") if name in schema.names])
 
 
+def _by_first_day(tag_lines: DataFrame) -> DataFrame:
+    """The folder of a run over several days is named for its period, and counts for the first of them."""
+    return tag_lines.withColumn("run_day", first_day_of(tag_lines["run_day"]))
+
+
 def _check_bid_folder(folder: Folder) -> None:
     expected = StructType([field for field in schemas.BID_LOG if field.name not in ("tenant", "log_day")])
     found = folder.spark.read.option("mergeSchema", "true").parquet(folder.path).schema

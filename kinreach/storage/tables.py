@@ -1,32 +1,40 @@
 """Parquet tables that are changed batch by batch.
 
-An update writes only the partitions that it touches, into new folders, and then publishes a small JSON version
-file that lists the live folders together with the job's progress. Until that file appears readers see the previous
-tables, so a stopped update has no effect and can be run again. A store has one writer at a time.
+An update writes only the rows or partitions that it changes, into new folders, and then publishes a small JSON
+version file that lists the live folders together with the job's progress. Until that file appears readers see the
+previous tables, so a stopped update has no effect and can be run again. A store has one writer at a time.
 """
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinreach.operators.bounded import local_table
+from kinreach.schemas import BOOLEAN, LONG, struct_of
 from kinreach.storage.folders import Folder, partition_value, unique_name
 
-# Appending to a partition that is spread over this many folders first rewrites them as one.
+# Adding to a partition that is spread over this many folders first rewrites them as one.
 MAX_FOLDERS_PER_PARTITION = 32
 
+# Upserted rows also hold the version that wrote them, and whether they only delete their key.
+_CHANGE = struct_of(_version=LONG, _deletes=BOOLEAN)
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. ``partition`` is the column by whose values the table is read and rewritten."""
+    """A table of a store. ``partition`` is the column by whose values the table is read and rewritten.
+
+    An upsert replaces all rows with the same ``key``, which must include the partition column.
+    """
 
     name: str
     schema: StructType
     partition: str | None = None
+    key: tuple[str, ...] = ()
 
 
 class Appended(NamedTuple):
@@ -47,11 +55,22 @@ class Version:
         self.progress: dict[str, Any] = saved.get("progress", {})
         self._folders: dict[str, dict[str, list[str]]] = saved.get("folders", {})
 
+    def partitions(self, table: Table) -> list[str]:
+        """The values of the partition column that have rows, as text."""
+        return list(self._live(table))
+
     def read(self, table: Table, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The whole table, or only the given partitions."""
         live = self._live(table)
         labels = live if partitions is None else set(map(_label, partitions))
-        return self._load(table, [folder for label in labels for folder in live.get(label, [])])
+        folders = [folder for label in labels for folder in live.get(label, [])]
+        if not table.key:
+            return self._load(table.schema, folders)
+        rows = self._load(StructType([*table.schema, *_CHANGE]), folders)
+        if any(len(live.get(label, [])) > 1 for label in labels):
+            latest = F.col("_version").eqNullSafe(F.max("_version").over(Window.partitionBy(*table.key)))
+            rows = rows.withColumn("_latest", latest).where("_latest")
+        return rows.where(F.isnull("_deletes")).select(table.schema.names)
 
     def append(self, table: Table, rows: DataFrame) -> Appended:
         """Add rows without rewriting the stored ones."""
@@ -62,7 +81,7 @@ class Version:
         earlier = self.read(table, written)
         for label, folder in written.items():
             live.setdefault(label, []).append(folder)
-        return Appended(self._load(table, written.values()), list(written), earlier)
+        return Appended(self._load(table.schema, written.values()), list(written), earlier)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[Any] | None = None) -> None:
         """Put ``rows`` in the place of the whole table, or of the given partitions."""
@@ -73,10 +92,16 @@ class Version:
         for label, folder in written.items():
             live.setdefault(label, []).append(folder)
 
-    def upsert(self, table: Table, rows: DataFrame, outdated: DataFrame, partitions: Collection[Any]) -> None:
-        """In the given partitions, delete the rows that match ``outdated`` on all its columns, and add ``rows``."""
-        kept = self.read(table, partitions).join(outdated, outdated.columns, "left_anti")
-        self.replace(table, rows.select(table.schema.names).unionByName(kept), partitions)
+    def upsert(self, table: Table, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+        """Let ``rows`` replace those with their keys, and delete the other ``outdated`` keys; once per commit.
+
+        Only these changes are written. Readers take the latest change of each key.
+        """
+        changes = rows.select(table.schema.names)
+        if outdated is not None:
+            deletions = outdated.select(*table.key, F.lit(True).alias("_deletes"))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        self.append(table, changes.withColumn("_version", F.lit(self.number + 1).cast("long")))
 
     def commit(self) -> None:
         """Publish all changes and the progress at once. Fails if another writer has committed in the meantime."""
@@ -92,15 +117,16 @@ class Version:
         return self._folders.setdefault(table.name, {})
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        target = self.root / "data" / unique_name(table.name)
+        target = self.root / "data" / unique_name(f"{self.number + 1}-{table.name}")
         label = F.col(table.partition).cast("string") if table.partition else F.lit("all")
-        rows.select(*table.schema.names, label.alias("part")).write.partitionBy("part").parquet(target.path)
+        names = [*table.schema.names, *(name for name in _CHANGE.names if name in rows.columns)]
+        rows.select(*names, label.alias("part")).write.partitionBy("part").parquet(target.path)
         return {partition_value(folder.name): _relative(folder) for folder in target.glob("part=*")}
 
-    def _load(self, table: Table, folders: Collection[str]) -> DataFrame:
+    def _load(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:
-            return local_table(self.root.spark, [], table.schema)
-        return self.root.spark.read.schema(table.schema).parquet(*((self.root / name).path for name in folders))
+            return local_table(self.root.spark, [], schema)
+        return self.root.spark.read.schema(schema).parquet(*((self.root / name).path for name in folders))
 
 
 class TableStore:
@@ -121,9 +147,11 @@ class TableStore:
         return self.latest().read(table)
 
     def superseded(self) -> list[Folder]:
-        """Data folders that the latest version no longer reads. A retention job may remove them between updates."""
-        live = self.latest().live_folders()
-        return [folder for folder in self.root.glob("data/*/part=*") if _relative(folder) not in live]
+        """Data folders that the latest version no longer reads. Those of an update in progress are not among them."""
+        latest = self.latest()
+        live = latest.live_folders()
+        unread = [folder for folder in self.root.glob("data/*/part=*") if _relative(folder) not in live]
+        return [folder for folder in unread if int(folder.parent.name.partition("-")[0]) <= latest.number]
 
 
 def _version_file(number: int) -> str:

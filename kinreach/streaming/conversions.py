@@ -10,16 +10,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinreach.functions.times import date_of, folder_hour_label, moment_of
 from kinreach.operators.activity import COOKIE, sightings
-from kinreach.operators.bounded import listed_values
+from kinreach.operators.bounded import listed, listed_values
 from kinreach.operators.joins import splittable_join
 from kinreach.operators.lead_ups import lead_ups
 from kinreach.schemas import DATE, INT, LONG, MOMENT, STRING, struct_of
-from kinreach.session import side_by_side
+from kinreach.session import settings, side_by_side
 from kinreach.sources import lines
 from kinreach.sources.bids import web_bids
 from kinreach.storage.scratch import materialize
 from kinreach.storage.tables import Appended, Table, TableStore, Version
 from kinreach.streaming.batches import DEFAULT_INTERVAL_SECONDS, maintain, paced
+from kinreach.streaming.idmap import IdMap, maintain_with_idmap
+
+# State that can never be forgotten belongs on the executors' disks, and a batch should save only its changes.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 EVENT = ("cid", "agsid", "evid")
 EVENTS = Table(
@@ -35,6 +44,7 @@ EVENTS = Table(
         first_day=DATE,
     ),
     partition="first_day",
+    key=("first_day", *EVENT),
 )
 
 CONVERSION = ("cid", "agsid", "conversion_hour")
@@ -69,6 +79,7 @@ LEAD_UPS = Table(
         conversion_day=DATE,
     ),
     partition="conversion_day",
+    key=("conversion_day", *CONVERSION),
 )
 
 
@@ -77,8 +88,8 @@ def keep_events(
 ) -> StreamingQuery:
     """Keep ``EVENTS`` current: each conversion event once, with its first delivery and the number of deliveries.
 
-    Spark's state store remembers the events. It has no watermark, since a redelivery may come at any time. Only
-    changed events reach the table, and only the days on which they were delivered are rewritten.
+    Spark's RocksDB state store remembers the events. It has no watermark, since a redelivery may come at any time.
+    Only changed events are written. One whose first day has moved is deleted from the later days.
     """
     first = F.min(F.struct(folder_hour_label().alias("first_hour"), "channel", "device"))
     events = lines.conversions(line_stream).groupBy(*EVENT)
@@ -86,10 +97,11 @@ def keep_events(
 
     def update(version: Version, changed: DataFrame) -> None:
         changed = materialize(changed.select("*", "first.*", F.array_min("days").alias("first_day")))
-        days = listed_values(changed.select(F.explode("days").alias("day")), "day")
-        version.upsert(EVENTS, changed, changed.select(*EVENT), days)
+        later_days = F.explode(F.array_remove("days", F.col("first_day"))).alias("first_day")
+        version.upsert(EVENTS, changed, outdated=changed.select(*EVENT, later_days))
 
-    return maintain(events, store, update, interval_seconds)
+    with settings(line_stream.sparkSession, DISK_STATE):
+        return maintain(events, store, update, interval_seconds)
 
 
 def keep_quarantine(
@@ -112,7 +124,8 @@ def keep_lead_ups(
 
     Either side may come first or arbitrarily late, so a stream-stream join would keep every bid in its state for
     ever, those of a placeholder id in one partition. Here both sides are stored by date, bids reduced to hourly
-    sightings, and each batch recomputes only the conversions that are new or whose user has new bids nearby.
+    sightings, and each batch recomputes only the conversions that are new or whose user has new bids nearby. Bids
+    are also new to a user when ``pairs`` is a stream and brings their pair.
     """
     conversions = lines.conversions(line_stream).where(F.col("agsid") != "")
     conversions = conversions.select(
@@ -123,7 +136,7 @@ def keep_lead_ups(
         date_of(time).alias("bid_date"), "bid_hour", *COOKIE, "site", moment_of(time).alias("last_time")
     )
 
-    def update(version: Version, batch: DataFrame) -> None:
+    def update(version: Version, batch: DataFrame, idmap: IdMap) -> None:
         is_bid = F.col("bid_date").isNotNull()
         seen = sightings(batch.where(is_bid), ["bid_date", "bid_hour", *COOKIE], latest=["last_time"])
         appends = [
@@ -131,23 +144,31 @@ def keep_lead_ups(
             partial(version.append, CONVERSION_HOURS, batch.where(~is_bid).select(conversions.columns).distinct()),
         ]
         new_bids, new_conversions = side_by_side(pairs.sparkSession, appends)
-        earlier = _with_new_bids(version, new_bids, pairs)
+        earlier = _with_new_bids(version, new_bids, idmap)
         affected = materialize(earlier.unionByName(new_conversions.rows).distinct())
-        days = listed_values(affected, "conversion_day")
-        hourly = version.read(HOURLY_SIGHTINGS, _with_neighbours(days, -1))
-        if log_days := listed_values(hourly, "log_day"):
-            found = lead_ups(affected, hourly, pairs.where(F.col("log_day").isin(log_days)))
-            version.upsert(LEAD_UPS, found, affected.select(*CONVERSION), days)
+        dates = set(map(str, _with_neighbours(listed_values(affected, "conversion_day"), -1)))
+        if log_days := [day for day, own in version.progress["bid_dates"].items() if dates.intersection(own)]:
+            version.upsert(LEAD_UPS, lead_ups(affected, version.read(HOURLY_SIGHTINGS, dates), idmap.on_days(log_days)))
 
-    return maintain(conversions.unionByName(bids, allowMissingColumns=True), store, update, interval_seconds)
+    both = conversions.unionByName(bids, allowMissingColumns=True)
+    return maintain_with_idmap(both, pairs, store, update, interval_seconds)
 
 
-def _with_new_bids(version: Version, new_bids: Appended, pairs: DataFrame) -> DataFrame:
-    """The stored conversions of users with new bids, on those bids' dates or the dates after."""
-    day_pairs = pairs.where(F.col("log_day").isin(listed_values(new_bids.rows, "log_day")))
-    bidders = splittable_join(day_pairs, new_bids.rows.select(*COOKIE).distinct(), COOKIE).select("agsid").distinct()
-    nearby = version.read(CONVERSION_HOURS, _with_neighbours(map(date.fromisoformat, new_bids.partitions), +1))
-    return nearby.join(bidders, "agsid", "left_semi")
+def _with_new_bids(version: Version, new_bids: Appended, idmap: IdMap) -> DataFrame:
+    """The stored conversions of users with new bids, on those bids' dates or the dates after.
+
+    The progress keeps the dates of the bids that arrived on each log_day, for when that day gets new pairs.
+    """
+    bid_dates = version.progress.setdefault("bid_dates", {})
+    arrivals = listed(new_bids.rows.selectExpr("string(log_day)", "string(bid_date)").distinct())
+    for log_day, bid_date in arrivals:
+        bid_dates[log_day] = sorted({*bid_dates.get(log_day, []), bid_date})
+    dates = {*new_bids.partitions, *(bid_date for day in idmap.new_days for bid_date in bid_dates.get(day, []))}
+
+    day_pairs = idmap.on_days({log_day for log_day, _ in arrivals})
+    bidders = splittable_join(day_pairs, new_bids.rows.select(*COOKIE).distinct(), COOKIE).select("agsid")
+    nearby = version.read(CONVERSION_HOURS, _with_neighbours(map(date.fromisoformat, dates), +1))
+    return nearby.join(bidders.union(idmap.new.select("agsid")).distinct(), "agsid", "left_semi")
 
 
 def _with_neighbours(days: Iterable[date], offset: int) -> set[date]:

@@ -4,23 +4,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kinreach.functions.times import date_of, folder_hour_number, hour_bit, hour_number, hours_in
+from kinreach.functions.times import HOURS_PER_DAY, date_of, folder_hour_number, hour_bit, hour_number, hours_in
 from kinreach.operators.activity import COOKIE
 from kinreach.operators.joins import narrowed, splittable_join
 from kinreach.schemas import DATE, INT, LONG, STRING, struct_of
 from kinreach.sources.bids import is_complete, web_bids
+from kinreach.storage.scratch import materialize
 from kinreach.storage.tables import Table, TableStore, Version
 from kinreach.streaming.batches import DEFAULT_INTERVAL_SECONDS, maintain
+from kinreach.streaming.idmap import IdMap, maintain_with_idmap
 
 HOURLY_VISITORS = Table(
     "hourly_visitors",
-    struct_of(bid_date=DATE, tenant=STRING, bid_hour=STRING, aguserid=STRING, bids=LONG, incomplete=LONG, late=LONG),
-    partition="bid_date",
+    struct_of(tenant=STRING, bid_hour=STRING, aguserid=STRING, bids=LONG, incomplete=LONG, late=LONG),
+    partition="bid_hour",
 )
 HOURLY_TRAFFIC = Table(
     "hourly_traffic", struct_of(tenant=STRING, bid_hour=STRING, bids=LONG, ids=LONG, incomplete=LONG, late=LONG)
 )
+
+MEMBER = ("cid", "agsid")
+COOKIE_HOURS = Table("cookie_hours", struct_of(log_day=DATE, aguserid=STRING, hours=INT), partition="log_day")
 MEMBER_HOURS = Table("member_hours", struct_of(cid=STRING, agsid=STRING, log_day=DATE, hours=INT), partition="log_day")
+# A member gets a further row only if an earlier hour arrives late.
+FIRST_HOURS = Table("first_hours", struct_of(cid=STRING, agsid=STRING, hour=LONG))
 AUDIENCE_REACH = Table(
     "audience_reach", struct_of(cid=STRING, log_day=DATE, log_hour=INT, seen=LONG, first_seen=LONG, reached=LONG)
 )
@@ -31,15 +38,16 @@ def keep_hourly_traffic(
 ) -> StreamingQuery:
     """Keep ``HOURLY_TRAFFIC`` current: per exchange and hour of bid time, the web bids and their distinct cookies.
 
-    A batch adds its counts to the stored ones. A cookie raises ``ids`` only if its hour has not seen it before.
+    A batch adds its counts to the stored ones. A cookie raises ``ids`` only if its hour has not seen it before,
+    so a batch reads the stored visitors of its own hours and no others.
     """
     visitor, counts = ["tenant", "bid_hour", "aguserid"], ["bids", "ids", "incomplete", "late"]
 
     def update(version: Version, bids: DataFrame) -> None:
-        visitors = bids.groupBy("bid_date", *visitor).agg(
+        visitors = bids.groupBy(*visitor).agg(
             F.count("*").alias("bids"), F.count_if("incomplete").alias("incomplete"), F.count_if("late").alias("late")
         )
-        added = version.append(HOURLY_VISITORS, visitors)
+        added = version.append(HOURLY_VISITORS, visitors.hint("rebalance", "bid_hour"))
         returning = narrowed(added.earlier, added.rows, visitor).select(*visitor, F.lit(0).alias("ids")).distinct()
         changes = added.rows.join(returning, visitor, "left").fillna(1, "ids").select(HOURLY_TRAFFIC.schema.names)
         hours = changes.unionByName(version.read(HOURLY_TRAFFIC)).groupBy("tenant", "bid_hour")
@@ -47,7 +55,6 @@ def keep_hourly_traffic(
 
     bid_date = date_of(F.col("time"))
     bids = web_bids(bid_stream).select(
-        bid_date.alias("bid_date"),
         "tenant",
         F.substring("time", 1, len("yyyy-MM-dd HH")).alias("bid_hour"),
         "aguserid",
@@ -65,32 +72,52 @@ def keep_audience_reach(
 ) -> StreamingQuery:
     """Keep ``AUDIENCE_REACH`` current: per campaign and folder hour, the members seen, first seen and reached.
 
-    An hour that arrives out of order can move a member's first sighting. So for the members in a batch, what they
-    counted for before is taken out of the stored counts, and what they count for now is put in.
+    ``member_pairs`` may be a table or a stream. A batch reads the pairs and hours of its own days, and each member's
+    first hour. An hour that arrives out of order can move that one, and its count moves with it.
     """
-    member = ["cid", "agsid"]
 
-    def update(version: Version, bids: DataFrame) -> None:
-        history = version.read(MEMBER_HOURS)
-        cookies = bids.groupBy(*COOKIE).agg(F.bit_or(hour_bit(F.col("log_hour"))).alias("hours"))
-        arrived = splittable_join(member_pairs, cookies, COOKIE).groupBy(*member, "log_day")
-        added = version.append(MEMBER_HOURS, arrived.agg(F.bit_or("hours").alias("hours"))).rows
-        before = history.join(added, member, "left_semi").withColumn("sign", F.explode(F.lit([-1, 1])))
-        changes = _signed_reach(before.unionByName(added.withColumn("sign", F.lit(1))))
-        hours = changes.unionByName(version.read(AUDIENCE_REACH).drop("reached")).groupBy("cid", "log_day", "log_hour")
-        hours = hours.agg(F.sum("seen").alias("seen"), F.sum("first_seen").alias("first_seen"))
-        reached = F.sum("first_seen").over(Window.partitionBy("cid").orderBy("log_day", "log_hour"))
-        version.replace(AUDIENCE_REACH, hours.withColumn("reached", reached))
-
-    return maintain(web_bids(bid_stream).select(*COOKIE, "log_hour"), store, update, interval_seconds)
-
-
-def _signed_reach(member_hours: DataFrame) -> DataFrame:
-    """One row per member, sign and hour, with the sign as its count for seen and, in the first hour, first_seen."""
-    version_of_member = ["cid", "agsid", "sign"]
-    days = member_hours.groupBy(*version_of_member, "log_day").agg(F.bit_or("hours").alias("hours"))
-    days = days.withColumn("first_day", F.min("log_day").over(Window.partitionBy(*version_of_member)))
-    hours = days.select("*", F.posexplode(hours_in(F.col("hours"))).alias("position", "log_hour"))
-    is_first = (F.col("log_day") == F.col("first_day")) & (F.col("position") == 0)
-    first_seen = F.when(is_first, F.col("sign")).otherwise(0)
-    return hours.select("cid", "log_day", "log_hour", F.col("sign").alias("seen"), first_seen.alias("first_seen"))
+    def update(version: Version, bids: DataFrame, idmap: IdMap) -> None:
+        hours = _new_member_hours(version, bids, idmap)
+        first, former = F.min("hour").alias("hour"), F.min("hour").alias("former")
+        known = version.read(FIRST_HOURS).join(hours, list(MEMBER), "left_semi").groupBy(*MEMBER).agg(former)
+        firsts = hours.groupBy(*MEMBER).agg(first).join(known, list(MEMBER), "left")
+        firsts = materialize(firsts.where(F.isnull("former") | (F.col("hour") < F.col("former"))))
+        version.append(FIRST_HOURS, firsts)
+
+        counts = (
+            version.read(AUDIENCE_REACH)
+            .select("cid", folder_hour_number().alias("hour"), "seen", "first_seen")
+            .union(hours.select("cid", "hour", F.lit(1), F.lit(0)))
+            .union(firsts.select("cid", "hour", F.lit(0), F.lit(1)))
+            .union(firsts.dropna(subset="former").select("cid", "former", F.lit(0), F.lit(-1)))
+        )
+        version.replace(AUDIENCE_REACH, _reach(counts))
+
+    bids = web_bids(bid_stream).select(*COOKIE, "log_hour")
+    return maintain_with_idmap(bids, member_pairs, store, update, interval_seconds)
+
+
+def _new_member_hours(version: Version, bids: DataFrame, idmap: IdMap) -> DataFrame:
+    """Store and return each member's ``hour`` numbers that no earlier batch has shown them in."""
+    cookies = bids.groupBy(*COOKIE).agg(F.bit_or(hour_bit(F.col("log_hour"))).alias("hours"))
+    added = version.append(COOKIE_HOURS, cookies)
+    by_new_bids = splittable_join(idmap.on_days(added.partitions), added.rows, COOKIE)
+    by_new_pairs = splittable_join(idmap.new, version.read(COOKIE_HOURS, idmap.new_days), COOKIE)
+    earlier = version.read(MEMBER_HOURS, {*added.partitions, *idmap.new_days}).withColumnRenamed("hours", "earlier")
+    day = [*MEMBER, "log_day"]
+    arrived = by_new_bids.unionByName(by_new_pairs).groupBy(day).agg(F.bit_or("hours").alias("hours"))
+    unseen = F.max("hours").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("earlier")))).alias("hours")
+    new = arrived.join(earlier, day, "left").groupBy(day).agg(unseen).where(F.col("hours") != 0)
+    each_hour = version.append(MEMBER_HOURS, new).rows.withColumn("log_hour", F.explode(hours_in(F.col("hours"))))
+    return each_hour.select(*MEMBER, folder_hour_number().alias("hour"))
+
+
+def _reach(counts: DataFrame) -> DataFrame:
+    hours = counts.groupBy("cid", "hour").agg(F.sum("seen").alias("seen"), F.sum("first_seen").alias("first_seen"))
+    return hours.withColumns(
+        {
+            "log_day": F.date_from_unix_date(F.floor(F.col("hour") / HOURS_PER_DAY).cast("int")),
+            "log_hour": F.pmod("hour", HOURS_PER_DAY).cast("int"),
+            "reached": F.sum("first_seen").over(Window.partitionBy("cid").orderBy("hour")),
+        }
+    )

@@ -2,12 +2,10 @@
 
 No bid is ever too late here, so there is no watermark that would let a state store forget anything. The state is
 therefore a table of sightings by day: a batch reads only the days it touches, and old days cost nothing but disk.
+It writes the rows of only those users whom it concerns. The pairs may be a table or a stream.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinreach.models import naive_bayes
@@ -18,7 +16,10 @@ from kinreach.schemas import DATE, DOUBLE, INT, LONG, STRING, struct_of
 from kinreach.sources.bids import web_bids
 from kinreach.storage.scratch import materialize
 from kinreach.storage.tables import Table, TableStore, Version
-from kinreach.streaming.batches import DEFAULT_INTERVAL_SECONDS, maintain
+from kinreach.streaming.batches import DEFAULT_INTERVAL_SECONDS
+from kinreach.streaming.idmap import IdMap, maintain_with_idmap
+
+BID_COLUMNS = (*COOKIE, "site", "bid_hour")
 
 SIGHTINGS = Table(
     "sightings", struct_of(log_day=DATE, aguserid=STRING, value=STRING, bids=LONG, hours=INT), partition="log_day"
@@ -37,9 +38,10 @@ FEATURES = Table(
         sitehourrate=INT,
     ),
     partition="log_day",
+    key=USER,
 )
 SCORES = Table(
-    "scores", struct_of(cid=STRING, log_day=DATE, agsid=STRING, bidcount=LONG, p0=DOUBLE), partition="log_day"
+    "scores", struct_of(cid=STRING, log_day=DATE, agsid=STRING, bidcount=LONG, p0=DOUBLE), partition="log_day", key=USER
 )
 
 
@@ -47,7 +49,11 @@ def keep_features(
     bid_stream: DataFrame, pairs: DataFrame, store: TableStore, interval_seconds: float = DEFAULT_INTERVAL_SECONDS
 ) -> StreamingQuery:
     """Keep ``FEATURES`` equal to the user features of all bids so far."""
-    return _keep(FEATURES, lambda features: features, bid_stream, pairs, store, interval_seconds)
+
+    def update(version: Version, bids: DataFrame, idmap: IdMap) -> None:
+        version.upsert(FEATURES, changed_features(version, bids, idmap))
+
+    return maintain_with_idmap(web_bids(bid_stream).select(*BID_COLUMNS), pairs, store, update, interval_seconds)
 
 
 def keep_scores(
@@ -59,29 +65,19 @@ def keep_scores(
 ) -> StreamingQuery:
     """Keep ``SCORES`` current for every campaign. A user who moves to a value unseen in training loses their row."""
 
-    def scores(features: DataFrame) -> DataFrame:
-        return naive_bayes.score_for_campaigns(features, cards)
-
-    return _keep(SCORES, scores, bid_stream, pairs, store, interval_seconds)
+    def update(version: Version, bids: DataFrame, idmap: IdMap) -> None:
+        features = materialize(changed_features(version, bids, idmap))
+        version.upsert(SCORES, naive_bayes.score_for_campaigns(features, cards), outdated=features)
 
+    return maintain_with_idmap(web_bids(bid_stream).select(*BID_COLUMNS), pairs, store, update, interval_seconds)
 
-def _keep(
-    table: Table,
-    from_features: Callable[[DataFrame], DataFrame],
-    bid_stream: DataFrame,
-    pairs: DataFrame,
-    store: TableStore,
-    interval_seconds: float,
-) -> StreamingQuery:
-    """Recompute the table's rows for just those users who have a cookie in the batch."""
-
-    def update(version: Version, bids: DataFrame) -> None:
-        added = version.append(SIGHTINGS, sightings(bids))
-        day_pairs = pairs.where(F.col("log_day").isin(added.partitions))
-        touched = splittable_join(day_pairs, added.rows.select(*COOKIE).distinct(), COOKIE).select(*USER).distinct()
-        their_pairs = materialize(splittable_join(day_pairs, touched, USER, "left_semi"))
-        seen = added.rows.unionByName(narrowed(added.earlier, their_pairs, COOKIE))
-        features = user_activity(seen, their_pairs).select(*USER, *feature_columns())
-        version.upsert(table, from_features(features), their_pairs.select(*USER).distinct(), added.partitions)
 
-    return maintain(web_bids(bid_stream).select(*COOKIE, "site", "bid_hour"), store, update, interval_seconds)
+def changed_features(version: Version, bids: DataFrame, idmap: IdMap) -> DataFrame:
+    """Store a batch's sightings, and recompute the features of just those users who have new bids or new pairs."""
+    added = version.append(SIGHTINGS, sightings(bids))
+    days = {*added.partitions, *idmap.new_days}
+    bidders = splittable_join(idmap.on_days(added.partitions), added.rows.select(*COOKIE).distinct(), COOKIE)
+    touched = bidders.select(*USER).union(idmap.new.select(*USER)).distinct()
+    their_pairs = materialize(splittable_join(idmap.on_days(days), touched, USER, "left_semi"))
+    seen = narrowed(version.read(SIGHTINGS, days), their_pairs, COOKIE)
+    return user_activity(seen, their_pairs).select(*USER, *feature_columns())

@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 
 from kinreach import schemas
 from kinreach.models import naive_bayes
-from kinreach.operators.audiences import current_member_pairs
+from kinreach.operators.audiences import current_member_pairs, current_members
 from kinreach.plans import merges
 from kinreach.queries.rehearsal import unpaced_publisher
 from kinreach.sources import replay
 from kinreach.sources.archive import Archive
 from kinreach.sources.landing import LandingZone, arriving
+from kinreach.sources.lines import id_pairs
+from kinreach.storage.scratch import materialize
 from kinreach.storage.tables import TableStore, Version
 from kinreach.storage.topics import FolderTopic
-from kinreach.streaming import conversions, tags, traffic, users
+from kinreach.streaming import conversions, tags, traffic, training, users
 from kinreach.streaming.batches import catch_up
+from kinreach.streaming.idmap import held_bids
 from tests.odd_tables import DAYS, RUN_DAYS
-from tests.support import Events, assert_matches_statement, assert_same_rows, frame
+from tests.support import Events, assert_matches_statement, assert_same_rows, frame, sql_rows
 
 
 @pytest.fixture
@@ -92,6 +95,62 @@ def test_bid_streams_do_not_depend_on_the_order_of_rows(tables, folder):
     assert_matches_statement(reach.read(traffic.AUDIENCE_REACH), tables.path, "audience_reach")
 
 
+def test_bids_before_their_id_map_are_held_counted_and_applied_when_it_comes(tables, folder):
+    bid_files, bids = scattered(tables.bid_log(), folder / "bids")
+    map_files, map_lines = scattered(tables.idmap_lines(), folder / "idmap")
+    line_files, lines = scattered(tables.match_lines(), folder / "lines")
+    features, reach, lead_ups, models = (TableStore(folder / name) for name in ("users", "reach", "joined", "models"))
+    pairs, members = id_pairs(map_lines), materialize(current_members(tables.tag_lines()))
+    held = []
+    for arrivals in (
+        [(bid_files, 0), (line_files, 0)],
+        [(map_files, 0), (bid_files, 1)],
+        [(map_files, 1), (line_files, 1)],
+    ):
+        for files, delivery in arrivals:
+            files.land(delivery)
+        catch_up(
+            users.keep_features(bids, pairs, features, 0),
+            traffic.keep_audience_reach(bids, pairs.join(members, "agsid"), reach, 0),
+            conversions.keep_lead_ups(lines, bids, pairs, lead_ups, 0),
+            training.keep_models(bids, pairs, lines, tables.cids(), models, 0),
+        )
+        held.append(held_bids(features))
+    bids_per_day = dict(sql_rows(tables.path, "SELECT log_day::TEXT, count(*) FROM web_bids GROUP BY ALL"))
+    assert held[0].keys() == bids_per_day.keys() and held[-1] == {"2024-03-02": bids_per_day["2024-03-02"]}
+    assert_matches_statement(features.read(users.FEATURES), tables.path, "user_features")
+    assert_matches_statement(reach.read(traffic.AUDIENCE_REACH), tables.path, "audience_reach")
+    joined = lead_ups.read(conversions.LEAD_UPS).drop("conversion_day")
+    assert_matches_statement(joined, tables.path, "conversion_lead_ups")
+    assert_matches_statement(models.read(training.MODELS), tables.path, "daily_models")
+
+
+def test_a_batch_of_one_bid_reads_its_own_day_or_hour_and_writes_its_own_users(spark, tables, folder, monkeypatch):
+    day = DAYS[1]
+    [(cookie,)] = sql_rows(tables.path, f"SELECT max(aguserid) FROM user_bids WHERE log_day = '{day}'")
+    bid = (cookie, "new.example", f"{day} 07:00:00", "ip", "b", "ua", False, "late", day, 7)
+    files = replay.Deliveries(
+        tables.bid_log().union(frame(spark, schemas.BID_LOG, [bid])), (F.col("tenant") == "late").cast("int"), folder
+    )
+    features, hours, reach = (TableStore(folder / name) for name in ("features", "hours", "reach"))
+    reads, read = [], Version.read
+    monkeypatch.setattr(Version, "read", lambda *call: reads.append(call[1:]) or read(*call))
+    for delivery in (0, 1):
+        reads.clear()
+        before = features.latest().live_folders()
+        files.land(delivery)
+        catch_up(
+            users.keep_features(files.stream, tables.pairs(), features, 0),
+            traffic.keep_hourly_traffic(files.stream, hours, 0),
+            traffic.keep_audience_reach(files.stream, tables.pairs().withColumn("cid", F.lit("1")), reach, 0),
+        )
+    [written] = [name for name in features.latest().live_folders() ^ before if "features" in name]
+    their_users = sql_rows(tables.path, f"SELECT agsid FROM pairs WHERE log_day = '{day}' AND aguserid = '{cookie}'")
+    assert_same_rows(spark.read.parquet((features.root / written).path).select("agsid"), their_users)
+    assert {table.name for table, *only in reads if not only} == {"hourly_traffic", "first_hours", "audience_reach"}
+    assert {label for _, *only in reads if only for label in only[0]} <= {str(day), f"{day} 07", "all"}
+
+
 def test_either_side_of_the_conversion_join_may_come_first(tables, folder, store):
     line_files, lines = scattered(tables.match_lines(), folder / "lines")
     bid_files, bids = scattered(tables.bid_log(), folder / "bids")
@@ -115,6 +174,7 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(tables, folder, stor
         catch_up(conversions.keep_events(lines, store, 0))
     catch_up(conversions.keep_events(lines, store, 0), conversions.keep_quarantine(lines, store, 0))
     assert store.latest().progress["batch"] >= 2
+    assert store.root.glob("progress/state/0/*/*.changelog"), "the state should lie in RocksDB"
     assert_matches_statement(store.read(conversions.EVENTS).drop("first_day"), tables.path, "conversion_events")
     quarantined = tables.spark.read.parquet((store.root / "quarantine").path)
     assert quarantined.count() == tables.match_lines().count() - tables.conversions().count()

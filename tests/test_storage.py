@@ -14,6 +14,7 @@ from kinreach.storage.workspace import Run, Workspace
 from tests.support import assert_same_rows, frame
 
 COUNTS = Table("counts", struct_of(kind=STRING, name=STRING, number=INT), partition="kind")
+KEYED = Table("keyed", COUNTS.schema, partition="kind", key=("kind", "name"))
 
 
 @pytest.mark.parametrize("value", ["4101", "", "a/b=c%41 {x}*", "雾"])
@@ -69,18 +70,29 @@ def test_store_changes_are_invisible_until_committed(spark, folder):
     assert reopened.latest().progress == {"batch": 0}
 
 
-def test_upsert_rewrites_only_the_touched_partitions(spark, folder):
+def test_an_upsert_writes_only_its_changes(spark, folder):
     store = TableStore(folder)
     version = store.latest()
-    version.append(COUNTS, frame(spark, COUNTS.schema, [("a", "x", 1), ("a", "y", 2), ("a", "z", 3), ("b", "x", 4)]))
+    version.append(KEYED, frame(spark, KEYED.schema, [("a", "x", 1), ("a", "y", 2), ("a", "z", 3), ("b", "x", 4)]))
     version.commit()
-    untouched = version.read(COUNTS, ["b"]).inputFiles()
-    outdated = frame(spark, "name string", [("x",), ("y",)])
-    version.upsert(COUNTS, frame(spark, COUNTS.schema, [("a", "x", 9)]), outdated, ["a"])
+    before, outdated = version.live_folders(), frame(spark, "kind string, name string", [("a", "x"), ("a", "y")])
+    version.upsert(KEYED, frame(spark, KEYED.schema, [("a", "x", 9)]), outdated)
     version.commit()
-    assert_same_rows(store.read(COUNTS), [("a", "x", 9), ("a", "z", 3), ("b", "x", 4)])
-    assert store.latest().read(COUNTS, ["b"]).inputFiles() == untouched
-    assert [old.name for old in store.superseded()] == ["part=a"]
+    assert_same_rows(store.read(KEYED), [("a", "x", 9), ("a", "z", 3), ("b", "x", 4)])
+    [changes] = version.live_folders() ^ before
+    assert {row.name for row in spark.read.parquet((folder / changes).path).collect()} == {"x", "y"}
+
+
+def test_compaction_keeps_deletions_and_only_committed_folders_are_superseded(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 2)
+    store = TableStore(folder)
+    for number in range(5):
+        version, outdated = store.latest(), frame(spark, "kind string, name string", [("a", f"own{number - 1}")])
+        version.upsert(KEYED, frame(spark, KEYED.schema, [("a", "x", number), ("a", f"own{number}", 0)]), outdated)
+        assert not any(old.path.endswith(tuple(version.live_folders())) for old in store.superseded())
+        version.commit()
+        assert_same_rows(store.read(KEYED), [("a", "x", number), ("a", f"own{number}", 0)])
+    assert len(store.superseded()) == len(folder.glob("data/*/part=*")) - 2 > 0
 
 
 def test_the_second_of_two_concurrent_writers_fails(folder):
