@@ -1,16 +1,21 @@
 """Commands that make audiences and publish tags."""
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from kinreach import schemas
 from kinreach.commands import options
+from kinreach.events import log_event
 from kinreach.functions.tags import DEVICE_CHANNEL, USER_CHANNEL
 from kinreach.operators.training_set import TrainingOptions
 from kinreach.plans.audience_run import STAGES, STANDARD_AUDIENCE, AudienceRun
 from kinreach.plans.backfill import backfill
+from kinreach.plans.daily_cycle import DailyCycle
+from kinreach.sources.lines import tag_entries
 from kinreach.storage.folders import Folder
+from kinreach.storage.tables import TableStore
 from kinreach.storage.workspace import Run, Workspace
 
 
@@ -26,16 +31,28 @@ def add_to(new_command: options.NewCommand) -> None:
     run.add_argument("--count-once", action="store_true", help="do not repeat a converter's bids per conversion")
     run.add_argument("--exclude-converters", action="store_true", help="tag only users who have not converted")
     run.add_argument("--strict", action="store_true", help="fail on malformed lines and unreadable times")
+    run.add_argument("--converters", metavar="STORE", help="take the labels from this merged converter table")
     options.add_publisher(run)
 
+    cycle = new_command("cycle", _cycle)
+    cycle.add_argument("day", type=date.fromisoformat, help="the day whose logs are complete")
+    cycle.add_argument("campaigns", type=campaign, nargs="+", metavar="CID[=SIZE]")
+    options.add_publisher(cycle)
+
     fill = new_command("backfill", _backfill)
     fill.add_argument("campaigns", type=campaign, nargs="+", metavar="CID[=SIZE]")
     options.add_time(fill)
 
-    for command in (run, fill):
+    for command in (run, cycle, fill):
         options.add_logs(command)
         command.add_argument("--workspace", required=True, help="folder for training tables, models and tag files")
 
+    at_once = new_command("publish-at-once", _publish_at_once)
+    at_once.add_argument("day", type=options.period, help="the period of a finished run")
+    at_once.add_argument("cid", help="the campaign")
+    at_once.add_argument("--workspace", required=True, help="folder that holds the run's tag file")
+    options.add_publisher(at_once)
+
     devices = new_command("publish-devices", _publish_devices)
     devices.add_argument("table", help="Parquet with the columns uid and tag")
     devices.add_argument("--outbox", required=True, help="progress folder; give the same one again to resume")
@@ -60,6 +77,7 @@ def _run(spark: SparkSession, arguments: Namespace) -> None:
         training=TrainingOptions(arguments.negative_rate, count_repeats=not arguments.count_once),
         exclude_converters=arguments.exclude_converters,
         strict=arguments.strict,
+        converter_store=TableStore(Folder(spark, arguments.converters)) if arguments.converters else None,
     )
     if arguments.resume:
         job.resume()
@@ -67,6 +85,21 @@ def _run(spark: SparkSession, arguments: Namespace) -> None:
         job.execute(arguments.stage)
 
 
+def _cycle(spark: SparkSession, arguments: Namespace) -> None:
+    """Take in a day's conversions, and make, publish and record the day's audiences of several campaigns."""
+    workspace = Workspace(Folder(spark, arguments.workspace))
+    publisher = options.publisher(spark, arguments, USER_CHANNEL)
+    DailyCycle(options.logs(spark, arguments), dict(arguments.campaigns), workspace, publisher).run_day(arguments.day)
+
+
+def _publish_at_once(spark: SparkSession, arguments: Namespace) -> None:
+    """Publish a run's tag file in one go, and report how many messages the sink took."""
+    run = Run(arguments.cid, arguments.day)
+    entries = tag_entries(Workspace(Folder(spark, arguments.workspace)).tag_files.read([run]))
+    sent = options.publisher(spark, arguments, USER_CHANNEL).send_at_once(entries)
+    log_event("tags_sent", {**run._asdict(), "messages": sent})
+
+
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:
     """Write tag files for all days of several campaigns."""
     workspace = Workspace(Folder(spark, arguments.workspace))

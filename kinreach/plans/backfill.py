@@ -12,6 +12,7 @@ from kinreach.operators.features import MODEL_FEATURES, features_by_use
 from kinreach.operators.labels import label_counts, with_converted
 from kinreach.plans import stages
 from kinreach.storage.scratch import materialize
+from kinreach.storage.tables import TableStore
 from kinreach.storage.workspace import RUN_KEY, Run, Workspace, runs_table
 
 
@@ -23,10 +24,21 @@ def backfill(source: stages.LogSource, sizes: Mapping[str, int], workspace: Work
     and for scoring. Runs that lack a label are reported and left out. Finished outputs are kept, so calling this
     again after a stop does only the rest.
     """
-    runs = stages.daily_runs(source, sizes)
+    return complete_runs(source, stages.daily_runs(source, sizes), sizes, workspace, run_time)
+
+
+def complete_runs(
+    source: stages.LogSource,
+    runs: list[Run],
+    sizes: Mapping[str, int],
+    workspace: Workspace,
+    run_time: datetime,
+    converter_store: TableStore | None = None,
+) -> list[Run]:
+    """``backfill`` just these runs, with labels from the converter table if one is given."""
     without_audience = workspace.audiences.unfinished(workspace.tag_files.unfinished(runs))
     if waiting := workspace.unlabelled.unfinished(without_audience):
-        _select_audiences(stages.RunLogs(source, waiting), sizes, workspace)
+        _select_audiences(stages.RunLogs(source, waiting, converter_store), sizes, workspace)
     selected = workspace.audiences.finished(runs)
     stages.write_tag_files(workspace.tag_files.unfinished(selected), workspace, run_time)
     return selected

@@ -16,11 +16,13 @@ from kinreach.operators.bounded import listed, small_table
 from kinreach.operators.features import user_features
 from kinreach.operators.labels import converters, with_converted
 from kinreach.operators.training_set import TrainingOptions, training_set
+from kinreach.plans.merges import stored_conversions
 from kinreach.schemas import check_schema
 from kinreach.session import side_by_side
 from kinreach.sources import bids, lines
 from kinreach.storage.folders import Folder
 from kinreach.storage.scratch import materialize
+from kinreach.storage.tables import TableStore
 from kinreach.storage.workspace import RUN_KEY, Run, Workspace, runs_table
 
 # Enough to find a quarantined bid in the log again, without reading its wide columns a second time.
@@ -49,10 +51,14 @@ def daily_runs(source: LogSource, cids: Collection[str]) -> list[Run]:
 
 
 class RunLogs:
-    """The part of the logs that some runs read. A period of several days is treated as one long day, its first."""
+    """The part of the logs that some runs read. A period of several days is treated as one long day, its first.
 
-    def __init__(self, source: LogSource, runs: Collection[Run]):
+    Given the store of a converter table, the labels come from that table and the conversion log is not read.
+    """
+
+    def __init__(self, source: LogSource, runs: Collection[Run], converter_store: TableStore | None = None):
         self.source = source
+        self.converter_store = converter_store
         self.runs = list(runs)
         self.cids = sorted({run.cid for run in runs})
         self._days = sorted({run.first_day for run in runs})
@@ -83,6 +89,8 @@ class RunLogs:
         return lines.id_pairs(self._as_one_day(self.idmap_lines))
 
     def conversions(self) -> DataFrame:
+        if self.converter_store:
+            return stored_conversions(self.converter_store, self.cids)
         return lines.conversions(self.match_lines)
 
     def _wanted(self, rows: DataFrame) -> DataFrame:
@@ -98,8 +106,9 @@ def set_aside_bad_input(logs: RunLogs, workspace: Workspace, strict: bool = Fals
     rejected = {
         "unreadable_times": bids.untimed_bids(logs.bid_log).select(*BID_LOCATOR),
         "malformed_idmap_lines": lines.malformed(logs.idmap_lines, lines.IDMAP_FORMAT),
-        "malformed_match_lines": lines.malformed(logs.match_lines, lines.MATCH_FORMAT),
     }
+    if not logs.converter_store:
+        rejected["malformed_match_lines"] = lines.malformed(logs.match_lines, lines.MATCH_FORMAT)
     writes = [partial(_write_and_count, rows, quarantine / name) for name, rows in rejected.items()]
     counts = dict(zip(rejected, side_by_side(workspace.spark, writes)))
     workspace.report("input_set_aside", folder=quarantine.path, **counts)

@@ -12,6 +12,7 @@ from kinreach.events import Listener, log_event
 from kinreach.functions.tags import USER_CHANNEL
 from kinreach.plans.publish import Publisher
 from kinreach.sources.landing import HOURLY, LandingZone
+from kinreach.storage.folders import Folder
 from kinreach.storage.scratch import scratch_folder
 from kinreach.storage.topics import FolderTopic, MessageSink
 
@@ -37,6 +38,11 @@ def stopped_at(event: str, occurrence: int = 1) -> Iterator[Listener]:
         yield listener
 
 
+def output_folder(spark: SparkSession, path: str | None, label: str) -> Folder:
+    """The folder that the caller named, which outlasts the job, or else a scratch folder."""
+    return Folder(spark, path) if path else scratch_folder(spark, label)
+
+
 def new_landing(spark: SparkSession, conversion_levels: tuple[str, ...] = HOURLY) -> LandingZone:
     return LandingZone(scratch_folder(spark, "landing"), conversion_levels)
 

@@ -4,20 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinreach.events import Listener, log_event
-from kinreach.functions.tags import tagged_uid
+from kinreach.functions.tags import message_uid, tagged_uid
 from kinreach.models import naive_bayes
-from kinreach.operators.bounded import listed
+from kinreach.operators.bounded import listed, listed_values
 from kinreach.operators.features import MODEL_FEATURES
 from kinreach.plans import stages
 from kinreach.plans.audience_run import LARGE_AUDIENCE, STANDARD_AUDIENCE, AudienceRun
 from kinreach.plans.backfill import backfill
-from kinreach.queries.rehearsal import RUN_TIME, new_landing, new_topic, stopped_at, unpaced_publisher
-from kinreach.schemas import INT
+from kinreach.plans.daily_cycle import DailyCycle
+from kinreach.plans.merges import CURRENT_TAGS
+from kinreach.queries.rehearsal import RUN_TIME, new_landing, new_topic, output_folder, stopped_at, unpaced_publisher
+from kinreach.schemas import INT, STRING
 from kinreach.session import side_by_side
 from kinreach.sources import replay
 from kinreach.sources.archive import Archive
 from kinreach.sources.landing import UNDATED
 from kinreach.storage.scratch import scratch_folder
+from kinreach.storage.topics import FolderTopic
 from kinreach.storage.workspace import RUN_KEY, Run, Workspace
 
 
@@ -46,7 +49,7 @@ def audience_run_staged(
     new_job().execute("trainfile")
     new_job().execute("model")
     if Workspace(root).models.finished([run]):
-        with stopped_at("tag_files_staged") as stopping:
+        with stopped_at("tags_staged") as stopping:
             new_job(stopping).execute("predict")
         new_job().execute("predict")
         new_job().execute("publish")
@@ -95,13 +98,25 @@ def audience_run_all_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Backfill every live campaign and day, stopped after the first tag file and started again. One row per member."""
     archive, root = Archive(spark, sf_dir), scratch_folder(spark, "workspace")
     sizes = archive.audience_sizes()
-    with stopped_at("tag_files_finished") as stopping:
+    with stopped_at("tags_finished") as stopping:
         backfill(archive, sizes, Workspace(root, stopping), RUN_TIME)
     workspace = Workspace(root)
     runs = backfill(archive, sizes, workspace, RUN_TIME)
     return _by_day(workspace.audiences.read(runs), "log_day", "agsid", "p0", "place")
 
 
+def audience_daily_cycle(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Run all live campaigns day after day, the last day twice. Returns each user's current tag and their messages."""
+    archive, root = Archive(spark, sf_dir), output_folder(spark, folder, "workspace")
+    topic, days = FolderTopic(root / "topic"), listed_values(archive.bid_log(), "log_day")
+    cycle = DailyCycle(archive, archive.audience_sizes(), Workspace(root), unpaced_publisher(topic))
+    for day in days + days[-1:]:
+        cycle.run_day(day)
+    messages = topic.messages(cid=STRING).groupBy("cid", message_uid(F.col("value")).alias("uid")).count()
+    tags = cycle.tag_store.read(CURRENT_TAGS).join(messages, ["cid", "uid"], "left")
+    return tags.select(*CURRENT_TAGS.schema.names, F.zeroifnull("count").alias("messages"))
+
+
 def train_archived_tables(archive: Archive, workspace: Workspace) -> list[Run]:
     """Run the model stage on all training tables of the archive. Returns the runs that got a model."""
     tables = archive.training_rows().withColumn("period", F.col("run_day").cast("string")).drop("run_day")

@@ -12,6 +12,7 @@ from kinreach.events import Listener, log_event
 from kinreach.functions.times import day_span
 from kinreach.operators.bounded import local_table
 from kinreach.schemas import DATE, DOUBLE, INT, LONG, STRING, TRAINING_TABLE, struct_of
+from kinreach.session import shuffle_width
 from kinreach.storage.folders import Folder, partition_name, partition_value, unique_name
 
 RUN_KEY = ("cid", "period")
@@ -31,6 +32,7 @@ MODEL_TABLE = struct_of(
 )
 AUDIENCE_TABLE = struct_of(agsid=STRING, p0=DOUBLE, place=LONG)
 TAG_FILE = struct_of(line=STRING)
+TAG_FILE_PARTS = 5
 
 
 class Run(NamedTuple):
@@ -53,14 +55,16 @@ def runs_table(spark: SparkSession, runs: Collection[Run]) -> DataFrame:
 class RunOutputs:
     """All outputs of one kind. Many are written by one Spark job, but each is finished on its own."""
 
-    def __init__(self, root: Folder, schema: StructType, listener: Listener, file_format: str = "parquet"):
+    file_format = "parquet"
+    period_level = "period"
+
+    def __init__(self, root: Folder, schema: StructType, listener: Listener):
         self.root = root
         self.schema = StructType([*schema, *struct_of(cid=STRING, period=STRING)])
         self.listener = listener
-        self.file_format = file_format
 
     def folder(self, run: Run) -> Folder:
-        return self.root / partition_name("cid", run.cid) / partition_name("period", run.period)
+        return self.root / partition_name("cid", run.cid) / partition_name(self.period_level, run.period)
 
     def runs(self) -> list[Run]:
         """All runs that have an output, by campaign and period."""
@@ -82,8 +86,8 @@ class RunOutputs:
         if not runs:
             return
         staging = self.root / unique_name("_staging")
-        files = rows.select(self.schema.names).hint("rebalance", *RUN_KEY)
-        files.write.partitionBy(*RUN_KEY).format(self.file_format).save(staging.path)
+        files = self._in_files(rows).select(self.schema.names).withColumnRenamed("period", self.period_level)
+        files.write.partitionBy("cid", self.period_level).format(self.file_format).save(staging.path)
         self.listener(f"{self.root.name}_staged", {"runs": len(runs)})
         staged = _run_folders(staging)
         for run in runs:
@@ -105,8 +109,25 @@ class RunOutputs:
         paths = [path for path in paths if Folder(spark, path).glob("part-*")]
         if not paths:
             return local_table(spark, [], self.schema)
-        reader = spark.read.schema(self.schema).option("basePath", self.root.path).format(self.file_format)
-        return reader.load(paths).withColumn("cid", F.coalesce("cid", F.lit("")))
+        stored = StructType([*self.schema[:-1], *struct_of(**{self.period_level: STRING})])
+        reader = spark.read.schema(stored).option("basePath", self.root.path).format(self.file_format)
+        return reader.load(paths).toDF(*self.schema.names).fillna("", "cid")
+
+    def _in_files(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *RUN_KEY)
+
+
+class TagFiles(RunOutputs):
+    """Tag files in the layout of a landing zone. Each is cut into parts, which a stream sends one at a time."""
+
+    file_format = "text"
+    period_level = "run_day"
+
+    def _in_files(self, rows: DataFrame) -> DataFrame:
+        lanes = shuffle_width(rows.sparkSession)
+        position = F.col("place") if "place" in rows.columns else F.hash("line")
+        task = F.pmod(F.hash(*RUN_KEY), lanes) * TAG_FILE_PARTS + F.pmod(position, TAG_FILE_PARTS)
+        return rows.repartitionById(lanes * TAG_FILE_PARTS, task.cast("int"))
 
 
 class Workspace:
@@ -119,7 +140,7 @@ class Workspace:
         self.training_tables = RunOutputs(root / "training_tables", TRAINING_TABLE, listener)
         self.models = RunOutputs(root / "models", MODEL_TABLE, listener)
         self.audiences = RunOutputs(root / "audiences", AUDIENCE_TABLE, listener)
-        self.tag_files = RunOutputs(root / "tag_files", TAG_FILE, listener, file_format="text")
+        self.tag_files = TagFiles(root / "tags", TAG_FILE, listener)
         # Marks the runs that a backfill found to lack a label, so that a restart does not read their days again.
         self.unlabelled = RunOutputs(root / "unlabelled", StructType(), listener)
 
@@ -142,7 +163,7 @@ class Workspace:
 
 
 def _run_folders(root: Folder) -> dict[Run, Folder]:
-    return {Run(*map(partition_value, folder.path.split("/")[-2:])): folder for folder in root.glob("cid=*/period=*")}
+    return {Run(*map(partition_value, folder.path.split("/")[-2:])): folder for folder in root.glob("cid=*/*=*")}
 
 
 def _dated_name() -> str:

@@ -130,7 +130,7 @@ def test_a_tag_file_without_its_marker_is_not_published(odd_archive, folder):
     assert job.publisher.sink.messages().isEmpty()
 
 
-@pytest.mark.parametrize("stop", ["audiences_staged", "tag_files_staged"])
+@pytest.mark.parametrize("stop", ["audiences_staged", "tags_staged"])
 def test_a_stopped_run_goes_on_without_redoing_finished_stages(odd_archive, folder, stop):
     with stopped_at(stop) as stopping:
         new_job(odd_archive, folder, listener=stopping).execute()
