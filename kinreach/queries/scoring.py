@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinreach.models import naive_bayes
+from kinreach.operators.allocation import exclusive_audiences
 from kinreach.operators.features import user_features
 from kinreach.operators.labels import with_converted
 from kinreach.operators.selection import best_users, current_profiles
@@ -26,6 +27,13 @@ def audience_new_prospects(spark: SparkSession, sf_dir: str) -> DataFrame:
     return best_users(users, current_profiles(users, cards, sizes)).select("cid", "log_day", "agsid", "p0", "place")
 
 
+def audience_exclusive_allocation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each day's users shared out among the live campaigns, which pick in turns, so that no audiences overlap."""
+    archive = Archive(spark, sf_dir)
+    users, cards = _users_and_cards(archive)
+    return exclusive_audiences(materialize(users), cards, archive.audience_sizes())
+
+
 def audience_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of the later converters each day's audience of new prospects would have caught."""
     archive = Archive(spark, sf_dir)
