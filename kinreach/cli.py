@@ -4,7 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
-from kinreach.commands import audiences, queries, streams, tables
+from kinreach.commands import audiences, models, queries, streams, tables
 from kinreach.commands.options import Command
 from kinreach.session import build_session
 from kinreach.storage.scratch import release_scratch
@@ -32,6 +32,6 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
         own_parser.set_defaults(command=command)
         return own_parser
 
-    for group in (audiences, tables, streams, queries):
+    for group in (audiences, tables, streams, models, queries):
         group.add_to(new_command)
     return parser.parse_args(argv)

@@ -12,12 +12,12 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinreach.models.encoding import label_sums, profiles, value_counts
-from kinreach.operators.bounded import listed, listed_values, local_table, small_table
+from kinreach.models.encoding import label_sums, looked_up, profiles, value_counts, value_maps
+from kinreach.operators.bounded import listed, listed_values, local_table, per_campaign, small_table
 from kinreach.operators.features import MODEL_FEATURES
 from kinreach.schemas import DOUBLE, INT, STRING, struct_of
 from kinreach.session import side_by_side
-from kinreach.storage.folders import Folder, partition_name
+from kinreach.storage.folders import Folder, partition_name, partition_value
 from kinreach.storage.scratch import materialize
 
 # The objective is the mean log loss plus this times the sum of the squared weights.
@@ -49,6 +49,15 @@ def _fit_logistic(examples: DataFrame, indicators: list[tuple[str, int]]) -> Log
     return estimator.fit(examples.select("label", "rows", vector))
 
 
+def logistic_scores(users: DataFrame, weights: DataFrame) -> DataFrame:
+    """Every user with cid and p1 under each campaign's weights. A value without a weight adds nothing."""
+    intercept = F.max(F.when(F.col("feature") == "intercept", F.col("weight"))).alias("intercept")
+    cards = small_table(weights.groupBy("cid").agg(intercept, *value_maps("weight", "weights")))
+    log_odds = sum((F.zeroifnull(looked_up(feature, "weights")) for feature in MODEL_FEATURES), F.col("intercept"))
+    scored = per_campaign(users, listed_values(cards, "cid")).join(cards, "cid")
+    return scored.select("cid", *users.columns, (1 / (1 + F.exp(-log_odds))).alias("p1"))
+
+
 def forest_scores(training_rows: DataFrame, model_folder: Folder) -> DataFrame:
     """Fit a forest on each campaign's earlier runs, save it, and score the latest run with the saved forest.
 
@@ -56,21 +65,43 @@ def forest_scores(training_rows: DataFrame, model_folder: Folder) -> DataFrame:
     """
     latest = F.col("run_day") == F.max("run_day").over(Window.partitionBy("cid"))
     tables = materialize(profiles(training_rows).withColumn("latest", latest))
-    fitting = tables.where(~F.col("latest"))
+    train_forests(tables.where(~F.col("latest")), model_folder)
     test_key = ["cid", "run_day", *MODEL_FEATURES]
-    vector = _vector([F.col(feature) for feature in MODEL_FEATURES])
+    chances = forest_chances(tables.where("latest").select(test_key), model_folder)
+    return training_rows.join(chances, test_key).select("cid", "agsid", "label", "p1")
+
+
+def train_forests(table_profiles: DataFrame, root: Folder) -> None:
+    """Save a forest for each campaign whose stored ``profiles`` have both labels, in a new folder."""
+
+    def train(cid: str, path: str) -> None:
+        examples = _weighted_examples(table_profiles, cid).select("label", "rows", _plain_vector())
+        _forest().fit(examples).save(f"{path}/{partition_name('cid', cid)}")
+
+    cids = _trainable_campaigns(table_profiles)
+    root.write_once(lambda path: side_by_side(root.spark, [partial(train, cid, path) for cid in cids]))
+
+
+def forest_campaigns(root: Folder) -> list[str]:
+    """The campaigns that have a saved forest."""
+    return [partition_value(folder.name) for folder in root.require_finished().glob("cid=*")]
+
+
+def forest_chances(campaign_profiles: DataFrame, root: Folder) -> DataFrame:
+    """Add p1 to stored rows of a cid and the five features. Campaigns without a saved forest are left out."""
 
     def chances_of(cid: str) -> DataFrame:
-        folder = model_folder / partition_name("cid", cid)
-        folder.write_once(_forest().fit(_weighted_examples(fitting, cid).select("label", "rows", vector)).save)
-        tests = tables.where(F.col("latest") & (F.col("cid") == cid)).select(*test_key, vector)
-        predicted = RandomForestRegressionModel.load(folder.path).transform(tests)
-        return predicted.select(*test_key, F.col("prediction").alias("p1"))
-
-    chances = side_by_side(tables.sparkSession, [partial(chances_of, cid) for cid in _trainable_campaigns(fitting)])
-    no_chances = tables.where(F.lit(False)).select(*test_key, F.lit(0.0).alias("p1"))
-    lookup = small_table(reduce(DataFrame.unionByName, chances, no_chances))
-    return training_rows.join(lookup, test_key).select("cid", "agsid", "label", "p1")
+        forest = RandomForestRegressionModel.load((root / partition_name("cid", cid)).path)
+        predicted = forest.transform(campaign_profiles.where(F.col("cid") == cid).select("*", _plain_vector()))
+        return predicted.select(*campaign_profiles.columns, F.col("prediction").alias("p1"))
+
+    chances = side_by_side(root.spark, [partial(chances_of, cid) for cid in forest_campaigns(root)])
+    no_chances = campaign_profiles.limit(0).withColumn("p1", F.lit(0.0))
+    return small_table(reduce(DataFrame.unionByName, chances, no_chances))
+
+
+def _plain_vector() -> Column:
+    return _vector([F.col(feature) for feature in MODEL_FEATURES])
 
 
 def _forest() -> RandomForestRegressor:

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinreach.operators.bounded import listed
 from kinreach.storage.scratch import materialize
 
 COUNTS = ("hourcount", "sitecount", "bidcount")
@@ -44,6 +45,12 @@ def segment_means(segmented: DataFrame) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("users"), *means)
 
 
+def with_nearest_segment(users: DataFrame, means: DataFrame) -> DataFrame:
+    """Add ``segment`` by saved ``segment_means``, without learning anything."""
+    centres = [[row[f"log_{name}"] for name in COUNTS] for row in sorted(listed(means))]
+    return users.withColumn("segment", _nearest(centres))
+
+
 def _all_in_use(points: DataFrame, centres: list[Centre], segments: int) -> list[Centre]:
     """Replace centres that attract no point by the point that is served worst. Ends sorted by activity."""
     while True:

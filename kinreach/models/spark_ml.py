@@ -5,6 +5,7 @@ fits a campaign at a time, and can score with any encoder and classifier that ta
 """
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,7 +19,7 @@ from kinreach.models.encoding import TABLE, VECTOR_ORDER
 from kinreach.operators.bounded import listed, small_table
 from kinreach.operators.features import MODEL_FEATURES
 from kinreach.session import side_by_side
-from kinreach.storage.folders import Folder, partition_name
+from kinreach.storage.folders import Folder, InputNotReady, partition_name, partition_value
 
 
 def fit(training_table: DataFrame) -> tuple[PipelineModel, NaiveBayesModel]:
@@ -49,17 +50,30 @@ def train(training_table: DataFrame, folder: Folder) -> None:
     folder.write_once(save)
 
 
-def train_current(training_rows: DataFrame, root: Folder) -> dict[str, Folder]:
-    """``train`` each campaign's latest table that has both labels, and return the folders by campaign."""
-    tables = training_rows.groupBy(*TABLE).agg((F.min("label") < F.max("label")).alias("trainable"))
-    latest = dict(listed(tables.where("trainable").groupBy("cid").agg(F.max("run_day"))))
-    folders = {cid: root / partition_name("cid", cid) for cid in latest}
-
-    def train_campaign(cid: str) -> None:
-        train(training_rows.where((F.col("cid") == cid) & (F.col("run_day") == latest[cid])), folders[cid])
+def archive(training_rows: DataFrame, root: Folder, latest_only: bool = False) -> None:
+    """``train`` every table with both labels, or each campaign's latest such one, into ``cid=/run_day=`` folders.
 
-    side_by_side(root.spark, [partial(train_campaign, cid) for cid in folders])
-    return folders
+    Nothing is fitted if one of them is archived already.
+    """
+    tables = training_rows.groupBy(*TABLE).agg((F.min("label") < F.max("label")).alias("trainable"))
+    wanted = sorted(map(tuple, listed(tables.where("trainable").select(*TABLE))))
+    wanted = list(dict(wanted).items()) if latest_only else wanted
+    folders = [root / partition_name("cid", cid) / partition_name("run_day", str(day)) for cid, day in wanted]
+    for folder in folders:
+        folder.require_absent()
+    own_rows = (training_rows.where((F.col("cid") == cid) & (F.col("run_day") == day)) for cid, day in wanted)
+    side_by_side(root.create().spark, [partial(train, rows, folder) for rows, folder in zip(own_rows, folders)])
+
+
+def archived(root: Folder, latest_only: bool = False) -> dict[tuple[str, date], Folder]:
+    """The folders of an ``archive`` by campaign and run day, or only that of each campaign's latest model."""
+    if not root.exists():
+        raise InputNotReady(f"{root.path} holds no models")
+    folders = {
+        (partition_value(folder.parent.name), date.fromisoformat(partition_value(folder.name))): folder
+        for folder in root.glob("cid=*/run_day=*")
+    }
+    return {model: folders[model] for model in dict(sorted(folders)).items()} if latest_only else folders
 
 
 def load(folder: Folder) -> PipelineModel:
@@ -67,14 +81,19 @@ def load(folder: Folder) -> PipelineModel:
     return PipelineModel([PipelineModel.load((folder / "encoder").path), NaiveBayesModel.load((folder / "model").path)])
 
 
-def score(users: DataFrame, folders: Mapping[str, Folder]) -> DataFrame:
-    """A stored table of users with cid and p0 for each campaign's saved stages. Each profile is transformed once."""
+def score_profiles(users: DataFrame, folders: Mapping[tuple[str, date], Folder]) -> DataFrame:
+    """The distinct profiles of stored users with cid, run_day and p0, for each ``archived`` model that scores them."""
     profiles = small_table(users.select(*MODEL_FEATURES).distinct())
 
-    def scores_of(cid: str) -> DataFrame:
-        p0 = vector_to_array(F.col("probability"))[0].alias("p0")
-        return load(folders[cid]).transform(profiles).select(*MODEL_FEATURES, F.lit(cid).alias("cid"), p0)
+    def scores_of(cid: str, run_day: date) -> DataFrame:
+        known = {"cid": F.lit(cid), "run_day": F.lit(run_day), "p0": vector_to_array(F.col("probability"))[0]}
+        return load(folders[cid, run_day]).transform(profiles).withColumns(known).select(*MODEL_FEATURES, *known)
+
+    scores = side_by_side(users.sparkSession, [partial(scores_of, *model) for model in folders])
+    no_scores = profiles.limit(0).withColumns({"cid": F.lit(""), "run_day": F.current_date(), "p0": F.lit(0.0)})
+    return small_table(reduce(DataFrame.unionByName, scores, no_scores))
+
 
-    scores = side_by_side(users.sparkSession, [partial(scores_of, cid) for cid in folders])
-    no_scores = profiles.where(F.lit(False)).withColumns({"cid": F.lit(""), "p0": F.lit(0.0)})
-    return users.join(small_table(reduce(DataFrame.unionByName, scores, no_scores)), list(MODEL_FEATURES))
+def score(users: DataFrame, root: Folder) -> DataFrame:
+    """A stored table of users with cid and p0 for each campaign's latest archived model."""
+    return users.join(score_profiles(users, archived(root, latest_only=True)), list(MODEL_FEATURES))

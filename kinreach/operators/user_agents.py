@@ -1,5 +1,6 @@
 """User-agent families: classification by ordered rules, a frequency dictionary, and multi-hot vectors."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,11 +61,15 @@ def family_dictionary(bid_log: DataFrame, rules: FamilyRules) -> DataFrame:
     return families.select("uafamily", position.alias("numua"), "bids")
 
 
-def multi_hot(bids: DataFrame, rules: FamilyRules, dictionary: DataFrame) -> DataFrame:
-    """Per aguserid, ``uav``: 1.0 at the number of each family it was seen with. Higher numbers set nothing."""
+def multi_hot(families: DataFrame, dictionary: DataFrame, keys: Sequence[str] = ("aguserid",)) -> DataFrame:
+    """Per key of rows ``with_family``, ``uav``: 1.0 at the number of each family that it was seen with.
+
+    ``unplaced`` counts its other families, which the dictionary lacks or numbers too high.
+    """
     bit = F.expr("shiftleft(1L, numua)").alias("bit")
     bits = small_table(dictionary.where(F.col("numua") < MULTI_HOT_WIDTH).select("uafamily", bit))
-    families = with_family(bids.select("aguserid", "ua"), rules).join(bits, "uafamily", "left")
-    seen = families.groupBy("aguserid").agg(F.zeroifnull(F.bit_or("bit")).alias("bits"))
-    positions = F.sequence(F.lit(0), F.lit(MULTI_HOT_WIDTH - 1))
-    return seen.select("aguserid", F.transform(positions, lambda at: F.getbit("bits", at).cast("double")).alias("uav"))
+    unplaced = F.size(F.collect_set(F.when(F.isnull("bit"), F.col("uafamily")))).alias("unplaced")
+    seen = families.join(bits, "uafamily", "left").groupBy(*keys)
+    seen = seen.agg(F.zeroifnull(F.bit_or("bit")).alias("bits"), unplaced)
+    vector = F.transform(F.lit(list(range(MULTI_HOT_WIDTH))), lambda at: F.getbit("bits", at).cast("double"))
+    return seen.select(*keys, vector.alias("uav"), "unplaced")

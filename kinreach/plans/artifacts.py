@@ -2,23 +2,35 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kinreach.events import Listener, log_event
+from kinreach.operators.activity import COOKIE
 from kinreach.operators.bounded import listed
-from kinreach.operators.user_agents import MULTI_HOT_WIDTH, FamilyRules, multi_hot
+from kinreach.operators.user_agents import MULTI_HOT_WIDTH, FamilyRules, multi_hot, with_family
 from kinreach.sources.bids import has_cookie
 from kinreach.storage.folders import Folder
+from kinreach.storage.scratch import materialize
+
+_SCHEMA_FILE = "_schema.json"
 
 
 def save(rows: DataFrame, folder: Folder, *partition_by: str) -> DataFrame:
     """Store rows as Parquet, refusing to overwrite, and return them as loaded back."""
-    folder.write_once(rows.write.partitionBy(*partition_by).parquet)
-    return folder.spark.read.schema(rows.schema).parquet(folder.path).select(rows.columns)
+
+    def write(path: str) -> None:
+        rows.write.partitionBy(*partition_by).parquet(path)
+        Folder(folder.spark, path).write_json(_SCHEMA_FILE, rows.schema.jsonValue())
+
+    folder.write_once(write)
+    return load(folder)
 
 
 def load(folder: Folder) -> DataFrame:
-    """Rows that ``save`` has stored completely."""
-    return folder.spark.read.parquet(folder.require_finished().path)
+    """Rows that ``save`` has stored completely. Their schema is kept too, so that a campaign "007" stays a text."""
+    schema = StructType.fromJson(folder.require_finished().read_json(_SCHEMA_FILE))
+    rows = folder.spark.read.schema(schema).parquet(folder.path).select(schema.names)
+    return rows.fillna("", "cid") if "cid" in schema.names else rows
 
 
 def encode_user_agents(
@@ -28,4 +40,17 @@ def encode_user_agents(
     dictionary = load(dictionary_folder)
     too_rare = listed(dictionary.where(F.col("numua") >= MULTI_HOT_WIDTH).select("uafamily"))
     listener("families_beyond_vector", {"families": sorted(row.uafamily for row in too_rare)})
-    return multi_hot(bid_log.where(has_cookie()), rules, dictionary)
+    families = with_family(bid_log.where(has_cookie()).select("aguserid", "ua"), rules)
+    return multi_hot(families, dictionary).drop("unplaced")
+
+
+def encode_daily_user_agents(
+    bid_log: DataFrame, rules: FamilyRules, dictionary_folder: Folder, listener: Listener = log_event
+) -> DataFrame:
+    """The same per day and cookie, with the number of families that have no position. Reports those day by day."""
+    dictionary = load(dictionary_folder)
+    families = materialize(with_family(bid_log.where(has_cookie()).select(*COOKIE, "ua"), rules).distinct())
+    unplaced = families.join(dictionary.where(F.col("numua") < MULTI_HOT_WIDTH), "uafamily", "left_anti")
+    for day, names in sorted(listed(unplaced.groupBy("log_day").agg(F.sort_array(F.collect_set("uafamily"))))):
+        listener("families_unplaced", {"log_day": day, "families": names})
+    return multi_hot(families, dictionary, COOKIE)

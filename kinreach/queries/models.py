@@ -1,4 +1,7 @@
-"""Held-out tests of the audience model, and its challengers."""
+"""Held-out tests of the audience model, and its challengers.
+
+Queries that save models take the ``folder`` to keep them in. Without one, they are gone when the job ends.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,9 +10,12 @@ from kinreach.operators.activity import USER
 from kinreach.operators.features import user_features
 from kinreach.operators.user_agents import FamilyRules
 from kinreach.plans import artifacts
+from kinreach.queries.rehearsal import output_folder
+from kinreach.reports.selections import rollback_effects
 from kinreach.session import side_by_side
 from kinreach.sources.archive import Archive
-from kinreach.storage.scratch import materialize, scratch_folder
+from kinreach.storage.folders import Folder
+from kinreach.storage.scratch import materialize
 
 
 def model_next_run_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,42 +33,52 @@ def model_smoothing_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.smoothing_search(Archive(spark, sf_dir).training_rows())
 
 
-def spark_ml_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def spark_ml_model_scores(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Save each campaign's current encoder and model in Spark ML's format, and score all users with them as loaded."""
-    archive = Archive(spark, sf_dir)
-    users, folders = side_by_side(
-        spark,
-        [
-            lambda: materialize(user_features(archive.bid_log(), archive.pairs())),
-            lambda: spark_ml.train_current(archive.training_rows(), scratch_folder(spark, "spark_ml_models")),
-        ],
-    )
-    return spark_ml.score(users, folders).select("cid", *USER, "p0")
+    archive, root = Archive(spark, sf_dir), output_folder(spark, folder, "spark_ml_models")
+    return spark_ml.score(_users_while_archiving(archive, root, latest_only=True), root).select("cid", *USER, "p0")
+
 
+def model_archive_compare(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive every run's model in Spark ML's format, and show what going back to an earlier one would change."""
+    archive, root = Archive(spark, sf_dir), output_folder(spark, folder, "spark_ml_models")
+    users, sizes = _users_while_archiving(archive, root, latest_only=False), archive.audience_sizes()
+    live = {(cid, run_day): saved for (cid, run_day), saved in spark_ml.archived(root).items() if cid in sizes}
+    return rollback_effects(users, spark_ml.score_profiles(users, live), list(live), sizes)
 
-def wide_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+
+def wide_model_scores(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Fit and save the wide naive Bayes model of each live campaign, and score all users with the saved models."""
     archive = Archive(spark, sf_dir)
     cases = wide.wide_cases(archive.web_bids(), archive.pairs(), FamilyRules(archive.ua_rules()))
     models = wide.fit(cases, archive.conversions(), archive.cids())
-    return wide.score(cases, artifacts.save(models, scratch_folder(spark, "wide_models"), "cid"))
+    return wide.score(cases, artifacts.save(models, output_folder(spark, folder, "wide_models"), "cid"))
 
 
-def logistic_model_train(spark: SparkSession, sf_dir: str) -> DataFrame:
+def logistic_model_train(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Fit and save a regularised logistic regression per campaign, and return the saved weights."""
     weights = challengers.train_logistic(Archive(spark, sf_dir).training_rows())
-    return artifacts.save(weights, scratch_folder(spark, "logistic_models"), "cid").fillna("", "cid")
+    return artifacts.save(weights, output_folder(spark, folder, "logistic_models"), "cid")
 
 
-def tree_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tree_model_scores(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Each campaign's latest training rows, scored by a saved random forest that learned from the earlier ones."""
-    return challengers.forest_scores(Archive(spark, sf_dir).training_rows(), scratch_folder(spark, "forests"))
+    return challengers.forest_scores(Archive(spark, sf_dir).training_rows(), output_folder(spark, folder, "forests"))
 
 
-def user_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+def user_segments(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Every user and day in one of eight learned activity segments. The segment means are saved."""
     archive = Archive(spark, sf_dir)
     users = materialize(user_features(archive.bid_log(), archive.pairs()).select(*USER, *segments.COUNTS))
     segmented = segments.with_segments(users)
-    artifacts.save(segments.segment_means(segmented), scratch_folder(spark, "segment_means"))
+    artifacts.save(segments.segment_means(segmented), output_folder(spark, folder, "segment_means"))
     return segmented
+
+
+def _users_while_archiving(archive: Archive, root: Folder, latest_only: bool) -> DataFrame:
+    """Archive the models and, at the same time, store the users' features."""
+    actions = [
+        lambda: materialize(user_features(archive.bid_log(), archive.pairs())),
+        lambda: spark_ml.archive(archive.training_rows(), root, latest_only),
+    ]
+    return side_by_side(archive.spark, actions)[0]

@@ -1,12 +1,13 @@
 """User-agent families of the bid log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinreach.operators.sampling import sample_rows
 from kinreach.operators.user_agents import FamilyRules, classified_agents, family_dictionary
 from kinreach.plans import artifacts
+from kinreach.queries.rehearsal import output_folder
 from kinreach.sources.archive import Archive
-from kinreach.storage.scratch import scratch_folder
 
 DICTIONARY_SAMPLE_ROWS = 1_000_000
 
@@ -17,23 +18,37 @@ def ua_families(spark: SparkSession, sf_dir: str) -> DataFrame:
     return classified_agents(archive.bid_log().where("ua IS NOT NULL"), FamilyRules(archive.ua_rules()))
 
 
-def ua_dictionary_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ua_dictionary_build(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Number the agent families by their bids in the whole log, save that dictionary and return it as saved."""
     archive = Archive(spark, sf_dir)
     dictionary = family_dictionary(archive.bid_log(), FamilyRules(archive.ua_rules()))
-    return artifacts.save(dictionary, scratch_folder(spark, "ua_dictionary"))
+    return artifacts.save(dictionary, output_folder(spark, folder, "ua_dictionary"))
 
 
-def ua_dictionary_sampled(spark: SparkSession, sf_dir: str, sample_size: int = DICTIONARY_SAMPLE_ROWS) -> DataFrame:
+def ua_dictionary_sampled(
+    spark: SparkSession, sf_dir: str, sample_size: int = DICTIONARY_SAMPLE_ROWS, folder: str | None = None
+) -> DataFrame:
     """The same dictionary from a random sample of a million bids."""
     archive = Archive(spark, sf_dir)
     dictionary = family_dictionary(sample_rows(archive.bid_log(), ["ua"], sample_size), FamilyRules(archive.ua_rules()))
-    return artifacts.save(dictionary.withColumnRenamed("bids", "sampled"), scratch_folder(spark, "ua_dictionary"))
+    saved = output_folder(spark, folder, "ua_dictionary")
+    return artifacts.save(dictionary.withColumnRenamed("bids", "sampled"), saved)
 
 
-def ua_multi_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The agent families of each cookie as a vector of 50 zeros and ones, under the saved dictionary."""
-    archive, folder = Archive(spark, sf_dir), scratch_folder(spark, "ua_dictionary")
+def ua_multi_hot(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """The agent families of each cookie as 50 zeros and ones, under the folder's dictionary, built if absent."""
+    archive, saved = Archive(spark, sf_dir), output_folder(spark, folder, "ua_dictionary")
     bid_log, rules = archive.bid_log(), FamilyRules(archive.ua_rules())
-    artifacts.save(family_dictionary(bid_log, rules), folder)
-    return artifacts.encode_user_agents(bid_log, rules, folder)
+    if not saved.is_finished():
+        artifacts.save(family_dictionary(bid_log, rules), saved)
+    return artifacts.encode_user_agents(bid_log, rules, saved)
+
+
+def ua_daily_encoding(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Each day's cookies encoded with the dictionary of the first day, so that positions keep their meaning."""
+    archive, saved = Archive(spark, sf_dir), output_folder(spark, folder, "ua_dictionary")
+    bid_log, rules = archive.bid_log(), FamilyRules(archive.ua_rules())
+    if not saved.is_finished():
+        first_day = bid_log.agg(F.min("log_day")).first()[0]
+        artifacts.save(family_dictionary(bid_log.where(F.col("log_day") == first_day), rules), saved)
+    return artifacts.encode_daily_user_agents(bid_log, rules, saved)

@@ -1,13 +1,24 @@
 """A look at audiences before they are published: what sets their members apart, and whether choosing them pays."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinreach.models.encoding import each_feature
+from kinreach.operators.bounded import local_table, per_campaign, small_table
+from kinreach.operators.features import MODEL_FEATURES
 from kinreach.operators.labels import converters, with_converted
-from kinreach.operators.selection import AUDIENCE, PROFILE, best_users, current_profiles
+from kinreach.operators.selection import (
+    AUDIENCE,
+    PROFILE,
+    best_users,
+    current_profiles,
+    ordered_profiles,
+    profile_counts,
+)
+from kinreach.schemas import DATE, STRING, struct_of
 from kinreach.storage.scratch import materialize
 
 
@@ -53,3 +64,34 @@ def audience_backtest(
     )
     recall = F.try_divide("hits", "later_converters")
     return counts.withColumns({"recall": recall, "lift": recall * F.col("prospects") / F.col("members")})
+
+
+def rollback_effects(
+    users: DataFrame, scores: DataFrame, models: Sequence[tuple[str, date]], sizes: Mapping[str, int]
+) -> DataFrame:
+    """Per model (cid, run_day) and day: its scored users and its audience, against the campaign's latest model.
+
+    ``scores`` has each model's p0 for the profiles of the stored ``users``. ``shared`` counts the members of both
+    audiences, and ``p0_shift`` is the mean distance of the two scores. In the selection, each model acts as a campaign.
+    """
+    names, latest = {model: str(number) for number, model in enumerate(models)}, dict(sorted(models))
+    listing = [(name, cid, run_day, names[cid, latest[cid]]) for (cid, run_day), name in names.items()]
+    listing = local_table(users.sparkSession, listing, struct_of(cid=STRING, owner=STRING, run_day=DATE, latest=STRING))
+    counts = small_table(profile_counts(users))
+    scored = scores.withColumnRenamed("cid", "owner").join(listing, ["owner", "run_day"])
+    scored = scored.join(counts, list(MODEL_FEATURES))
+    profiles = ordered_profiles(scored, {name: sizes[cid] for (cid, _), name in names.items()})
+
+    current = profiles.select(F.col("cid").alias("latest"), *PROFILE, F.col("p0").alias("latest_p0"))
+    distance, weight = F.abs(F.col("p0") - F.col("latest_p0")), F.when(F.isnotnull("latest_p0"), F.col("users"))
+    shifts = profiles.join(current, ["latest", *PROFILE], "left").groupBy(*AUDIENCE)
+    shifts = shifts.agg(F.sum("users").alias("scored"), (F.sum(weight * distance) / F.sum(weight)).alias("p0_shift"))
+
+    in_latest = F.max(F.col("cid") == F.col("latest")).over(Window.partitionBy("owner", "log_day", "agsid"))
+    members = best_users(users, profiles).join(listing, "cid").withColumn("in_latest", in_latest).groupBy(*AUDIENCE)
+    members = members.agg(F.count("*").alias("audience"), F.count_if("in_latest").alias("shared"))
+
+    grid = per_campaign(counts.select("log_day").distinct(), list(names.values())).join(listing, "cid")
+    effects = grid.join(shifts, list(AUDIENCE), "left").join(members, list(AUDIENCE), "left")
+    totals = [F.zeroifnull(name).alias(name) for name in ("scored", "audience", "shared")]
+    return effects.select(F.col("owner").alias("cid"), "run_day", "log_day", *totals, "p0_shift")

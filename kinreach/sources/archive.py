@@ -38,8 +38,8 @@ class Archive:
     def tag_lines(self) -> DataFrame:
         return self._table("tag_lines", schemas.TAG_LINES)
 
-    def training_rows(self) -> DataFrame:
-        return self._table("training_rows", schemas.TRAINING_ROWS)
+    def training_rows(self, day_prefix: str | None = None) -> DataFrame:
+        return _on_days(self._table("training_rows", schemas.TRAINING_ROWS), day_prefix, "run_day")
 
     def device_tags(self) -> DataFrame:
         return self._table("device_tags", schemas.DEVICE_TAGS)
@@ -76,5 +76,5 @@ class Archive:
         return self._opened[name]
 
 
-def _on_days(rows: DataFrame, day_prefix: str | None) -> DataFrame:
-    return rows if day_prefix is None else rows.where(F.col("log_day").between(*day_span(day_prefix)))
+def _on_days(rows: DataFrame, day_prefix: str | None, day_column: str = "log_day") -> DataFrame:
+    return rows if day_prefix is None else rows.where(F.col(day_column).between(*day_span(day_prefix)))

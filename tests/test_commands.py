@@ -1,6 +1,9 @@
 """Every command, run over a landing zone, leaves what the SQL statement of its job says."""
 
+import logging
+
 import pytest
+from pyspark.ml import Estimator
 
 from kinreach import cli
 from kinreach.commands.queries import ready_made_queries
@@ -11,11 +14,11 @@ from kinreach.queries.runs import train_archived_tables
 from kinreach.sources import replay
 from kinreach.sources.archive import Archive
 from kinreach.sources.landing import LandingZone
-from kinreach.storage.folders import Folder, OutputExists
+from kinreach.storage.folders import Folder, InputNotReady, OutputExists
 from kinreach.storage.tables import TableStore
 from kinreach.storage.topics import FolderTopic
-from kinreach.storage.workspace import Workspace
-from kinreach.streaming import conversions, traffic, users
+from kinreach.storage.workspace import Run, Workspace
+from kinreach.streaming import conversions, traffic, training, users
 from tests.support import assert_matches_statement, assert_same_rows, sql_rows, stated_rows
 
 SEND_NOW = f"--pause 0 --time {RUN_TIME.isoformat()}"
@@ -76,6 +79,7 @@ def test_merge(spark, odd_archive, landing, command, folder, name, table, log, d
         ("events", conversions.EVENTS, "conversion_events"),
         ("features", users.FEATURES, "user_features"),
         ("reach", traffic.AUDIENCE_REACH, "audience_reach"),
+        ("models --campaigns 4101 4207 007 7 55 66", training.MODELS, "daily_models"),
         ("lead-ups", conversions.LEAD_UPS, "conversion_lead_ups"),
     ],
 )
@@ -96,6 +100,89 @@ def test_stream_tags(odd_archive, landing, command, folder):
     assert_matches_statement(FolderTopic(folder).messages(), odd_archive, "tag_messages")
 
 
+def test_a_runs_tag_file_feeds_the_tag_jobs(spark, landing, command, folder, caplog):
+    workspace, run = Workspace(folder / "workspace"), Run("4101", "2024-02")
+    topics = {name: FolderTopic(folder / name) for name in ("run", "stream", "once")}
+    send = {name: f"--topic-folder {topic.root.path} {SEND_NOW}" for name, topic in topics.items()}
+    command(f"run 2024-02 4101 --size 7 {landing} --workspace {workspace.root.path} {send['run']}")
+    command(f"stream-tags --landing {workspace.root.path} --progress {folder.path}/progress {send['stream']} --once")
+    command(f"merge tags 2024-02-01 --landing {workspace.root.path} --store {folder.path}/tags")
+    with caplog.at_level(logging.INFO, "kinreach"):
+        command(f"publish-at-once 2024-02 4101 --workspace {workspace.root.path} {send['once']}")
+
+    assert len(topics["stream"].root.glob("delivery-*")) == 5
+    assert_same_rows(topics["stream"].messages(), topics["run"].messages())
+    assert_same_rows(topics["once"].messages(), topics["run"].messages())
+    assert f'"messages": {topics["once"].messages().count()}' in caplog.text
+    members = workspace.audiences.read([run]).select("agsid").where("agsid <> '' AND agsid NOT LIKE '%,%'")
+    assert members.count() >= 5
+    assert_same_rows(TableStore(folder / "tags").read(merges.CURRENT_TAGS).select("uid"), members)
+
+
+def test_a_run_on_the_converter_table_gives_the_same_training_table(spark, odd_archive, landing, command, folder):
+    merges.upsert_converters(TableStore(folder / "converters"), Archive(spark, odd_archive).match_lines())
+    line = f"run 2024-02-29 4101 trainfile {landing} --topic-folder {folder.path}/topic --workspace {folder.path}"
+    command(f"{line}/log")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(LandingZone, "match_lines")
+        command(f"{line}/table --converters {folder.path}/converters")
+    tables = [Workspace(folder / name).training_tables.read([Run("4101", "2024-02-29")]) for name in ("log", "table")]
+    assert_same_rows(*tables)
+
+
+def test_a_campaign_may_join_a_finished_day_of_the_cycle(odd_archive, landing, command, folder, capsys):
+    places = f"{landing} --workspace {folder.path} --topic-folder {folder.path}"
+    for day, campaigns in [("02-27", "4101=7"), ("02-27", "4101=7 7=20"), ("02-29", "4101=7")]:
+        command(f"cycle 2024-{day} {campaigns} {places} {SEND_NOW}")
+    wanted = {("4101", "02-27"), ("7", "02-27"), ("4101", "02-29")}
+    stated = stated_rows(odd_archive, "backfilled_audiences")
+    members = [(agsid,) for cid, day, agsid, *_ in stated if (cid, f"{day:%m-%d}") in wanted and "," not in agsid]
+    assert_same_rows(FolderTopic(folder).messages().selectExpr("split_part(value, '\t', 3)"), members)
+
+    command(f"superseded {folder.path}/current_tags")
+    [old] = capsys.readouterr().out.split()
+    assert old.endswith("part=4101") and Folder(folder.spark, old).exists()
+
+
+@pytest.mark.parametrize(
+    "kind, days, statement",
+    [
+        ("agents", "--days 2024-02-27", "daily_agent_vectors"),
+        ("wide", "", "wide_scores"),
+        ("spark-ml", "--days 2024-02-28", None),
+        ("logistic", "--days 2024-02-28", None),
+        ("forests", "--days 2024-02-28", None),
+        ("segments", "--days 2024-02-27", None),
+    ],
+)
+def test_a_fit_is_applied_later_as_it_is(spark, odd_archive, command, tmp_path, monkeypatch, kind, days, statement):
+    places = f"{kind} --archive {odd_archive} --model {tmp_path}/model"
+    command(f"fit {places} {days}")
+    monkeypatch.delattr(Estimator, "fit")
+    monkeypatch.delattr(Archive, "training_rows")
+    monkeypatch.delattr(Archive, "match_lines")
+    command(f"apply {places} --output {tmp_path}/result")
+    result = spark.read.parquet(f"{tmp_path}/result")
+    if statement:
+        assert_matches_statement(result, odd_archive, statement)
+    elif kind == "spark-ml":
+        assert_same_rows(result, [row for row in stated_rows(odd_archive, "user_scores") if row[0] in ("4101", "7")])
+    else:
+        copies, valid = (1, "segment BETWEEN 0 AND 7") if kind == "segments" else (2, "p1 BETWEEN 0 AND 1")
+        everyone = sql_rows(odd_archive, "SELECT log_day, agsid FROM users")
+        assert_same_rows(result.where(valid).select("log_day", "agsid"), copies * everyone)
+
+
+@pytest.mark.parametrize("kind", ["agents", "spark-ml"])
+def test_nothing_is_applied_before_it_is_saved_and_nothing_saved_is_overwritten(odd_archive, command, tmp_path, kind):
+    places = f"{kind} --archive {odd_archive} --model {tmp_path}/model --days 2024-02-28"
+    with pytest.raises(InputNotReady):
+        command(f"apply {places} --output {tmp_path}/result")
+    (tmp_path / "model/cid=7/run_day=2024-02-28").mkdir(parents=True)
+    with pytest.raises(OutputExists):
+        command(f"fit {places}")
+
+
 def test_publish_devices(odd_archive, command, folder):
     places = f"--outbox {folder.path}/outbox --topic-folder {folder.path}"
     command(f"publish-devices {odd_archive}/device_tags.parquet {places} {SEND_NOW}")
