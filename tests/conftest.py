@@ -28,6 +28,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder with the sample archives")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
