@@ -1,6 +1,7 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
 import re
+import string
 import struct
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -8,21 +9,25 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from kinreach.llm.arrays import owners_of, ranges
 from kinreach.llm.batches import text_blocks, text_bytes
+from kinreach.llm.words import Words
 
 ID_BYTES = 4
+BLOCK_BYTES = 6 * 2**20
 CACHE_BYTES = 96 * 2**20
 
 _BYTES_PER_CACHE_ENTRY = 130
 # The lower-case letters of Latin-1.
 _PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
-_PLAIN_WORD = re.compile("([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_PLAIN_WORD = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+")
+_MARKS = string.punctuation.encode()
 # A tokenizer may be used word by word if that makes no difference for this text.
-_PROBE = f"  It's THE\tend,\n\nof 12.5% lines... Really?! {_PLAIN_LETTERS} {_PLAIN_LETTERS.upper()}; x=(y) 漢字 é "
+_PROBE = f"  It's THE\tend,\n\nof 12.5% lines... Really?! dogs' {_PLAIN_LETTERS} {_PLAIN_LETTERS.upper()}; x=(y) 漢字 é "
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, piece_tokens: int = 2048, end_id: int = 0) -> DataFrame:
@@ -38,15 +43,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, piece_tokens: int = 2048,
     return docs.select("doc_id", text_bytes()).mapInArrow(partial(_pieces, definition, piece_tokens, end_id), schema)
 
 
-def text_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to packed ids. It remembers words if the tokenizer ignores white space and case."""
+def text_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], list[bytes]]:
+    """A function from UTF-8 texts to packed ids. It remembers words if the tokenizer ignores white space and case."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole = partial(_encode_whole, tokenizer)
+
+    def whole(texts: list[bytes]) -> list[bytes]:
+        return [_encode_whole(tokenizer, text) for text in texts]
+
     if tokenizer.pre_tokenizer is None:
         return whole
-    by_word = _WordCache(tokenizer).encode
-    return by_word if by_word(_PROBE.encode()) == whole(_PROBE.encode()) else whole
+    by_word, probe = _WordCache(tokenizer).encode, [_PROBE.encode()]
+    return by_word if by_word(probe) == whole(probe) else whole
 
 
 class _WordCache(dict):
@@ -58,21 +66,26 @@ class _WordCache(dict):
         split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._spelling = {ord(letter): "".join(part for part, _ in split(letter)) for letter in _PLAIN_LETTERS}
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Look up each distinct word of the texts once."""
+        words = Words(texts)
+        encoded = words.encoded()
+        ids = pa.array(list(map(self.__getitem__, encoded.dictionary.to_pylist())), pa.binary()).take(encoded.indices)
+        if self._bytes > CACHE_BYTES:
+            self.clear()
+            self._bytes = 0
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
     def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
+        stem = word.rstrip(_MARKS)
+        letters = stem.decode(errors="replace")
+        if not _PLAIN_WORD.fullmatch(letters):
             ids = _encode_whole(self._tokenizer, word)
-        elif (letters := plain[1].lower()) != plain[0]:
-            ids = self[letters.encode()] + self[plain[2].encode()]
-        else:
+        elif stem == word and letters.islower():
             ids = _packed([token.id for token in self._merge(letters.translate(self._spelling))])
+        else:
+            ids = self[letters.lower().encode()] + self[word[len(stem) :]]
         self._bytes += len(word) + len(ids) + _BYTES_PER_CACHE_ENTRY
-        if self._bytes > CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
         self[word] = ids
         return ids
 
@@ -91,8 +104,8 @@ def _pieces(
     encode, end = None, _packed([end_id])
     for batch in batches:
         encode = encode or text_encoder(Tokenizer.from_str(definition))
-        for rows, texts in text_blocks(batch["text"]):
-            ids = [encode(text) + end for text in texts]
+        for rows, texts in text_blocks(batch["text"], BLOCK_BYTES):
+            ids = [packed + end for packed in encode(texts)]
             totals = np.array([len(packed) // ID_BYTES for packed in ids])
             counts = -(-totals // piece_tokens)
             text, piece = owners_of(counts), ranges(0, counts)

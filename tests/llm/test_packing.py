@@ -48,16 +48,16 @@ def checked_sequences(pieces: list, capacity: int) -> int:
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.text() | st.text("aSzÉÿßİ'.,!:;?1 \ń \x1c"), st.sampled_from([TOKENIZER_FILE, "byte_bpe_50k.json"]))
+@given(st.text() | st.text("aSzÉÿßİ'.,!:;?<|#1 \ń \x1c"), st.sampled_from([TOKENIZER_FILE, "byte_bpe_50k.json"]))
 def test_the_encoder_gives_the_tokenizers_own_ids(text, name):
     expected = tokenizer(name).encode(text, add_special_tokens=False).ids
-    assert unpacked(text_encoder(tokenizer(name))(text.encode())) == expected
+    assert unpacked(text_encoder(tokenizer(name))([text.encode()])[0]) == expected
 
 
 def test_the_word_cache_is_used_and_stays_bounded(monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 5000)
     encode, text = text_encoder(tokenizer()), prose(1, 2000).title()
-    assert unpacked(encode(text.encode())) == tokenizer().encode(text).ids and 0 < len(encode.__self__) < 50
+    assert unpacked(encode([text.encode()])[0]) == tokenizer().encode(text).ids and len(encode.__self__) < 50
 
 
 @settings(deadline=None, database=None, max_examples=300)
