@@ -103,11 +103,12 @@ def _new_member_hours(version: Version, bids: DataFrame, idmap: IdMap) -> DataFr
     added = version.append(COOKIE_HOURS, cookies)
     by_new_bids = splittable_join(idmap.on_days(added.partitions), added.rows, COOKIE)
     by_new_pairs = splittable_join(idmap.new, version.read(COOKIE_HOURS, idmap.new_days), COOKIE)
-    earlier = version.read(MEMBER_HOURS, {*added.partitions, *idmap.new_days}).withColumnRenamed("hours", "earlier")
     day = [*MEMBER, "log_day"]
-    arrived = by_new_bids.unionByName(by_new_pairs).groupBy(day).agg(F.bit_or("hours").alias("hours"))
-    unseen = F.max("hours").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("earlier")))).alias("hours")
-    new = arrived.join(earlier, day, "left").groupBy(day).agg(unseen).where(F.col("hours") != 0)
+    arrived = materialize(by_new_bids.unionByName(by_new_pairs).select(*day, "hours"))
+    earlier = version.read(MEMBER_HOURS, {*added.partitions, *idmap.new_days}).join(arrived, day, "left_semi")
+    both = arrived.unionByName(earlier.withColumnRenamed("hours", "earlier"), allowMissingColumns=True)
+    unseen = F.bit_or("hours").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("earlier")))).alias("hours")
+    new = both.groupBy(day).agg(unseen).where(F.col("hours") != 0)
     each_hour = version.append(MEMBER_HOURS, new).rows.withColumn("log_hour", F.explode(hours_in(F.col("hours"))))
     return each_hour.select(*MEMBER, folder_hour_number().alias("hour"))
 

@@ -77,7 +77,8 @@ def changed_features(version: Version, bids: DataFrame, idmap: IdMap) -> DataFra
     added = version.append(SIGHTINGS, sightings(bids))
     days = {*added.partitions, *idmap.new_days}
     bidders = splittable_join(idmap.on_days(added.partitions), added.rows.select(*COOKIE).distinct(), COOKIE)
-    touched = bidders.select(*USER).union(idmap.new.select(*USER)).distinct()
+    # Once stored, a small batch's users are known to be few, and the day's pairs are filtered without a shuffle.
+    touched = materialize(bidders.select(*USER).union(idmap.new.select(*USER)).distinct())
     their_pairs = materialize(splittable_join(idmap.on_days(days), touched, USER, "left_semi"))
     seen = narrowed(version.read(SIGHTINGS, days), their_pairs, COOKIE)
     return user_activity(seen, their_pairs).select(*USER, *feature_columns())
