@@ -86,7 +86,7 @@ class RunOutputs:
         if not runs:
             return
         staging = self.root / unique_name("_staging")
-        files = self._in_files(rows).select(self.schema.names).withColumnRenamed("period", self.period_level)
+        files = self._in_files(rows, len(runs)).select(self.schema.names).withColumnRenamed("period", self.period_level)
         files.write.partitionBy("cid", self.period_level).format(self.file_format).save(staging.path)
         self.listener(f"{self.root.name}_staged", {"runs": len(runs)})
         staged = _run_folders(staging)
@@ -113,7 +113,7 @@ class RunOutputs:
         reader = spark.read.schema(stored).option("basePath", self.root.path).format(self.file_format)
         return reader.load(paths).toDF(*self.schema.names).fillna("", "cid")
 
-    def _in_files(self, rows: DataFrame) -> DataFrame:
+    def _in_files(self, rows: DataFrame, runs: int) -> DataFrame:
         return rows.hint("rebalance", *RUN_KEY)
 
 
@@ -123,8 +123,8 @@ class TagFiles(RunOutputs):
     file_format = "text"
     period_level = "run_day"
 
-    def _in_files(self, rows: DataFrame) -> DataFrame:
-        lanes = shuffle_width(rows.sparkSession)
+    def _in_files(self, rows: DataFrame, runs: int) -> DataFrame:
+        lanes = min(runs, shuffle_width(rows.sparkSession))
         position = F.col("place") if "place" in rows.columns else F.hash("line")
         task = F.pmod(F.hash(*RUN_KEY), lanes) * TAG_FILE_PARTS + F.pmod(position, TAG_FILE_PARTS)
         return rows.repartitionById(lanes * TAG_FILE_PARTS, task.cast("int"))
