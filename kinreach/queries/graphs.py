@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinreach.operators import features, identity, site_graph
 from kinreach.operators.labels import converters
+from kinreach.operators.neighbours import site_neighbours
 from kinreach.operators.site_links import SiteLinks, site_visits
 from kinreach.sources.archive import Archive
+from kinreach.storage.scratch import materialize
 
 
 def identity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,3 +41,10 @@ def site_graph_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     archive = Archive(spark, sf_dir)
     links = SiteLinks(site_visits(archive.web_bids()), archive.pairs())
     return site_graph.walk_scores(links, archive.conversions(), archive.cids())
+
+
+def converter_site_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The users who share at least half of all their sites with one of a live campaign's converters, and with whom."""
+    archive = Archive(spark, sf_dir)
+    seeds = materialize(converters(archive.conversions(), archive.cids()))
+    return site_neighbours(site_visits(archive.web_bids()), archive.pairs(), seeds)

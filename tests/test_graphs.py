@@ -115,3 +115,22 @@ def test_site_graph_scores(spark, archive, monkeypatch):
         for user, score in brute_force.walk(links, set(converters)).items()
     ]
     assert_same_rows(graphs.site_graph_scores(spark, archive), expected)
+
+
+def test_site_neighbours_are_exactly_scored_and_nearly_all_found(spark, archive):
+    sites = {user: set(own) for user, own in sql_rows(archive, "SELECT agsid, list(site) FROM user_sites GROUP BY ALL")}
+    converters = {cid: sites.keys() & set(agsids) for cid, agsids in sql_rows(archive, LIVE_CONVERTERS)}
+
+    def similarity(user, other):
+        return len(sites[user] & sites[other]) / len(sites[user] | sites[other])
+
+    rows = graphs.converter_site_neighbours(spark, archive).collect()
+    found = {(cid, user): value for cid, user, _, value in rows}
+    assert 0 < len(found) == len(rows)
+    for cid, user, converter, value in rows:
+        assert converter in converters[cid] and user not in converters[cid]
+        assert value == similarity(user, converter) >= 0.5
+    for cid, own in converters.items():
+        best = {user: max((similarity(user, other) for other in own), default=0) for user in sites.keys() - own}
+        served = [found.get((cid, user), 0) >= value - 0.05 for user, value in best.items() if value >= 0.5]
+        assert sum(served) >= 0.95 * len(served) - 1
