@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinreach.llm.arrays import Lists, merged_spans, offsets_of, owners_of, ranges, run_offsets
-from kinreach.llm.batches import per_text, text_bytes
+from kinreach.llm.batches import BLOCK_BYTES, per_text, text_bytes
 from kinreach.llm.frames import private_name, stored
 from kinreach.llm.suffix_array import SuffixArray
 from kinreach.llm.words import NOT_SPACE_OR_PUNCTUATION, Words
@@ -51,7 +51,9 @@ def find_contamination(
     docs = docs.withColumns({"hit_spans": F.array().cast(_SPANS), "matches": F.array().cast(_MATCHES)})
     for number, items in enumerate(_item_blocks(benchmark, window_words, block_bytes)):
         docs = stored(docs) if number else docs
-        docs = docs.withColumn(found, per_text(partial(_search_shard, items), fields, F.col("hit_spans")))
+        # Shards are no smaller than the block, so that searching does not cost much more than building the arrays.
+        search, shard_bytes = partial(_search_shard, items), max(BLOCK_BYTES, items.text_bytes)
+        docs = docs.withColumn(found, per_text(search, fields, F.col("hit_spans"), block_bytes=shard_bytes))
         updated = {name: F.col(found)[name] for name in ("n_words", "n_hit", "hit_spans")}
         matches = F.sort_array(F.concat("matches", F.col(found)["matches"]))
         docs = docs.withColumns({**updated, "matches": matches}).drop(found)
@@ -74,6 +76,7 @@ class _Items(NamedTuple):
     text: np.ndarray  # per suffix
     start: np.ndarray  # per suffix: its first word
     width: np.ndarray  # per suffix: the words that a match needs
+    text_bytes: int
 
 
 def _item_blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> Iterator[_Items]:
@@ -88,7 +91,8 @@ def _item_blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> I
         widths = np.clip(words.counts, 1, window_words)
         suffixes = words.counts - widths + 1
         text, start = owners_of(suffixes), ranges(words.offsets[:-1], suffixes)
-        yield _Items(list(ids_by_text.values()), words.offsets, words.encoded(), text, start, widths[text])
+        item_ids = list(ids_by_text.values())
+        yield _Items(item_ids, words.offsets, words.encoded(), text, start, widths[text], len(words.data))
 
 
 def _words(texts: list[bytes]) -> Words:
