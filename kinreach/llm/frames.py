@@ -13,6 +13,8 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from kinreach.session import settings, shuffle_width
 from kinreach.storage.scratch import materialize
 
+BUCKETS_PER_TASK = 8
+
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -45,6 +47,12 @@ def bucket_count(docs: DataFrame, text_bytes_per_bucket: float) -> int:
     return max(math.ceil(total / text_bytes_per_bucket), shuffle_width(docs.sparkSession))
 
 
+def dealt(rows: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Deal numbered buckets to partitions in turn, so that each gets equally few at any scale."""
+    tasks = max(math.ceil(buckets / BUCKETS_PER_TASK), shuffle_width(rows.sparkSession))
+    return rows.withColumn(column, F.col(column).cast("int")).repartitionById(tasks, column)
+
+
 def literal(value: Any, data_type: DataType | str) -> Column:
     """Nested lists and dicts as a single constant."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

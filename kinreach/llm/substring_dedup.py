@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinreach.llm.arrays import merged_spans, repeated, run_offsets
-from kinreach.llm.batches import per_group, per_text, text_blocks, text_bytes
-from kinreach.llm.frames import bucket_count, private_name, row_key, stored, with_fields
+from kinreach.llm.batches import per_text, text_blocks, text_bytes
+from kinreach.llm.frames import bucket_count, dealt, private_name, row_key, stored, with_fields
 from kinreach.llm.words import Words, sliding, window_hashes
 
 BUCKET_BYTES = 6 * 2**20
@@ -59,7 +59,12 @@ def _repeated_spans(docs: DataFrame, window_words: int, minimiser_words: int, bu
 
     router = replace(router, crowded=_crowded_buckets(texts, router, bucket_bytes))
     parcels = texts.mapInArrow(router.pack, "bucket long, origins binary, strings binary")
-    spans = per_group(parcels.groupBy("bucket"), router.count, "id_hash long, text_hash long, start int, end int")
+
+    def count(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return router.count(bucket)
+
+    buckets = dealt(parcels, "bucket", router.buckets).groupBy("bucket")
+    spans = buckets.applyInArrow(count, "id_hash long, text_hash long, start int, end int")
     per_row = spans.groupBy(F.struct("id_hash", "text_hash").alias("key"))
     return stored(per_row.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
@@ -105,22 +110,33 @@ class _Router:
                     }
                 )
 
-    def count(self, parcels: pa.Table) -> pa.Table:
-        """The spans of a bucket's repeated windows. Sorting their hashes finds them, and their bytes confirm it."""
+    def count(self, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The spans of a bucket's repeated windows. A string that comes again is reported at once and not kept."""
         expand = zstandard.ZstdDecompressor().decompress
-        origins = np.frombuffer(b"".join(map(expand, parcels["origins"].to_pylist())), _ORIGIN)
-        words = Words(b"\n".join(map(expand, parcels["strings"].to_pylist())).split(b"\n"))
+        numbers: dict[bytes, int] = {}
+        kept, came_again = [], set()
+        for batch in parcels:
+            origins = np.frombuffer(b"".join(map(expand, batch["origins"].to_pylist())), _ORIGIN)
+            number, is_new = _numbered(b"\n".join(map(expand, batch["strings"].to_pylist())).split(b"\n"), numbers)
+            kept.append(origins[is_new])
+            came_again.update(number[~is_new].tolist())
+            yield _spans(origins[~is_new])
+        origins = np.concatenate(kept)
+        origins["known"][list(came_again)] = True
+        yield _spans(origins[origins["known"]])
+        yield _spans(self._repeated_parts(Words(list(numbers)), origins))
+
+    def _repeated_parts(self, words: Words, origins: np.ndarray) -> np.ndarray:
+        """The runs of repeated windows in those distinct strings that do not repeat as a whole."""
         string, first = words.windows(self.window_words)
-        confirmed = _equal_to_another(words, first, self.window_words)
-        string, first = string[confirmed], first[confirmed]
-
+        found = _equal_to_another(words, first, self.window_words) & ~origins["known"][string]
+        string, first = string[found], first[found]
         runs = run_offsets(string, first - np.arange(len(first)))
         string, first = string[runs[:-1]], first[runs[:-1]]
-        spans = origins[string]
-        spans["start"] += first - words.offsets[string]
-        spans["end"] = spans["start"] + np.diff(runs) + self.window_words - 1
-        spans = np.concatenate([spans[~spans["known"]], origins[origins["known"]]])
-        return pa.table({name: spans[name].copy() for name in _SPAN_COLUMNS})
+        parts = origins[string]
+        parts["start"] += first - words.offsets[string]
+        parts["end"] = parts["start"] + np.diff(runs) + self.window_words - 1
+        return parts
 
     def _super_kmers(self, words: Words) -> tuple[np.ndarray, ...]:
         """The bucket, text, first word and number of words of each super-k-mer, ordered by bucket."""
@@ -144,18 +160,27 @@ class _Router:
         words = Words([b" ".join(text.split()) for text in texts])
         bucket, text, first, width = self._super_kmers(words)
         strings = words.passages(first, width)
-        senders: dict[bytes, int] = {}
-        sender = np.array([senders.setdefault(string, number) for number, string in enumerate(strings)], np.int64)
-        sends = sender == np.arange(len(strings))
+        number, sends = _numbered(strings, {})
 
         origins = np.empty(len(strings), _ORIGIN)
         origins["id_hash"], origins["text_hash"] = rows["id_hash"].to_numpy()[text], rows["text_hash"].to_numpy()[text]
         origins["start"] = first - words.offsets[text]
         origins["end"] = origins["start"] + width
-        origins["known"] = repeated(sender)
+        origins["known"] = repeated(number)
         bucket = np.where(sends, bucket, (origins["id_hash"] ^ origins["text_hash"]) % self.buckets)
         order = np.argsort(bucket, kind="stable")
-        return bucket[order], origins[order], [strings[number] if sends[number] else b"" for number in order.tolist()]
+        return bucket[order], origins[order], [strings[row] if sends[row] else b"" for row in order.tolist()]
+
+
+def _numbered(strings: list[bytes], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Enter strings into a numbering of distinct strings. Returns their numbers, and which of them were new."""
+    highest = len(numbers) - 1
+    number = np.array([numbers.setdefault(string, len(numbers)) for string in strings], np.int64)
+    return number, np.diff(np.maximum.accumulate(np.append(highest, number))) > 0
+
+
+def _spans(origins: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: origins[name].copy() for name in _SPAN_COLUMNS})
 
 
 def _equal_to_another(words: Words, first: np.ndarray, width: int) -> np.ndarray:
