@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 from kinreach.llm.frames import private_name, row_key, stored, with_fields
 from kinreach.llm.partenum import PartEnum
 from kinreach.llm.set_links import BLOCK_SHINGLES, all_links, spanning_links
-from kinreach.llm.shingle_sets import signed_sets, text_digest
+from kinreach.llm.shingle_sets import SHARD_BYTES, signed_sets, text_digest
 from kinreach.operators.components import component_roots
 from kinreach.operators.joins import splittable_join
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """``block_shingles`` bounds the work of one comparison task and changes no result."""
+    """``shard_bytes`` and ``block_shingles`` bound what a worker signs and compares at once. They change no result."""
 
     shingle_words: int = 5
     scheme: PartEnum = PartEnum(percent=80)
+    shard_bytes: int = SHARD_BYTES
     block_shingles: int = BLOCK_SHINGLES
 
     def components(self, docs: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ class JaccardJoin:
         A text is named by ``class_id``, the least doc_id that has it. The first table has ``class_id`` <=
         ``other_class_id`` and their ``similarity``, the second ``doc_id`` and ``class_id``.
         """
-        sets, members = signed_sets(docs, self.scheme, self.shingle_words), _members(docs)
+        sets, members = signed_sets(docs, self.scheme, self.shingle_words, self.shard_bytes), _members(docs)
         classes = members.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
         classes = stored(classes.join(sets.select("digest", "node", "n_shingles"), "digest"))
         links = all_links(sets, self.scheme, self.block_shingles)
@@ -66,7 +67,7 @@ class JaccardJoin:
 
     def _labels(self, docs: DataFrame) -> DataFrame:
         """Per row key: the size of its set, its component, and whether it ``is_first`` there."""
-        sets = signed_sets(docs, self.scheme, self.shingle_words)
+        sets = signed_sets(docs, self.scheme, self.shingle_words, self.shard_bytes)
         roots = component_roots(stored(spanning_links(sets, self.scheme, self.block_shingles)))
         texts = sets.join(roots, "node", "left").select("digest", "n_shingles", F.nvl("root", "node").alias("root"))
         members = stored(splittable_join(_members(docs), texts, ["digest"]))

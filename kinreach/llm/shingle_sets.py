@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from kinreach.llm.arrays import Lists, offsets_of, run_offsets, scaled
 from kinreach.llm.batches import per_group, text_bytes
-from kinreach.llm.frames import bucket_count, stored
+from kinreach.llm.frames import bucket_count, dealt, stored
 from kinreach.llm.partenum import PartEnum
 from kinreach.llm.words import Words, window_hashes
 
 SHARD_BYTES = 4 * 2**20
 
-_REPORT = "bucket long, shard long, keys array<int>, counts array<int>"
-_REPLY = "shard long, keys array<long>, counts array<long>"
+_REPORT = "bucket long, shard int, keys array<int>, counts array<int>"
+_REPLY = "shard int, keys array<long>, counts array<long>"
 _SETS = "digest binary, n_shingles long, shingles array<long>, prefix array<long>, commonness double"
 
 
@@ -32,16 +32,18 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(text_bytes(), 256)).alias("digest")
 
 
-def signed_sets(docs: DataFrame, scheme: PartEnum, shingle_words: int) -> DataFrame:
+def signed_sets(docs: DataFrame, scheme: PartEnum, shingle_words: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """A stored table with the ``digest``, ``n_shingles`` and a unique ``node`` number of each distinct text.
 
     Texts that may have a partner also get their ``shingles``, the shared signatures of their ``prefix``, and its
     ``commonness``, which is highest for the text from which a group of near copies was made.
     """
-    counter = _SignatureCounter(scheme, shingle_words, bucket_count(docs, SHARD_BYTES))
+    counter = _SignatureCounter(scheme, shingle_words, bucket_count(docs, shard_bytes))
     texts = docs.select(F.pmod(F.xxhash64(text_bytes()), counter.buckets).alias("shard"), text_digest(), text_bytes())
-    shards = texts.mapInArrow(_without_copies, texts.schema).groupBy("shard")
-    replies = per_group(shards, counter.report, _REPORT).groupBy("bucket").applyInArrow(_reply, _REPLY)
+    texts = dealt(texts.mapInArrow(_without_copies, texts.schema), "shard", counter.buckets)
+    shards = texts.dropDuplicates(["shard", "digest"]).groupBy("shard")
+    reports = dealt(per_group(shards, counter.report, _REPORT), "bucket", counter.buckets)
+    replies = dealt(reports.groupBy("bucket").applyInArrow(_reply, _REPLY), "shard", counter.buckets)
     answered = shards.cogroup(replies.groupBy("shard"))
     sets = answered.applyInArrow(lambda shard, told: counter.choose_prefixes(shard, told), _SETS)
     return stored(sets.withColumn("node", F.monotonically_increasing_id()))
@@ -74,7 +76,7 @@ class _SignatureCounter:
 
     def report(self, shard: pa.Table) -> pa.Table:
         """A row per bucket with the counts of this shard's signatures."""
-        sets = shingle_sets(_first_copies(shard)["text"].to_pylist(), self.shingle_words)
+        sets = shingle_sets(shard["text"].to_pylist(), self.shingle_words)
         keys, counts = np.unique(self._keys(self.scheme.sign(sets).values), return_counts=True)
         offsets = run_offsets(keys >> 32)
         return pa.table(
@@ -88,7 +90,6 @@ class _SignatureCounter:
 
     def choose_prefixes(self, shard: pa.Table, replies: pa.Table) -> pa.Table:
         """Sign the shard's texts once more, now with the counts of the whole corpus at hand."""
-        shard = _first_copies(shard)
         sets = shingle_sets(shard["text"].to_pylist(), self.shingle_words)
         signatures = self.scheme.sign(sets)
         keys, place, counts = np.unique(self._keys(signatures.values), return_inverse=True, return_counts=True)
@@ -129,9 +130,6 @@ def _reply(reports: pa.Table) -> pa.Table:
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop equal texts before the shuffle, so that a large group of copies does not flood its shard."""
-    return map(_first_copies, batches)
-
-
-def _first_copies(texts: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
-    return texts.take(pc.index_in(pc.unique(texts["digest"]), texts["digest"]))
+    """Drop a batch's equal texts before the shuffle, so that a large group of copies does not flood its shard."""
+    for texts in batches:
+        yield texts.take(pc.index_in(pc.unique(texts["digest"]), texts["digest"]))
