@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from kinreach.llm.arrays import Lists, ranges
 from kinreach.llm.batches import per_group
-from kinreach.llm.frames import stored
+from kinreach.llm.frames import dealt, stored
 from kinreach.llm.partenum import PartEnum
 from kinreach.operators.joins import splittable_join
+from kinreach.session import shuffle_width
 
 BLOCK_SHINGLES = 400_000
+# Blocks shrink by up to this factor if partitions would otherwise stay idle.
+MAX_SHRINKING = 10
 # Every set weighs this much more than its shingles, which also bounds the number of tiny sets in a block.
 SET_OVERHEAD = 200
 
@@ -27,7 +30,7 @@ SET_OVERHEAD = 200
 def all_links(sets: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
     """Every pair of similar sets once, as nodes ``high`` > ``low`` with the size of their ``overlap``."""
     members = _cell_members(sets).withColumn("in_core", F.lit(False))
-    tiles = _tiles(members, sets, block_shingles)
+    tiles = _tiles(members, sets, _block_size(members, block_shingles))
     return per_group(tiles, _TileJoin(scheme).pairs, "high long, low long, overlap long").distinct()
 
 
@@ -39,6 +42,7 @@ def spanning_links(sets: DataFrame, scheme: PartEnum, block_shingles: int) -> Da
     text so takes linear work.
     """
     members = _cell_members(sets)
+    block_shingles = _block_size(members, block_shingles)
     core = _cores(members, sets, scheme, block_shingles)
     members = members.join(core, ["cell", "node"], "left").withColumn("in_core", F.col("hub").isNotNull())
     forests = per_group(_tiles(members, sets, block_shingles), _TileJoin(scheme).forest, "high long, low long")
@@ -62,6 +66,12 @@ def _cell_members(sets: DataFrame) -> DataFrame:
     return stored(cells.select("cell", "node").distinct().join(weighed, "node"))
 
 
+def _block_size(members: DataFrame, largest: int) -> int:
+    """A partition's fair share of all the weight, as far as the limits allow."""
+    share = (members.agg(F.sum("weight")).first()[0] or 0) // shuffle_width(members.sparkSession)
+    return min(largest, max(share, largest // MAX_SHRINKING, 1))
+
+
 def _cores(members: DataFrame, sets: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
     """A stored table of the members of large cells that are similar to their cell's ``hub``."""
     hub = F.max_by("node", F.struct("commonness", "node")).alias("hub")
@@ -89,11 +99,14 @@ def _tiles(members: DataFrame, sets: DataFrame, block_shingles: int) -> GroupedD
         "cell",
         "node",
         "shingles",
+        (outer + inner).alias("blocks"),
         F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)).alias("other"),
     )
     tile = {"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")}
-    return placed.withColumns(tile).groupBy("cell", *tile)
+    tasks = shuffle_width(sets.sparkSession)
+    task = F.pmod(F.hash("cell") + F.col("first_block") * F.col("blocks") + F.col("second_block"), tasks)
+    return dealt(placed.withColumns(tile).withColumn("task", task), "task", tasks).groupBy("task", "cell", *tile)
 
 
 def _shingles(sets: DataFrame) -> DataFrame:
