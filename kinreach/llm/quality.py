@@ -86,17 +86,19 @@ def calibrate(measured: DataFrame, prior: Bands = Bands()) -> Bands:
 
 
 def judge_quality(measured: DataFrame, bands: Bands = Bands()) -> DataFrame:
-    """Add ``kept`` and, for the other rows, the first rule that they fail as ``reason``. A ratio at a limit passes."""
+    """Add ``flaw``, the first limit that a text breaks, and ``kept`` if it has none and passes the base rules.
+
+    A ratio exactly at a limit passes, and an empty text has no flaw.
+    """
     lower, upper = bands.limits(F.col("n_bytes"))
     chunk_limits = bands.limits(F.lit(CHUNK_BYTES))
     odd_chunks = F.size(F.filter("chunk_ratios", lambda ratio: ~ratio.between(*chunk_limits)))
-    reason = (
-        F.when(F.col("base_failed"), "base_rules")
-        .when(F.col("ratio") < lower, "repetitive")
+    flaw = (
+        F.when(F.col("ratio") < lower, "repetitive")
         .when(F.col("ratio") > upper, "incompressible")
         .when(odd_chunks > bands.max_odd_chunk_share * F.size("chunk_ratios"), "odd_chunks")
     )
-    return measured.withColumn("reason", reason).withColumn("kept", F.isnull("reason"))
+    return measured.withColumn("flaw", flaw).withColumn("kept", F.isnull("flaw") & ~F.col("base_failed"))
 
 
 def _band(length: Column) -> Column:

@@ -105,7 +105,7 @@ def compression_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     measured = stored(measure_quality(read_documents(spark, sf_dir).select("doc_id", "text")).drop("text"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(measured, calibrate(measured))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "ratio", "reason")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "ratio", "flaw")
 
 
 def hash_tree_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -40,12 +40,12 @@ def test_base_measures_are_exact(spark):
 def test_bands_reject_repetitive_and_random_text_at_any_length_and_keep_prose(spark, good_texts):
     cases = [(log_lines(count), "repetitive") for count in (30, 3000)]
     cases += [(noise(words), "incompressible") for words in (60, 6000)]
-    cases += [(f"{noise(400)}\n{log_lines(300)}", "odd_chunks"), ("too short", "base_rules")]
+    cases += [(f"{noise(400)}\n{log_lines(300)}", "odd_chunks")]
     cases += [(text, None) for text in good_texts]
     measured = measure_quality(documents(spark, enumerate(text for text, _ in cases)))
     for bands in (Bands(), calibrate(measured)):
-        verdicts = judge_quality(measured, bands).select("doc_id", "reason", "kept")
-        assert_same_rows(verdicts, [(number, reason, reason is None) for number, (_, reason) in enumerate(cases)])
+        verdicts = judge_quality(measured, bands).select("doc_id", "flaw", "kept")
+        assert_same_rows(verdicts, [(number, flaw, flaw is None) for number, (_, flaw) in enumerate(cases)])
 
 
 def test_calibration_follows_distinct_texts_but_not_copies(spark):

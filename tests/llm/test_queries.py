@@ -62,7 +62,7 @@ def test_just_the_documents_with_credentials_change(spark, sample_archive, docs)
 
 
 def test_compression_quality(spark, sample_archive, docs):
-    found = queries.compression_quality(spark, sample_archive).drop("kept", "ratio", "reason")
+    found = queries.compression_quality(spark, sample_archive).drop("kept", "ratio", "flaw")
     assert_same_rows(found, [(doc_id, *brute_force.base_measures(doc["text"])) for doc_id, doc in docs.items()])
 
 

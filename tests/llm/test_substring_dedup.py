@@ -5,6 +5,7 @@ import pytest
 from kinreach.llm import substring_dedup
 from kinreach.llm.substring_dedup import remove_repeated_passages
 from kinreach.llm.words import Words
+from kinreach.session import settings
 from tests.llm import brute_force
 from tests.llm.corpora import LONG_ROW, ODD_ROWS, documents, edited, prose, with_clutter, words_of
 from tests.support import assert_same_rows
@@ -22,10 +23,13 @@ def summary(cut) -> list[tuple]:
     return [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in cut.collect()]
 
 
-@pytest.mark.parametrize(("window", "minimiser", "bucket_bytes"), [(35, 6, 2**22), (35, 6, 4000), (4, 4, 2**14)])
-def test_removal_is_exact_however_windows_are_routed(spark, window, minimiser, bucket_bytes):
-    cut = remove_repeated_passages(documents(spark, corpus()), window, minimiser, bucket_bytes)
-    assert_same_rows(summary(cut), brute_force.without_repeats(corpus(), window))
+@pytest.mark.parametrize(
+    "window, minimiser, bucket_bytes, batch_rows", [(35, 6, 2**22, 1000), (35, 6, 4000, 5), (4, 4, 2**14, 1000)]
+)
+def test_removal_is_exact_however_windows_are_routed(spark, window, minimiser, bucket_bytes, batch_rows):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        cut = remove_repeated_passages(documents(spark, corpus()), window, minimiser, bucket_bytes)
+        assert_same_rows(summary(cut), brute_force.without_repeats(corpus(), window))
 
 
 def test_a_passage_is_found_at_the_end_of_a_very_long_text(spark):
