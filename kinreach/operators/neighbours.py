@@ -4,8 +4,7 @@ A user's *sketch* holds the first of their sites under each of several random or
 made per cookie and no user's sites are ever gathered. Short runs of a sketch are small samples of the user's sites,
 and similar users are very likely to draw a sample in common. Of the converters who drew a sample, only the one with
 the fewest sites stands for it, since that one owes most to it. A user therefore has a bounded number of candidates,
-however popular their sites are. The candidates' similarities are exact; the search misses the best one for well under
-one user in a hundred on the sample archives.
+however popular their sites are. Their similarities are exact, but now and then the best converter is not among them.
 """
 
 from collections.abc import Sequence
