@@ -17,7 +17,7 @@ from kinreach.operators.bounded import listed, listed_values, local_table, per_c
 from kinreach.operators.features import MODEL_FEATURES
 from kinreach.schemas import DOUBLE, INT, STRING, struct_of
 from kinreach.session import side_by_side
-from kinreach.storage.folders import Folder, partition_name, partition_value
+from kinreach.storage.folders import FINISHED_MARKER, Folder, partition_name
 from kinreach.storage.scratch import materialize
 
 # The objective is the mean log loss plus this times the sum of the squared weights.
@@ -72,19 +72,20 @@ def forest_scores(training_rows: DataFrame, model_folder: Folder) -> DataFrame:
 
 
 def train_forests(table_profiles: DataFrame, root: Folder) -> None:
-    """Save a forest for each campaign whose stored ``profiles`` have both labels, in a new folder."""
+    """Save a forest for each campaign whose stored ``profiles`` have both labels, and mark the folder as finished."""
 
-    def train(cid: str, path: str) -> None:
+    def train(cid: str) -> None:
         examples = _weighted_examples(table_profiles, cid).select("label", "rows", _plain_vector())
-        _forest().fit(examples).save(f"{path}/{partition_name('cid', cid)}")
+        (root / partition_name("cid", cid)).write_once(_forest().fit(examples).save)
 
     cids = _trainable_campaigns(table_profiles)
-    root.write_once(lambda path: side_by_side(root.spark, [partial(train, cid, path) for cid in cids]))
+    side_by_side(root.spark, [partial(train, cid) for cid in cids])
+    root.write_json(FINISHED_MARKER, cids)
 
 
 def forest_campaigns(root: Folder) -> list[str]:
     """The campaigns that have a saved forest."""
-    return [partition_value(folder.name) for folder in root.require_finished().glob("cid=*")]
+    return root.require_finished().read_json(FINISHED_MARKER)
 
 
 def forest_chances(campaign_profiles: DataFrame, root: Folder) -> DataFrame:
