@@ -26,6 +26,8 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
     bounds = run_offsets(starts // block_bytes).tolist()
     for rows in map(slice, bounds, bounds[1:]):
         yield rows, texts[rows].to_pylist()
+        # Workers are reused, so what Arrow's allocator holds on to would add to the peak of every later job.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(

@@ -68,7 +68,7 @@ class JaccardJoin:
     def _labels(self, docs: DataFrame) -> DataFrame:
         """Per row key: the size of its set, its component, and whether it ``is_first`` there."""
         sets = signed_sets(docs, self.scheme, self.shingle_words, self.shard_bytes)
-        roots = component_roots(stored(spanning_links(sets, self.scheme, self.block_shingles)))
+        roots = component_roots(spanning_links(sets, self.scheme, self.block_shingles))
         texts = sets.join(roots, "node", "left").select("digest", "n_shingles", F.nvl("root", "node").alias("root"))
         members = stored(splittable_join(_members(docs), texts, ["digest"]))
         place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")

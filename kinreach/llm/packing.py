@@ -20,7 +20,10 @@ from kinreach.llm.arrays import offsets_of, run_offsets
 from kinreach.llm.batches import per_group
 from kinreach.llm.bins import best_fit_decreasing, lower_bound
 from kinreach.llm.frames import private_name, stored, with_fields
+from kinreach.session import settings
 
+# Storing the pieces is what runs the tokenizer, whose workers need their memory for the word cache.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _PLACES = "item long, length long, sequence_id long, offset long, partition long, bound long, gap long, is_full boolean"
 
 
@@ -48,7 +51,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, partition_pieces: int = 50_000
     above ``capacity`` is an error. Exchanges stop early once they save nothing.
     """
     item, place = private_name("item"), private_name("place")
-    pieces = stored(pieces.withColumn(item, F.monotonically_increasing_id()))
+    with settings(pieces.sparkSession, _SMALL_BATCHES):
+        pieces = stored(pieces.withColumn(item, F.monotonically_increasing_id()))
     items = pieces.select(F.col(item).alias("item"), F.col("length").cast("long"), F.col(item).alias("sequence_id"))
     length, certified = F.col("length"), F.col("is_full") | (F.col("gap") == 0)
     misfits = F.count("*") - F.count_if(length.between(1, capacity))

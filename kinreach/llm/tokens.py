@@ -18,7 +18,7 @@ from kinreach.llm.batches import text_blocks, text_bytes
 from kinreach.llm.words import Words
 
 ID_BYTES = 4
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 4 * 2**20
 CACHE_BYTES = 96 * 2**20
 
 _BYTES_PER_CACHE_ENTRY = 130
