@@ -16,6 +16,10 @@ from kinreach.llm.queries import read_benchmark, read_documents, tokenizer_path
 from kinreach.llm.secret_examples import starter_findings
 from kinreach.llm.secret_scan import redact_secrets, train_secret_forest
 from kinreach.llm.tokens import token_pieces
+from kinreach.session import settings
+
+# By the last stage the executors have grown, and the tokenizer's word cache needs the memory that is left.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +51,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Pieces keep their token ``ids`` and get a checksum of them, and ``assemble_sequences`` puts them together.
     """
-    packed = pack(token_pieces(docs, tokenizer_path())).pieces.withColumn("ids_crc32", F.crc32("ids"))
+    with settings(spark, SMALL_BATCHES):
+        packed = pack(token_pieces(docs, tokenizer_path())).pieces.withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
