@@ -26,8 +26,11 @@ CHUNK_BYTES = 2048
 # Length bands are half an octave wide and reach beyond the longest string that Spark can hold.
 BANDS_PER_OCTAVE = 2
 BANDS = 32 * BANDS_PER_OCTAVE
-# In calibration, the built-in ratio of a band counts as this many documents.
+# In calibration, the built-in values of a band count as this many documents.
 PRIOR_DOCUMENTS = 30
+# The usual limit for outliers (Iglewicz and Hoaglin, 1993), and the distance of a normal distribution's quartiles.
+OUTLIER_DEVIATIONS = 3.5
+DEVIATIONS_BETWEEN_QUARTILES = 1.349
 
 _SYMBOLS = byte_class(rb"[#*$%&|<>]")
 _FIRST_BYTES_IN_WORDS = byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]")
@@ -37,23 +40,32 @@ _MEASURES = (
 )
 
 
+def _middle_length(band: int) -> float:
+    return 2 ** ((band + 0.5) / BANDS_PER_OCTAVE)
+
+
 def _prose_ratio(band: int) -> float:
     """A curve through the usual ratios of prose in Latin script: 0.68 at 256 bytes, 0.47 at 4 KB, 0.40 at 64 KB."""
-    length = 2 ** ((band + 0.5) / BANDS_PER_OCTAVE)
+    length = _middle_length(band)
     return 0.37 + 2.7 * length**-0.4 + 9 / length
 
 
+def _least_margin(band: int) -> float:
+    """What style and chance do to the ratio of sound prose: 18% at 256 bytes, 8% at 4 KB, 6% at 64 KB."""
+    return 0.05 + 2 * _middle_length(band) ** -0.5
+
+
 class Bands(NamedTuple):
-    """A ratio must lie between ``lower`` and ``upper`` times the ``typical`` one of its length band."""
+    """A ratio may fall short of its length band's ``typical`` one by that band's margin, or be ``upper`` times it."""
 
     typical: tuple[float, ...] = tuple(map(_prose_ratio, range(BANDS)))
-    lower: float = 0.5
+    margins: tuple[float, ...] = (0.5,) * BANDS
     upper: float = 1.25
     max_odd_chunk_share: float = 0.4
 
     def limits(self, length: Column) -> tuple[Column, Column]:
-        typical = F.get(literal(self.typical, "array<double>"), _band(length))
-        return typical * self.lower, typical * self.upper
+        typical, margin = (F.get(literal(row, "array<double>"), _band(length)) for row in (self.typical, self.margins))
+        return typical * (1 - margin), typical * self.upper
 
 
 def measure_quality(docs: DataFrame) -> DataFrame:
@@ -72,17 +84,23 @@ def measure_quality(docs: DataFrame) -> DataFrame:
 
 
 def calibrate(measured: DataFrame, prior: Bands = Bands()) -> Bands:
-    """Move each band's typical ratio towards the median of the corpus, the further the more texts the band has.
+    """Move each band towards the median and the spread of the corpus, the further the more texts the band has.
 
-    Copies count once, and texts that fail the base rules or the prior limits do not count, so that a flood of junk
-    cannot pass for the norm. Ratios are rounded to three decimals, which keeps the exact medians cheap.
+    The margin reaches to where ratios become outliers, but never beyond the prior one. It has a least width, because
+    a band full of near copies shows no spread. Copies count once, and texts that fail the base rules or the prior
+    limits do not count, so that a flood of junk cannot pass for the norm. Ratios are rounded to three decimals, which
+    keeps the exact quartiles cheap. Scripts compress differently, so calibrate and judge each one on its own.
     """
     sound = measured.where(~F.col("base_failed") & F.col("ratio").between(*prior.limits(F.col("n_bytes"))))
     texts = sound.select("text_hash", _band(F.col("n_bytes")).alias("band"), F.round("ratio", 3).alias("ratio"))
-    typical = list(prior.typical)
-    for band, count, median in texts.distinct().groupBy("band").agg(F.count("*"), F.median("ratio")).collect():
-        typical[band] = (count * median + PRIOR_DOCUMENTS * typical[band]) / (count + PRIOR_DOCUMENTS)
-    return prior._replace(typical=tuple(typical))
+    quartiles = texts.distinct().groupBy("band").agg(F.count("*"), F.percentile("ratio", [0.25, 0.5, 0.75]))
+    typical, margins = list(prior.typical), list(prior.margins)
+    for band, count, (low, median, high) in quartiles.collect():
+        trust = count / (count + PRIOR_DOCUMENTS)
+        margin = OUTLIER_DEVIATIONS * (high - low) / DEVIATIONS_BETWEEN_QUARTILES / median
+        typical[band] += trust * (median - typical[band])
+        margins[band] -= trust * max(margins[band] - max(margin, _least_margin(band)), 0)
+    return prior._replace(typical=tuple(typical), margins=tuple(margins))
 
 
 def judge_quality(measured: DataFrame, bands: Bands = Bands()) -> DataFrame:

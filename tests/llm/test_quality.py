@@ -58,6 +58,27 @@ def test_calibration_follows_distinct_texts_but_not_copies(spark):
     assert typical([7] * 3000) == pytest.approx(Bands().typical[20], abs=0.005)
 
 
+def test_margins_follow_the_spread_of_a_band_but_neither_vanish_nor_outgrow_the_prior(spark):
+    def margin(deviation: float, prior: Bands = Bands()) -> float:
+        draw = random.Random(0)
+        rows = [(text_hash, 1100, draw.gauss(0.5, deviation), False) for text_hash in range(6000)]
+        measured = frame(spark, "text_hash long, n_bytes long, ratio double, base_failed boolean", rows)
+        return calibrate(measured, prior).margins[20]
+
+    assert margin(0.03) == pytest.approx(3.5 * 0.03 / 0.5, abs=0.01)
+    assert 0.1 < margin(0.0) < 0.12
+    assert margin(0.1, Bands(margins=(0.3,) * len(Bands().margins))) == 0.3
+
+
+def test_calibrated_bands_reject_padded_prose_that_the_built_in_ones_pass(spark):
+    padded = " |----| ".join(prose(0, 90).split())
+    texts = [padded, *(prose(seed, 200) for seed in range(1, 1000))]
+    measured = measure_quality(documents(spark, enumerate(texts)))
+    assert judge_quality(measured).where("NOT kept").isEmpty()
+    rejected = judge_quality(measured, calibrate(measured)).where("NOT kept")
+    assert_same_rows(rejected.select("doc_id", "flaw"), [(0, "repetitive")])
+
+
 def test_an_empty_table_stays_empty_and_keeps_the_built_in_bands(spark):
     measured = measure_quality(documents(spark, []))
     assert calibrate(measured) == Bands() and judge_quality(measured).collect() == []
