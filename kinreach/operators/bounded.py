@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,18 +40,23 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: Stru
 
 
 def small_table(rows: DataFrame) -> DataFrame:
-    """Compute a lookup table once. It is broadcast if it proves small, and else stored and joined like any other."""
-    head = rows.limit(MAX_LISTED_ROWS + 1).toArrow()
-    if head.num_rows > MAX_LISTED_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    """Fix the rows of a lookup table. It is broadcast if it proves small, and else stored and joined like any other.
+
+    The task that gathers the first rows measures them. It sends each in a list, which stays empty unless all fit.
+    """
+    head = rows.limit(MAX_LISTED_ROWS + 1).coalesce(1).withColumn("_task", F.spark_partition_id())
+    count, size = (total.over(Window.partitionBy("_task")) for total in (F.count("*"), F.sum(_row_bytes(rows))))
+    fits = (count <= MAX_LISTED_ROWS) & (size <= MAX_BROADCAST_BYTES)
+    envelopes = head.select(F.array_repeat(F.struct(*rows.columns), fits.cast("int"))).toArrow()[0].combine_chunks()
+    sent = envelopes.flatten()
+    if len(sent) < len(envelopes):
         return materialize(rows)
-    return _from_arrow(rows.sparkSession, head, rows.schema)
+    return _from_arrow(rows.sparkSession, pa.Table.from_struct_array(sent), rows.schema)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a stored table and say whether every executor can hold a copy."""
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    size = rows.select(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    return (rows.select(F.sum(_row_bytes(rows))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def per_campaign(rows: DataFrame, cids: Sequence[str], column: str = "cid") -> DataFrame:
@@ -62,6 +67,11 @@ def per_campaign(rows: DataFrame, cids: Sequence[str], column: str = "cid") -> D
     return rows.withColumn(column, F.explode(F.lit(list(cids)).cast("array<string>")))
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    return F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns)
+
+
 def _from_arrow(spark: SparkSession, table: pa.Table, schema: StructType) -> DataFrame:
     rows = spark.createDataFrame(table, schema)
     return F.broadcast(rows) if table.num_rows and table.nbytes <= MAX_BROADCAST_BYTES else rows

@@ -99,6 +99,23 @@ def test_tables_beyond_the_bound_are_neither_cut_nor_broadcast(spark, monkeypatc
         bounded.listed(spark.range(7))
 
 
+def test_a_few_wide_rows_are_measured_before_they_are_fetched(spark, monkeypatch):
+    wide = spark.range(20).select("id", F.repeat(F.lit("x"), 10_000).alias("text"), F.struct("id").alias("nested"))
+    fetched, fetch = [], type(wide).toArrow
+
+    def recording_fetch(rows):
+        fetched.append(fetch(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(wide), "toArrow", recording_fetch)
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 50_000)
+    assert sorted(bounded.small_table(wide).collect()) == wide.collect()
+    assert fetched[-1].nbytes < 1000
+    for few in (wide.where("id < 3"), wide.where("id < 0")):
+        small = bounded.small_table(few)
+        assert sorted(small.collect()) == few.collect() and not small.inputFiles()
+
+
 @pytest.mark.parametrize("ranges", [1, 8, 37])
 def test_top_ranked_equals_a_window_over_whole_groups(spark, ranges):
     random, sizes = Random(0), {"cut": 700, "one": 1, "all": 10**10}
