@@ -7,6 +7,7 @@ cut into *blocks*, and every task compares just two blocks, a *tile*.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ BLOCK_SHINGLES = 400_000
 MAX_SHRINKING = 10
 # Every set weighs this much more than its shingles, which also bounds the number of tiny sets in a block.
 SET_OVERHEAD = 200
+# A cell gets at most this many hubs, one after the other. The members that are left then are compared in tiles.
+MAX_HUBS = 8
+
+_ROUNDING_SLACK = 1e-9
 
 
 def all_links(sets: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
@@ -38,15 +43,17 @@ def spanning_links(sets: DataFrame, scheme: PartEnum, block_shingles: int) -> Da
     """Edges ``high`` > ``low`` that connect the same nodes as ``all_links`` but are far fewer.
 
     The members of a large cell are first compared with its most typical one. Those that are similar to this hub form
-    the *core*: they are connected already and are never compared with each other. A huge group of near copies of one
-    text so takes linear work.
+    a *core*: they are connected already and are never compared with each other. If many others remain, they get a hub
+    of their own. Huge groups of near copies so take linear work, also when several of them share a cell.
     """
     members = _cell_members(sets)
     block_shingles = _block_size(members, block_shingles)
-    core = _cores(members, sets, scheme, block_shingles)
-    members = members.join(core, ["cell", "node"], "left").withColumn("in_core", F.col("hub").isNotNull())
-    forests = per_group(_tiles(members, sets, block_shingles), _TileJoin(scheme).forest, "high long, low long")
-    spokes = core.select(F.greatest("node", "hub").alias("high"), F.least("node", "hub").alias("low"))
+    measured = reduce(DataFrame.union, _hub_layers(members, sets, scheme, block_shingles))
+    cores = measured.where("in_core")
+    rest = members.join(cores, ["cell", "node"], "left_anti").select("cell", "node", "weight", F.lit(False))
+    tiles = _tiles(stored(_borders(measured, scheme).union(rest)), sets, block_shingles)
+    forests = per_group(tiles, _TileJoin(scheme).forest, "high long, low long")
+    spokes = cores.select(F.greatest("node", "hub").alias("high"), F.least("node", "hub").alias("low"))
     return forests.unionByName(spokes.where(F.col("high") > F.col("low")))
 
 
@@ -72,26 +79,55 @@ def _block_size(members: DataFrame, largest: int) -> int:
     return min(largest, max(share, largest // MAX_SHRINKING, 1))
 
 
-def _cores(members: DataFrame, sets: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
-    """A stored table of the members of large cells that are similar to their cell's ``hub``."""
+def _hub_layers(members: DataFrame, sets: DataFrame, scheme: PartEnum, block_shingles: int) -> Iterator[DataFrame]:
+    """Take one core after another out of each large cell, as long as both it and the rest outweigh a block."""
+    in_core = F.col("in_core")
+    for _ in range(MAX_HUBS):
+        yield (layer := _around_hubs(members, sets, scheme, block_shingles))
+        sides = layer.groupBy("cell").agg(F.least(_weight_of(in_core), _weight_of(~in_core)).alias("lighter"))
+        promising = sides.where(F.col("lighter") > block_shingles)
+        if promising.isEmpty():
+            return
+        members = splittable_join(layer.where(~in_core), promising, ["cell"], "left_semi").select(members.columns)
+
+
+def _around_hubs(members: DataFrame, sets: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
+    """A stored table of the members of large cells, their Jaccard ``distance`` to the ``hub``, and ``in_core``."""
     hub = F.max_by("node", F.struct("commonness", "node")).alias("hub")
     large = members.groupBy("cell").agg(hub, F.sum("weight").alias("load")).where(F.col("load") > block_shingles)
     spokes = splittable_join(members, large, ["cell"]).join(_shingles(sets), "node")
     spokes = splittable_join(spokes, _shingles(sets).toDF("hub", "hub_shingles"), ["hub"])
-    overlap = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
-    sizes = F.size("shingles").cast("long") + F.size("hub_shingles")
-    similar = spokes.where((100 + scheme.percent) * overlap >= scheme.percent * sizes)
-    return stored(similar.select("cell", "node", "hub"))
+    spokes = spokes.withColumn("overlap", F.size(F.array_intersect("shingles", "hub_shingles")).cast("long"))
+    overlap = F.col("overlap")
+    union = F.size("shingles") - overlap + F.size("hub_shingles")
+    in_core = (100 * overlap >= scheme.percent * union).alias("in_core")
+    return stored(spokes.select(*members.columns, "hub", (1 - overlap / union).alias("distance"), in_core))
 
 
-def _tiles(members: DataFrame, sets: DataFrame, block_shingles: int) -> GroupedData:
-    """The sets of each pair of a cell's blocks, except pairs of two core blocks. Core blocks are numbered last."""
-    in_core, outer, inner = F.col("in_core"), F.col("outer_blocks"), F.col("core_blocks")
+def _borders(measured: DataFrame, scheme: PartEnum) -> DataFrame:
+    """A new cell per hub, with those members inside and outside its core that may be similar to the other side.
+
+    The Jaccard distance is a metric, so two sets are at least as far apart as their distances to the hub differ.
+    """
+    in_core, distance = F.col("in_core"), F.col("distance")
+    rims = measured.groupBy("cell", "hub").agg(
+        F.max(F.when(in_core, distance)).alias("last_inside"), F.min(F.when(~in_core, distance)).alias("first_outside")
+    )
+    gap = F.when(in_core, F.col("first_outside") - distance).otherwise(distance - F.col("last_inside"))
+    near = splittable_join(measured, rims, ["cell", "hub"]).where(gap <= 1 - scheme.percent / 100 + _ROUNDING_SLACK)
+    # All other cells bear the number of a node, which is never negative.
+    return near.select((-1 - F.col("hub")).alias("cell"), "node", "weight", "in_core").distinct()
+
 
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_shingles)
+def _weight_of(chosen: Column) -> Column:
+    return F.sum(F.when(chosen, F.col("weight")).otherwise(0))
 
-    counts = members.groupBy("cell").agg(blocks_for(~in_core), blocks_for(in_core))
+
+def _tiles(members: DataFrame, sets: DataFrame, block_shingles: int) -> GroupedData:
+    """The sets of each pair of a cell's blocks. If it has core blocks, numbered last, each pair has exactly one."""
+    in_core, outer, inner = F.col("in_core"), F.col("outer_blocks"), F.col("core_blocks")
+    outer_numbers, core_numbers = F.sequence(F.lit(0), outer - 1), F.sequence(outer, outer + inner - 1)
+    counts = members.groupBy("cell").agg(*(F.ceil(_weight_of(side) / block_shingles) for side in (~in_core, in_core)))
     counts = counts.toDF("cell", "outer_blocks", "core_blocks").where(outer > 0)
     draw = F.xxhash64("node")
     placed = splittable_join(members, counts, ["cell"]).join(_shingles(sets), "node")
@@ -101,7 +137,7 @@ def _tiles(members: DataFrame, sets: DataFrame, block_shingles: int) -> GroupedD
         "shingles",
         (outer + inner).alias("blocks"),
         F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)).alias("other"),
+        F.explode(F.when(in_core | (inner == 0), outer_numbers).otherwise(core_numbers)).alias("other"),
     )
     tile = {"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")}
     tasks = shuffle_width(sets.sparkSession)

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from kinreach.llm import set_links
 from kinreach.llm.arrays import Lists, mix, offsets_of
 from kinreach.llm.jaccard_join import JaccardJoin
 from kinreach.llm.partenum import PartEnum
@@ -68,6 +69,25 @@ def test_a_large_group_takes_few_edges_and_a_common_passage_makes_no_candidates(
     assert spanning_links(sets, PartEnum(), block_shingles=10_000).count() == len(copies) - 1
 
 
+def test_several_large_groups_that_just_miss_each_other_take_one_edge_per_copy(spark):
+    texts = [f"{prose(1, 200)} {prose(group, 28)} ending{number}" for group in (2, 3, 4) for number in range(400)]
+    sets = signed_sets(documents(spark, enumerate(texts)), PartEnum(), 5)
+    assert spanning_links(sets, PartEnum(), block_shingles=10_000).count() == len(texts) - 3
+
+
+@pytest.mark.parametrize("max_hubs", [2, 8])
+def test_large_groups_are_united_by_a_single_link_between_their_outermost_members(spark, monkeypatch, max_hubs):
+    monkeypatch.setattr(set_links, "MAX_HUBS", max_hubs)
+    words = prose(1, 400).split()
+    groups = [[*words[start : start + 200], f"ending{number}"] for start in (0, 26, 52, 78) for number in range(70)]
+    outermost = [words[start : start + 200] for start in (4, 23, 65)]
+    rows = list(enumerate(map(" ".join, groups + outermost)))
+    expected = brute_force.components(rows)
+    assert len({component for *_, component in expected}) == 2
+    found = JaccardJoin(block_shingles=8000).components(documents(spark, rows))
+    assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
+
+
 def test_deduplication_keeps_one_row_per_group_and_all_texts_without_words(spark):
     docs = with_clutter(documents(spark, [*ODD_ROWS, (5, prose(910, 61))]), "n_shingles")
     kept = JaccardJoin().deduplicate(docs)
