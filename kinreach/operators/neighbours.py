@@ -1,10 +1,12 @@
-"""Users who visit nearly the same sites as a single converter, found without a model.
+"""Users who visit nearly the same sites as a single converter, found exactly and without a model.
 
-A user's *sketch* holds the first of their sites under each of several random orders. Sketches merge, so they are
-made per cookie and no user's sites are ever gathered. Short runs of a sketch are small samples of the user's sites,
-and similar users are very likely to draw a sample in common. Of the converters who drew a sample, only the one with
-the fewest sites stands for it, since that one owes most to it. A user therefore has a bounded number of candidates,
-however popular their sites are. Their similarities are exact, but now and then the best converter is not among them.
+Sites are numbered from the rarest on, and users with equal sites share a *profile*. A profile's *tail* at one of its
+sites is that site and all later ones. Whatever two profiles share lies in their tails at the first site that they
+share, so only tails that start alike, and are long enough to reach the threshold, have to meet.
+
+Small profiles are compared by these tails. Equal tails are merged, which leaves few at the most popular sites. Large
+profiles meet by name, and the couples that may match are then counted from their cookies. The sites of a crowded cookie
+are never copied to its users, who are coupled with everybody of a suitable size instead. All meetings run in tiles.
 """
 
 from collections.abc import Sequence
@@ -13,68 +15,164 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinreach.operators.activity import COOKIE
-from kinreach.operators.crowds import count_marked_values, crowded_cookies
+from kinreach.operators.bounded import small_table
+from kinreach.operators.crowds import count_marked_values, crowded_cookies, uncrowded
 from kinreach.operators.joins import splittable_join
+from kinreach.session import shuffle_width
 from kinreach.storage.scratch import materialize
 
-SKETCH_ORDERS = 32
-MAX_SAMPLE_SITES = 4
-COUPLE = ("agsid", "converter")
+# Profiles of up to this many sites are small. Like the size of the tiles, it changes no result.
+FEW_SITES = 64
+TILE_SIDE = 2000
+COUPLE = ("profile", "their_profile")
 
 
 def site_neighbours(visits: DataFrame, pairs: DataFrame, converters: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per campaign, the non-converters with a ``converter`` whose sites have a Jaccard ``similarity`` of ``threshold``.
 
-    Of the converters found for a user, the most similar one is named, and of those the least.
+    The threshold is positive. Of all the campaign's converters, the most similar one is named, and of those the least.
     """
     seen = materialize(visits.select(*COOKIE, F.col("site").alias("value"), F.lit(1).alias("marks")))
     pairs = materialize(pairs.where(F.col("agsid") != "").distinct())
-    users = materialize(_sketches(seen, pairs).join(_site_counts(seen, pairs, ["agsid"]), "agsid"))
-    couples = materialize(_candidates(users, converters, threshold))
+    crowded = _crowded_with_many_sites(seen, pairs)
+    users = materialize(_user_sites(seen, pairs, crowded))
+    profiles = materialize(users.groupBy("sites", "size").agg(F.min("agsid").alias("profile")))
+    members = materialize(splittable_join(users, profiles, ["sites", "size"]).select("agsid", "profile"))
+    seeds = materialize(members.join(converters, "agsid").groupBy("profile", "cid").agg(F.min("agsid").alias("agsid")))
+
+    small = _small_matches(profiles.where(F.col("size") <= FEW_SITES), seeds, threshold)
+    near_large = profiles.where(F.col("size") / (FEW_SITES + 1) >= threshold)
+    couples = _large_couples(near_large.where(~_in_crowd()), seeds, threshold)
+    if crowded is not None:
+        couples = couples.unionByName(_crowd_couples(near_large, seeds, threshold))
+    large = _counted(materialize(couples), seen, pairs).where(F.col("similarity") >= threshold)
+    large = splittable_join(large, _theirs(seeds), ["their_profile"])
+
+    best = _best(small.unionByName(large.select(small.columns)), ["profile"])
+    best = best.withColumnsRenamed({"their_cid": "cid", "their_agsid": "converter"})
+    prospects = splittable_join(members, best, ["profile"]).join(converters, ["cid", "agsid"], "left_anti")
+    return prospects.select("cid", "agsid", "converter", "similarity")
+
+
+def _crowded_with_many_sites(seen: DataFrame, pairs: DataFrame) -> DataFrame | None:
+    if (crowded := crowded_cookies(seen, pairs)) is None:
+        return None
+    counted = seen.join(crowded, list(COOKIE)).groupBy(*COOKIE, "number").count()
+    return small_table(counted.where(F.col("count") > FEW_SITES).drop("count"))
+
+
+def _user_sites(seen: DataFrame, pairs: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """Each user's sorted ``sites`` and their true ``size``. A negative number stands for a crowded cookie's sites."""
+    by_rarity = seen.groupBy("value").count().orderBy("count", "value")
+    numbers = materialize(by_rarity.select("value", F.monotonically_increasing_id().alias("site")))
+    listed = pairs if crowded is None else uncrowded(pairs, crowded)
+    links = splittable_join(splittable_join(seen, numbers, ["value"]), listed, COOKIE).select("agsid", "site")
+    sites = F.sort_array(F.collect_set("site")).alias("sites")
+    if crowded is None:
+        return links.groupBy("agsid").agg(sites).withColumn("size", F.size("sites").cast("long"))
+    implied = pairs.join(crowded, list(COOKIE)).select("agsid", (-1 - F.col("number")).alias("site"))
+    return links.union(implied).groupBy("agsid").agg(sites).join(_site_counts(seen, pairs, ["agsid"], "size"), "agsid")
+
+
+def _in_crowd() -> Column:
+    return F.col("sites")[0] < 0
+
+
+def _small_matches(profiles: DataFrame, seeds: DataFrame, threshold: float) -> DataFrame:
+    """The best converter per campaign at each tail of a profile.
+
+    Tails that start after the first shared site understate a similarity, so a profile's greatest one is exact.
+    """
+    tail = ["site", "size", "tail"]
+    tails = _starts(profiles, threshold).withColumn("tail", F.slice("sites", -F.col("rest"), F.col("rest")))
+    tails = tails.select("profile", *tail)
+
+    def with_bit(bits: Column, site: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), (site % 64).cast("int")))
+
+    outline = {"rest": F.size("tail"), "bits": F.aggregate("tail", F.lit(0).cast("long"), with_bit)}
+    ours = materialize(tails.select(tail).distinct().withColumns(outline))
+    theirs = tails.join(seeds, "profile").groupBy(*tail, "cid").agg(F.min("agsid").alias("agsid"))
+    meetings = _meetings(ours, materialize(theirs.withColumns(outline)))
+
+    # Each bit that only one tail sets proves a site that they do not share.
+    unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("their_bits")))
+    at_most = F.least("rest", "their_rest", (F.col("rest") + F.col("their_rest") - unshared) / 2)
+    similarity = F.when(_similarity(at_most) >= threshold, _similarity(F.size(F.array_intersect("tail", "their_tail"))))
+    best = _best(meetings.withColumn("similarity", similarity).where(F.col("similarity") >= threshold), tail)
+    return splittable_join(tails, best, tail).drop(*tail)
+
+
+def _large_couples(profiles: DataFrame, seeds: DataFrame, threshold: float) -> DataFrame:
+    """The couples with a large profile that share enough of their rarer sites to allow a match."""
+    starts = materialize(_starts(profiles, threshold).drop("sites"))
+    meetings = _meetings(starts, starts.join(seeds, "profile", "left_semi"))
+    meetings = meetings.where(_comparable(threshold) & (F.greatest("size", "their_size") > FEW_SITES))
+    # They meet at every shared site up to their last meeting, and after it can share only the shorter tail.
+    at_most = F.count("*") + F.min(F.least("rest", "their_rest")) - 1
+    couples = meetings.groupBy(*COUPLE, "size", "their_size").agg(at_most.alias("at_most"))
+    return couples.where(_similarity(F.col("at_most")) >= threshold).drop("at_most")
+
+
+def _crowd_couples(profiles: DataFrame, seeds: DataFrame, threshold: float) -> DataFrame:
+    """The couples with a crowded cookie on either side whose sizes allow a match."""
+    ours = profiles.select("profile", "size", _in_crowd().alias("in_crowd"), F.lit(0).alias("site"))
+    theirs = ours.join(seeds, "profile", "left_semi")
+    meetings = _meetings(ours.where("in_crowd"), theirs)
+    meetings = meetings.unionByName(_meetings(ours.where("NOT in_crowd"), theirs.where("in_crowd")))
+    return meetings.where(_comparable(threshold)).select(*COUPLE, "size", "their_size")
+
+
+def _counted(couples: DataFrame, seen: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add the ``similarity``. A couple is counted like one user who has the cookies of both."""
+    members = couples.select(*COUPLE, F.explode(F.array(*COUPLE)).alias("agsid"))
+    couple_pairs = materialize(splittable_join(members, pairs, ["agsid"]).drop("agsid"))
+    united = couples.join(_site_counts(seen, couple_pairs, COUPLE, "united"), list(COUPLE))
+    return united.withColumn("similarity", _similarity(F.col("size") + F.col("their_size") - F.col("united")))
+
+
+def _site_counts(seen: DataFrame, pairs: DataFrame, owner: Sequence[str], name: str) -> DataFrame:
+    counts = count_marked_values(seen, pairs, owner, crowded_cookies(seen, pairs))
+    return counts.groupBy(*owner).agg(F.sum(F.col("marks") * F.col("values")).alias(name))
 
-    # A couple is counted like one user who has the cookies of both.
-    members = couples.select(*COUPLE, F.explode(F.array(*COUPLE)).alias("member"))
-    couple_pairs = splittable_join(members, pairs.withColumnRenamed("agsid", "member"), ["member"]).drop("member")
-    united = couples.join(_site_counts(seen, materialize(couple_pairs), COUPLE), list(COUPLE))
-    similar = united.withColumn("similarity", (F.col("summed_sites") - F.col("sites")) / F.col("sites"))
 
-    campaigns = converters.select("cid", F.col("agsid").alias("converter"))
-    found = splittable_join(similar.where(F.col("similarity") >= threshold), campaigns, ["converter"])
-    best = F.min_by("converter", F.struct(-F.col("similarity"), "converter")).alias("converter")
-    prospects = found.join(converters, ["cid", "agsid"], "left_anti")
-    return prospects.groupBy("cid", "agsid").agg(best, F.max("similarity").alias("similarity"))
+def _starts(profiles: DataFrame, threshold: float) -> DataFrame:
+    """A row for each ``site`` whose tail, of ``rest`` sites, is long enough to reach the threshold."""
+    starts = profiles.select("*", F.posexplode("sites").alias("position", "site"))
+    starts = starts.withColumn("rest", (F.col("size") - F.col("position")).cast("int")).drop("position")
+    return starts.where(F.col("rest") / F.col("size") >= threshold)
 
 
-def _site_counts(seen: DataFrame, pairs: DataFrame, owner: Sequence[str]) -> DataFrame:
-    counts = count_marked_values(seen, pairs, owner, crowded_cookies(seen, pairs))
-    return counts.groupBy(*owner).agg(F.sum(F.col("marks") * F.col("values")).alias("sites"))
+def _meetings(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Join on ``site``, in tiles of about ``TILE_SIDE`` rows of each side that are dealt over all partitions."""
+    axes, width = ("row", "column"), shuffle_width(ours.sparkSession)
+    rows, columns = (
+        side.groupBy("site").agg(F.ceil(F.count("*") / TILE_SIDE).alias(axis))
+        for side, axis in zip((ours, theirs), axes)
+    )
+    grids = small_table(rows.join(columns, "site"))
+
+    def tiled(side: DataFrame, dealt: str, copied: str) -> DataFrame:
+        placed = splittable_join(side, grids, ["site"]).withColumn(dealt, F.pmod(F.xxhash64(*side.columns), dealt))
+        return placed.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
+
+    tile = ["site", *axes]
+    left, right = tiled(ours, *axes), tiled(_theirs(theirs), *axes[::-1])
+    return left.repartition(width, *tile).join(right.repartition(width, *tile), tile).drop(*axes)
+
 
+def _theirs(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"their_{name}" for name in rows.columns if name != "site"})
 
-def _sketches(seen: DataFrame, pairs: DataFrame) -> DataFrame:
-    names = [f"first_{order}" for order in range(SKETCH_ORDERS)]
-    firsts = [F.min_by(name, F.xxhash64(name, F.lit(order))).alias(name) for order, name in enumerate(names)]
-    cookies = seen.withColumns(dict.fromkeys(names, F.xxhash64("value"))).groupBy(*COOKIE).agg(*firsts)
-    users = splittable_join(pairs, cookies, COOKIE).groupBy("agsid").agg(*firsts)
-    return users.select("agsid", F.array(*names).alias("sketch"))
 
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("their_size") - shared)
 
-def _candidates(users: DataFrame, converters: DataFrame, threshold: float) -> DataFrame:
-    """The couples of a user and a converter who stands for one of their samples, if their sizes allow a match."""
-    sites, their_sites = F.col("sites"), F.col("their_sites")
 
-    def samples(length: int) -> Column:
-        ring, starts = F.concat("sketch", "sketch"), F.sequence(F.lit(1), F.lit(SKETCH_ORDERS))
-        return F.transform(starts, lambda start: F.sort_array(F.array_distinct(F.slice(ring, start, length))))
+def _comparable(threshold: float) -> Column:
+    return _similarity(F.least("size", "their_size")) >= threshold
 
-    all_samples = F.array_distinct(F.concat(*map(samples, range(1, MAX_SAMPLE_SITES + 1))))
-    drawn = users.select("agsid", "sites", F.explode(all_samples).alias("sample"))
-    # One shared site is enough only for users with very few.
-    drawn = drawn.where((F.size("sample") > 1) | (threshold * sites <= 1))
-    drawn = materialize(drawn.withColumn("sample", F.xxhash64("sample")))
 
-    claim = F.struct(sites.alias("their_sites"), F.xxhash64("sample", "agsid"), F.col("agsid").alias("converter"))
-    winners = drawn.join(converters, "agsid").groupBy("sample", "cid").agg(F.min(claim).alias("winner"))
-    couples = splittable_join(drawn, winners.select("sample", "winner.*"), ["sample"])
-    comparable = threshold * F.greatest(sites, their_sites) <= F.least(sites, their_sites)
-    couples = couples.where(comparable & (F.col("agsid") != F.col("converter")))
-    return couples.select(*COUPLE, (sites + their_sites).alias("summed_sites")).distinct()
+def _best(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    converter = F.min_by("their_agsid", F.struct(-F.col("similarity"), "their_agsid")).alias("their_agsid")
+    return matches.groupBy(*keys, "their_cid").agg(converter, F.max("similarity").alias("similarity"))
