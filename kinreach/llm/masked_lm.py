@@ -4,6 +4,9 @@ Every word is predicted from its neighbours on both sides, and the log-probabili
 from masked positions in all distinct texts of the corpus. Each round deals a new share of them to as many workers as
 it fills; all start from the current weights, and their results are averaged in a tree. Between rounds the weights
 rest outside the executors, so a lost one costs only its running tasks.
+
+The network has a token for each frequent word and for each shape of the other words. A table of those other words,
+which stays in Spark and grows with the corpus, divides a shape's probability among them by their counts.
 """
 
 import math
@@ -18,15 +21,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinreach.llm.arrays import mix, owners_of, ranges, run_offsets, scaled
+from kinreach.llm.arrays import Lists, mix, owners_of, ranges, run_offsets, scaled
 from kinreach.llm.batches import per_text, text_blocks, text_bytes
-from kinreach.llm.frames import stored, with_fields
+from kinreach.llm.frames import private_name, stored, with_fields
 from kinreach.llm.window_network import WindowNetwork
 from kinreach.llm.words import Words
+from kinreach.operators.joins import splittable_join
 
 # Rare words share the first tokens, by a shape made of their first and last byte. The next token pads a text's ends.
 SHAPES = 256
 EDGE = SHAPES
+# What the corpus lacks counts as this many uses.
+UNSEEN_COUNT = 0.5
+# Logarithms are summed as whole multiples of this, so that their order does not matter.
+LOG_UNIT = 2.0**-28
 
 WINDOWS_PER_ROW = 1024
 WEIGHTS_PER_ROW = 32_768
@@ -52,11 +60,10 @@ class Training:
 
 
 class Vocabulary(NamedTuple):
-    """The keys of the frequent words, and for each token the corpus's ``counts`` of uses and of distinct ``words``."""
+    """The keys of the frequent words, and each token's ``counts`` of uses in the distinct texts."""
 
     frequent: np.ndarray
     counts: np.ndarray
-    words: np.ndarray
 
     def windows(self, words: Words, radius: int) -> np.ndarray:
         """The tokens around each word. None reaches into another text."""
@@ -69,34 +76,50 @@ class Vocabulary(NamedTuple):
 
 
 class MaskedModel(NamedTuple):
+    """``rare_words`` is a stored table with the ``key`` and ``count`` of every word that has no token of its own."""
+
     vocabulary: Vocabulary
     network: WindowNetwork
+    rare_words: DataFrame
 
 
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Count the words of all texts and train the network on all distinct texts.
+    """Count the words of all distinct texts and train the network on them. Copies of a text change nothing.
 
     Words are separated by ASCII white space, with A-Z lower-cased. The result does not depend on the order or the
     partitioning of the rows. A corpus without words gives a model in which all tokens are equally likely.
     """
-    vocabulary = _count_vocabulary(docs, training.tokens)
-    network = WindowNetwork.from_counts(vocabulary.counts + 0.5, training.radius, training.hidden_units, training.seed)
+    vocabulary, rare_words = _count_vocabulary(docs, training.tokens)
+    counts = vocabulary.counts + UNSEEN_COUNT
+    network = WindowNetwork.from_counts(counts, training.radius, training.hidden_units, training.seed)
     texts = docs.select(F.xxhash64("text", F.lit(training.seed)).alias("text_hash"), text_bytes())
     masked = texts.mapInArrow(partial(_masked_windows, vocabulary, training), "draw long, size long, windows binary")
     masked = stored(masked.distinct().withColumn("turn", F.pmod(F.xxhash64("draw"), training.rounds)))
     for turn, size in sorted(masked.groupBy("turn").sum("size").collect()):
         workers, rate = math.ceil(size / training.windows_per_worker), training.learning_rate / math.sqrt(1 + turn)
         network = _train_and_average(network, masked.where(F.col("turn") == turn), workers, rate)
-    return MaskedModel(vocabulary, network)
+    return MaskedModel(vocabulary, network, rare_words)
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, their summed ``log_likelihood`` and ``pseudo_perplexity``, which is low for ordinary text.
 
-    A rare word gets an equal share of the probability of its shape. A null text or one without words has no tokens,
-    a log-likelihood of 0 and a null perplexity.
+    A rare word gets the share of its shape's probability that it has of the shape's uses, and an unseen word the share
+    of half a use. A null text or one without words has no tokens, a log-likelihood of 0 and a null perplexity.
     """
-    scored = with_fields(docs, per_text(partial(_score, model), "n_tokens long, log_likelihood double"))
+    key, score, digest = private_name("digest"), private_name("score"), F.unhex(F.sha2(text_bytes(), 256))
+    guess = per_text(partial(_score, model.vocabulary, model.network), "n_tokens long, log double, rare array<long>")
+    texts = with_fields(docs.select(digest.alias(key), "text"), guess).drop("text").dropDuplicates([key])
+    texts = stored(texts.withColumn("number", F.monotonically_increasing_id()))
+
+    uses = splittable_join(texts.select("number", F.explode("rare").alias("key")), model.rare_words, ["key"])
+    gain = F.rint(F.log(F.col("count") / UNSEEN_COUNT) / LOG_UNIT).cast("long")
+    gains = uses.groupBy("number").agg((F.sum(gain) * LOG_UNIT).alias("gain"))
+    fields = F.struct("n_tokens", (F.col("log") + F.zeroifnull("gain")).alias("log_likelihood"))
+    scores = stored(texts.join(gains, "number", "left").select(key, fields.alias(score)))
+
+    scored = splittable_join(docs.withColumn(key, digest), scores, [key], "left")
+    scored = with_fields(scored, F.col(score)).drop(key, score)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
@@ -110,18 +133,17 @@ def _word_keys(words: Words) -> np.ndarray:
     return words.hashes().view(np.int64) // SHAPES * SHAPES + (data[words.starts] * 37 + data[words.ends - 1])
 
 
-def _count_vocabulary(docs: DataFrame, tokens: int) -> Vocabulary:
-    counted = docs.select(text_bytes()).mapInArrow(_count_words, "key long, count long")
+def _count_vocabulary(docs: DataFrame, tokens: int) -> tuple[Vocabulary, DataFrame]:
+    counted = docs.select(text_bytes()).distinct().mapInArrow(_count_words, "key long, count long")
     counted = stored(counted.groupBy("key").agg(F.sum("count").alias("count")))
-    frequent = counted.where(F.col("count") > 1).orderBy(F.desc("count"), "key").limit(tokens - EDGE - 1).collect()
-    counts, words = np.zeros(tokens, np.int64), np.zeros(tokens, np.int64)
-    for shape, count, distinct in counted.groupBy(F.pmod("key", SHAPES)).agg(F.sum("count"), F.count("*")).collect():
-        counts[shape], words[shape] = count, distinct
-    for token, (key, count) in enumerate(frequent, EDGE + 1):
-        counts[token], words[token] = count, 1
-        counts[key % SHAPES] -= count
-        words[key % SHAPES] -= 1
-    return Vocabulary(np.array([key for key, _ in frequent], np.int64), counts, words)
+    frequent = stored(counted.where(F.col("count") > 1).orderBy(F.desc("count"), "key").limit(tokens - EDGE - 1))
+    rare_words = counted.join(F.broadcast(frequent), "key", "left_anti")
+    ranked = sorted(frequent.collect(), key=lambda word: (-word["count"], word["key"]))
+    counts = np.zeros(tokens, np.int64)
+    for shape, count in rare_words.groupBy(F.pmod("key", SHAPES)).sum("count").collect():
+        counts[shape] = count
+    counts[EDGE + 1 : EDGE + 1 + len(ranked)] = [count for _, count in ranked]
+    return Vocabulary(np.array([key for key, _ in ranked], np.int64), counts), rare_words
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,9 +198,12 @@ def _average(models: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([{**first, "size": sizes.sum(), "weights": weights.astype(np.float32).tobytes()}])
 
 
-def _score(model: MaskedModel, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    words, radius = _words(texts), model.network.radius
-    windows = model.vocabulary.windows(words, radius)
-    shares = np.log(np.maximum(model.vocabulary.words, 1))[windows[:, radius]]
-    logs = model.network.log_probabilities(windows) - shares
-    return words.counts, np.bincount(owners_of(words.counts), logs, len(texts))
+def _score(vocabulary: Vocabulary, network: WindowNetwork, texts: list[bytes]) -> tuple[np.ndarray | pa.Array, ...]:
+    """Each text's number of words, its log-likelihood if all its rare words were unseen, and the keys of those."""
+    words = _words(texts)
+    windows, text = vocabulary.windows(words, network.radius), owners_of(words.counts)
+    tokens, logs = windows[:, network.radius], network.log_probabilities(windows)
+    rare = tokens < SHAPES
+    logs[rare] += np.log(UNSEEN_COUNT / (vocabulary.counts[:SHAPES] + UNSEEN_COUNT))[tokens[rare]]
+    rare_keys = Lists.grouped(_word_keys(words)[rare], text[rare], len(texts))
+    return words.counts, np.bincount(text, logs, len(texts)), rare_keys.to_arrow()

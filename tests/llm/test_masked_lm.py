@@ -51,8 +51,19 @@ def test_unseen_orderly_text_scores_better_than_shuffled_or_foreign_text(spark,
     assert scores[0] == scores[1] < 1.5 and min(scores[2:]) > 20
 
 
-def test_the_vocabulary_counts_every_word_of_the_corpus(model):
-    assert model.vocabulary.counts.sum() == sum(len(words_of(text)) for _, text in CORPUS)
+def test_the_vocabulary_counts_every_word_of_the_distinct_texts(model):
+    assert model.vocabulary.counts.sum() == sum(len(words_of(text)) for text in {text for _, text in CORPUS})
+
+
+def test_words_beyond_the_tokens_are_scored_by_their_own_counts_in_distinct_texts(spark):
+    frequent = " ".join(f"w{number}" for number in list(range(300)) * 60)
+    copied = " ".join(["aquietz", *(f"c{number}" for number in range(300))])
+    model = train_masked_model(documents(spark, enumerate([frequent, "aloudz " * 49, *[copied] * 100])), TRAINING)
+    probes = documents(spark, enumerate(["aloudz", "aquietz", "anewz", "aloudz aloudz", "anewz anewz"]))
+    scores = dict(score_pseudo_likelihood(probes, model).select("doc_id", "log_likelihood").collect())
+    ratios = [math.exp(scores[more] - scores[less]) for more, less in [(0, 1), (1, 2), (3, 4)]]
+    assert ratios == pytest.approx([49, 2, 98**2], rel=1e-4)
+    assert set(model.vocabulary.counts[masked_lm.EDGE + 1 :]) == {60}
 
 
 def test_the_model_depends_neither_on_the_partitioning_nor_on_the_averaging_tree(spark, model, monkeypatch):
