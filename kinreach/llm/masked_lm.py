@@ -1,7 +1,7 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., "Masked Language Model Scoring", 2020).
 
 Every word is predicted from its neighbours on both sides, and the log-probabilities are summed. The network learns
-from masked positions in all distinct texts of the corpus. Each round deals a new share of them to as many workers as
+from every position in all distinct texts of the corpus. Each round deals a new share of them to as many workers as
 it fills; all start from the current weights, and their results are averaged in a tree. Between rounds the weights
 rest outside the executors, so a lost one costs only its running tasks.
 
@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinreach.llm.arrays import Lists, mix, owners_of, ranges, run_offsets, scaled
+from kinreach.llm.arrays import Lists, mix, owners_of, ranges
 from kinreach.llm.batches import per_text, text_blocks, text_bytes
-from kinreach.llm.frames import private_name, stored, with_fields
+from kinreach.llm.frames import dealt, private_name, stored, with_fields
 from kinreach.llm.window_network import WindowNetwork
 from kinreach.llm.words import Words
 from kinreach.operators.joins import splittable_join
@@ -48,7 +48,7 @@ class Training:
     tokens: int = 8192
     radius: int = 2
     hidden_units: int = 24
-    mask_rate: float = 0.1
+    mask_rate: float = 1.0
     rounds: int = 4
     windows_per_worker: int = 250_000
     learning_rate: float = 0.2
@@ -57,6 +57,8 @@ class Training:
     def __post_init__(self) -> None:
         if self.tokens not in [2**power for power in range(9, 17)] or self.radius < 1 or self.rounds < 1:
             raise ValueError(f"{self} needs a power of two from 512 to 65,536 tokens, a radius and a round")
+        if not 0 < self.mask_rate <= 1:
+            raise ValueError(f"{self} needs a mask rate above 0 and up to 1")
 
 
 class Vocabulary(NamedTuple):
@@ -65,14 +67,18 @@ class Vocabulary(NamedTuple):
     frequent: np.ndarray
     counts: np.ndarray
 
-    def windows(self, words: Words, radius: int) -> np.ndarray:
-        """The tokens around each word. None reaches into another text."""
+    def padded(self, words: Words, radius: int) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens, with ``radius`` edges around each text, and where each word's window starts among them."""
         keys = _word_keys(words)
         place = pc.index_in(keys, pa.array(self.frequent)).fill_null(-1).to_numpy()
         starts = np.arange(len(keys)) + radius * owners_of(words.counts)
         padded = np.full(len(keys) + radius * (len(words.counts) + 1) + 1, EDGE, np.uint16)
         padded[starts + radius] = np.where(place < 0, keys % SHAPES, EDGE + 1 + place)
-        return np.lib.stride_tricks.sliding_window_view(padded, 2 * radius + 1)[starts]
+        return padded, starts
+
+    def windows(self, words: Words, radius: int) -> np.ndarray:
+        """The tokens around each word. None reaches into another text."""
+        return _windows(*self.padded(words, radius), radius)
 
 
 class MaskedModel(NamedTuple):
@@ -93,11 +99,12 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     counts = vocabulary.counts + UNSEEN_COUNT
     network = WindowNetwork.from_counts(counts, training.radius, training.hidden_units, training.seed)
     texts = docs.select(F.xxhash64("text", F.lit(training.seed)).alias("text_hash"), text_bytes())
-    masked = texts.mapInArrow(partial(_masked_windows, vocabulary, training), "draw long, size long, windows binary")
+    masked = texts.mapInArrow(partial(_token_runs, vocabulary, training), "draw long, size long, tokens binary")
     masked = stored(masked.distinct().withColumn("turn", F.pmod(F.xxhash64("draw"), training.rounds)))
     for turn, size in sorted(masked.groupBy("turn").sum("size").collect()):
-        workers, rate = math.ceil(size / training.windows_per_worker), training.learning_rate / math.sqrt(1 + turn)
-        network = _train_and_average(network, masked.where(F.col("turn") == turn), workers, rate)
+        workers = math.ceil(training.mask_rate * size / training.windows_per_worker)
+        rate = training.learning_rate / math.sqrt(1 + turn)
+        network = _train_and_average(network, masked.where(F.col("turn") == turn), workers, rate, training.mask_rate)
     return MaskedModel(vocabulary, network, rare_words)
 
 
@@ -127,6 +134,10 @@ def _words(texts: list[bytes]) -> Words:
     return Words([text.lower() for text in texts])
 
 
+def _windows(tokens: np.ndarray, starts: np.ndarray, radius: int) -> np.ndarray:
+    return np.lib.stride_tricks.sliding_window_view(tokens, 2 * radius + 1)[starts]
+
+
 def _word_keys(words: Words) -> np.ndarray:
     """A hash of each word whose remainder by ``SHAPES`` is the word's shape."""
     data = np.frombuffer(words.data, np.uint8)
@@ -152,39 +163,45 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(keys.value_counts().flatten(), names=["key", "count"])
 
 
-def _masked_windows(
+def _token_runs(
     vocabulary: Vocabulary, training: Training, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The windows around each text's masked positions, in rows of bounded size. Equal texts give equal rows."""
+    """All positions of each text in runs of bounded ``size``, with their context. Equal texts give equal rows."""
     for batch in batches:
         for rows, texts in text_blocks(batch["text"]):
             words = _words(texts)
-            text = owners_of(words.counts)
-            draws = mix((batch["text_hash"][rows].to_numpy()[text] + ranges(0, words.counts)).view(np.uint64))
-            chosen = scaled(draws, 2**30) < training.mask_rate * 2**30
-            text, windows = text[chosen], vocabulary.windows(words, training.radius)[chosen]
-            bounds = run_offsets(text, ranges(0, np.bincount(text)) // WINDOWS_PER_ROW)
-            packed = pa.array([windows[start:end].tobytes() for start, end in zip(bounds, bounds[1:])], pa.binary())
-            draws = draws[chosen][bounds[:-1]].view(np.int64)
-            yield pa.record_batch({"draw": draws, "size": np.diff(bounds), "windows": packed})
-
-
-def _train_and_average(network: WindowNetwork, masked: DataFrame, workers: int, learning_rate: float) -> WindowNetwork:
+            tokens, starts = vocabulary.padded(words, training.radius)
+            runs = -(-words.counts // WINDOWS_PER_ROW)
+            text, skipped = owners_of(runs), ranges(0, runs) * WINDOWS_PER_ROW
+            draws = mix((batch["text_hash"][rows].to_numpy()[text] + skipped).view(np.uint64)).view(np.int64)
+            sizes = np.minimum(words.counts[text] - skipped, WINDOWS_PER_ROW)
+            spans = zip(starts[words.offsets[text] + skipped], sizes + 2 * training.radius)
+            packed = pa.array([tokens[start : start + length].tobytes() for start, length in spans], pa.binary())
+            yield pa.record_batch({"draw": draws, "size": sizes, "tokens": packed})
+
+
+def _train_and_average(
+    network: WindowNetwork, masked: DataFrame, workers: int, learning_rate: float, mask_rate: float
+) -> WindowNetwork:
     def train(share: pa.Table) -> pa.Table:
-        windows = np.frombuffer(b"".join(share.sort_by("draw")["windows"].to_pylist()), np.uint16)
-        windows = np.random.default_rng(0).permutation(windows.reshape(-1, len(network.weights)))
+        share, radius = share.sort_by("draw"), network.radius
+        tokens = np.frombuffer(b"".join(share["tokens"].to_pylist()), np.uint16)
+        run = owners_of(share["size"].to_numpy())
+        starts = np.random.default_rng(0).permutation(np.arange(len(run)) + 2 * radius * run)
+        windows = _windows(tokens, starts[: math.ceil(mask_rate * len(starts))], radius)
         weights = network.trained(windows, learning_rate).weights.ravel()
         worker = {"worker": share["worker"][0].as_py(), "size": len(windows)}
         parts = np.split(weights, range(WEIGHTS_PER_ROW, len(weights), WEIGHTS_PER_ROW))
         return pa.Table.from_pylist([{**worker, "part": n, "weights": part.tobytes()} for n, part in enumerate(parts)])
 
     schema = "worker long, size long, part long, weights binary"
-    models = masked.withColumn("worker", F.pmod("draw", workers)).groupBy("worker").applyInArrow(train, schema)
+    shares = dealt(masked.withColumn("worker", F.pmod("draw", workers)), "worker", workers)
+    models = shares.groupBy("worker").applyInArrow(train, schema)
     while workers > 1:
         workers = math.ceil(workers / MODELS_PER_AVERAGE)
         teams = models.withColumn("worker", F.pmod("worker", workers)).groupBy("worker", "part")
         models = teams.applyInArrow(_average, schema)
-    parts = sorted(models.select("part", "weights").collect())
+    parts = sorted(stored(models.select("part", "weights")).collect())
     weights = np.frombuffer(b"".join(part.weights for part in parts), np.float32)
     return WindowNetwork(weights.reshape(network.weights.shape))
 

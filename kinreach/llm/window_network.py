@@ -11,10 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from kinreach.llm.arrays import run_offsets
-
 BATCH_WINDOWS = 512
 INITIAL_SCALE = 0.1
+# A batch passes nearly all nodes of the tree's top levels, so their gradients are summed as one matrix product.
+DENSE_LEVELS = 6
 
 
 class WindowNetwork(NamedTuple):
@@ -86,9 +86,23 @@ class WindowNetwork(NamedTuple):
         backward[:, 0] = 0
 
         leaves, places = self.weights.shape[1], self._neighbour_places()
-        rows = np.concatenate([(self.radius * leaves + nodes).ravel(), (places * leaves + windows[:, places]).ravel()])
-        unit_gradients = np.einsum("wn,wh->wnh", errors, hidden).reshape(nodes.size, -1)
-        gradients = np.concatenate([unit_gradients, np.repeat(backward, len(places), axis=0)])
-        order = np.argsort(rows)
-        starts = run_offsets(rows[order])[:-1]
-        return rows[order[starts]], np.add.reduceat(gradients.take(order, axis=0), starts)
+        top = min(DENSE_LEVELS, nodes.shape[1])
+        top_errors = np.zeros((len(windows), 2**top), np.float32)
+        np.put_along_axis(top_errors, nodes[:, -top:], errors[:, -top:], axis=1)
+        nodes = np.concatenate([np.arange(2**top), nodes[:, :-top].ravel()])
+        rows = np.concatenate([self.radius * leaves + nodes, (places * leaves + windows[:, places]).ravel()])
+        low_gradients = np.einsum("wn,wh->wnh", errors[:, :-top], hidden).reshape(-1, hidden.shape[1])
+        gradients = np.concatenate([top_errors.T @ hidden, low_gradients, np.repeat(backward, len(places), axis=0)])
+        return _summed(rows, gradients, len(self.weights) * leaves)
+
+
+def _summed(rows: np.ndarray, gradients: np.ndarray, row_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and the sum of each one's gradients, without sorting."""
+    touched, slots = np.zeros(row_count, bool), np.empty(row_count, np.intp)
+    touched[rows] = True
+    distinct = np.flatnonzero(touched)
+    slots[distinct] = np.arange(len(distinct))
+    sums = np.zeros((len(distinct), gradients.shape[1]), gradients.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(slots[rows], axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), gradients.ravel())
+    return distinct, sums

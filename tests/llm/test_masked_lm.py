@@ -1,12 +1,15 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import AccumulatorParam
 
 from kinreach.llm import masked_lm
 from kinreach.llm.masked_lm import Training, score_pseudo_likelihood, train_masked_model
 from kinreach.llm.window_network import WindowNetwork
+from kinreach.llm.words import Words
 from tests.llm.corpora import LONG_ROW, ODD_ROWS, documents, with_clutter, words_of
 from tests.support import assert_same_rows
 
@@ -66,6 +69,29 @@ def test_words_beyond_the_tokens_are_scored_by_their_own_counts_in_distinct_text
     assert set(model.vocabulary.counts[masked_lm.EDGE + 1 :]) == {60}
 
 
+def test_by_default_every_window_of_every_distinct_text_is_learned_once(spark, monkeypatch):
+    class Tally(AccumulatorParam):
+        def zero(self, value):
+            return Counter()
+
+        def addInPlace(self, first, second):
+            return first + second
+
+    learned = spark.sparkContext.accumulator(Counter(), Tally())
+
+    class Recorder(WindowNetwork):
+        def trained(self, windows, learning_rate):
+            learned.add(Counter(map(tuple, windows.tolist())))
+            return self
+
+    monkeypatch.setattr(masked_lm, "WindowNetwork", Recorder)
+    rows = [*CORPUS, (1000, counting(0, 5000))]
+    model = train_masked_model(documents(spark, rows))
+    words = Words([(text or "").encode().lower() for text in {text for _, text in rows}])
+    assert learned.value.total() == words.counts.sum()
+    assert learned.value == Counter(map(tuple, model.vocabulary.windows(words, Training().radius).tolist()))
+
+
 def test_the_model_depends_neither_on_the_partitioning_nor_on_the_averaging_tree(spark, model, monkeypatch):
     monkeypatch.setattr(masked_lm, "MODELS_PER_AVERAGE", 2)
     again = train_masked_model(documents(spark, reversed(CORPUS)).repartition(3), TRAINING)
