@@ -19,6 +19,7 @@ _BASE64 = _BASE62 + "+/"
 
 _SECRET_NAMES = "password passwd DB_PASSWORD pwd secret app_secret token auth_token api_key apiKey ACCESS_KEY".split()
 _HARMLESS_NAMES = "commit sha256 md5 hash checksum digest integrity etag uuid request_id version build revision".split()
+_MENTIONED = "password passphrase pass secret token key credentials authorization Bearer basic".split()
 _PATHS = [
     "", "", "", "crawl", "src/app/client.py", "lib/db.js", "config/production.yml", ".env", "deploy/settings.ini",
 ]
@@ -39,6 +40,10 @@ def starter_findings(spark: SparkSession, per_kind: int = 250, seed: int = 0) ->
         (False, draw.identifier, [secret, neutral, draw.prose]),
         (False, draw.number_or_address, [harmless, neutral, draw.prose]),
         (False, draw.long_word, [draw.prose, neutral]),
+        (True, draw.password, [draw.mention]),
+        (False, draw.plain_word, [draw.mention, draw.mention, draw.mention]),
+        (False, draw.identifier, [draw.mention]),
+        (False, draw.number_or_address, [draw.mention]),
     ]
     rows = [
         (value(), *setting(), draw.path(is_secret), is_secret)
@@ -99,6 +104,11 @@ class _Examples(random.Random):
         word = self.syllables(4, 12)
         return self.choice([word, word.upper(), word.upper(), word + self.syllables(2, 4).capitalize()])
 
+    def plain_word(self) -> str:
+        word = self.choice([self.syllables(2, 4), self.choice(DICTIONARY) + self.choice(["s", "ed", "ing", "able"])])
+        word = self.choice([word, word, word, word.capitalize(), word.upper(), f"{word}-{self.syllables(1, 2)}"])
+        return word + self.choice(["", "", "", ".", ".", "!", "?", "!!", "..."])
+
     def syllables(self, fewest: int, most: int) -> str:
         consonants = "bcdfghklmnprstwz" + "hnrst" * 3
         count = self.randint(fewest, most)
@@ -111,6 +121,10 @@ class _Examples(random.Random):
     def login(self) -> tuple[str, str]:
         return self.choice(["Authorization: Bearer ", f"postgres://{self.syllables(2, 3)}:", "the password is "]), "\n"
 
+    def mention(self) -> tuple[str, str]:
+        before, after = self.prose()
+        return before + self.choice(_MENTIONED) + self.choice([" ", " is "]), after
+
     def assigned_to(self, names: list[str] | None) -> Callable[[], tuple[str, str]]:
         def setting() -> tuple[str, str]:
             (before, after), (opening, closing) = self.prose(), self.choice(_ASSIGNMENTS)

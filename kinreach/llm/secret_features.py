@@ -34,6 +34,7 @@ _SYLLABLE_STEP = "(?i)[aeiou](?=[a-z&&[^aeiou]])|[a-z&&[^aeiou]](?=[aeiou])"
 def secret_features(value: Column, before: Column, after: Column, path: Column) -> Column:
     """The features of a candidate, given the text on both sides of it and its file's path. Null counts as empty."""
     value, before, after, path = (F.nvl(part, F.lit("")) for part in (value, before, after, path))
+    before = F.regexp_replace(before, r"[ \t]+", " ")
     length = F.greatest(F.length(value), F.lit(1))
 
     def share(pattern: str) -> Column:

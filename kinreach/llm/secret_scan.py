@@ -1,7 +1,8 @@
 """Finding and redacting credentials. Only SQL functions run over the corpus, and redaction shuffles nothing.
 
-A generous pattern picks *candidates* from the whole text: private key blocks, assigned values, and long tokens that
-are no plain words. A random forest, trained on labelled findings, then removes the false positives.
+A generous pattern picks *candidates* from the whole text: private key blocks, values that are assigned or follow a
+keyword, and long tokens that are no plain words. A random forest, trained on labelled findings, then removes the false
+positives.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,16 +10,21 @@ from pyspark.sql import functions as F
 
 from kinreach.llm.forest import Forest, fit_forest
 from kinreach.llm.frames import private_name, stored
-from kinreach.llm.secret_features import secret_features
+from kinreach.llm.secret_features import SECRET_WORDS, secret_features
 
 REDACTED = "[SECRET]"
 CONTEXT_CHARACTERS = 40
 
 _KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
 _PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}[^-]*+(?:-(?!-)[^-]*+){{0,8}}-----END {_KEY_LABEL}"
-_ASSIGNED = r"""(?<=[=:] ?["']?)(?!/)[!-~&&[^"'`,;:&=<>(){}\[\]]]{6,}+"""
+_VALUE = r"""(?!/)[!-~&&[^"'`,;:&=<>(){}\[\]]]{6,}+"""
+_ASSIGNED = rf"""(?<=[=:]["']?){_VALUE}"""
 _LONG_TOKEN = r"(?=[\w+/.-]{16})(?=[\w+/.-]*?(?:[0-9]|[a-z][A-Z]|[A-Z]{8}))[\w+/.-]{15,}[\w+/-]"
-CANDIDATE = rf"""(?<![\w+/.-])(?:{_PRIVATE_KEY}|(?:{_ASSIGNED}|{_LONG_TOKEN})(?:={{1,2}}+(?![\w"']?\w))?)"""
+_PADDING = r"""(?:={1,2}+(?![\w"']?\w))?"""
+# A look-behind cannot span any number of blanks, so a match includes the lead from a keyword or sign up to its value.
+_LEAD = r"""[ \t]++(?:(?i:is)(?:[ \t]++|(?=[=:])))?(?:[=:][ \t]*+)?["']?"""
+_ANNOUNCED = rf"(?=[ \t])(?<=[=:]|(?i:{SECRET_WORDS})){_LEAD}(?:{_PRIVATE_KEY}|{_VALUE}{_PADDING})"
+CANDIDATE = rf"{_ANNOUNCED}|(?<![\w+/.-])(?:{_PRIVATE_KEY}|(?:{_ASSIGNED}|{_LONG_TOKEN}){_PADDING})"
 
 
 def train_secret_forest(
@@ -90,9 +96,10 @@ def _with_parts(docs: DataFrame, forest: Forest, path: str | None) -> tuple[Data
     text, reach = F.nvl("text", F.lit("")), F.lit(CONTEXT_CHARACTERS)
 
     def in_context(gap: Column, index: Column) -> Column:
-        value, earlier = F.get(values, index), F.get(values, index - 1)
-        before = F.when(value.isNotNull(), F.right(F.concat_ws("", earlier, gap), reach))
-        after = F.left(F.get(gaps, index + 1), reach)
+        match, earlier = F.get(values, index), F.get(values, index - 1)
+        lead, value = F.regexp_extract(match, f"^{_LEAD}", 0), F.regexp_replace(match, f"^{_LEAD}", "")
+        before = F.when(match.isNotNull(), F.concat(F.right(F.concat_ws("", earlier, gap), reach), lead))
+        gap, after = F.concat_ws("", gap, lead), F.left(F.get(gaps, index + 1), reach)
         return F.struct(gap.alias("gap"), value.alias("value"), before.alias("before"), after.alias("after"))
 
     def judged(part: Column) -> Column:
