@@ -1,8 +1,9 @@
 """Session set-up, and running independent Spark jobs side by side."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -10,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_PARALLEL_JOBS = 8
+MAX_OPEN_FILES_PER_TASK = 64
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -28,6 +30,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_unsorted_blocks: dict[SparkSession, list[ExitStack]] = {}
+_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "kinreach", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -58,6 +63,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let the partitioned writes of this block keep a file open per folder, however the session was built.
+
+    By default a task sorts all its rows by folder first, which fills its memory and spills several times its input.
+    Here it sorts only what is left once it has ``MAX_OPEN_FILES_PER_TASK``. Blocks may overlap in several threads:
+    the last one to end gives the session its own setting back.
+    """
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES_PER_TASK)}
+    with _lock:
+        undo = ExitStack()
+        undo.enter_context(settings(spark, open_files))
+        _unsorted_blocks.setdefault(spark, []).append(undo)
+    try:
+        yield
+    finally:
+        with _lock:
+            _unsorted_blocks[spark].pop().close()
+            if not _unsorted_blocks[spark]:
+                del _unsorted_blocks[spark]
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent actions at the same time, so that small jobs share the cluster. Results keep their order."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:

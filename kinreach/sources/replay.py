@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from kinreach.functions.times import folder_hour_number
 from kinreach.operators.bounded import listed_values
-from kinreach.session import shuffle_width, side_by_side
+from kinreach.session import shuffle_width, side_by_side, unsorted_writes
 from kinreach.sources.archive import Archive
 from kinreach.sources.landing import LandingZone, arriving
 from kinreach.storage.folders import Folder
 
 
 def restore_bids(bid_log: DataFrame, landing: LandingZone) -> None:
-    bid_log.write.partitionBy("tenant", "log_day").parquet(landing.bids.path)
+    with unsorted_writes(bid_log.sparkSession):
+        bid_log.write.partitionBy("tenant", "log_day").parquet(landing.bids.path)
 
 
 def restore_idmap(idmap_lines: DataFrame, landing: LandingZone, compression: str = "none") -> None:

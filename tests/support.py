@@ -1,10 +1,13 @@
 """Helpers to build small archives and to compare results."""
 
+import json
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from typing import Any
 
 import duckdb
@@ -106,6 +109,31 @@ def executed_plan(rows: DataFrame) -> str:
     return plan.getvalue()
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, from its event log: the bytes ``spilled`` and ``shuffled``, and the ``shuffled_rows``."""
+    jvm, context, totals = spark._jvm, spark._jsc.sc(), Counter()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, conf)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield totals
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for line in Path(folder, "events").read_bytes().splitlines():
+            if task := json.loads(line).get("Task Metrics"):
+                totals["spilled"] += task["Disk Bytes Spilled"]
+                totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                totals["shuffled_rows"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+    assert totals, "the block ran no task"
+
+
 class Events(list):
     """A listener that remembers what it was told."""
 
