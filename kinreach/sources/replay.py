@@ -54,7 +54,8 @@ class Deliveries:
 
     def __init__(self, rows: DataFrame, number: Column, root: Folder, file_format: str = "parquet"):
         self._inbox, self._waiting = (root / "inbox").create(), root / "waiting"
-        rows.withColumn("delivery", number).write.partitionBy("delivery").format(file_format).save(self._waiting.path)
+        with unsorted_writes(rows.sparkSession):
+            rows.withColumn("delivery", number).write.partitionBy("delivery").save(self._waiting.path, file_format)
         self.stream = arriving(self._inbox / "*", rows.schema, file_format)
 
     def land(self, number: int) -> None:

@@ -46,3 +46,13 @@ def test_the_last_of_overlapping_writes_restores_the_setting(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(OPEN_FILES) != "0"
     assert spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_deliveries_are_cut_without_holding_the_rows_in_a_sort(spark, tmp_path, folder):
+    bid_log = Archive(spark, write_archive(tmp_path, bid_log=BIDS)).bid_log()
+    number = replay.in_arrival_order(bid_log, 3)
+    with measured(spark) as work:
+        replay.Deliveries(bid_log, number, folder / "deliveries")
+    assert work["spilled"] == 0
+    waiting = spark.read.parquet((folder / "deliveries" / "waiting").path)
+    assert_same_rows(waiting, bid_log.withColumn("delivery", number))
