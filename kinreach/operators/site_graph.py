@@ -40,25 +40,27 @@ def site_affinity(links: SiteLinks, conversions: DataFrame, cids: Sequence[str])
 def walk_scores(links: SiteLinks, conversions: DataFrame, cids: Sequence[str], steps: int = WALK_STEPS) -> DataFrame:
     """Personalised PageRank from each campaign's converters, over steps from user to site to user.
 
-    Campaigns walk together, one score column each, so a step costs the same two joins for all of them. Every step is
-    stored, so a lost executor costs one step at most.
+    Campaigns walk together, one score column each, so a step costs the same two joins for all of them. What the sites
+    receive is stored in every step, so a lost executor costs one step at most.
     """
     users = _linked_users(links, conversions, cids)
-    links.pack()
+    packed = links.packed(users)
     seeds = sorted(listed(users.select(F.explode("converted").alias("cid")).groupBy("cid").count()))
     walks = [
-        _walk(links, users, dict(seeds[first : first + CAMPAIGNS_PER_WALK]), steps)
+        _walk(packed, users, dict(seeds[first : first + CAMPAIGNS_PER_WALK]), steps)
         for first in range(0, len(seeds), CAMPAIGNS_PER_WALK)
     ]
     return reduce(DataFrame.unionByName, walks, local_table(users.sparkSession, [], WALK_SCORES))
 
 
 def _linked_users(links: SiteLinks, conversions: DataFrame, cids: Sequence[str]) -> DataFrame:
-    """A stored table of the users with their number of ``links`` and the campaigns in which they ``converted``."""
-    return materialize(with_converted(links.per_user(), conversions, cids))
+    """A stored table of the users: a ``number`` of their own, their count of ``links`` and where they ``converted``."""
+    users = with_converted(links.per_user(), conversions, cids)
+    return materialize(users.withColumn("number", F.monotonically_increasing_id()))
 
 
 def _walk(links: SiteLinks, users: DataFrame, seed_counts: dict[str, int], steps: int) -> DataFrame:
+    users = users.select(F.col("agsid").alias("name"), F.col("number").alias("agsid"), "links", "converted")
     columns = {f"score_{position}": cid for position, cid in enumerate(seed_counts)}
     start = {name: F.array_contains("converted", cid).cast("int") / seed_counts[cid] for name, cid in columns.items()}
     restarts = users.where(F.size("converted") > 0).select(
@@ -70,12 +72,12 @@ def _walk(links: SiteLinks, users: DataFrame, seed_counts: dict[str, int], steps
 
     scores = users.withColumns(start)
     for _ in range(steps):
-        sites = links.to_sites(scores.select("agsid", *divided))
+        sites = materialize(links.to_sites(scores.select("agsid", *divided)))
         received = links.to_users(sites.select("site", *divided))
-        scores = materialize(received.join(restarts, "agsid", "left").select("agsid", "links", *renewed))
+        scores = received.join(restarts, "agsid", "left").select("agsid", "links", *renewed)
 
     by_campaign = [F.struct(F.lit(cid).alias("cid"), F.col(name).alias("score")) for name, cid in columns.items()]
-    scores = scores.drop("converted").join(users.select("agsid", "converted"), "agsid")
-    return scores.select("agsid", "converted", F.inline(F.array(*by_campaign))).select(
+    scores = scores.select("agsid", *columns).join(users.select("agsid", "name", "converted"), "agsid")
+    return scores.select(F.col("name").alias("agsid"), "converted", F.inline(F.array(*by_campaign))).select(
         "cid", "agsid", "score", F.array_contains("converted", F.col("cid")).alias("is_converter")
     )

@@ -1,6 +1,8 @@
 """Which users visited which sites, in a form that sums amounts along those links in either direction."""
 
+import math
 from collections.abc import Sequence
+from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,13 +12,15 @@ from kinreach.operators.activity import COOKIE
 from kinreach.operators.bounded import small_table
 from kinreach.operators.crowds import Crowds, crowded_cookies, meet, sums, uncrowded
 from kinreach.operators.joins import splittable_join
-from kinreach.session import side_by_side
+from kinreach.session import shuffle_width, side_by_side
 from kinreach.storage.scratch import materialize
 
 ENDS = ("agsid", "site")
 
-# A user or site with more links than this has them spread over as many packs as it takes.
+# A user with more links than this has them spread over as many packs as it takes.
 LINKS_PER_PACK = 10_000
+# One task sums what the users of a block of packs receive. A block has about this many links at most.
+LINKS_PER_BLOCK = 2_000_000
 
 
 def site_visits(bids: DataFrame) -> DataFrame:
@@ -35,6 +39,7 @@ class SiteLinks:
         visits, pairs = visits.select(*COOKIE, "site"), pairs.where(F.col("agsid") != "")
         self._crowds: dict[str, Crowds] = {}
         self._packs: dict[str, DataFrame] = {}
+        self._blocks = 0
         crowded = crowded_cookies(visits, pairs)
         if crowded is None:
             self._listed = materialize(_all_links(visits, pairs))
@@ -48,10 +53,26 @@ class SiteLinks:
             links = splittable_join(links, crowds.members.withColumnRenamed("crowd", f"{end}_crowd"), [end], "left")
         self._listed = materialize(links.where(~meet("agsid_crowd", "site_crowd")).select(*ENDS))
 
-    def pack(self) -> None:
-        """Store the listed links as arrays by either end. That costs two passes and halves the cost of all others."""
-        both_ways = [partial(_packed, self._listed, *ends) for ends in (ENDS, ENDS[::-1])]
-        self._packs = dict(zip(ENDS, side_by_side(self._listed.sparkSession, both_ways)))
+    def packed(self, users: DataFrame) -> "SiteLinks":
+        """The same links for many passes: numbers stand in for agsid and site, and are stored as arrays by either end.
+
+        ``users`` is a stored table that gives each linked agsid a ``number`` of its own. A site's amounts then travel
+        once per block of users instead of once per link, and are summed per user where they arrive.
+        """
+        sites = self._listed.select("site")
+        if self._crowds:
+            sites = sites.union(self._crowds["site"].members.select("site"))
+        sites = materialize(sites.distinct().withColumn("number", F.monotonically_increasing_id()))
+
+        links = copy(self)
+        links._listed = materialize(_by_number(_by_number(self._listed, sites, "site"), users, "agsid"))
+        by_user = _user_packs(links._listed)
+        links._blocks = _block_count(links._listed)
+        links._packs = {"agsid": by_user, "site": _site_packs(by_user, links._blocks)}
+        links._crowds = {end: copy(crowds) for end, crowds in self._crowds.items()}
+        for (end, crowds), numbers in zip(links._crowds.items(), (users, sites)):
+            crowds.members = materialize(_by_number(crowds.members, numbers, end))
+        return links
 
     def to_sites(self, amounts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Per site and ``by``: the sums of the other columns of ``amounts`` over the site's visitors."""
@@ -72,20 +93,45 @@ class SiteLinks:
     def _passed_on(self, amounts: DataFrame, source: str, target: str, by: Sequence[str]) -> DataFrame:
         names = [name for name in amounts.columns if name not in (source, *by)]
         amounts = materialize(amounts) if self._crowds else amounts
-        links, receiver = (self._packs[source], F.explode(target)) if self._packs else (self._listed, F.col(target))
-        received = splittable_join(links, amounts, [source]).select(receiver.alias(target), *by, *names)
+        receiver = F.explode(target) if self._packs else F.col(target)
+        received = self._along_listed(amounts, source).select(receiver.alias(target), *by, *names)
         if self._crowds:
             senders = amounts.join(self._crowds[source].members, source)
             received = received.unionByName(self._crowds[target].receive(senders, names, by))
         return sums(received, [target, *by], names)
 
+    def _along_listed(self, amounts: DataFrame, source: str) -> DataFrame:
+        if not self._packs:
+            return splittable_join(self._listed, amounts, [source])
+        if source == "agsid":
+            # Amounts that were just summed per user stay where they are.
+            return self._packs[source].join(amounts, source)
+        return splittable_join(self._packs[source], amounts, [source]).repartitionById(self._blocks, "block")
+
 
 def _all_links(visits: DataFrame, pairs: DataFrame) -> DataFrame:
     return visits.join(pairs.distinct(), list(COOKIE)).select(*ENDS).distinct()
 
 
-def _packed(links: DataFrame, source: str, target: str) -> DataFrame:
-    sizes = links.groupBy(source).agg(F.ceil(F.count("*") / LINKS_PER_PACK).alias("packs"))
+def _by_number(rows: DataFrame, numbers: DataFrame, end: str) -> DataFrame:
+    return splittable_join(rows, numbers.select(end, "number"), [end]).drop(end).withColumnRenamed("number", end)
+
+
+def _block_count(links: DataFrame) -> int:
+    spark = links.sparkSession
+    busy_cores = min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(links.count() / LINKS_PER_BLOCK), busy_cores)
+
+
+def _user_packs(links: DataFrame) -> DataFrame:
+    sizes = links.groupBy("agsid").agg(F.ceil(F.count("*") / LINKS_PER_PACK).alias("packs"))
     hubs = small_table(sizes.where(F.col("packs") > 1))
-    packs = links.join(hubs, source, "left").groupBy(source, F.pmod(F.xxhash64(target), "packs"))
-    return materialize(packs.agg(F.collect_list(target).alias(target)).select(source, target))
+    packs = links.join(hubs, "agsid", "left").groupBy("agsid", F.pmod(F.xxhash64("site"), "packs"))
+    return materialize(packs.agg(F.sort_array(F.collect_list("site")).alias("site")).select(*ENDS))
+
+
+def _site_packs(user_packs: DataFrame, blocks: int) -> DataFrame:
+    """Each site's users per ``block``. A user's pack lies in one block, and a hub's packs are dealt over many."""
+    block = F.pmod(F.xxhash64(*ENDS), blocks).cast("int")
+    links = user_packs.withColumn("block", block).repartitionById(blocks, "block").withColumn("site", F.explode("site"))
+    return materialize(links.groupBy("site", "block").agg(F.sort_array(F.collect_list("agsid")).alias("agsid")))

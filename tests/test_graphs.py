@@ -1,12 +1,14 @@
 from collections import defaultdict
+from datetime import date
 from random import Random
 
 import pytest
 
 from kinreach.operators import components, identity, site_graph, site_links
 from kinreach.queries import graphs
+from kinreach.session import settings
 from tests import brute_force
-from tests.support import assert_same_rows, frame, sql_rows
+from tests.support import assert_same_rows, frame, measured, sql_rows
 
 LINKS = "SELECT DISTINCT agsid, aguserid FROM pairs WHERE agsid <> '' AND aguserid <> ''"
 LIVE_CONVERTERS = "SELECT cid, list(agsid) FROM converter_rows JOIN campaigns USING (cid) GROUP BY cid"
@@ -117,6 +119,20 @@ def test_site_graph_scores(spark, archive, monkeypatch):
     assert_same_rows(graphs.site_graph_scores(spark, archive), expected)
 
 
+def test_a_walk_shuffles_neither_names_nor_scores_per_link(spark):
+    random, day = Random(0), date(2024, 3, 1)
+    users, sites = ([random.randbytes(30).hex() for _ in range(count)] for count in (1000, 100))
+    links = [(user, site) for user in users for site in random.sample(sites, 40)]
+    visits = frame(spark, "log_day date, aguserid string, site string", [(day, *link) for link in links])
+    pairs = frame(spark, "log_day date, aguserid string, agsid string", [(day, user, user) for user in users])
+    conversions = frame(spark, "cid string, agsid string", [("c", user) for user in users[:50]])
+    graph = site_links.SiteLinks(visits, pairs)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as work:
+        scores = site_graph.walk_scores(graph, conversions, ["c"]).select("agsid", "score").collect()
+    assert_same_rows(scores, brute_force.walk(links, set(users[:50])).items())
+    assert work["shuffled"] < 40 * len(links) * site_graph.WALK_STEPS
+
+
 def test_site_neighbours_are_exactly_scored_and_nearly_all_found(spark, archive):
     sites = {user: set(own) for user, own in sql_rows(archive, "SELECT agsid, list(site) FROM user_sites GROUP BY ALL")}
     converters = {cid: sites.keys() & set(agsids) for cid, agsids in sql_rows(archive, LIVE_CONVERTERS)}
