@@ -20,17 +20,23 @@ def restore_bids(bid_log: DataFrame, landing: LandingZone) -> None:
 
 
 def restore_idmap(idmap_lines: DataFrame, landing: LandingZone, compression: str = "none") -> None:
-    idmap_lines.write.partitionBy("log_day").text(landing.idmap.path, compression)
+    with unsorted_writes(idmap_lines.sparkSession):
+        idmap_lines.write.partitionBy("log_day").text(landing.idmap.path, compression)
 
 
 def restore_conversions(match_lines: DataFrame, landing: LandingZone) -> None:
     levels = landing.conversion_levels
     lines = match_lines.select("line", *levels)
-    (_by_folder(lines, levels) if len(levels) > 1 else lines).write.partitionBy(*levels).text(landing.conversions.path)
+    if len(levels) > 1:
+        _by_folder(lines, levels).write.partitionBy(*levels).text(landing.conversions.path)
+    else:
+        with unsorted_writes(lines.sparkSession):
+            lines.write.partitionBy(*levels).text(landing.conversions.path)
 
 
 def restore_tags(tag_lines: DataFrame, landing: LandingZone) -> None:
-    tag_lines.write.partitionBy("cid", "run_day").text(landing.tags.path)
+    with unsorted_writes(tag_lines.sparkSession):
+        tag_lines.write.partitionBy("cid", "run_day").text(landing.tags.path)
 
 
 def restore_logs(archive: Archive, landing: LandingZone, day_prefix: str | None = None, cid: str | None = None) -> None:

@@ -9,8 +9,8 @@ from kinreach.plans.ingest import load_bids
 from kinreach.session import settings, unsorted_writes
 from kinreach.sources import replay
 from kinreach.sources.archive import Archive
-from kinreach.sources.landing import LandingZone
-from tests.support import assert_same_rows, measured, write_archive
+from kinreach.sources.landing import UNDATED, LandingZone
+from tests.support import assert_same_rows, match_line, measured, write_archive
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 DAYS = [date(2024, 3, day) for day in range(1, 5)]
@@ -56,3 +56,16 @@ def test_deliveries_are_cut_without_holding_the_rows_in_a_sort(spark, tmp_path,
     assert work["spilled"] == 0
     waiting = spark.read.parquet((folder / "deliveries" / "waiting").path)
     assert_same_rows(waiting, bid_log.withColumn("delivery", number))
+
+
+def test_the_logs_of_a_run_are_restored_without_a_spill(spark, tmp_path, folder):
+    pairs = [(f"a{n}\tu{n}", DAYS[n % 4]) for n in range(2000)]
+    conversions = [(match_line(f"a{n}"), f"c{n % 3}", DAYS[0], 0) for n in range(2000)]
+    archive = Archive(spark, write_archive(tmp_path, bid_log=BIDS, idmap_lines=pairs, match_lines=conversions))
+    landing = LandingZone(folder / "landing", UNDATED)
+    with measured(spark) as work:
+        replay.restore_logs(archive, landing)
+    assert work["spilled"] == 0 and spark.conf.get(OPEN_FILES) == "0"
+    assert_same_rows(landing.bid_log(), BIDS)
+    assert_same_rows(landing.idmap_lines(), pairs)
+    assert_same_rows(landing.match_lines(), [row[:2] for row in conversions])
