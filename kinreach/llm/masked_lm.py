@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinreach.llm.arrays import Lists, mix, owners_of, ranges
+from kinreach.llm.arrays import Lists, mix, offsets_of, owners_of, ranges
 from kinreach.llm.batches import per_text, text_blocks, text_bytes
 from kinreach.llm.frames import dealt, private_name, stored, with_fields
 from kinreach.llm.window_network import WindowNetwork
@@ -35,6 +35,8 @@ EDGE = SHAPES
 UNSEEN_COUNT = 0.5
 # Logarithms are summed as whole multiples of this, so that their order does not matter.
 LOG_UNIT = 2.0**-28
+# Every task holds this many of the most used rare words, 4 MB, so that only the uses of all others have to be joined.
+HELD_RARE_WORDS = 2**18
 
 WINDOWS_PER_ROW = 1024
 WEIGHTS_PER_ROW = 32_768
@@ -67,9 +69,9 @@ class Vocabulary(NamedTuple):
     frequent: np.ndarray
     counts: np.ndarray
 
-    def padded(self, words: Words, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    def padded(self, words: Words, radius: int, keys: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All tokens, with ``radius`` edges around each text, and where each word's window starts among them."""
-        keys = _word_keys(words)
+        keys = _word_keys(words) if keys is None else keys
         place = pc.index_in(keys, pa.array(self.frequent)).fill_null(-1).to_numpy()
         starts = np.arange(len(keys)) + radius * owners_of(words.counts)
         padded = np.full(len(keys) + radius * (len(words.counts) + 1) + 1, EDGE, np.uint16)
@@ -115,14 +117,18 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     of half a use. A null text or one without words has no tokens, a log-likelihood of 0 and a null perplexity.
     """
     key, score, digest = private_name("digest"), private_name("score"), F.unhex(F.sha2(text_bytes(), 256))
-    guess = per_text(partial(_score, model.vocabulary, model.network), "n_tokens long, log double, rare array<long>")
+    gain = F.rint(F.log(F.col("count") / UNSEEN_COUNT) / LOG_UNIT).cast("long")
+    word_gains = model.rare_words.select("key", gain.alias("gain"))
+    held = word_gains.orderBy(F.desc("gain"), "key").limit(HELD_RARE_WORDS).toArrow().combine_chunks()
+    guessed = "n_tokens long, log double, held_gain long, rare array<long>"
+    guess = per_text(partial(_score, model.vocabulary, model.network, held), guessed)
     texts = with_fields(docs.select(digest.alias(key), "text"), guess).drop("text").dropDuplicates([key])
     texts = stored(texts.withColumn("number", F.monotonically_increasing_id()))
 
-    uses = splittable_join(texts.select("number", F.explode("rare").alias("key")), model.rare_words, ["key"])
-    gain = F.rint(F.log(F.col("count") / UNSEEN_COUNT) / LOG_UNIT).cast("long")
-    gains = uses.groupBy("number").agg((F.sum(gain) * LOG_UNIT).alias("gain"))
-    fields = F.struct("n_tokens", (F.col("log") + F.zeroifnull("gain")).alias("log_likelihood"))
+    uses = splittable_join(texts.select("number", F.explode("rare").alias("key")), word_gains, ["key"])
+    gains = uses.groupBy("number").agg(F.sum("gain").alias("gain"))
+    log_likelihood = F.col("log") + (F.col("held_gain") + F.zeroifnull("gain")) * LOG_UNIT
+    fields = F.struct("n_tokens", log_likelihood.alias("log_likelihood"))
     scores = stored(texts.join(gains, "number", "left").select(key, fields.alias(score)))
 
     scored = splittable_join(docs.withColumn(key, digest), scores, [key], "left")
@@ -135,7 +141,7 @@ def _words(texts: list[bytes]) -> Words:
 
 
 def _windows(tokens: np.ndarray, starts: np.ndarray, radius: int) -> np.ndarray:
-    return np.lib.stride_tricks.sliding_window_view(tokens, 2 * radius + 1)[starts]
+    return np.stack([tokens[place:].take(starts) for place in range(2 * radius + 1)], axis=1)
 
 
 def _word_keys(words: Words) -> np.ndarray:
@@ -215,12 +221,22 @@ def _average(models: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([{**first, "size": sizes.sum(), "weights": weights.astype(np.float32).tobytes()}])
 
 
-def _score(vocabulary: Vocabulary, network: WindowNetwork, texts: list[bytes]) -> tuple[np.ndarray | pa.Array, ...]:
-    """Each text's number of words, its log-likelihood if all its rare words were unseen, and the keys of those."""
+def _score(
+    vocabulary: Vocabulary, network: WindowNetwork, held: pa.Table, texts: list[bytes]
+) -> tuple[np.ndarray | pa.Array, ...]:
+    """Each text's number of words and its log-likelihood if all its rare words were unseen.
+
+    Then follow the summed gain of its rare words that are ``held``, and the keys of the others.
+    """
     words = _words(texts)
-    windows, text = vocabulary.windows(words, network.radius), owners_of(words.counts)
+    keys, text = _word_keys(words), owners_of(words.counts)
+    windows = _windows(*vocabulary.padded(words, network.radius, keys), network.radius)
     tokens, logs = windows[:, network.radius], network.log_probabilities(windows)
-    rare = tokens < SHAPES
+    rare = np.flatnonzero(tokens < SHAPES)
     logs[rare] += np.log(UNSEEN_COUNT / (vocabulary.counts[:SHAPES] + UNSEEN_COUNT))[tokens[rare]]
-    rare_keys = Lists.grouped(_word_keys(words)[rare], text[rare], len(texts))
-    return words.counts, np.bincount(text, logs, len(texts)), rare_keys.to_arrow()
+    uses = Lists.grouped(keys[rare], text[rare], len(texts))
+    gains = held["gain"].take(pc.index_in(uses.values, held["key"]))
+    held_gains = np.diff(offsets_of(gains.fill_null(0).to_numpy())[uses.offsets])
+    others = rare[np.asarray(gains.is_null(), bool)]
+    other_keys = Lists.grouped(keys[others], text[others], len(texts))
+    return words.counts, np.bincount(text, logs, len(texts)), held_gains, other_keys.to_arrow()

@@ -7,6 +7,7 @@ chooses a branch. Probabilities are thus exactly normalised, at a cost that is l
 A *window* is a row of token ids with the predicted one in the middle.
 """
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ BATCH_WINDOWS = 512
 INITIAL_SCALE = 0.1
 # A batch passes nearly all nodes of the tree's top levels, so their gradients are summed as one matrix product.
 DENSE_LEVELS = 6
+# Numpy adds up a row in this many interleaved lanes, and then the lanes in pairs.
+SUM_LANES = 8
 
 
 class WindowNetwork(NamedTuple):
@@ -43,66 +46,115 @@ class WindowNetwork(NamedTuple):
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of each middle token's probability, given the others in its window."""
-        found = np.empty(len(windows))
+        found, batches = np.empty(len(windows)), _Batches(self.weights)
         for start in range(0, len(windows), BATCH_WINDOWS):
             batch = slice(start, start + BATCH_WINDOWS)
-            nodes, signs = self._paths(windows[batch])
-            units = self.weights[self.radius].take(nodes, axis=0)
-            margins = signs * np.einsum("wnh,wh->wn", units, self._hidden(windows[batch]))
-            found[batch] = np.minimum(margins, 0).sum(axis=1) - np.log((1 + np.exp(-np.abs(margins))).prod(axis=1))
+            hidden, _, signs, units = batches.forward(windows[batch])
+            margins = signs * np.einsum("wnh,wh->wn", units, hidden)
+            norms = (1 + np.exp(-np.abs(margins.T, order="C"))).prod(axis=0)
+            found[batch] = np.minimum(margins, 0).sum(axis=1) - np.log(norms)
         return found
 
     def trained(self, windows: np.ndarray, learning_rate: float) -> "WindowNetwork":
         """The network after one pass of row-wise Adagrad over the windows, in their order."""
-        network = WindowNetwork(self.weights.copy())
-        squares = np.ones(self.weights.shape[:2], np.float32).ravel()
-        rows_of_weights = network.weights.reshape(len(squares), -1)
+        batches = _Batches(self.weights.copy())
         for start in range(0, len(windows), BATCH_WINDOWS):
-            rows, gradients = network._gradients(windows[start : start + BATCH_WINDOWS])
-            squares[rows] += np.square(gradients).mean(axis=1)
-            rows_of_weights[rows] += gradients * (learning_rate / np.sqrt(squares[rows]))[:, None]
-        return network
-
-    def _hidden(self, windows: np.ndarray) -> np.ndarray:
-        hidden = sum(self.weights[place].take(windows[:, place], axis=0) for place in self._neighbour_places())
+            batches.learn(windows[start : start + BATCH_WINDOWS], learning_rate)
+        return WindowNetwork(batches.weights)
+
+
+@cache
+def _paths(leaves: int) -> tuple[np.ndarray, np.ndarray]:
+    """The inner nodes above each token, and +1 where its path turns right there, else -1."""
+    steps = np.arange(leaves, 2 * leaves)[:, None] >> np.arange(leaves.bit_length() - 1)
+    return (steps >> 1).astype(np.min_scalar_type(leaves)), (steps & 1).astype(np.int8) * 2 - 1
+
+
+def _gathered(table: np.ndarray, rows: np.ndarray, buffer: np.ndarray) -> np.ndarray:
+    """Rows that are known to exist, at the start of ``buffer``. Checking them would make numpy copy them twice."""
+    return table.take(rows, axis=0, out=buffer[: len(rows)], mode="clip")
+
+
+class _Batches:
+    """Works on batch after batch in the same large arrays, as fresh memory costs as much as the arithmetic."""
+
+    def __init__(self, weights: np.ndarray):
+        places, leaves, width = weights.shape
+        depth = leaves.bit_length() - 1
+        self.weights = weights
+        self._middle, self._leaves, self._top = places // 2, leaves, min(DENSE_LEVELS, depth)
+        self._neighbours = np.delete(np.arange(places), self._middle)
+        self._units = np.empty((BATCH_WINDOWS, depth, width), np.float32)
+        most_terms = 2**self._top + BATCH_WINDOWS * (depth - self._top + places - 1)
+        self._terms, self._spare = np.empty((2, most_terms, width), np.float32)
+        # Two floats are added in one step if they are viewed as a complex number.
+        self._cell_type, cells = (np.float32, width) if width % 2 else (np.complex64, width // 2)
+        self._cells = np.arange(most_terms * cells).reshape(most_terms, cells)
+        self._spare_cells = np.empty_like(self._cells)
+        self._first_terms = np.empty(places * leaves, np.min_scalar_type(most_terms))
+        self._squares = np.ones(places * leaves, np.float32)
+        self._numbers = np.arange(most_terms, dtype=self._first_terms.dtype)
+        self._zeros = np.zeros((BATCH_WINDOWS, width), np.float32)
+        self._lanes = np.eye(SUM_LANES, dtype=np.float32)[np.arange(width) % SUM_LANES]
+        self._whole_row = np.dtype((np.void, width * weights.itemsize))
+        self._window_of_embedding = np.arange(BATCH_WINDOWS).repeat(places - 1)
+        self._top_starts = np.arange(BATCH_WINDOWS).repeat(self._top) * 2**self._top
+
+    def forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each window's hidden units, and the nodes, the signs and the nodes' weights on its middle token's path."""
+        tokens = windows.T.astype(np.intp, order="C")
+        hidden, *others = (self.weights[place].take(tokens[place], axis=0) for place in self._neighbours)
+        for embeddings in others:
+            hidden += embeddings
         hidden[:, 0] = 1
-        return np.maximum(hidden, 0)
-
-    def _neighbour_places(self) -> np.ndarray:
-        return np.delete(np.arange(len(self.weights)), self.radius)
-
-    def _paths(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The inner nodes above each middle token, and +1 where its path turns right there, else -1."""
-        leaves = self.weights.shape[1]
-        steps = (windows[:, self.radius, None].astype(np.int64) + leaves) >> np.arange(leaves.bit_length() - 1)
-        return steps >> 1, (steps & 1).astype(np.float32) * 2 - 1
-
-    def _gradients(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the weights that the windows touch, and the gradient of their log-likelihood in each."""
-        hidden, (nodes, signs) = self._hidden(windows), self._paths(windows)
-        units = self.weights[self.radius].take(nodes, axis=0)
+        nodes, signs = (table.take(tokens[self._middle], axis=0) for table in _paths(self._leaves))
+        nodes, signs = nodes.astype(np.intp), signs.astype(np.float32)
+        units = _gathered(self.weights[self._middle], nodes, self._units)
+        return np.maximum(hidden, self._zeros[: len(hidden)], out=hidden), nodes, signs, units
+
+    def learn(self, windows: np.ndarray, learning_rate: float) -> None:
+        """Move the weights by one step of Adagrad."""
+        rows, gradients = self._summed(*self._gradient_terms(windows))
+        squares = self._squares.take(rows) + self._mean_squares(gradients)
+        self._squares[rows] = squares
+        gradients *= (learning_rate / np.sqrt(squares))[:, None]
+        table = self.weights.reshape(len(self._squares), -1)
+        gradients += _gathered(table, rows, self._terms)
+        table.view(self._whole_row).put(rows, gradients.view(self._whole_row))
+
+    def _mean_squares(self, gradients: np.ndarray) -> np.ndarray:
+        """Each row's mean square, for all rows at once. ``mean`` would start a loop for every short row."""
+        sums = (np.square(gradients, out=self._terms[: len(gradients)]) @ self._lanes).ravel()
+        while len(sums) > len(gradients):
+            sums = sums[0::2] + sums[1::2]
+        return sums / gradients.shape[1]
+
+    def _gradient_terms(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the weights, with repeats, and terms that add up to the log-likelihood's gradient in each row."""
+        hidden, nodes, signs, units = self.forward(windows)
         errors = (signs - np.tanh(np.einsum("wnh,wh->wn", units, hidden) / 2)) / 2
         backward = np.einsum("wn,wnh->wh", errors, units) * (hidden > 0)
         backward[:, 0] = 0
 
-        leaves, places = self.weights.shape[1], self._neighbour_places()
-        top = min(DENSE_LEVELS, nodes.shape[1])
-        top_errors = np.zeros((len(windows), 2**top), np.float32)
-        np.put_along_axis(top_errors, nodes[:, -top:], errors[:, -top:], axis=1)
-        nodes = np.concatenate([np.arange(2**top), nodes[:, :-top].ravel()])
-        rows = np.concatenate([self.radius * leaves + nodes, (places * leaves + windows[:, places]).ravel()])
-        low_gradients = np.einsum("wn,wh->wnh", errors[:, :-top], hidden).reshape(-1, hidden.shape[1])
-        gradients = np.concatenate([top_errors.T @ hidden, low_gradients, np.repeat(backward, len(places), axis=0)])
-        return _summed(rows, gradients, len(self.weights) * leaves)
-
-
-def _summed(rows: np.ndarray, gradients: np.ndarray, row_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows and the sum of each one's gradients, without sorting."""
-    touched, slots = np.zeros(row_count, bool), np.empty(row_count, np.intp)
-    touched[rows] = True
-    distinct = np.flatnonzero(touched)
-    slots[distinct] = np.arange(len(distinct))
-    sums = np.zeros((len(distinct), gradients.shape[1]), gradients.dtype)
-    cells = np.arange(sums.size).reshape(sums.shape).take(slots[rows], axis=0)
-    np.add.at(sums.ravel(), cells.ravel(), gradients.ravel())
-    return distinct, sums
+        (count, width), top, dense = hidden.shape, self._top, 2**self._top
+        top_errors = np.zeros((count, dense), np.float32)
+        top_errors.ravel()[nodes[:, -top:].ravel() + self._top_starts[: count * top]] = errors[:, -top:].ravel()
+        nodes = np.concatenate([np.arange(dense), nodes[:, :-top].ravel()])
+        embeddings = self._neighbours * self._leaves + windows[:, self._neighbours]
+        rows = np.concatenate([self._middle * self._leaves + nodes, embeddings.ravel()])
+        terms, low_errors = self._terms[: len(rows)], errors[:, :-top]
+        np.matmul(top_errors.T, hidden, out=terms[:dense])
+        np.einsum("wn,wh->wnh", low_errors, hidden, out=terms[dense : len(nodes)].reshape(*low_errors.shape, width))
+        _gathered(backward, self._window_of_embedding[: embeddings.size], terms[len(nodes) :])
+        return rows, terms
+
+    def _summed(self, rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows and the sum of each one's terms, without sorting: later terms are added to the first."""
+        numbers = self._numbers[: len(rows)]
+        self._first_terms[rows[::-1].copy()] = numbers[::-1].copy()
+        first = self._first_terms.take(rows)
+        distinct, later = np.flatnonzero(first == numbers), np.flatnonzero(first != numbers)
+        cells = _gathered(self._cells, first.take(later), self._spare_cells)
+        addends = _gathered(terms, later, self._spare)
+        np.add.at(terms.view(self._cell_type).ravel(), cells.ravel(), addends.view(self._cell_type).ravel())
+        return rows.take(distinct), _gathered(terms, distinct, self._spare)

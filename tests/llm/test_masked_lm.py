@@ -8,10 +8,11 @@ from pyspark import AccumulatorParam
 
 from kinreach.llm import masked_lm
 from kinreach.llm.masked_lm import Training, score_pseudo_likelihood, train_masked_model
-from kinreach.llm.window_network import WindowNetwork
+from kinreach.llm.window_network import BATCH_WINDOWS, WindowNetwork
 from kinreach.llm.words import Words
+from kinreach.session import settings
 from tests.llm.corpora import LONG_ROW, ODD_ROWS, documents, with_clutter, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, measured
 
 TRAINING = Training(tokens=512, mask_rate=0.8, rounds=2, windows_per_worker=8000)
 
@@ -112,3 +113,33 @@ def test_an_empty_corpus_gives_a_uniform_model(spark):
     uniform = train_masked_model(documents(spark, []), TRAINING)
     assert score_pseudo_likelihood(documents(spark, [(1, "a b")]), uniform).first()[-1] == pytest.approx(512, rel=1e-4)
     assert score_pseudo_likelihood(documents(spark, []), uniform).collect() == []
+
+
+def test_uses_of_held_rare_words_are_not_shuffled_and_score_like_joined_ones(spark, monkeypatch):
+    choose = random.Random(0).choices
+    docs = documents(spark, [(n, " ".join(f"w{word}" for word in choose(range(1000), k=2000))) for n in range(20)])
+    model = train_masked_model(docs, TRAINING)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as work:
+        scores = sorted(score_pseudo_likelihood(docs, model).collect())
+    assert work["shuffled_rows"] < model.vocabulary.counts[: masked_lm.SHAPES].sum() / 4
+    for held in (0, 300):
+        monkeypatch.setattr(masked_lm, "HELD_RARE_WORDS", held)
+        assert sorted(score_pseudo_likelihood(docs, model).collect()) == scores
+
+
+@pytest.mark.parametrize("hidden_units", [7, 8])
+def test_training_equals_adagrad_worked_out_window_by_window(hidden_units):
+    windows = np.random.default_rng(0).zipf(1.3, (2 * BATCH_WINDOWS + 9, 3)) % 256
+    network = WindowNetwork.from_counts(np.ones(256), 1, hidden_units, seed=0)
+    weights, squares = network.weights.astype(float), np.ones((3, 256, 1))
+    for start in range(0, len(windows), BATCH_WINDOWS):
+        gradients = np.zeros_like(weights)
+        for left, token, right in windows[start : start + BATCH_WINDOWS]:
+            hidden = np.maximum([1, *(weights[0, left] + weights[2, right])[1:]], 0)
+            for node, turn in (divmod((256 + token) >> level, 2) for level in range(8)):
+                error = turn - 1 / (1 + np.exp(-weights[1, node] @ hidden))
+                gradients[1, node] += error * hidden
+                gradients[[0, 2], [left, right], 1:] += (error * weights[1, node] * (hidden > 0))[1:]
+        squares += np.square(gradients).mean(axis=2, keepdims=True)
+        weights += 0.2 * gradients / np.sqrt(squares)
+    assert np.allclose(network.trained(windows, 0.2).weights, weights, atol=1e-4)
