@@ -82,13 +82,15 @@ def subset_activity(bid_log: DataFrame, pairs: DataFrame, subsets: Mapping[str,
 
     The subsets' counts travel side by side in one sighting, so all of them together cost little more than one.
     """
-    measures, merges, rows_per_subset = {}, [], []
+    measures, merges, rows_per_subset, site_counts, totals_per_subset = {}, [], [], [], []
     for name, belongs in subsets.items():
-        count, hours = f"{name}_bids", f"{name}_hours"
+        count, hours, sites = f"{name}_bids", f"{name}_hours", f"{name}_sites"
         measures |= {count: belongs.cast("int"), hours: F.when(belongs, hour_bit(F.col("bid_hour")))}
         merges += [F.sum(count).alias(count), F.bit_or(hours).alias(hours)]
         own = F.lit(name).alias(column), F.col(count).alias("bids"), F.col(hours).alias("hours")
         rows_per_subset.append(F.struct(*own))
+        site_counts.append(F.count_if(F.col(count) > 0).alias(sites))
+        totals_per_subset.append(F.struct(*own, F.col(sites).alias("sitecount")))
 
     def apart(rows: DataFrame, owner: Sequence[str]) -> DataFrame:
         return rows.select(*owner, "value", F.inline(F.array(*rows_per_subset))).where(F.col("bids") > 0)
@@ -99,8 +101,11 @@ def subset_activity(bid_log: DataFrame, pairs: DataFrame, subsets: Mapping[str,
     if crowded is not None:
         pairs, crowded = (rows.withColumn(column, F.explode(F.lit(list(subsets)))) for rows in (pairs, crowded))
         return _crowded_activity(apart(seen, COOKIE), pairs, keys, SITES, numbered(crowded))
-    of_users = seen.join(pairs.distinct(), list(COOKIE)).groupBy(*USER, "value").agg(*merges)
-    return _counted(apart(of_users, USER), keys, SITES)
+    # A sort is fast only if its first key tells most rows apart, which the day does not.
+    of_users = seen.join(pairs.distinct(), ["aguserid", "log_day"]).groupBy(*USER, "value").agg(*merges)
+    totals = of_users.groupBy(*USER).agg(*merges, *site_counts).select(*USER, F.inline(F.array(*totals_per_subset)))
+    active = totals.where(F.col("bids") > 0)
+    return _count_hours(active.select(*keys, "hours", F.col("bids").alias("bidcount"), "sitecount"))
 
 
 def _crowded_activity(

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinreach.models import naive_bayes
@@ -11,10 +11,14 @@ from kinreach.models.encoding import value_counts
 from kinreach.operators.features import MODEL_FEATURES, features_by_use
 from kinreach.operators.labels import label_counts, with_converted
 from kinreach.plans import stages
+from kinreach.session import SETTINGS, settings
 from kinreach.storage.scratch import materialize
 from kinreach.storage.tables import TableStore
 from kinreach.storage.workspace import RUN_KEY, Run, Workspace, runs_table
 
+# The wanted days may fill only a short stretch of an archive's files. With one split per core, most would be idle.
+SPLITS_PER_CORE = 4
+
 
 def backfill(source: stages.LogSource, sizes: Mapping[str, int], workspace: Workspace, run_time: datetime) -> list[Run]:
     """Save a model, an audience and a tag file per campaign and day, and return the runs that have them.
@@ -44,8 +48,17 @@ def complete_runs(
     return selected
 
 
+def _feature_settings(spark: SparkSession) -> dict[str, str]:
+    """Finer splits, and hash joins for partitions that prove small, unless the session has made its own choice."""
+    hash_joins = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+    splits = str(SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)
+    wanted = {"spark.sql.files.minPartitionNum": splits, hash_joins: SETTINGS[hash_joins]}
+    return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
+
+
 def _select_audiences(logs: stages.RunLogs, sizes: Mapping[str, int], workspace: Workspace) -> None:
-    features = materialize(features_by_use(logs.bids(), logs.pairs()))
+    with settings(workspace.spark, _feature_settings(workspace.spark)):
+        features = materialize(features_by_use(logs.bids(), logs.pairs()))
     if untrained := workspace.models.unfinished(logs.runs):
         models = _fit(features.where(F.col("use") == "training"), logs, untrained)
         trained = stages.save_models(models, untrained, workspace)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from kinreach.plans import merges
 from kinreach.plans.backfill import complete_runs
 from kinreach.plans.publish import Publisher
 from kinreach.plans.stages import LogSource
+from kinreach.session import unsorted_writes
 from kinreach.sources.lines import outgoing_tags
 from kinreach.storage.folders import partition_name
 from kinreach.storage.tables import TableStore
@@ -38,12 +40,12 @@ class DailyCycle:
 
     def run_day(self, day: date) -> None:
         """Do whatever is not done yet for a day whose logs are complete. Campaigns without a label are left out."""
-        self._take_in_conversions(day)
         runs, stamp = [Run(cid, day.isoformat()) for cid in self.sizes], datetime.combine(day, END_OF_DAY)
-        if runs := complete_runs(self.source, runs, self.sizes, self.workspace, stamp, self.converter_store):
-            tag_lines = self.workspace.tag_files.read(runs).select("line", "cid", F.lit(day).alias("run_day"))
-            self._publish(tag_lines, runs, day)
-            merges.upsert_tags(self.tag_store, tag_lines, day)
+        with unsorted_writes(self.workspace.spark):
+            self._take_in_conversions(day)
+            if runs := complete_runs(self.source, runs, self.sizes, self.workspace, stamp, self.converter_store):
+                tag_lines = self.workspace.tag_files.read(runs).select("line", "cid", F.lit(day).alias("run_day"))
+                merges.upsert_tags(self.tag_store, tag_lines, day, partial(self._publish, tag_lines, runs, day))
 
     def _take_in_conversions(self, day: date) -> None:
         """Upsert the conversion folders after the last day that was taken in, up to this one."""

@@ -4,7 +4,7 @@ Every job records what it has merged in the same commit as the data. A batch tha
 and a stop leaves the previous table readable. Each returns whether it changed anything.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
@@ -53,34 +53,42 @@ COOKIE_ACTIVITY = Table(
 )
 
 
-def upsert_tags(store: TableStore, tag_lines: DataFrame, run_day: date) -> bool:
-    """Merge one run day's tag files into ``CURRENT_TAGS``. Only campaigns with a new file are rewritten."""
+def upsert_tags(
+    store: TableStore, tag_lines: DataFrame, run_day: date, alongside: Callable[[], None] = lambda: None
+) -> bool:
+    """Merge one run day's tag files into ``CURRENT_TAGS``. Only campaigns with a new file are rewritten.
+
+    ``alongside`` is always called. It runs at the same time as the merge, which takes effect only if both succeed.
+    """
     version = store.latest()
     merged_days = version.progress.setdefault("run_days", {})
     files = tag_lines.where(F.col("run_day") == run_day)
     cids = [cid for cid in listed_values(files, "cid") if run_day.isoformat() not in merged_days.get(cid, [])]
     if not cids:
+        alongside()
         return False
     for cid in cids:
         merged_days.setdefault(cid, []).append(run_day.isoformat())
 
     entries = lines.tag_entries(files.where(F.col("cid").isin(cids))).where(F.col("uid") != "")
     day = F.lit(run_day)
-    tagged = entries.groupBy("cid", "uid").agg(F.max("tag").alias("tag"))
-    tagged = tagged.withColumns({"first_day": day, "last_day": day, "runs": F.lit(1)})
+    tagged = entries.select("cid", "uid", "tag").withColumns({"first_day": day, "last_day": day, "runs": F.lit(0)})
+    # The day is one more run however many lines name the user. The uid comes first because it sorts fastest.
+    runs = F.sum("runs") + F.max((F.col("runs") == 0).cast("int"))
     merged = (
         tagged.unionByName(version.read(CURRENT_TAGS, cids).drop("active"))
-        .groupBy("cid", "uid")
+        .groupBy("uid", "cid")
         .agg(
-            F.max_by("tag", "last_day").alias("tag"),
+            F.max(F.struct("last_day", "tag"))["tag"].alias("tag"),
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
-            F.sum("runs").cast("int").alias("runs"),
+            runs.cast("int").alias("runs"),
         )
     )
     latest = [(cid, date.fromisoformat(max(merged_days[cid]))) for cid in cids]
     merged = merged.join(local_table(tag_lines.sparkSession, latest, struct_of(cid=STRING, latest=DATE)), "cid")
-    version.replace(CURRENT_TAGS, merged.withColumn("active", F.col("last_day") == F.col("latest")), cids)
+    merged = merged.withColumn("active", F.col("last_day") == F.col("latest"))
+    side_by_side(tag_lines.sparkSession, [partial(version.replace, CURRENT_TAGS, merged, cids), alongside])
     version.commit()
     return True
 
@@ -130,7 +138,7 @@ def upsert_converters(store: TableStore, match_lines: DataFrame) -> bool:
     arrived = lines.conversions(new_lines).withColumns({"conversions": F.lit(1), "first_hour": hour, "last_hour": hour})
     merged = (
         arrived.unionByName(version.read(CONVERTERS, cids), allowMissingColumns=True)
-        .groupBy("cid", "agsid")
+        .groupBy("agsid", "cid")
         .agg(
             F.sum("conversions").alias("conversions"),
             F.min("first_hour").alias("first_hour"),

@@ -112,8 +112,8 @@ def audience_daily_cycle(spark: SparkSession, sf_dir: str, folder: str | None =
     cycle = DailyCycle(archive, archive.audience_sizes(), Workspace(root), unpaced_publisher(topic))
     for day in days + days[-1:]:
         cycle.run_day(day)
-    messages = topic.messages(cid=STRING).groupBy("cid", message_uid(F.col("value")).alias("uid")).count()
-    tags = cycle.tag_store.read(CURRENT_TAGS).join(messages, ["cid", "uid"], "left")
+    messages = topic.messages(cid=STRING).groupBy(message_uid(F.col("value")).alias("uid"), "cid").count()
+    tags = cycle.tag_store.read(CURRENT_TAGS).join(messages, ["uid", "cid"], "left")
     return tags.select(*CURRENT_TAGS.schema.names, F.zeroifnull("count").alias("messages"))
 
 
