@@ -16,17 +16,18 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinreach.llm.arrays import Lists, mix, offsets_of, owners_of, ranges
+from kinreach.llm.arrays import Lists, mix, offsets_of, owners_of, ranges, run_offsets, scaled
 from kinreach.llm.batches import per_text, text_blocks, text_bytes
 from kinreach.llm.frames import dealt, private_name, stored, with_fields
 from kinreach.llm.window_network import WindowNetwork
 from kinreach.llm.words import Words
 from kinreach.operators.joins import splittable_join
+from kinreach.session import shuffle_width
 
 # Rare words share the first tokens, by a shape made of their first and last byte. The next token pads a text's ends.
 SHAPES = 256
@@ -35,7 +36,7 @@ EDGE = SHAPES
 UNSEEN_COUNT = 0.5
 # Logarithms are summed as whole multiples of this, so that their order does not matter.
 LOG_UNIT = 2.0**-28
-# Every task holds this many of the most used rare words, 4 MB, so that only the uses of all others have to be joined.
+# Tasks hold up to this many rare words that recur, the most used, 4 MB, so that only the uses of all others are joined.
 HELD_RARE_WORDS = 2**18
 
 WINDOWS_PER_ROW = 1024
@@ -66,16 +67,17 @@ class Training:
 class Vocabulary(NamedTuple):
     """The keys of the frequent words, and each token's ``counts`` of uses in the distinct texts."""
 
-    frequent: np.ndarray
+    frequent: pd.Index
     counts: np.ndarray
 
     def padded(self, words: Words, radius: int, keys: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All tokens, with ``radius`` edges around each text, and where each word's window starts among them."""
         keys = _word_keys(words) if keys is None else keys
-        place = pc.index_in(keys, pa.array(self.frequent)).fill_null(-1).to_numpy()
-        starts = np.arange(len(keys)) + radius * owners_of(words.counts)
+        place, shapes = self.frequent.get_indexer(keys), keys.astype(np.uint16) & (SHAPES - 1)
+        starts = ranges(words.offsets[:-1] + radius * np.arange(len(words.counts)), words.counts)
         padded = np.full(len(keys) + radius * (len(words.counts) + 1) + 1, EDGE, np.uint16)
-        padded[starts + radius] = np.where(place < 0, keys % SHAPES, EDGE + 1 + place)
+        # A word's own token is above all shapes. Taking the larger spares a branch that cannot be predicted.
+        padded[radius:][starts] = np.maximum(shapes, (place.astype(np.uint16) + (EDGE + 1)) * (place >= 0))
         return padded, starts
 
     def windows(self, words: Words, radius: int) -> np.ndarray:
@@ -119,13 +121,17 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     key, score, digest = private_name("digest"), private_name("score"), F.unhex(F.sha2(text_bytes(), 256))
     gain = F.rint(F.log(F.col("count") / UNSEEN_COUNT) / LOG_UNIT).cast("long")
     word_gains = model.rare_words.select("key", gain.alias("gain"))
-    held = word_gains.orderBy(F.desc("gain"), "key").limit(HELD_RARE_WORDS).toArrow().combine_chunks()
+    recurring = model.rare_words.where(F.col("count") > 1).select("key", gain.alias("gain"))
+    held = recurring.orderBy(F.desc("gain"), "key").limit(HELD_RARE_WORDS).toArrow()
+    # An index keeps its hash table, so a task builds it once and not for every block of texts.
+    held = pd.Series(held["gain"].to_numpy(), held["key"].to_numpy())
     guessed = "n_tokens long, log double, held_gain long, rare array<long>"
     guess = per_text(partial(_score, model.vocabulary, model.network, held), guessed)
     texts = with_fields(docs.select(digest.alias(key), "text"), guess).drop("text").dropDuplicates([key])
     texts = stored(texts.withColumn("number", F.monotonically_increasing_id()))
 
-    uses = splittable_join(texts.select("number", F.explode("rare").alias("key")), word_gains, ["key"])
+    # Both sides are stored, so a hot key can be split as it is. A single numeric key lets Spark sort by radix.
+    uses = texts.select("number", F.explode("rare").alias("key")).join(word_gains, "key")
     gains = uses.groupBy("number").agg(F.sum("gain").alias("gain"))
     log_likelihood = F.col("log") + (F.col("held_gain") + F.zeroifnull("gain")) * LOG_UNIT
     fields = F.struct("n_tokens", log_likelihood.alias("log_likelihood"))
@@ -147,12 +153,14 @@ def _windows(tokens: np.ndarray, starts: np.ndarray, radius: int) -> np.ndarray:
 def _word_keys(words: Words) -> np.ndarray:
     """A hash of each word whose remainder by ``SHAPES`` is the word's shape."""
     data = np.frombuffer(words.data, np.uint8)
-    return words.hashes().view(np.int64) // SHAPES * SHAPES + (data[words.starts] * 37 + data[words.ends - 1])
+    return (words.hashes().view(np.int64) & -SHAPES) | (data.take(words.starts) * 37 + data.take(words.ends - 1))
 
 
 def _count_vocabulary(docs: DataFrame, tokens: int) -> tuple[Vocabulary, DataFrame]:
-    counted = docs.select(text_bytes()).distinct().mapInArrow(_count_words, "key long, count long")
-    counted = stored(counted.groupBy("key").agg(F.sum("count").alias("count")))
+    buckets, schema = shuffle_width(docs.sparkSession), "bucket long, words array<struct<key long, count long>>"
+    lists = docs.select(text_bytes()).distinct().mapInArrow(partial(_count_words, buckets), schema)
+    counted = dealt(lists, "bucket", buckets).select("bucket", F.inline("words"))
+    counted = stored(counted.groupBy("bucket", "key").agg(F.sum("count").alias("count")).drop("bucket"))
     frequent = stored(counted.where(F.col("count") > 1).orderBy(F.desc("count"), "key").limit(tokens - EDGE - 1))
     rare_words = counted.join(F.broadcast(frequent), "key", "left_anti")
     ranked = sorted(frequent.collect(), key=lambda word: (-word["count"], word["key"]))
@@ -160,13 +168,20 @@ def _count_vocabulary(docs: DataFrame, tokens: int) -> tuple[Vocabulary, DataFra
     for shape, count in rare_words.groupBy(F.pmod("key", SHAPES)).sum("count").collect():
         counts[shape] = count
     counts[EDGE + 1 : EDGE + 1 + len(ranked)] = [count for _, count in ranked]
-    return Vocabulary(np.array([key for key, _ in ranked], np.int64), counts), rare_words
+    return Vocabulary(pd.Index([key for key, _ in ranked], np.int64), counts), rare_words
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's word counts as one list per range of keys, which is far cheaper to shuffle than a row per word."""
     for batch in batches:
-        keys = pa.chunked_array(_word_keys(_words(texts)) for _, texts in text_blocks(batch["text"]))
-        yield pa.record_batch(keys.value_counts().flatten(), names=["key", "count"])
+        keys = np.concatenate([_word_keys(_words(texts)) for _, texts in text_blocks(batch["text"])])
+        keys.sort()
+        offsets = run_offsets(keys)
+        keys = keys[offsets[:-1]]
+        words = pa.StructArray.from_arrays([keys, np.diff(offsets)], ["key", "count"])
+        bucket = scaled(keys.view(np.uint64), buckets)
+        offsets = run_offsets(bucket)
+        yield pa.record_batch({"bucket": bucket[offsets[:-1]], "words": pa.ListArray.from_arrays(offsets, words)})
 
 
 def _token_runs(
@@ -222,7 +237,7 @@ def _average(models: pa.Table) -> pa.Table:
 
 
 def _score(
-    vocabulary: Vocabulary, network: WindowNetwork, held: pa.Table, texts: list[bytes]
+    vocabulary: Vocabulary, network: WindowNetwork, held: pd.Series, texts: list[bytes]
 ) -> tuple[np.ndarray | pa.Array, ...]:
     """Each text's number of words and its log-likelihood if all its rare words were unseen.
 
@@ -234,9 +249,10 @@ def _score(
     tokens, logs = windows[:, network.radius], network.log_probabilities(windows)
     rare = np.flatnonzero(tokens < SHAPES)
     logs[rare] += np.log(UNSEEN_COUNT / (vocabulary.counts[:SHAPES] + UNSEEN_COUNT))[tokens[rare]]
-    uses = Lists.grouped(keys[rare], text[rare], len(texts))
-    gains = held["gain"].take(pc.index_in(uses.values, held["key"]))
-    held_gains = np.diff(offsets_of(gains.fill_null(0).to_numpy())[uses.offsets])
-    others = rare[np.asarray(gains.is_null(), bool)]
+    place = held.index.get_indexer(keys[rare])
+    found = np.flatnonzero(place >= 0)
+    gains = Lists.grouped(held.to_numpy()[place[found]], text[rare[found]], len(texts))
+    held_gains = np.diff(offsets_of(gains.values)[gains.offsets])
+    others = rare[place < 0]
     other_keys = Lists.grouped(keys[others], text[others], len(texts))
     return words.counts, np.bincount(text, logs, len(texts)), held_gains, other_keys.to_arrow()

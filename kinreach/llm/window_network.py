@@ -7,13 +7,21 @@ chooses a branch. Probabilities are thus exactly normalised, at a cost that is l
 A *window* is a row of token ids with the predicted one in the middle.
 """
 
+import math
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
+from kinreach.llm.arrays import offsets_of
+
 BATCH_WINDOWS = 512
 INITIAL_SCALE = 0.1
+# This many windows are scored, and this many batches prepared for training, at a time. No result depends on them.
+SCORED_WINDOWS = 8192
+PREPARED_BATCHES = 24
+# The terms of a row's gradient are padded with zeros to one of these numbers, so that many rows are summed in one step.
+STACK_HEIGHTS = [2**power for power in range((BATCH_WINDOWS - 1).bit_length() + 1)]
 # A batch passes nearly all nodes of the tree's top levels, so their gradients are summed as one matrix product.
 DENSE_LEVELS = 6
 # Numpy adds up a row in this many interleaved lanes, and then the lanes in pairs.
@@ -46,20 +54,34 @@ class WindowNetwork(NamedTuple):
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of each middle token's probability, given the others in its window."""
-        found, batches = np.empty(len(windows)), _Batches(self.weights)
-        for start in range(0, len(windows), BATCH_WINDOWS):
-            batch = slice(start, start + BATCH_WINDOWS)
-            hidden, _, signs, units = batches.forward(windows[batch])
-            margins = signs * np.einsum("wnh,wh->wn", units, hidden)
-            norms = (1 + np.exp(-np.abs(margins.T, order="C"))).prod(axis=0)
-            found[batch] = np.minimum(margins, 0).sum(axis=1) - np.log(norms)
+        found, tree = np.empty(len(windows)), self.weights[self.radius]
+        for start in range(0, len(windows), SCORED_WINDOWS):
+            batch = slice(start, start + SCORED_WINDOWS)
+            tokens = windows[batch].T.astype(np.intp, order="C")
+            hidden, nodes = self.weights[0].take(tokens[0], axis=0), tokens[self.radius] + len(tree)
+            units, margins = np.empty_like(hidden), []
+            for place in range(1, len(tokens)):
+                if place != self.radius:
+                    hidden += _gathered(self.weights[place], tokens[place], units)
+            units.fill(0)
+            _rectify(hidden, units)
+            signs = _paths(len(tree))[1].take(tokens[self.radius], axis=0).T.astype(np.float32, order="C")
+            # One level of the tree at a time, as the weights of whole paths would not stay in the processor's cache.
+            for turns in signs:
+                nodes >>= 1
+                margins.append(turns * np.einsum("wh,wh->w", _gathered(tree, nodes, units), hidden))
+            norms = math.prod(1 + np.exp(-np.abs(level)) for level in margins)
+            found[batch] = _lane_sum([np.minimum(level, 0) for level in margins]) - np.log(norms)
         return found
 
     def trained(self, windows: np.ndarray, learning_rate: float) -> "WindowNetwork":
         """The network after one pass of row-wise Adagrad over the windows, in their order."""
-        batches = _Batches(self.weights.copy())
-        for start in range(0, len(windows), BATCH_WINDOWS):
-            batches.learn(windows[start : start + BATCH_WINDOWS], learning_rate)
+        batches, full = _Batches(self.weights.copy()), len(windows) // BATCH_WINDOWS * BATCH_WINDOWS
+        full_batches = windows[:full].reshape(-1, BATCH_WINDOWS, len(self.weights))
+        for start in range(0, len(full_batches), PREPARED_BATCHES):
+            batches.learn(full_batches[start : start + PREPARED_BATCHES], learning_rate)
+        if full < len(windows):
+            batches.learn(windows[None, full:], learning_rate)
         return WindowNetwork(batches.weights)
 
 
@@ -75,86 +97,152 @@ def _gathered(table: np.ndarray, rows: np.ndarray, buffer: np.ndarray) -> np.nda
     return table.take(rows, axis=0, out=buffer[: len(rows)], mode="clip")
 
 
+def _lane_sum(columns: list[np.ndarray]) -> np.ndarray:
+    """Each row's sum, rounded as by ``sum(axis=1)``, which would start a loop for every short row."""
+    whole = len(columns) // SUM_LANES * SUM_LANES
+    lanes = [sum(columns[lane:whole:SUM_LANES]) for lane in range(SUM_LANES)]
+    while len(lanes) > 1:
+        lanes = [left + right for left, right in zip(lanes[0::2], lanes[1::2])]
+    return sum(columns[whole:], lanes[0])
+
+
+def _rectify(hidden: np.ndarray, zeros: np.ndarray) -> None:
+    """Turn summed embeddings into hidden units. Numpy compares with an array of zeros faster than with one zero."""
+    hidden[:, 0] = 1
+    np.maximum(hidden, zeros, out=hidden)
+
+
+class _Stacks(NamedTuple):
+    """How a batch's terms add up. Its distinct ``rows`` come in groups, with ``counts[i]`` for ``STACK_HEIGHTS[i]``.
+
+    ``terms`` lists for each group the first term of every row, then the second of every row, and so on.
+    """
+
+    rows: np.ndarray
+    terms: np.ndarray
+    counts: list[int]
+
+
+def _stacked(rows: np.ndarray, terms: np.ndarray, zero_term: int) -> list[_Stacks]:
+    """The stacks of several batches, if batch ``b`` adds the term numbered ``terms[i]`` to row ``rows[b, i]``."""
+    (batches, length), kinds = rows.shape, len(STACK_HEIGHTS)
+    order = rows.argsort(kind="stable")
+    terms = terms.take(order.ravel())
+    order += np.arange(0, rows.size, length)[:, None]
+    rows, edges = rows.take(order.ravel()), np.empty(rows.size + 1, bool)
+    np.not_equal(rows[1:], rows[:-1], out=edges[1:-1])
+    edges[::length] = True
+    offsets = np.flatnonzero(edges)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+
+    groups = starts // length * kinds + np.searchsorted(STACK_HEIGHTS, np.arange(BATCH_WINDOWS + 1)).take(sizes)
+    order = groups.astype(np.min_scalar_type(batches * kinds)).argsort(kind="stable")
+    counts = np.bincount(groups, minlength=batches * kinds).reshape(batches, kinds)
+    row_offsets, slot_offsets = offsets_of(counts.ravel()), offsets_of((counts * STACK_HEIGHTS).ravel())
+    first_slots = np.empty_like(order)
+    first_slots[order] = np.arange(len(order))
+    first_slots += (slot_offsets - row_offsets).take(groups)
+
+    # A row's terms lie as far apart as its group has rows. From its last term, one jump leads to the next row's first.
+    strides = counts.take(groups)
+    jumps = strides.repeat(sizes)
+    first_slots[1:] -= (first_slots + strides * (sizes - 1))[:-1]
+    jumps[starts] = first_slots
+    slots = np.full(slot_offsets[-1], zero_term, terms.dtype)
+    slots[np.cumsum(jumps, out=jumps)] = terms
+    rows = np.split(rows.take(starts.take(order)), row_offsets[kinds:-1:kinds])
+    return list(map(_Stacks, rows, np.split(slots, slot_offsets[kinds:-1:kinds]), counts.tolist()))
+
+
 class _Batches:
-    """Works on batch after batch in the same large arrays, as fresh memory costs as much as the arithmetic."""
+    """Works on batch after batch in the same large array, as fresh memory costs as much as the arithmetic.
+
+    The array first holds the weights on a batch's paths, and then the terms of its gradients, followed by their sums.
+    """
 
     def __init__(self, weights: np.ndarray):
         places, leaves, width = weights.shape
         depth = leaves.bit_length() - 1
-        self.weights = weights
-        self._middle, self._leaves, self._top = places // 2, leaves, min(DENSE_LEVELS, depth)
+        self.weights, self._table = weights, weights.reshape(-1, width)
+        self._middle, self._leaves, self._low = places // 2, leaves, max(depth - DENSE_LEVELS, 0)
         self._neighbours = np.delete(np.arange(places), self._middle)
-        self._units = np.empty((BATCH_WINDOWS, depth, width), np.float32)
-        most_terms = 2**self._top + BATCH_WINDOWS * (depth - self._top + places - 1)
-        self._terms, self._spare = np.empty((2, most_terms, width), np.float32)
-        # Two floats are added in one step if they are viewed as a complex number.
-        self._cell_type, cells = (np.float32, width) if width % 2 else (np.complex64, width // 2)
-        self._cells = np.arange(most_terms * cells).reshape(most_terms, cells)
-        self._spare_cells = np.empty_like(self._cells)
-        self._first_terms = np.empty(places * leaves, np.min_scalar_type(most_terms))
+        self._top_rows = self._middle * leaves + np.arange(leaves >> self._low)
+        most_terms = len(self._top_rows) + BATCH_WINDOWS * (depth + places)
+        self._work = np.empty((4 * most_terms + BATCH_WINDOWS * len(self._top_rows) // width, width), np.float32)
+        self._layers = np.zeros((3, BATCH_WINDOWS, width), np.float32)
+        self._sums_start = (self._low + 1) * BATCH_WINDOWS + 1
         self._squares = np.ones(places * leaves, np.float32)
-        self._numbers = np.arange(most_terms, dtype=self._first_terms.dtype)
-        self._zeros = np.zeros((BATCH_WINDOWS, width), np.float32)
         self._lanes = np.eye(SUM_LANES, dtype=np.float32)[np.arange(width) % SUM_LANES]
-        self._whole_row = np.dtype((np.void, width * weights.itemsize))
-        self._window_of_embedding = np.arange(BATCH_WINDOWS).repeat(places - 1)
-        self._top_starts = np.arange(BATCH_WINDOWS).repeat(self._top) * 2**self._top
-
-    def forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each window's hidden units, and the nodes, the signs and the nodes' weights on its middle token's path."""
-        tokens = windows.T.astype(np.intp, order="C")
-        hidden, *others = (self.weights[place].take(tokens[place], axis=0) for place in self._neighbours)
-        for embeddings in others:
-            hidden += embeddings
-        hidden[:, 0] = 1
-        nodes, signs = (table.take(tokens[self._middle], axis=0) for table in _paths(self._leaves))
-        nodes, signs = nodes.astype(np.intp), signs.astype(np.float32)
-        units = _gathered(self.weights[self._middle], nodes, self._units)
-        return np.maximum(hidden, self._zeros[: len(hidden)], out=hidden), nodes, signs, units
-
-    def learn(self, windows: np.ndarray, learning_rate: float) -> None:
-        """Move the weights by one step of Adagrad."""
-        rows, gradients = self._summed(*self._gradient_terms(windows))
-        squares = self._squares.take(rows) + self._mean_squares(gradients)
+        self._whole_rows = self._table.view((np.void, width * weights.itemsize))
+
+    def learn(self, batches: np.ndarray, learning_rate: float) -> None:
+        """Take one step of Adagrad per batch. What does not depend on the weights is prepared for all at once."""
+        count, low, dense = batches.shape[1], self._low, len(self._top_rows)
+        tokens = batches.transpose(0, 2, 1).astype(np.min_scalar_type(len(self._table)), order="C")
+        nodes, signs = (table.take(tokens[:, self._middle], axis=0) for table in _paths(self._leaves))
+        levels = nodes.transpose(0, 2, 1).astype(tokens.dtype, order="C")
+        top_cells = levels[:, low:] + np.arange(0, count * dense, dense, np.min_scalar_type(count * dense))
+        embeddings = tokens.take(self._neighbours, axis=1)
+        embeddings += (self._neighbours * self._leaves).astype(tokens.dtype)[:, None]
+        rows = np.concatenate([levels[:, :low] + self._middle * self._leaves, embeddings], axis=1)
+        # All neighbours in a window share one term.
+        terms = np.minimum(np.arange(rows.shape[1]), low)[:, None] * count + np.arange(count)
+        terms = terms.ravel().astype(np.min_scalar_type(terms.size))
+        stacks = _stacked(rows.reshape(len(batches), -1), terms, (low + 1) * count)
+        for batch in zip(embeddings, nodes, signs, top_cells, stacks):
+            self._step(*self._gradients(*batch), learning_rate)
+
+    def _step(self, rows: np.ndarray, gradients: np.ndarray, learning_rate: float) -> None:
+        spare = self._work[: len(rows)] if len(rows) <= self._sums_start else np.empty_like(gradients)
+        squares = self._squares.take(rows) + self._mean_squares(gradients, spare)
         self._squares[rows] = squares
         gradients *= (learning_rate / np.sqrt(squares))[:, None]
-        table = self.weights.reshape(len(self._squares), -1)
-        gradients += _gathered(table, rows, self._terms)
-        table.view(self._whole_row).put(rows, gradients.view(self._whole_row))
+        gradients += _gathered(self._table, rows, spare)
+        self._whole_rows.put(rows, gradients.view(self._whole_rows.dtype))
 
-    def _mean_squares(self, gradients: np.ndarray) -> np.ndarray:
+    def _mean_squares(self, gradients: np.ndarray, spare: np.ndarray) -> np.ndarray:
         """Each row's mean square, for all rows at once. ``mean`` would start a loop for every short row."""
-        sums = (np.square(gradients, out=self._terms[: len(gradients)]) @ self._lanes).ravel()
+        sums = (np.square(gradients, out=spare) @ self._lanes).ravel()
         while len(sums) > len(gradients):
             sums = sums[0::2] + sums[1::2]
         return sums / gradients.shape[1]
 
-    def _gradient_terms(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of the weights, with repeats, and terms that add up to the log-likelihood's gradient in each row."""
-        hidden, nodes, signs, units = self.forward(windows)
-        errors = (signs - np.tanh(np.einsum("wnh,wh->wn", units, hidden) / 2)) / 2
-        backward = np.einsum("wn,wnh->wh", errors, units) * (hidden > 0)
+    def _gradients(
+        self, embeddings: np.ndarray, nodes: np.ndarray, signs: np.ndarray, top_cells: np.ndarray, stacks: _Stacks
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows of the weights that a batch uses, and the log-likelihood's gradient in each."""
+        count, width, low, dense = len(nodes), self._table.shape[1], self._low, len(self._top_rows)
+        embeddings = _gathered(self._table, embeddings, self._work[: embeddings.size].reshape(-1, count, width))
+        hidden, backward, zeros = self._layers[:, :count]
+        _rectify(np.add.reduce(embeddings, out=hidden, initial=None), zeros)
+        units = _gathered(self.weights[self._middle], nodes, self._work[: nodes.size].reshape(count, -1, width))
+        errors = np.einsum("wnh,wh->wn", units, hidden)
+        errors *= 0.5
+        np.subtract(signs, np.tanh(errors, out=errors), out=errors)
+        errors *= 0.5
+        np.einsum("wn,wnh->wh", errors, units, out=backward)
         backward[:, 0] = 0
 
-        (count, width), top, dense = hidden.shape, self._top, 2**self._top
-        top_errors = np.zeros((count, dense), np.float32)
-        top_errors.ravel()[nodes[:, -top:].ravel() + self._top_starts[: count * top]] = errors[:, -top:].ravel()
-        nodes = np.concatenate([np.arange(dense), nodes[:, :-top].ravel()])
-        embeddings = self._neighbours * self._leaves + windows[:, self._neighbours]
-        rows = np.concatenate([self._middle * self._leaves + nodes, embeddings.ravel()])
-        terms, low_errors = self._terms[: len(rows)], errors[:, :-top]
-        np.matmul(top_errors.T, hidden, out=terms[:dense])
-        np.einsum("wn,wh->wnh", low_errors, hidden, out=terms[dense : len(nodes)].reshape(*low_errors.shape, width))
-        _gathered(backward, self._window_of_embedding[: embeddings.size], terms[len(nodes) :])
-        return rows, terms
-
-    def _summed(self, rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct rows and the sum of each one's terms, without sorting: later terms are added to the first."""
-        numbers = self._numbers[: len(rows)]
-        self._first_terms[rows[::-1].copy()] = numbers[::-1].copy()
-        first = self._first_terms.take(rows)
-        distinct, later = np.flatnonzero(first == numbers), np.flatnonzero(first != numbers)
-        cells = _gathered(self._cells, first.take(later), self._spare_cells)
-        addends = _gathered(terms, later, self._spare)
-        np.add.at(terms.view(self._cell_type).ravel(), cells.ravel(), addends.view(self._cell_type).ravel())
-        return rows.take(distinct), _gathered(terms, distinct, self._spare)
+        errors, zero_term = errors.T.copy(), (low + 1) * count
+        terms, sums = self._work[:zero_term].reshape(-1, count, width), self._work[self._sums_start :]
+        top_errors = sums[dense:].ravel()[: count * dense].reshape(count, dense)
+        top_errors.fill(0)
+        top_errors.ravel()[top_cells.astype(np.intp).ravel()] = errors[low:].ravel()
+        np.matmul(top_errors.T, hidden, out=sums[:dense])
+        np.einsum("nw,wh->nwh", errors[:low], hidden, out=terms[:low])
+        np.multiply(backward, hidden > 0, out=terms[low])
+        self._work[zero_term] = 0
+        self._add_up(stacks, self._work[: zero_term + 1], sums[dense:])
+        return np.concatenate([self._top_rows, stacks.rows]), sums[: dense + len(stacks.rows)]
+
+    @staticmethod
+    def _add_up(stacks: _Stacks, terms: np.ndarray, sums: np.ndarray) -> None:
+        """Add up each row's terms, in their order, at the start of ``sums``. The rest of it takes the stacks."""
+        slots = stacks.terms.astype(np.intp)
+        for height, count in zip(STACK_HEIGHTS, stacks.counts):
+            if height == 1:
+                _gathered(terms, slots[:count], sums)
+            elif count:
+                stack = _gathered(terms, slots[: height * count], sums[count:])
+                np.add.reduce(stack.reshape(height, count, -1), out=sums[:count], initial=None)
+            slots, sums = slots[height * count :], sums[count:]

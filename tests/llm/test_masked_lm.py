@@ -1,8 +1,10 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import AccumulatorParam
 
@@ -143,3 +145,47 @@ def test_training_equals_adagrad_worked_out_window_by_window(hidden_units):
         squares += np.square(gradients).mean(axis=2, keepdims=True)
         weights += 0.2 * gradients / np.sqrt(squares)
     assert np.allclose(network.trained(windows, 0.2).weights, weights, atol=1e-4)
+
+
+def test_words_are_counted_exactly_without_shuffling_a_row_for_each(spark):
+    texts = [" ".join(f"w{word}" for word in range(0, 20_000, step)) for step in range(1, 6)]
+    expected = sorted(Counter(" ".join(texts).split()).values())
+    with measured(spark) as work:
+        model = train_masked_model(documents(spark, enumerate(texts)), TRAINING)
+    rare = [word["count"] for word in model.rare_words.collect()]
+    assert sorted([*rare, *model.vocabulary.counts[masked_lm.EDGE + 1 :]]) == expected
+    assert work["shuffled_rows"] < len(expected) / 4
+
+
+def test_held_rare_words_are_indexed_once_and_not_for_every_block_of_texts(spark, monkeypatch):
+    words = [f"w{word}" for word in range(50_000)]
+    docs = documents(spark, [(1, " ".join(words * 2))])
+    scorers, per_text = [], masked_lm.per_text
+    monkeypatch.setattr(masked_lm, "per_text", lambda score, fields: scorers.append(score) or per_text(score, fields))
+    score_pseudo_likelihood(docs, train_masked_model(docs, TRAINING))
+    (score,), pool = scorers, pa.default_memory_pool()
+    score([b"w1 w2 unseen"])
+    arrow_bytes = pool.total_bytes_allocated()
+    tracemalloc.start()
+    try:
+        score([b"w3 w4 unseen"])
+        _, other_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert pool.total_bytes_allocated() - arrow_bytes < 8 * len(words)
+    assert other_bytes < 8 * len(words)
+
+
+@pytest.mark.parametrize("depth", [4, 8, 13, 16])
+def test_log_probabilities_are_the_sums_over_each_path_however_the_windows_are_cut(depth):
+    generator = np.random.default_rng(0)
+    weights = generator.normal(0, 1, (3, 2**depth, 7)).astype(np.float32)
+    windows = generator.integers(2**depth, size=(20_000, 3), dtype=np.uint16)
+    left, token, right = windows.T.astype(int)
+    hidden = np.maximum(weights[0, left] + weights[2, right], 0).astype(float)
+    hidden[:, 0] = 1
+    steps = (divmod((2**depth + token) >> level, 2) for level in range(depth))
+    expected = -sum(np.logaddexp(0, (1 - 2 * turn) * (weights[1, node] * hidden).sum(axis=1)) for node, turn in steps)
+    score = WindowNetwork(weights).log_probabilities
+    assert np.allclose(score(windows), expected, atol=1e-5)
+    assert np.array_equal(score(windows), np.concatenate([score(part) for part in np.split(windows, [0, 1, 1000])]))
