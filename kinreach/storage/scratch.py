stream_model_train: read each batch once

Symptom: Every batch read and parsed all three streams four times, and its pairs and cases were copied and read again on the way to the models.
Evidence: Filters on a batch do not reach its sources. On the profiler's 10x input, run alone: 44,662,947 rows read, 84 file scans, 127 stages, 451 MB shuffled, 118 MB in the largest task.
Fix: Reduce a batch to sightings, pairs and conversions in one pass and store them apart. Skip the search for changed users on days that are new or still unmapped, and write changed cases straight to their table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1996 -> 1498 s, shuffle 4.59 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 3.90 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6750 -> 5080 s, shuffle 27.61 -> 23.61 GB, spill 0.00 -> 0.00 GB, read 51.55 -> 25.69 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 2051 -> 1502 s, shuffle 4.42 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 4.06 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinreach.session import unsorted_writes
 from kinreach.storage.folders import Folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -58,6 +59,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """``materialize`` into a folder per value of these columns, which come last. A filter on them skips the rest."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table").path
+    with unsorted_writes(spark):
+        rows.write.partitionBy(*columns).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. DataFrames that read them stop working."""
     with _lock:

@@ -92,16 +92,16 @@ class Version:
         for label, folder in written.items():
             live.setdefault(label, []).append(folder)
 
-    def upsert(self, table: Table, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+    def upsert(self, table: Table, rows: DataFrame, outdated: DataFrame | None = None) -> Appended:
         """Let ``rows`` replace those with their keys, and delete the other ``outdated`` keys; once per commit.
 
-        Only these changes are written. Readers take the latest change of each key.
+        Only these changes are written and returned. Readers take the latest change of each key.
         """
         changes = rows.select(table.schema.names)
         if outdated is not None:
             deletions = outdated.select(*table.key, F.lit(True).alias("_deletes"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self.append(table, changes.withColumn("_version", F.lit(self.number + 1).cast("long")))
+        return self.append(table, changes.withColumn("_version", F.lit(self.number + 1).cast("long")))
 
     def commit(self) -> None:
         """Publish all changes and the progress at once. Fails if another writer has committed in the meantime."""

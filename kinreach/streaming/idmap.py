@@ -4,7 +4,7 @@ A day's bids can land before that day's id map. The jobs store every bid whether
 it when its pairs come. Until then the bids are *held*, and each batch reports how many there are.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -13,17 +13,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinreach.events import log_event
+from kinreach.operators.activity import sightings
 from kinreach.operators.bounded import listed, local_table
+from kinreach.session import unsorted_writes
+from kinreach.storage.scratch import materialize_by
 from kinreach.storage.tables import Table, TableStore, Version
 from kinreach.streaming.batches import maintain
 
 
 class IdMap(NamedTuple):
-    """The pairs that a batch can use, and the ``new`` ones among them that came with it."""
+    """The pairs that a batch can use, the ``new`` ones that came with it, and whether a day ``was_mapped`` before."""
 
     on_days: Callable[[Collection[date | str]], DataFrame]
     new: DataFrame
     new_days: list[str]
+    was_mapped: Callable[[str], bool]
+
+
+class _Parts(NamedTuple):
+    """What came in one batch: the job's own rows, distinct pairs, and numbers of ``bids`` with their ``day``."""
+
+    rows: DataFrame
+    pairs: DataFrame
+    bid_counts: DataFrame
 
 
 def maintain_with_idmap(
@@ -32,20 +44,31 @@ def maintain_with_idmap(
     store: TableStore,
     update: Callable[[Version, DataFrame, IdMap], None],
     interval_seconds: float,
+    sighting_keys: Sequence[str] = (),
 ) -> StreamingQuery:
-    """``maintain`` a store with fixed or streaming ``pairs``. Rows of ``stream`` with an aguserid are bids."""
+    """``maintain`` a store with fixed or streaming ``pairs``. Rows of ``stream`` with an aguserid are bids.
+
+    Given ``sighting_keys``, ``update`` gets the ``sightings`` per these keys in the place of a batch's rows.
+    """
     if not pairs.isStreaming:
         nothing = local_table(pairs.sparkSession, [], pairs.schema)
-        fixed = IdMap(lambda days: pairs.where(F.col("log_day").isin(list(days))), nothing, [])
-        return maintain(stream, store, lambda version, batch: update(version, batch, fixed), interval_seconds)
+        fixed = IdMap(lambda days: pairs.where(F.col("log_day").isin(list(days))), nothing, [], lambda day: True)
+
+        def update_rows(version: Version, batch: DataFrame) -> None:
+            update(version, sightings(batch, sighting_keys) if sighting_keys else batch, fixed)
+
+        return maintain(stream, store, update_rows, interval_seconds)
 
     table = Table("pairs", pairs.schema, partition="log_day")
 
     def update_both(version: Version, batch: DataFrame) -> None:
-        rows = batch.where(F.isnull("pair")).drop("pair")
-        added = version.append(table, batch.where(F.isnotnull("pair")).select("pair.*").distinct())
-        update(version, rows, IdMap(lambda days: version.read(table, days), added.rows, added.partitions))
-        _count_held_bids(version, rows.where(F.isnotnull("aguserid")), added.partitions)
+        mapped = {day for day in version.partitions(table) if day}
+        with unsorted_writes(batch.sparkSession), unsorted_writes(store.root.spark):
+            parts = _stored_parts(batch, sighting_keys) if sighting_keys else _parts(batch)
+            added = version.append(table, parts.pairs)
+            idmap = IdMap(lambda days: version.read(table, days), added.rows, added.partitions, lambda d: d in mapped)
+            update(version, parts.rows, idmap)
+        _count_held_bids(version, parts.bid_counts, added.partitions)
 
     both = stream.unionByName(pairs.select(F.struct("*").alias("pair")), allowMissingColumns=True)
     return maintain(both, store, update_both, interval_seconds)
@@ -56,9 +79,34 @@ def held_bids(store: TableStore) -> dict[str, int]:
     return store.latest().progress.get("held_bids", {})
 
 
-def _count_held_bids(version: Version, bids: DataFrame, newly_mapped: list[str]) -> None:
+def _parts(batch: DataFrame) -> _Parts:
+    rows, pairs = batch.where(F.isnull("pair")).drop("pair"), batch.where(F.isnotnull("pair")).select("pair.*")
+    bids = rows.where(F.isnotnull("aguserid")).select(F.col("log_day").cast("string"), F.lit(1))
+    return _Parts(rows, pairs.distinct(), bids.toDF("day", "bids"))
+
+
+def _stored_parts(batch: DataFrame, keys: Sequence[str]) -> _Parts:
+    """Reduce a batch to sightings and distinct pairs in one pass, and store them so that each part is read alone.
+
+    Filters on a batch do not reach its sources, so every use of it would read and parse the files of all streams.
+    """
+    is_bid = F.isnotnull("aguserid")
+    folders = {
+        "kind": F.when(F.isnotnull("pair"), "pair").when(is_bid, "bid").otherwise("other"),
+        "day": F.when(is_bid, F.col("log_day").cast("string")),
+    }
+    stored, kind = materialize_by(sightings(batch, [*keys, "pair"]).withColumns(folders), *folders), F.col("kind")
+    return _Parts(
+        stored.where(kind != "pair").drop("pair", *folders),
+        stored.where(kind == "pair").select("pair.*"),
+        stored.where(kind == "bid").select("day", "bids"),
+    )
+
+
+def _count_held_bids(version: Version, bid_counts: DataFrame, newly_mapped: list[str]) -> None:
     mapped, held = {*version.progress.get("mapped_days", []), *newly_mapped}, version.progress.get("held_bids", {})
-    for day, count in listed(bids.groupBy(F.col("log_day").cast("string")).count()):
+    waiting = bid_counts.where(F.isnull("day") | ~F.col("day").isin(sorted(mapped)))
+    for day, count in listed(waiting.groupBy("day").sum("bids")):
         held[day] = held.get(day, 0) + count
     held = {day: count for day, count in held.items() if day not in mapped}
     version.progress.update(mapped_days=sorted(mapped), held_bids=held)

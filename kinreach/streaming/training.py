@@ -13,15 +13,14 @@ from pyspark.sql.types import ArrayType, StructType
 
 from kinreach.models import naive_bayes
 from kinreach.models.encoding import label_sums, value_counts
-from kinreach.operators.activity import USER
+from kinreach.operators.activity import COOKIE, USER
 from kinreach.operators.bounded import listed_values
 from kinreach.operators.features import MODEL_FEATURES
 from kinreach.operators.labels import converters, label_counts, with_converted
 from kinreach.schemas import DATE, DOUBLE, INT, LONG, STRING, TRAINING_TABLE, struct_of
 from kinreach.sources import lines
 from kinreach.sources.bids import training_bids
-from kinreach.storage.scratch import materialize
-from kinreach.storage.tables import Table, TableStore, Version
+from kinreach.storage.tables import Appended, Table, TableStore, Version
 from kinreach.streaming.batches import DEFAULT_INTERVAL_SECONDS
 from kinreach.streaming.idmap import IdMap, maintain_with_idmap
 from kinreach.streaming.users import BID_COLUMNS, changed_features
@@ -55,35 +54,37 @@ def keep_models(
     conversions = lines.conversions(line_stream).select(CONVERSION_DAYS.schema.names)
     both = training_bids(bid_stream).select(*BID_COLUMNS).unionByName(conversions, allowMissingColumns=True)
 
-    def update(version: Version, batch: DataFrame, idmap: IdMap) -> None:
-        cases = _changed_cases(version, batch, idmap, cids)
-        if days := listed_values(cases, "log_day"):
-            _recount(version, cases, days)
-            version.upsert(CASES, cases)
+    def update(version: Version, seen: DataFrame, idmap: IdMap) -> None:
+        cases = version.upsert(CASES, _changed_cases(version, seen, idmap, cids))
+        if days := cases.partitions:
+            _recount(version, cases)
             version.replace(MODELS, _models(version.read(CASE_COUNTS, days), cids), days)
 
-    return maintain_with_idmap(both, pairs, store, update, interval_seconds)
+    # A conversion has no cookie, and passes as a sighting of its campaign and user.
+    return maintain_with_idmap(both, pairs, store, update, interval_seconds, sighting_keys=[*COOKIE, "cid", "agsid"])
 
 
-def _changed_cases(version: Version, batch: DataFrame, idmap: IdMap, cids: Sequence[str]) -> DataFrame:
-    """A stored table of the cases with new features, and of new converters' cases from their conversion's day on."""
-    is_bid, columns = F.isnotnull("aguserid"), [*USER, *MODEL_FEATURES]
-    first_days = converters(batch.where(~is_bid), cids).withColumnRenamed("first_day", "log_day")
+def _changed_cases(version: Version, seen: DataFrame, idmap: IdMap, cids: Sequence[str]) -> DataFrame:
+    """The cases with new features, and new converters' cases from their conversion's day on."""
+    is_bid, profile = F.isnotnull("aguserid"), F.struct(*MODEL_FEATURES)
+    first_days = converters(seen.where(~is_bid), cids).withColumnRenamed("first_day", "log_day")
     converted = version.append(CONVERSION_DAYS, first_days).rows
-    since = converted.agg(F.min("log_day").cast("string")).first()[0]
-    later_days = [day for day in version.partitions(CASES) if since and day >= since]
+    case_days = version.partitions(CASES)
+    conversion_days = listed_values(converted.dropna(subset="log_day"), "log_day") if case_days else []
+    later_days = [day for day in case_days if conversion_days and day >= conversion_days[0].isoformat()]
 
-    features = materialize(changed_features(version, batch.where(is_bid), idmap).select(columns))
+    features = changed_features(version, seen.where(is_bid), idmap).select(*USER, profile.alias("new"))
     relabelled = version.read(CASES, later_days).join(converted, "agsid", "left_semi")
-    users = features.union(relabelled.join(features, list(USER), "left_anti").select(columns))
-    return materialize(with_converted(users, version.read(CONVERSION_DAYS), cids, so_far=True))
+    users = features.join(relabelled.select(*USER, profile.alias("stored")), list(USER), "full")
+    users = users.withColumn("profile", F.coalesce("new", "stored")).select(*USER, "profile.*")
+    return with_converted(users, version.read(CONVERSION_DAYS), cids, so_far=True)
 
 
-def _recount(version: Version, cases: DataFrame, days: list) -> None:
-    before = version.read(CASES, days).join(cases, list(USER), "left_semi").select(*_KIND.names, F.lit(-1))
-    counts = version.read(CASE_COUNTS, days).union(before).union(cases.select(*_KIND.names, F.lit(1)))
+def _recount(version: Version, cases: Appended) -> None:
+    before = cases.earlier.join(cases.rows, list(USER), "left_semi").select(*_KIND.names, F.lit(-1))
+    counts = version.read(CASE_COUNTS, cases.partitions).union(before).union(cases.rows.select(*_KIND.names, F.lit(1)))
     counts = counts.groupBy(_KIND.names).agg(F.sum("cases").alias("cases"))
-    version.replace(CASE_COUNTS, counts.where(F.col("cases") > 0), days)
+    version.replace(CASE_COUNTS, counts.where(F.col("cases") > 0), cases.partitions)
 
 
 def _models(case_counts: DataFrame, cids: Sequence[str]) -> DataFrame:

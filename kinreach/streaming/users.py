@@ -6,16 +6,18 @@ It writes the rows of only those users whom it concerns. The pairs may be a tabl
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinreach.models import naive_bayes
 from kinreach.operators.activity import COOKIE, USER, sightings, user_activity
+from kinreach.operators.bounded import local_table
 from kinreach.operators.features import feature_columns
 from kinreach.operators.joins import narrowed, splittable_join
 from kinreach.schemas import DATE, DOUBLE, INT, LONG, STRING, struct_of
 from kinreach.sources.bids import web_bids
 from kinreach.storage.scratch import materialize
-from kinreach.storage.tables import Table, TableStore, Version
+from kinreach.storage.tables import Appended, Table, TableStore, Version
 from kinreach.streaming.batches import DEFAULT_INTERVAL_SECONDS
 from kinreach.streaming.idmap import IdMap, maintain_with_idmap
 
@@ -51,7 +53,7 @@ def keep_features(
     """Keep ``FEATURES`` equal to the user features of all bids so far."""
 
     def update(version: Version, bids: DataFrame, idmap: IdMap) -> None:
-        version.upsert(FEATURES, changed_features(version, bids, idmap))
+        version.upsert(FEATURES, changed_features(version, sightings(bids), idmap))
 
     return maintain_with_idmap(web_bids(bid_stream).select(*BID_COLUMNS), pairs, store, update, interval_seconds)
 
@@ -66,19 +68,33 @@ def keep_scores(
     """Keep ``SCORES`` current for every campaign. A user who moves to a value unseen in training loses their row."""
 
     def update(version: Version, bids: DataFrame, idmap: IdMap) -> None:
-        features = materialize(changed_features(version, bids, idmap))
+        features = materialize(changed_features(version, sightings(bids), idmap))
         version.upsert(SCORES, naive_bayes.score_for_campaigns(features, cards), outdated=features)
 
     return maintain_with_idmap(web_bids(bid_stream).select(*BID_COLUMNS), pairs, store, update, interval_seconds)
 
 
-def changed_features(version: Version, bids: DataFrame, idmap: IdMap) -> DataFrame:
-    """Store a batch's sightings, and recompute the features of just those users who have new bids or new pairs."""
-    added = version.append(SIGHTINGS, sightings(bids))
-    days = {*added.partitions, *idmap.new_days}
-    bidders = splittable_join(idmap.on_days(added.partitions), added.rows.select(*COOKIE).distinct(), COOKIE)
-    # Once stored, a small batch's users are known to be few, and the day's pairs are filtered without a shuffle.
-    touched = materialize(bidders.select(*USER).union(idmap.new.select(*USER)).distinct())
-    their_pairs = materialize(splittable_join(idmap.on_days(days), touched, USER, "left_semi"))
-    seen = narrowed(version.read(SIGHTINGS, days), their_pairs, COOKIE)
+def changed_features(version: Version, new_sightings: DataFrame, idmap: IdMap) -> DataFrame:
+    """Store a batch's sightings, and recompute the features of just those users who have new bids or new pairs.
+
+    On a day whose first pairs came with the batch, that is every user. Days that have no pairs yet are not read.
+    """
+    added = version.append(SIGHTINGS, new_sightings)
+    first_days = [day for day in idmap.new_days if not idmap.was_mapped(day)]
+    known_days = [day for day in sorted({*added.partitions, *idmap.new_days}) if idmap.was_mapped(day)]
+    if not first_days and not known_days:
+        return local_table(version.root.spark, [], FEATURES.schema)
+    their_pairs = idmap.on_days(first_days)
+    if known_days:
+        their_pairs = their_pairs.unionByName(_pairs_of_touched_users(added, idmap, known_days))
+    seen = narrowed(version.read(SIGHTINGS, first_days + known_days), their_pairs, COOKIE)
     return user_activity(seen, their_pairs).select(*USER, *feature_columns())
+
+
+def _pairs_of_touched_users(added: Appended, idmap: IdMap, days: list[str]) -> DataFrame:
+    """A stored table of all pairs of those users who have ``added`` sightings or new pairs on these days."""
+    on_days, bid_days = F.col("log_day").isin(days), [day for day in days if day in added.partitions]
+    bidders = splittable_join(idmap.on_days(bid_days), added.rows.where(on_days).select(*COOKIE).distinct(), COOKIE)
+    # Once stored, a small batch's users are known to be few, and the day's pairs are filtered without a shuffle.
+    touched = materialize(bidders.select(*USER).union(idmap.new.where(on_days).select(*USER)).distinct())
+    return materialize(splittable_join(idmap.on_days(days), touched, USER, "left_semi"))
