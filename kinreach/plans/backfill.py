@@ -12,7 +12,7 @@ from kinreach.operators.features import MODEL_FEATURES, features_by_use
 from kinreach.operators.labels import label_counts, with_converted
 from kinreach.plans import stages
 from kinreach.session import SETTINGS, settings
-from kinreach.storage.scratch import materialize
+from kinreach.storage.scratch import materialize_by
 from kinreach.storage.tables import TableStore
 from kinreach.storage.workspace import RUN_KEY, Run, Workspace, runs_table
 
@@ -58,7 +58,7 @@ def _feature_settings(spark: SparkSession) -> dict[str, str]:
 
 def _select_audiences(logs: stages.RunLogs, sizes: Mapping[str, int], workspace: Workspace) -> None:
     with settings(workspace.spark, _feature_settings(workspace.spark)):
-        features = materialize(features_by_use(logs.bids(), logs.pairs()))
+        features = materialize_by(features_by_use(logs.bids(), logs.pairs()), "use")
     if untrained := workspace.models.unfinished(logs.runs):
         models = _fit(features.where(F.col("use") == "training"), logs, untrained)
         trained = stages.save_models(models, untrained, workspace)

@@ -45,7 +45,8 @@ class DailyCycle:
             self._take_in_conversions(day)
             if runs := complete_runs(self.source, runs, self.sizes, self.workspace, stamp, self.converter_store):
                 tag_lines = self.workspace.tag_files.read(runs).select("line", "cid", F.lit(day).alias("run_day"))
-                merges.upsert_tags(self.tag_store, tag_lines, day, partial(self._publish, tag_lines, runs, day))
+                tagged = [run.cid for run in self.workspace.tag_files.with_rows(runs)]
+                merges.upsert_tags(self.tag_store, tag_lines, day, partial(self._publish, tag_lines, runs, day), tagged)
 
     def _take_in_conversions(self, day: date) -> None:
         """Upsert the conversion folders after the last day that was taken in, up to this one."""

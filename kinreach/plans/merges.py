@@ -54,16 +54,22 @@ COOKIE_ACTIVITY = Table(
 
 
 def upsert_tags(
-    store: TableStore, tag_lines: DataFrame, run_day: date, alongside: Callable[[], None] = lambda: None
+    store: TableStore,
+    tag_lines: DataFrame,
+    run_day: date,
+    alongside: Callable[[], None] = lambda: None,
+    campaigns: Collection[str] | None = None,
 ) -> bool:
     """Merge one run day's tag files into ``CURRENT_TAGS``. Only campaigns with a new file are rewritten.
 
     ``alongside`` is always called. It runs at the same time as the merge, which takes effect only if both succeed.
+    A caller who knows exactly which ``campaigns`` have lines on that day saves a pass over the files by naming them.
     """
     version = store.latest()
     merged_days = version.progress.setdefault("run_days", {})
     files = tag_lines.where(F.col("run_day") == run_day)
-    cids = [cid for cid in listed_values(files, "cid") if run_day.isoformat() not in merged_days.get(cid, [])]
+    offered = listed_values(files, "cid") if campaigns is None else sorted(set(campaigns))
+    cids = [cid for cid in offered if run_day.isoformat() not in merged_days.get(cid, [])]
     if not cids:
         alongside()
         return False

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kinreach.events import Listener, log_event
@@ -57,9 +57,9 @@ class Publisher:
         The entries are dealt into chunks once and kept in the outbox, one folder per chunk, with a receipt for
         every chunk sent. Called again with the same outbox, this goes on with the first chunk that has no receipt.
         """
-        dealt = self._deal(entries, outbox / "entries")
+        dealt, counts = self._deal(entries, outbox / "entries")
         if not (outbox / "plan.json").exists():
-            counts = dict(listed(dealt.groupBy("chunk").count()))
+            counts = counts or dict(listed(dealt.groupBy("chunk").count()))
             sizes = [counts.get(chunk, 0) for chunk in range(max([self.chunks - 1, *counts]) + 1)]
             set_aside = counts.get(SET_ASIDE, 0)
             outbox.write_json("plan.json", {"name": unique_name("paced"), "sizes": sizes, "set_aside": set_aside})
@@ -77,11 +77,18 @@ class Publisher:
             time.sleep(self.pause_seconds)
         return plan["sizes"]
 
-    def _deal(self, entries: DataFrame, folder: Folder) -> DataFrame:
-        """Chunks follow from a row's position, not its content, so that even copies of one line spread evenly."""
+    def _deal(self, entries: DataFrame, folder: Folder) -> tuple[DataFrame, dict[int, int]]:
+        """The stored entries, and each chunk's rows as counted while writing; no counts if they were stored earlier.
+
+        Chunks follow from a row's position, not its content, so that even copies of one line spread evenly.
+        """
         sendable = F.col("uid").isNotNull() & F.col("tag").isNotNull()
         drawn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(self.chunks)).cast("int")
         dealt = entries.withColumn("chunk", F.when(sendable, drawn).otherwise(SET_ASIDE))
+        counts = {}
         if not folder.is_finished():
-            folder.write_once(dealt.write.partitionBy("chunk").parquet)
-        return folder.spark.read.schema(dealt.schema).parquet(folder.path)
+            written = Observation()
+            sizes = [F.count_if(F.col("chunk") == chunk).alias(str(chunk)) for chunk in range(SET_ASIDE, self.chunks)]
+            folder.write_once(dealt.observe(written, *sizes).write.partitionBy("chunk").parquet)
+            counts = {int(chunk): size for chunk, size in written.get.items()}
+        return folder.spark.read.schema(dealt.schema).parquet(folder.path), counts

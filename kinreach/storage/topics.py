@@ -32,10 +32,14 @@ class FolderTopic:
     batch_size: int = 0
 
     def send(self, messages: DataFrame, delivery: str) -> int:
+        """Count in the writing job itself. Only a delivery that is already there is read back."""
         target = self.root / f"delivery-{delivery}"
-        if not target.is_finished():
-            target.write_once(messages.write.option("maxRecordsPerFile", self.batch_size).parquet)
-        return self.root.spark.read.schema(messages.schema).parquet(target.path).count()
+        if target.is_finished():
+            return self.root.spark.read.schema(messages.schema).parquet(target.path).count()
+        written = Observation()
+        counted = messages.observe(written, F.count("*").alias("messages"))
+        target.write_once(counted.write.option("maxRecordsPerFile", self.batch_size).parquet)
+        return written.get["messages"]
 
     def messages(self, **labels: DataType) -> DataFrame:
         """Everything delivered so far: the given describing columns, then topic and value."""

@@ -76,6 +76,10 @@ class RunOutputs:
     def unfinished(self, runs: Collection[Run]) -> list[Run]:
         return [run for run in runs if not self.folder(run).is_finished()]
 
+    def with_rows(self, runs: Collection[Run]) -> list[Run]:
+        """The runs whose output is not empty. Only those have files, so no row is read."""
+        return [run for run in runs if self.folder(run).glob("part-*")]
+
     def require_absent(self, runs: Collection[Run]) -> None:
         for run in runs:
             self.folder(run).require_absent()

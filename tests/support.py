@@ -111,7 +111,7 @@ def executed_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, from its event log: the bytes ``spilled`` and ``shuffled``, and the ``shuffled_rows``."""
+    """After the block, from its event log: bytes ``spilled`` and ``shuffled``, ``shuffled_rows``, ``read_rows``."""
     jvm, context, totals = spark._jvm, spark._jsc.sc(), Counter()
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -131,6 +131,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
                 totals["spilled"] += task["Disk Bytes Spilled"]
                 totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 totals["shuffled_rows"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                totals["read_rows"] += task["Input Metrics"]["Records Read"]
     assert totals, "the block ran no task"
 
 
