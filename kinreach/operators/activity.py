@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kinreach.functions.text import digest
 from kinreach.functions.times import hour_bit
-from kinreach.operators.crowds import count_marked_values, crowded_cookies, numbered, shared_columns
+from kinreach.operators.crowds import count_marked_values, crowded_cookies, numbered, shared_columns, with_only_cookie
 from kinreach.operators.joins import splittable_join
 from kinreach.session import side_by_side
 from kinreach.sources.bids import timed_bids
@@ -49,13 +49,19 @@ def sightings(
 
 
 def activity(
-    seen: DataFrame, keys: Sequence[str], traits: Sequence[str] = SITES, latest: Sequence[str] = ()
+    seen: DataFrame,
+    keys: Sequence[str],
+    traits: Sequence[str] = SITES,
+    latest: Sequence[str] = (),
+    summed: Sequence[str] = (),
 ) -> DataFrame:
     """Per key: hourcount, bidcount, a ``<trait>count`` for each trait and the maximum of each ``latest`` column.
 
     ``seen`` may hold a value several times for one key, as it does after a join or over several batches.
+    The ``summed`` columns are added up.
     """
-    return _counted(_merged(seen, keys, traits, latest), keys, traits, latest)
+    sums = [F.sum(name).alias(name) for name in summed]
+    return _counted(_merged(seen, keys, traits, latest, *sums), keys, traits, latest, *sums)
 
 
 def user_activity(
@@ -64,16 +70,22 @@ def user_activity(
     keys: Sequence[str] = USER,
     traits: Sequence[str] = SITES,
     bid_log: DataFrame | None = None,
+    count_early: bool = False,
 ) -> DataFrame:
     """The ``activity`` of users, each of whom is credited with the sightings of all their cookies.
 
     ``pairs`` ties the user ``keys`` to cookies and may repeat rows. A cookie is named by the columns that both
     inputs share. Sightings are copied to each user of their cookie, except those of ``crowded_cookies``, which are
     ruled out faster given the ``bid_log`` behind the sightings.
+
+    ``count_early`` takes another pass over the pairs and saves shuffling the values of users with a single cookie.
+    It needs each value only once per cookie, as it comes from one call of ``sightings``.
     """
     crowded = crowded_cookies(seen, pairs, bid_log)
     if crowded is not None:
         return _crowded_activity(seen, pairs, keys, traits, crowded)
+    if count_early:
+        return _early_counted_activity(seen, pairs, keys, traits)
     return activity(seen.join(pairs.distinct(), shared_columns(seen, pairs)), keys, traits)
 
 
@@ -108,6 +120,20 @@ def subset_activity(bid_log: DataFrame, pairs: DataFrame, subsets: Mapping[str,
     return _count_hours(active.select(*keys, "hours", F.col("bids").alias("bidcount"), "sitecount"))
 
 
+def _early_counted_activity(seen: DataFrame, pairs: DataFrame, keys: Sequence[str], traits: Sequence[str]) -> DataFrame:
+    """The values of a user's only cookie are distinct already, so they leave the join as one row of counts."""
+    only, trait = F.col("only_cookie"), _trait(traits)
+    # Every trait covers all bids, so only the first one has to carry their number and hours.
+    seen = seen.withColumns({name: F.when(trait == 0, F.col(name)) for name in ("bids", "hours")})
+    of_users = seen.join(with_only_cookie(pairs, keys), shared_columns(seen, pairs))
+
+    tallies = {f"{name}_tally": F.when(only, (trait == at).cast("int")) for at, name in enumerate(traits)}
+    one_group = {"trait": F.when(only, 0).otherwise(trait), "value": F.when(~only, F.col("value"))}
+    users = activity(of_users.withColumns(tallies).withColumns(one_group), keys, traits, summed=list(tallies))
+    counts = {f"{name}count": F.coalesce(f"{name}_tally", f"{name}count") for name in traits}
+    return users.withColumns(counts).drop(*tallies)
+
+
 def _crowded_activity(
     seen: DataFrame, pairs: DataFrame, keys: Sequence[str], traits: Sequence[str], crowded: DataFrame
 ) -> DataFrame:
@@ -131,15 +157,19 @@ def _trait(traits: Sequence[str]) -> Column:
     return F.col("trait") if len(traits) > 1 else F.lit(0)
 
 
-def _merged(seen: DataFrame, keys: Sequence[str], traits: Sequence[str], latest: Sequence[str] = ()) -> DataFrame:
+def _merged(
+    seen: DataFrame, keys: Sequence[str], traits: Sequence[str], latest: Sequence[str], *sums: Column
+) -> DataFrame:
     return seen.groupBy(*keys, *_value_key(traits)).agg(
-        F.sum("bids").alias("bids"), F.bit_or("hours").alias("hours"), *_maxima(latest)
+        F.sum("bids").alias("bids"), F.bit_or("hours").alias("hours"), *_maxima(latest), *sums
     )
 
 
-def _counted(merged: DataFrame, keys: Sequence[str], traits: Sequence[str], latest: Sequence[str] = ()) -> DataFrame:
+def _counted(
+    merged: DataFrame, keys: Sequence[str], traits: Sequence[str], latest: Sequence[str], *sums: Column
+) -> DataFrame:
     counts = [F.count_if(_trait(traits) == position).alias(f"{name}count") for position, name in enumerate(traits)]
-    return _count_hours(merged.groupBy(*keys).agg(*_totals(traits, latest), *counts))
+    return _count_hours(merged.groupBy(*keys).agg(*_totals(traits, latest), *counts, *sums))
 
 
 def _maxima(names: Sequence[str]) -> list[Column]:

@@ -56,6 +56,18 @@ def crowded_cookies(
     return numbered(costs.orderBy(F.desc("copies")).select(*cookie))
 
 
+def with_only_cookie(pairs: DataFrame, user: Sequence[str]) -> DataFrame:
+    """The distinct pairs of a user and an aguserid. Where ``only_cookie`` is true, the user has no other cookie.
+
+    Users with very many pairs are noticed in a sample. Their cookies stay apart, so that no task gathers them.
+    """
+    marked = splittable_join(pairs, _popular(pairs, user, CROWD_SIZE), user, "left")
+    apart = F.when(F.isnotnull("users"), F.col("aguserid")).alias("apart")
+    owners = marked.groupBy(*user, apart).agg(F.collect_set("aguserid").alias("cookies"))
+    owners = owners.withColumn("only_cookie", F.isnull("apart") & (F.size("cookies") == 1))
+    return owners.select(*user, F.explode("cookies").alias("aguserid"), "only_cookie")
+
+
 def numbered(cookies: DataFrame) -> DataFrame:
     """Give each row a ``number`` of its own, rising in their order."""
     return small_table(cookies.withColumn("number", F.monotonically_increasing_id()))

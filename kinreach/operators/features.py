@@ -85,7 +85,7 @@ def agent_hour_features(bid_log: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def candidate_features(bid_log: DataFrame, pairs: DataFrame) -> DataFrame:
     """``candidate_columns`` per day and agsid."""
-    return _web_activity(bid_log, pairs, ALL_TRAITS).select(*USER, *candidate_columns())
+    return _web_activity(bid_log, pairs, ALL_TRAITS, count_early=True).select(*USER, *candidate_columns())
 
 
 def cluster_features(bid_log: DataFrame, cookie_clusters: DataFrame) -> DataFrame:
@@ -95,5 +95,6 @@ def cluster_features(bid_log: DataFrame, cookie_clusters: DataFrame) -> DataFram
     return activity(seen, keys, traits).select(*keys, F.col("aguseridcount").alias("active_ids"), *feature_columns())
 
 
-def _web_activity(bid_log: DataFrame, pairs: DataFrame, traits: Sequence[str]) -> DataFrame:
-    return user_activity(sightings(web_bids(bid_log), COOKIE, traits), pairs, USER, traits, bid_log.where(has_cookie()))
+def _web_activity(bid_log: DataFrame, pairs: DataFrame, traits: Sequence[str], count_early: bool = False) -> DataFrame:
+    seen = sightings(web_bids(bid_log), COOKIE, traits)
+    return user_activity(seen, pairs, USER, traits, bid_log.where(has_cookie()), count_early)
